@@ -120,19 +120,16 @@ def mark_candidates(
         )
     )
     # At most one boundary row per stratum (five strata), so the broadcast is bounded.
-    placed = keyed.join(F.broadcast(edges), "stratum", "left")
-    inside = placed.filter(F.col("__edge").isNotNull() & (F.col("__bucket") < F.col("__edge")))
-    outside = placed.filter(F.col("__edge").isNull() | (F.col("__bucket") > F.col("__edge")))
-    edge = placed.filter(F.col("__bucket") == F.col("__edge"))
-    rank = F.row_number().over(Window.partitionBy("stratum").orderBy("__order", "user_id", "movie_id"))
-    edge = edge.withColumn("candidate", rank <= F.col("__need"))
-    helpers = ["__order", "__bucket", "__edge", "__need"]
-    return (
-        inside.withColumn("candidate", F.lit(True))
-        .unionByName(outside.withColumn("candidate", F.lit(False)))
-        .unionByName(edge)
-        .drop(*helpers)
+    placed = keyed.join(F.broadcast(edges), "stratum", "left").withColumn(
+        "candidate",
+        F.when(F.col("__bucket") < F.col("__edge"), F.lit(True)).when(
+            F.col("__edge").isNull() | (F.col("__bucket") > F.col("__edge")), F.lit(False)
+        ),
     )
+    decided = placed.filter(F.col("candidate").isNotNull())
+    rank = F.row_number().over(Window.partitionBy("stratum").orderBy("__order", "user_id", "movie_id"))
+    boundary = placed.filter(F.col("candidate").isNull()).withColumn("candidate", rank <= F.col("__need"))
+    return decided.unionByName(boundary).drop("__order", "__bucket", "__edge", "__need")
 
 
 def repair_cold_starts(marked: DataFrame) -> DataFrame:
@@ -162,9 +159,14 @@ def repair_cold_starts(marked: DataFrame) -> DataFrame:
 
 
 def holdout_level(
-    df: DataFrame, salt: str, fraction: float = 0.1, bucket_rows: int = 1_000_000
+    df: DataFrame, salt: str, fraction: float = 0.1, bucket_rows: int = 1_000_000, workspace=None, name: str = "level"
 ) -> tuple[DataFrame, StrataCuts]:
-    """One holdout level: the rows with stratum, candidate and repair flags, and the cuts."""
+    """One holdout level: the rows with stratum, candidate and repair flags, and the cuts.
+
+    With a workspace, the marked rows are written once before the repair reads them three
+    times (known users, known movies, candidates), so the hash order is computed once."""
     cuts = rating_quantiles(df)
     marked = mark_candidates(df, cuts, salt, fraction, bucket_rows)
+    if workspace is not None:
+        marked = workspace.save(marked, f"{name}_marked")
     return repair_cold_starts(marked), cuts

@@ -79,7 +79,9 @@ def _rename_flags(df: DataFrame, prefix: str) -> DataFrame:
 
 
 def split_outer(facts: Facts, ws: Workspace) -> OuterSplit:
-    level, cuts = holdout_level(facts.table.select(*FACT_COLUMNS), OUTER_SALT, HOLDOUT_FRACTION)
+    level, cuts = holdout_level(
+        facts.table.select(*FACT_COLUMNS), OUTER_SALT, HOLDOUT_FRACTION, workspace=ws, name="outer"
+    )
     level = _rename_flags(level, "outer").withColumn(
         "outer_side", F.when(F.col("outer_held_out"), F.lit("validation")).otherwise(F.lit("dev"))
     )
@@ -89,7 +91,7 @@ def split_outer(facts: Facts, ws: Workspace) -> OuterSplit:
 
 def split_inner(outer: OuterSplit, ws: Workspace) -> Sides:
     dev = outer.table.filter(F.col("outer_side") == "dev")
-    level, cuts = holdout_level(dev, INNER_SALT, HOLDOUT_FRACTION)
+    level, cuts = holdout_level(dev, INNER_SALT, HOLDOUT_FRACTION, workspace=ws, name="inner")
     level = _rename_flags(level, "inner").withColumn(
         "side", F.when(F.col("inner_held_out"), F.lit("test")).otherwise(F.lit("train"))
     )

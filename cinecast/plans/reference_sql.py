@@ -299,3 +299,199 @@ REFERENCE_SQL["improvement_ratio"] = _tuning_with(
 r3 AS (SELECT CASE WHEN count(pred) = count(*) THEN sqrt(avg(power(rating - pred, 2))) END AS r FROM m3)""",
     "SELECT CASE WHEN r3.r <> 0 THEN c.rmse / r3.r END AS ratio FROM r3, (SELECT rmse FROM g_curve WHERE penalty = 0) c",
 )
+
+# Data-quality reports over the raw log and catalogue.
+REFERENCE_SQL["catalog_key_check"] = """
+WITH listed AS (
+    SELECT movie_id, count(*) AS n_listings FROM movie_catalog GROUP BY movie_id HAVING count(*) >= 2
+),
+variants AS (
+    SELECT movie_id, count(*) AS n_distinct FROM (SELECT DISTINCT movie_id, title, genres FROM movie_catalog)
+    GROUP BY movie_id
+)
+SELECT movie_id, n_listings, n_distinct FROM listed JOIN variants USING (movie_id)
+"""
+
+REFERENCE_SQL["orphan_ratings"] = """
+SELECT movie_id, count(*) AS n_rows, count(DISTINCT user_id) AS n_users
+FROM rating_events
+WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM movie_catalog)
+GROUP BY movie_id
+"""
+
+REFERENCE_SQL["validate_ratings"] = f"""
+WITH valid AS (
+    SELECT * FROM rating_events
+    WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND epoch_s IS NOT NULL AND rating IN {HALF_STARS_SQL}
+)
+SELECT 'null_movie' AS rule, count(*) FILTER (WHERE movie_id IS NULL) AS n_rows FROM rating_events
+UNION ALL SELECT 'null_rating', count(*) FILTER (WHERE rating IS NULL) FROM rating_events
+UNION ALL SELECT 'null_epoch', count(*) FILTER (WHERE epoch_s IS NULL) FROM rating_events
+UNION ALL SELECT 'off_scale', count(*) FILTER (WHERE rating IS NOT NULL AND rating NOT IN {HALF_STARS_SQL}) FROM rating_events
+UNION ALL SELECT 'unknown_movie',
+    count(*) FILTER (WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM movie_catalog)) FROM rating_events
+UNION ALL SELECT 'repeat_row', CAST(coalesce(sum(copies - 1), 0) AS BIGINT)
+    FROM (SELECT count(*) AS copies FROM rating_events GROUP BY user_id, movie_id, rating, epoch_s, received_at)
+UNION ALL SELECT 'superseded',
+    (SELECT count(*) FROM (SELECT DISTINCT * FROM valid)) - (SELECT count(*) FROM (SELECT DISTINCT user_id, movie_id FROM valid))
+"""
+
+REFERENCE_SQL["duplicate_rating_report"] = """
+WITH e AS (SELECT * FROM rating_events WHERE movie_id IS NOT NULL),
+pairs AS (
+    SELECT user_id, movie_id, count(*) AS n_rows, count(DISTINCT rating) AS n_distinct_ratings
+    FROM e GROUP BY user_id, movie_id HAVING count(*) >= 2
+),
+variants AS (
+    SELECT user_id, movie_id, count(*) AS n_distinct_rows FROM (SELECT DISTINCT * FROM e) GROUP BY user_id, movie_id
+)
+SELECT user_id, movie_id, n_rows, n_distinct_rows, n_distinct_ratings FROM pairs JOIN variants USING (user_id, movie_id)
+"""
+
+REFERENCE_SQL["late_arrival_report"] = """
+WITH d AS (
+    SELECT epoch_us(received_at) // 1000000 - epoch_s AS delay FROM rating_events WHERE epoch_s IS NOT NULL
+),
+b AS (
+    SELECT CASE WHEN delay < 0 THEN 'early' WHEN delay < 60 THEN 'minute' WHEN delay < 3600 THEN 'hour'
+                WHEN delay < 86400 THEN 'day' ELSE 'late' END AS bucket, delay
+    FROM d
+)
+SELECT k.bucket, count(b.delay) AS n_rows, max(b.delay) AS max_delay_s
+FROM (VALUES ('early'), ('minute'), ('hour'), ('day'), ('late')) k(bucket) LEFT JOIN b ON b.bucket = k.bucket
+GROUP BY k.bucket
+"""
+
+REFERENCE_SQL["genre_vocabulary"] = """
+SELECT raw_genre, lower(trim(raw_genre)) AS genre, count(*) AS n_listings
+FROM (SELECT unnest(list_distinct(string_split(genres, '|'))) AS raw_genre FROM movie_catalog WHERE genres IS NOT NULL)
+WHERE trim(raw_genre) <> ''
+GROUP BY raw_genre
+"""
+
+REFERENCE_SQL["implausible_release_years"] = _with(
+    FACTS_CTES_SQL,
+    """SELECT d.movie_id, d.title, d.release_year, CAST(year(f.first_time) AS INTEGER) AS first_rating_year
+       FROM dim d LEFT JOIN (SELECT movie_id, min(rating_time) AS first_time FROM facts GROUP BY movie_id) f
+         ON d.movie_id = f.movie_id
+       WHERE NOT d.conflicting AND d.release_year IS NOT NULL
+         AND (TRY_CAST(d.release_year AS BIGINT) < 1880 OR TRY_CAST(d.release_year AS BIGINT) > year(f.first_time))""",
+)
+
+REFERENCE_SQL["facts_overview"] = _with(
+    FACTS_CTES_SQL,
+    """SELECT count(*) AS n_facts, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
+              (SELECT count(*) FROM movie_catalog) AS n_catalog_rows,
+              count(*) FILTER (WHERE title IS NULL) AS n_null_title,
+              count(*) FILTER (WHERE release_year IS NULL) AS n_null_year,
+              avg(rating) AS mean_rating
+       FROM facts""",
+)
+
+# Profiles of the development rows (the outer split's non-held-out rows).
+REFERENCE_SQL["profile_summary"] = _with(
+    SIDES_CTES_SQL,
+    """SELECT c AS column_name, 'numeric' AS kind, min(v) AS min, quantile_cont(v, 0.25) AS q1,
+              quantile_cont(v, 0.5) AS median, avg(v) AS mean, quantile_cont(v, 0.75) AS q3, max(v) AS max,
+              count(*) FILTER (WHERE v IS NULL) AS n_null, count(*) AS n_rows
+       FROM (SELECT unnest(['user_id', 'movie_id', 'rating', 'epoch_s']) AS c,
+                    unnest([CAST(user_id AS DOUBLE), CAST(movie_id AS DOUBLE), rating, CAST(epoch_s AS DOUBLE)]) AS v
+             FROM dev)
+       GROUP BY c
+       UNION ALL
+       SELECT c, 'character', NULL, NULL, NULL, NULL, NULL, NULL, count(*) FILTER (WHERE v IS NULL), count(*)
+       FROM (SELECT unnest(['title', 'genres']) AS c, unnest([title, genres]) AS v FROM dev)
+       GROUP BY c""",
+)
+
+REFERENCE_SQL["profile_missing"] = _with(
+    SIDES_CTES_SQL,
+    """SELECT side, n_missing, n_missing > 0 AS any_missing FROM (
+           SELECT CASE WHEN held_out THEN 'validation' ELSE 'dev' END AS side,
+                  sum(CAST(user_id IS NULL AS INTEGER) + CAST(movie_id IS NULL AS INTEGER)
+                      + CAST(rating IS NULL OR isnan(rating) AS INTEGER) + CAST(epoch_s IS NULL AS INTEGER)
+                      + CAST(title IS NULL AS INTEGER) + CAST(genres IS NULL AS INTEGER))::BIGINT AS n_missing
+           FROM outer_split GROUP BY 1)""",
+)
+
+REFERENCE_SQL["profile_structure"] = _with(
+    SIDES_CTES_SQL,
+    """SELECT position, column_name, data_type, (SELECT count(*) FROM dev) AS n_rows
+       FROM (VALUES (1, 'user_id', 'bigint'), (2, 'movie_id', 'bigint'), (3, 'rating', 'double'),
+                    (4, 'epoch_s', 'bigint'), (5, 'rating_time', 'timestamp'), (6, 'title', 'string'),
+                    (7, 'genres', 'string'), (8, 'release_year', 'string')) t(position, column_name, data_type)""",
+)
+
+REFERENCE_SQL["preview_rows"] = _with(
+    SIDES_CTES_SQL,
+    """SELECT CAST(row_number() OVER (ORDER BY user_id, movie_id) AS INTEGER) AS rank, *
+       FROM dev ORDER BY user_id, movie_id LIMIT 6""",
+)
+
+REFERENCE_SQL["ratings_per_release_year"] = _with(
+    SIDES_CTES_SQL, "SELECT release_year, count(*) AS n_ratings FROM dev GROUP BY release_year"
+)
+
+REFERENCE_SQL["rating_histogram"] = _with(
+    SIDES_CTES_SQL,
+    """SELECT ceil(rating / 0.5 - 0.5) * 0.5 AS bin_center, count(*) AS n_rows,
+              (SELECT avg(rating) FROM dev) AS mean_rating
+       FROM dev GROUP BY 1""",
+)
+
+REFERENCE_SQL["release_year_group_size"] = _with(
+    SIDES_CTES_SQL,
+    "SELECT user_id, movie_id, release_year, count(*) OVER (PARTITION BY release_year) AS year_rows FROM dev",
+)
+
+# Summaries of the fact table.
+REFERENCE_SQL["genre_breakdown"] = _with(
+    FACTS_CTES_SQL
+    + """,
+listed AS (
+    SELECT movie_id, rating,
+           list_distinct(list_filter(list_transform(string_split(genres, '|'), lambda x: lower(trim(x))),
+                                     lambda x: x <> '' AND x <> '(no genres listed)')) AS gl
+    FROM facts
+)""",
+    """SELECT genre, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating
+       FROM (SELECT movie_id, rating, unnest(gl) AS genre FROM listed WHERE len(gl) > 0
+             UNION ALL
+             SELECT movie_id, rating, NULL FROM listed WHERE gl IS NULL OR len(gl) = 0)
+       GROUP BY genre""",
+)
+
+REFERENCE_SQL["movie_rating_stats"] = _with(
+    FACTS_CTES_SQL,
+    """SELECT movie_id, min(title) AS title, count(*) AS n_ratings, avg(rating) AS mean_rating,
+              min(rating_time) AS first_rating_time, max(rating_time) AS last_rating_time
+       FROM facts GROUP BY movie_id""",
+)
+
+REFERENCE_SQL["user_rating_stats"] = _with(
+    FACTS_CTES_SQL,
+    """SELECT user_id, count(*) AS n_ratings, avg(rating) AS mean_rating,
+              min(rating_time) AS first_rating_time, max(rating_time) AS last_rating_time
+       FROM facts GROUP BY user_id""",
+)
+
+REFERENCE_SQL["movie_popularity_top"] = _with(
+    FACTS_CTES_SQL,
+    """SELECT * FROM (
+           SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, movie_id) AS INTEGER) AS rank,
+                  movie_id, min(title) AS title, count(*) AS n_ratings, avg(rating) AS mean_rating
+           FROM facts GROUP BY movie_id)
+       WHERE rank <= 20""",
+)
+
+REFERENCE_SQL["user_activity_histogram"] = _with(
+    FACTS_CTES_SQL,
+    """SELECT n_ratings, count(*) AS n_users
+       FROM (SELECT user_id, count(*) AS n_ratings FROM facts GROUP BY user_id) GROUP BY n_ratings""",
+)
+
+REFERENCE_SQL["ratings_by_month"] = _with(
+    FACTS_CTES_SQL,
+    """SELECT CAST(date_trunc('month', rating_time) AS DATE) AS month, count(*) AS n_ratings, avg(rating) AS mean_rating
+       FROM facts GROUP BY 1""",
+)
