@@ -161,7 +161,9 @@ def regularized_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     grid = tune_on_test(sides, ws)
     j = grid.best_index()
     if j is None:
-        raise ValueError("no penalty could be tuned: every test RMSE is NULL")
+        return spark.createDataFrame(
+            [], "kind string, movie_id bigint, user_id bigint, release_year string, effect double, penalty double"
+        )
     penalty = grid.model.penalties[j]
     m = grid.model
     schema = "kind string, movie_id bigint, user_id bigint, release_year string, effect double, penalty double"
@@ -189,7 +191,7 @@ def effect_shrinkage(spark: SparkSession, base_dir: str) -> DataFrame:
     grid = tune_on_test(sides, ws)
     j = grid.best_index()
     if j is None:
-        raise ValueError("no penalty could be tuned: every test RMSE is NULL")
+        return spark.createDataFrame([], "movie_id bigint, n_rows bigint, plain_effect double, shrunk_effect double")
     return grid.model.tables["movie_id"].select(
         "movie_id", F.col("n_rows").cast("bigint"), F.col("e0").alias("plain_effect"), F.col(f"e{j}").alias("shrunk_effect")
     )
@@ -202,13 +204,19 @@ class FinalModel:
     model: EffectModel
 
 
-def fit_final(sides: Sides, ws: Workspace) -> FinalModel:
-    """Tune on test, then refit at the tuned penalty on train plus test."""
-    grid = tune_on_test(sides, ws)
+def fit_final(sides: Sides, ws: Workspace) -> FinalModel | None:
+    """Tune on test, then refit at the tuned penalty on train plus test.
+
+    Returns None when no penalty can be tuned (every test RMSE is NULL)."""
+    return fit_final_from_grid(tune_on_test(sides, ws), ws)
+
+
+def fit_final_from_grid(grid: TunedGrid, ws: Workspace) -> FinalModel | None:
+    """Refit on train plus test at the penalty tuned in ``grid``; None when none was tuned."""
     best = grid.best()
     if best is None:
-        raise ValueError("no penalty could be tuned: every test RMSE is NULL")
-    dev = sides.side("train", "test")
+        return None
+    dev = grid.sides.side("train", "test")
     model = fit_effects(dev, [best[0]], EFFECT_KEYS, workspace=ws, name="final", max_broadcast_rows=broadcast_row_limit(ws.spark))
     return FinalModel(grid, best[0], model)
 
@@ -217,6 +225,8 @@ def final_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refit on development rows at the tuned penalty and score validation once."""
     ws, sides = _run(spark, base_dir, "final_evaluation")
     final = fit_final(sides, ws)
+    if final is None:
+        return spark.createDataFrame([], "penalty double, rmse double, n_scored bigint")
     scored = final.model.attach(sides.side("validation").select(*EFFECT_KEYS, "rating"))
     out = scored.agg(
         F.lit(final.penalty).alias("penalty"),
@@ -230,6 +240,8 @@ def predict_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each validation rating next to the final model's prediction."""
     ws, sides = _run(spark, base_dir, "predict_ratings")
     final = fit_final(sides, ws)
+    if final is None:
+        return spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double, pred double")
     scored = final.model.attach(sides.side("validation").select("user_id", "movie_id", "release_year", "rating"))
     return scored.select("user_id", "movie_id", "rating", final.model.prediction(0).alias("pred"))
 

@@ -495,3 +495,94 @@ REFERENCE_SQL["ratings_by_month"] = _with(
     """SELECT CAST(date_trunc('month', rating_time) AS DATE) AS month, count(*) AS n_ratings, avg(rating) AS mean_rating
        FROM facts GROUP BY 1""",
 )
+
+# Parse of ratings.dat dump lines: the first failing rule, else the typed fields.
+DUMP_RATING_PARTS_CTES_SQL = """
+rating_lines AS (
+    SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS body
+    FROM dump_lines WHERE ends_with(file_name, 'ratings.dat')
+),
+rating_fields AS (
+    SELECT *, string_split(body, '::') AS f FROM rating_lines
+),
+rating_parts AS (
+    SELECT file_name, line_no, line,
+           CASE WHEN trim(body) = '' THEN 'blank'
+                WHEN len(f) <> 4 THEN 'field_count'
+                WHEN NOT (regexp_full_match(trim(f[1]), '[0-9]+') AND TRY_CAST(trim(f[1]) AS BIGINT) IS NOT NULL
+                          AND regexp_full_match(trim(f[2]), '[0-9]+') AND TRY_CAST(trim(f[2]) AS BIGINT) IS NOT NULL
+                          AND regexp_full_match(trim(f[3]), '[0-9]+(\\.[0-9]+)?')
+                          AND regexp_full_match(trim(f[4]), '[0-9]+') AND TRY_CAST(trim(f[4]) AS BIGINT) IS NOT NULL)
+                     THEN 'bad_number'
+           END AS reason,
+           f
+    FROM rating_fields
+),
+dump_ratings AS (
+    SELECT file_name, line_no, CAST(trim(f[1]) AS BIGINT) AS user_id, CAST(trim(f[2]) AS BIGINT) AS movie_id,
+           CAST(trim(f[3]) AS DOUBLE) AS rating, CAST(trim(f[4]) AS BIGINT) AS epoch_s
+    FROM rating_parts WHERE reason IS NULL
+)"""
+
+# movies.dat dump lines cut at their first two separators.
+DUMP_MOVIE_LINES_CTES_SQL = """
+movie_lines AS (
+    SELECT file_name, line_no, line, strpos(line, '::') AS p1 FROM dump_lines WHERE ends_with(file_name, 'movies.dat')
+),
+movie_cut AS (
+    SELECT file_name, line_no,
+           CASE WHEN p1 = 0 THEN line ELSE substr(line, 1, p1 - 1) END AS first,
+           CASE WHEN p1 = 0 THEN '' ELSE substr(line, p1 + 2) END AS rest
+    FROM movie_lines
+),
+dump_movie_rows AS (
+    SELECT file_name, line_no,
+           CASE WHEN regexp_full_match(trim(first), '[0-9]+') THEN TRY_CAST(trim(first) AS BIGINT) END AS movie_id,
+           CASE WHEN strpos(rest, '::') = 0 THEN rest ELSE substr(rest, 1, strpos(rest, '::') - 1) END AS title,
+           CASE WHEN strpos(rest, '::') = 0 THEN '' ELSE substr(rest, strpos(rest, '::') + 2) END AS genres
+    FROM movie_cut
+),
+dump_movies AS (
+    SELECT movie_id,
+           CASE WHEN NOT conflicting THEN title END AS title,
+           CASE WHEN NOT conflicting THEN genres END AS genres,
+           CASE WHEN NOT conflicting THEN nullif(regexp_extract(title, '\\(([0-9]+)\\)', 1), '') END AS release_year
+    FROM (
+        SELECT movie_id, min(title) AS title, min(genres) AS genres,
+               (count(DISTINCT title) > 1 OR count(DISTINCT genres) > 1) AS conflicting
+        FROM dump_movie_rows WHERE movie_id IS NOT NULL GROUP BY movie_id
+    )
+)"""
+
+DUMP_FACTS_CTES_SQL = (
+    DUMP_RATING_PARTS_CTES_SQL
+    + ","
+    + DUMP_MOVIE_LINES_CTES_SQL
+    + f""",
+dump_latest AS (
+    SELECT user_id, movie_id, rating, epoch_s FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY epoch_s DESC, rating DESC) AS rn
+        FROM dump_ratings WHERE rating IN {HALF_STARS_SQL}
+    ) WHERE rn = 1
+),
+dump_facts AS (
+    SELECT r.user_id, r.movie_id, r.rating, r.epoch_s, make_timestamp(r.epoch_s * 1000000) AS rating_time,
+           m.title, m.genres, m.release_year
+    FROM dump_latest r LEFT JOIN dump_movies m ON r.movie_id = m.movie_id
+)"""
+)
+
+REFERENCE_SQL["parse_rating_lines"] = _with(DUMP_RATING_PARTS_CTES_SQL, "SELECT * FROM dump_ratings")
+REFERENCE_SQL["dump_line_quarantine"] = _with(
+    DUMP_RATING_PARTS_CTES_SQL, "SELECT file_name, line_no, line, reason FROM rating_parts WHERE reason IS NOT NULL"
+)
+REFERENCE_SQL["parse_movie_lines"] = _with(DUMP_MOVIE_LINES_CTES_SQL, "SELECT * FROM dump_movie_rows")
+REFERENCE_SQL["text_dumps_to_facts"] = _with(DUMP_FACTS_CTES_SQL, "SELECT * FROM dump_facts")
+REFERENCE_SQL["dump_catalog_differences"] = _with(
+    FACTS_CTES_SQL + "," + DUMP_MOVIE_LINES_CTES_SQL,
+    """SELECT d.movie_id,
+              CASE WHEN c.movie_id IS NULL THEN 'new' ELSE 'changed' END AS change,
+              d.title AS dump_title, d.genres AS dump_genres, c.title AS catalog_title, c.genres AS catalog_genres
+       FROM dump_movies d LEFT JOIN dim c ON d.movie_id = c.movie_id
+       WHERE c.movie_id IS NULL OR d.title IS DISTINCT FROM c.title OR d.genres IS DISTINCT FROM c.genres""",
+)
