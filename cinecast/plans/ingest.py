@@ -165,22 +165,22 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def ingest_archives(spark: SparkSession, archives: DataFrame, out_dir: str) -> ArchiveIngest:
-    """Ingest usable archives into ``out_dir``: ratings, quarantine, movies, status, ledger.
+def write_archive_rows(spark: SparkSession, archives: DataFrame, status: DataFrame, out_dir: str) -> None:
+    """Parse and write the archives of ``status`` that the ledger does not list yet.
 
     Ratings come from archives that are neither unreadable nor repeat fetches; movies
-    from archives whose state is ok or missing_ratings. Archives listed in the ledger are
-    skipped, so a rerun or a resume after a stop ingests each archive once."""
-    zips.archive_status(archives).write.mode("overwrite").parquet(f"{out_dir}/status")
-    status = spark.read.parquet(f"{out_dir}/status")
+    from archives whose state is ok or missing_ratings. Rows are written partitioned by
+    archive_id with dynamic overwrite, then the archives are appended to the ledger."""
     ledger = _read_or_none(spark, f"{out_dir}/ledger")
     todo = status
     if ledger is not None:
         todo = todo.join(ledger.select("archive_id"), "archive_id", "left_anti")
-    rating_ids = todo.filter(~F.col("status").isin("unreadable", "refetch")).select("archive_id")
-    movie_ids = todo.filter(F.col("status").isin("ok", "missing_ratings")).select("archive_id")
-    pending = todo.select("archive_id")
-    if pending.limit(1).count() > 0:
+    todo = todo.select("archive_id", "status").cache()
+    try:
+        if todo.limit(1).count() == 0:
+            return
+        rating_ids = todo.filter(~F.col("status").isin("unreadable", "refetch")).select("archive_id")
+        movie_ids = todo.filter(F.col("status").isin("ok", "missing_ratings")).select("archive_id")
         source = archives.select("archive_id", "payload")
         rating_lines = zips.member_lines(source.join(rating_ids, "archive_id", "left_semi"), ("ratings.dat",))
         parts = dumps.rating_line_parts(rating_lines)
@@ -194,16 +194,22 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, out_dir: str) -> A
         good.write.mode("overwrite").options(**dynamic).partitionBy("archive_id").parquet(f"{out_dir}/ratings")
         bad.write.mode("overwrite").options(**dynamic).partitionBy("archive_id").parquet(f"{out_dir}/quarantine")
         movies.write.mode("overwrite").options(**dynamic).partitionBy("archive_id").parquet(f"{out_dir}/movies")
-        pending.write.mode("append").parquet(f"{out_dir}/ledger")
+        todo.select("archive_id").write.mode("append").parquet(f"{out_dir}/ledger")
+    finally:
+        todo.unpersist()
+
+
+def read_ingested(spark: SparkSession, out_dir: str, status: DataFrame | None = None) -> ArchiveIngest:
+    """The ratings, quarantine and movies written under ``out_dir`` (empty when none)."""
     ratings = _read_or_none(spark, f"{out_dir}/ratings")
     movies = _read_or_none(spark, f"{out_dir}/movies")
     quarantine = _read_or_none(spark, f"{out_dir}/quarantine")
-    empty_ratings = "archive_id bigint, line_no bigint, user_id bigint, movie_id bigint, rating double, epoch_s bigint"
-    empty_movies = "archive_id bigint, line_no bigint, movie_id bigint, title string, genres string"
     if ratings is None:
-        ratings = spark.createDataFrame([], empty_ratings)
+        ratings = spark.createDataFrame(
+            [], "archive_id bigint, line_no bigint, user_id bigint, movie_id bigint, rating double, epoch_s bigint"
+        )
     if movies is None:
-        movies = spark.createDataFrame([], empty_movies)
+        movies = spark.createDataFrame([], "archive_id bigint, line_no bigint, movie_id bigint, title string, genres string")
     if quarantine is None:
         quarantine = spark.createDataFrame(
             [], "archive_id bigint, member string, line_no bigint, line string, reason string"
@@ -217,6 +223,17 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, out_dir: str) -> A
     )
 
 
+def ingest_archives(spark: SparkSession, archives: DataFrame, out_dir: str) -> ArchiveIngest:
+    """Ingest usable archives into ``out_dir``: ratings, quarantine, movies, status, ledger.
+
+    Archives listed in the ledger are skipped, so a rerun or a resume after a stop
+    ingests each archive once."""
+    zips.archive_status(archives).write.mode("overwrite").parquet(f"{out_dir}/status")
+    status = spark.read.parquet(f"{out_dir}/status")
+    write_archive_rows(spark, archives, status, out_dir)
+    return read_ingested(spark, out_dir, status)
+
+
 def ingest_archive_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed ratings of every well-formed ratings.dat line of the usable archives."""
     ws = Workspace.fresh(spark, "ingest_archive_ratings")

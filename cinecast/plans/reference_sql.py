@@ -586,3 +586,24 @@ REFERENCE_SQL["dump_catalog_differences"] = _with(
        FROM dump_movies d LEFT JOIN dim c ON d.movie_id = c.movie_id
        WHERE c.movie_id IS NULL OR d.title IS DISTINCT FROM c.title OR d.genres IS DISTINCT FROM c.genres""",
 )
+
+# The streaming jobs' final tables.
+REFERENCE_SQL["stream_quarantine_ratings"] = f"""
+SELECT * FROM (
+    SELECT user_id, movie_id, rating, epoch_s, received_at,
+           list_filter([CASE WHEN movie_id IS NULL THEN 'null_movie' END,
+                        CASE WHEN rating IS NULL THEN 'null_rating' END,
+                        CASE WHEN epoch_s IS NULL THEN 'null_epoch' END,
+                        CASE WHEN rating IS NOT NULL AND rating NOT IN {HALF_STARS_SQL} THEN 'off_scale' END],
+                       lambda r: r IS NOT NULL) AS reasons
+    FROM rating_events)
+WHERE len(reasons) > 0
+"""
+REFERENCE_SQL["stream_ingest_ratings"] = REFERENCE_SQL["clean_ratings"]
+REFERENCE_SQL["merge_rating_batches"] = REFERENCE_SQL["clean_ratings"]
+REFERENCE_SQL["stream_daily_movie_stats"] = f"""
+SELECT movie_id, CAST(make_timestamp(epoch_s * 1000000) AS DATE) AS day, count(*) AS n_ratings, avg(rating) AS mean_rating
+FROM (SELECT DISTINCT * FROM rating_events
+      WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND epoch_s IS NOT NULL AND rating IN {HALF_STARS_SQL})
+GROUP BY 1, 2
+"""

@@ -1,0 +1,53 @@
+"""A table kept as numbered Parquet versions with a commit log.
+
+Version ``n`` is written whole to ``<root>/v<n>``; afterwards ``n`` is appended to
+``<root>/_commits``. Readers take the highest committed version, so a write that stops
+halfway is never read, and committing an already committed version is skipped. Upserts
+rewrite the table, which suits tables that fit a rewrite per batch; a table format with
+a MERGE statement would avoid the rewrite where one is available."""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def latest(self) -> int | None:
+        try:
+            row = self.spark.read.parquet(f"{self.root}/_commits").agg(F.max("version")).first()
+        except AnalysisException:
+            return None
+        return None if row[0] is None else int(row[0])
+
+    def read(self) -> DataFrame | None:
+        v = self.latest()
+        return None if v is None else self.spark.read.parquet(f"{self.root}/v{v}")
+
+    def commit(self, df: DataFrame, version: int) -> bool:
+        """Write ``df`` as ``version`` unless that version is already committed."""
+        latest = self.latest()
+        if latest is not None and version <= latest:
+            return False
+        df.write.mode("overwrite").parquet(f"{self.root}/v{version}")
+        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{self.root}/_commits")
+        return True
+
+
+def upsert_latest(current: DataFrame | None, incoming: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Per key, the row that is largest in ``order`` among stored and incoming rows."""
+    rows = incoming if current is None else current.unionByName(incoming)
+    kept = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("__kept"))
+    return kept.select(*keys, *[F.col(f"__kept.{c}").alias(c) for c in order])
+
+
+def replace_keys(current: DataFrame | None, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored rows whose key is not incoming, plus the incoming rows."""
+    if current is None:
+        return incoming
+    return current.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
