@@ -272,3 +272,46 @@ def reference_final_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     scored = model.attach(sides.side("validation").select(*EFFECT_KEYS, "rating"))
     return scored.agg(F.lit(float(best["penalty"])).alias("penalty"), *rmse_columns({"rmse": model.prediction(0)}))
+
+
+def joint_ridge_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movie, user and year effects fitted jointly by penalized least squares at the tuned
+    penalty, with the minimized objective and the test RMSE."""
+    from cinecast.operators.ridge import fit_joint_ridge, ridge_objective_and_rmse
+
+    ws, sides = _run(spark, base_dir, "joint_ridge_effects")
+    best = tune_on_test(sides, ws).best()
+    schema = "penalty double, objective double, rmse double"
+    if best is None:
+        return spark.createDataFrame([], schema)
+    train = sides.side("train")
+    fit = fit_joint_ridge(train, best[0], ws)
+    objective, rmse = ridge_objective_and_rmse(fit, train, sides.side("test"))
+    return ws.save(spark.createDataFrame([(best[0], objective, rmse)], schema), "joint_ridge")
+
+
+def recommend_top_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each user with train or test rows, the ten unseen movies with the highest
+    prediction of the final model; writes the recommendation table."""
+    from cinecast.operators.joins import null_safe_lookup
+    from cinecast.operators.ranking import top_unseen
+
+    ws, sides = _run(spark, base_dir, "recommend_top_movies")
+    final = fit_final(sides, ws)
+    if final is None:
+        return spark.createDataFrame([], "user_id bigint, rank int, movie_id bigint, pred double")
+    model = final.model
+    limit = broadcast_row_limit(spark)
+    movies = model.effect_table("movie_id").select("movie_id", F.col("effect").alias("b_movie"))
+    years = sides.outer.facts.dimension.select("movie_id", "release_year")
+    movies = movies.join(years, "movie_id", "left")
+    year_effects = model.effect_table("release_year").select("release_year", F.col("effect").alias("b_year"))
+    movies = null_safe_lookup(movies, year_effects, "release_year", "inner", model.rows.get("release_year"), limit)
+    scores = movies.select("movie_id", "b_movie", "b_year", (F.col("b_movie") + F.col("b_year")).alias("score"))
+    users = (
+        sides.side("train", "test").select("user_id").distinct()
+        .join(model.effect_table("user_id").select("user_id", F.col("effect").alias("b_user")), "user_id")
+    )
+    pred = F.lit(model.mu) + F.col("b_movie") + F.col("b_user") + F.col("b_year")
+    top = top_unseen(scores, sides.outer.facts.table, users, pred, ws, 10, 10, limit)
+    return ws.save(top, "recommendations")

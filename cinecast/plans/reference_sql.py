@@ -607,3 +607,19 @@ FROM (SELECT DISTINCT * FROM rating_events
       WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND epoch_s IS NOT NULL AND rating IN {HALF_STARS_SQL})
 GROUP BY 1, 2
 """
+
+# Every unseen (user, movie) pair of dev users scored by the final model, ten best kept.
+REFERENCE_SQL["recommend_top_movies"] = _with(
+    TUNING_CTES_SQL,
+    """SELECT user_id, rank, movie_id, pred FROM (
+           SELECT u.user_id, m.movie_id, (SELECT mu FROM dev_mu) + m.b + u.b + y.b AS pred,
+                  CAST(row_number() OVER (PARTITION BY u.user_id
+                       ORDER BY (SELECT mu FROM dev_mu) + m.b + u.b + y.b DESC, m.movie_id) AS INTEGER) AS rank
+           FROM (SELECT DISTINCT user_id FROM dev_rows) d
+           JOIN f_bu u ON u.user_id = d.user_id
+           CROSS JOIN f_bm m
+           LEFT JOIN dim ON dim.movie_id = m.movie_id
+           JOIN f_by y ON y.release_year IS NOT DISTINCT FROM dim.release_year
+           WHERE NOT EXISTS (SELECT 1 FROM facts f WHERE f.user_id = u.user_id AND f.movie_id = m.movie_id))
+       WHERE rank <= 10""",
+)
