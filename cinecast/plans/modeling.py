@@ -315,3 +315,53 @@ def recommend_top_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     pred = F.lit(model.mu) + F.col("b_movie") + F.col("b_user") + F.col("b_year")
     top = top_unseen(scores, sides.outer.facts.table, users, pred, ws, 10, 10, limit)
     return ws.save(top, "recommendations")
+
+
+# Settings of the latent factor comparison: factors, ALS penalty and sweeps.
+FACTOR_RANK = 10
+FACTOR_REG = 0.1
+FACTOR_ITERATIONS = 10
+
+
+def latent_factor_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test RMSE of latent factor models next to the tuned effect model.
+
+    Three rows: the penalized effect model at the tuned penalty; ALS factors fitted to
+    the ratings; and ALS factors fitted to the residuals of that effect model, added to
+    its prediction."""
+    from cinecast.operators.factors import factor_predictions, fit_factors
+
+    ws, sides = _run(spark, base_dir, "latent_factor_model")
+    grid = tune_on_test(sides, ws)
+    j = grid.best_index()
+    schema = "step int, method string, factors int, reg_param double, rmse double"
+    if j is None:
+        return spark.createDataFrame([], schema)
+    model = grid.model
+    train = model.attach(sides.side("train").select("user_id", "movie_id", "release_year", "rating"), indexes=[j])
+    train = train.withColumn("residual", F.col("rating") - model.prediction(j))
+    test = model.attach(sides.side("test").select("user_id", "movie_id", "release_year", "rating"), indexes=[j])
+    test = test.withColumn("effects", model.prediction(j))
+    train = ws.save(train.select("user_id", "movie_id", "rating", "residual"), "factor_train")
+    test = ws.save(test.select("user_id", "movie_id", "rating", "effects"), "factor_test")
+
+    plain, pu, pm = fit_factors(train, "rating", FACTOR_RANK, FACTOR_REG, FACTOR_ITERATIONS, ws)
+    hybrid, hu, hm = fit_factors(train, "residual", FACTOR_RANK, FACTOR_REG, FACTOR_ITERATIONS, ws)
+    scored = factor_predictions(plain, pu, pm, test, "factors_only")
+    scored = factor_predictions(hybrid, hu, hm, scored, "residual_factors")
+    row = scored.agg(
+        *rmse_columns(
+            {
+                "effects": F.col("effects"),
+                "factors_only": F.col("factors_only"),
+                "hybrid": F.col("effects") + F.col("residual_factors"),
+            }
+        )
+    ).first()
+    penalty = model.penalties[j]
+    rows = [
+        (1, "Movie_reg_user_year_effects", None, penalty, row["effects"]),
+        (2, "Latent factors", FACTOR_RANK, FACTOR_REG, row["factors_only"]),
+        (3, "Effects plus latent factors of residuals", FACTOR_RANK, FACTOR_REG, row["hybrid"]),
+    ]
+    return ws.save(spark.createDataFrame(rows, schema), "factor_comparison")
