@@ -623,3 +623,15 @@ REFERENCE_SQL["recommend_top_movies"] = _with(
            WHERE NOT EXISTS (SELECT 1 FROM facts f WHERE f.user_id = u.user_id AND f.movie_id = m.movie_id))
        WHERE rank <= 10""",
 )
+
+# Dump facts scored by the final model, a missing effect counting as zero.
+REFERENCE_SQL["score_dump_ratings"] = _with(
+    TUNING_CTES_SQL + "," + DUMP_FACTS_CTES_SQL,
+    """SELECT d.user_id, d.movie_id, d.rating,
+              (SELECT mu FROM dev_mu) + coalesce(m.b, 0) + coalesce(u.b, 0) + coalesce(y.b, 0) AS pred,
+              u.b IS NOT NULL AS known_user, m.b IS NOT NULL AS known_movie
+       FROM dump_facts d
+       LEFT JOIN f_bm m ON m.movie_id = d.movie_id
+       LEFT JOIN f_bu u ON u.user_id = d.user_id
+       LEFT JOIN f_by y ON y.release_year IS NOT DISTINCT FROM d.release_year""",
+)
