@@ -132,12 +132,14 @@ def mark_candidates(
     return decided.unionByName(boundary).drop("__order", "__bucket", "__edge", "__need")
 
 
-def repair_cold_starts(marked: DataFrame) -> DataFrame:
+def repair_cold_starts(marked: DataFrame, workspace=None, name: str = "level") -> DataFrame:
     """Decide which candidates are held out; add ``held_out``, ``unseen_user``, ``unseen_movie``.
 
     Known keys are the distinct users and movies among non-candidates (hash aggregations
     with map-side combine). Only candidate rows are joined to them; non-candidates pass
-    through without a shuffle. The flags are NULL on non-candidates."""
+    through without a shuffle. The flags are NULL on non-candidates. With a workspace,
+    only the decided candidates (about the sampled fraction of rows) are written; the
+    level is their union with the non-candidates of ``marked``."""
     rest = marked.filter(~F.col("candidate"))
     known_users = rest.select("user_id").distinct().withColumn("__known_user", F.lit(True))
     known_movies = rest.select("movie_id").distinct().withColumn("__known_movie", F.lit(True))
@@ -150,6 +152,8 @@ def repair_cold_starts(marked: DataFrame) -> DataFrame:
         .withColumn("held_out", ~F.col("unseen_user") & ~F.col("unseen_movie"))
         .drop("__known_user", "__known_movie")
     )
+    if workspace is not None:
+        cands = workspace.save(cands, f"{name}_decided")
     others = (
         rest.withColumn("unseen_user", F.lit(None).cast("boolean"))
         .withColumn("unseen_movie", F.lit(None).cast("boolean"))
@@ -169,4 +173,4 @@ def holdout_level(
     marked = mark_candidates(df, cuts, salt, fraction, bucket_rows)
     if workspace is not None:
         marked = workspace.save(marked, f"{name}_marked")
-    return repair_cold_starts(marked), cuts
+    return repair_cold_starts(marked, workspace, name), cuts

@@ -78,18 +78,22 @@ def _rename_flags(df: DataFrame, prefix: str) -> DataFrame:
     return df
 
 
-def split_outer(facts: Facts, ws: Workspace) -> OuterSplit:
+def split_outer(facts: Facts, ws: Workspace, write: bool = False) -> OuterSplit:
+    """The outer level. Its rows are the written marked rows and candidate decisions;
+    with ``write`` the dev and validation tables are also written as one table
+    partitioned by side."""
     level, cuts = holdout_level(
         facts.table.select(*FACT_COLUMNS), OUTER_SALT, HOLDOUT_FRACTION, workspace=ws, name="outer"
     )
-    level = _rename_flags(level, "outer").withColumn(
+    table = _rename_flags(level, "outer").withColumn(
         "outer_side", F.when(F.col("outer_held_out"), F.lit("validation")).otherwise(F.lit("dev"))
     )
-    table = ws.save(level, "outer_split", partition_by=["outer_side"])
+    if write:
+        table = ws.save(table, "outer_split", partition_by=["outer_side"])
     return OuterSplit(facts, table, cuts)
 
 
-def split_inner(outer: OuterSplit, ws: Workspace) -> Sides:
+def split_inner(outer: OuterSplit, ws: Workspace, write: bool = False) -> Sides:
     dev = outer.table.filter(F.col("outer_side") == "dev")
     level, cuts = holdout_level(dev, INNER_SALT, HOLDOUT_FRACTION, workspace=ws, name="inner")
     level = _rename_flags(level, "inner").withColumn(
@@ -100,13 +104,15 @@ def split_inner(outer: OuterSplit, ws: Workspace) -> Sides:
         src = level.schema[f"inner_{c}"].dataType
         validation = validation.withColumn(f"inner_{c}", F.lit(None).cast(src))
     validation = validation.withColumn("side", F.lit("validation"))
-    table = ws.save(level.unionByName(validation).drop("outer_side"), "sides", partition_by=["side"])
+    table = level.unionByName(validation).drop("outer_side")
+    if write:
+        table = ws.save(table, "sides", partition_by=["side"])
     return Sides(outer, table, cuts)
 
 
-def build_outer_split(spark: SparkSession, base_dir: str, ws: Workspace) -> OuterSplit:
-    return split_outer(build_facts(spark, base_dir, ws), ws)
+def build_outer_split(spark: SparkSession, base_dir: str, ws: Workspace, write: bool = False) -> OuterSplit:
+    return split_outer(build_facts(spark, base_dir, ws), ws, write)
 
 
-def build_sides(spark: SparkSession, base_dir: str, ws: Workspace) -> Sides:
-    return split_inner(build_outer_split(spark, base_dir, ws), ws)
+def build_sides(spark: SparkSession, base_dir: str, ws: Workspace, write: bool = False) -> Sides:
+    return split_inner(build_outer_split(spark, base_dir, ws, write), ws, write)

@@ -20,13 +20,13 @@ def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Writes the split table partitioned by side, so the dev and validation tables are its
     two partitions."""
-    outer = build_outer_split(spark, base_dir, Workspace.fresh(spark, "holdout_split"))
+    outer = build_outer_split(spark, base_dir, Workspace.fresh(spark, "holdout_split"), write=True)
     return outer.table.select("user_id", "movie_id", F.col("outer_side").alias("side"))
 
 
 def nested_holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each fact's side after both levels: 'train', 'test' or 'validation'."""
-    sides = build_sides(spark, base_dir, Workspace.fresh(spark, "nested_holdout_split"))
+    sides = build_sides(spark, base_dir, Workspace.fresh(spark, "nested_holdout_split"), write=True)
     return sides.table.select("user_id", "movie_id", "side")
 
 

@@ -11,7 +11,8 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 BROADCAST_ROWS_CONF = "spark.cinecast.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -60,8 +61,9 @@ class Workspace:
         return self.spark.read.parquet(self.path(name))
 
     def save_counted(self, df: DataFrame, name: str) -> tuple[DataFrame, int]:
-        """``save`` plus the table's row count, read from the written files."""
-        table = self.save(df, name)
-        n = table.count()
+        """``save`` plus the table's row count, observed while writing (no extra job)."""
+        seen = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+        table = self.save(df.observe(seen, F.count(F.lit(1)).alias("n")), name)
+        n = int(seen.get["n"])
         self.saved[name] = n
         return table, n
