@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinecast.functions import epoch_to_time, is_half_star, release_year
+from cinecast.operators.joins import lookup_join
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "epoch_s", "received_at"]
 
@@ -20,7 +21,7 @@ VALIDITY_RULES = ["null_movie", "null_rating", "null_epoch", "off_scale"]
 QUALITY_RULES = VALIDITY_RULES + ["unknown_movie", "repeat_row", "superseded"]
 
 
-def is_valid_rating_row(df: DataFrame | None = None):
+def is_valid_rating_row():
     """movie_id, rating and epoch_s present and the rating on the half-star scale."""
     return (
         F.col("movie_id").isNotNull()
@@ -118,8 +119,6 @@ def enrich_ratings(clean: DataFrame, dimension: DataFrame, dimension_rows: int |
     """Attach title, genres and release year to each clean rating (left join, no loss).
 
     ``dimension`` has one row per movie_id, so no rating is multiplied."""
-    from cinecast.operators.joins import lookup_join
-
     dim = dimension.select("movie_id", "title", "genres", "release_year")
     joined = lookup_join(clean, dim, "movie_id", "left", dimension_rows, max_broadcast_rows)
     return joined.select(
@@ -134,7 +133,9 @@ def enrich_ratings(clean: DataFrame, dimension: DataFrame, dimension_rows: int |
     )
 
 
-def rating_rule_flags(events: DataFrame, catalog_ids: DataFrame) -> DataFrame:
+def rating_rule_flags(
+    events: DataFrame, catalog_ids: DataFrame, catalog_rows: int | None = None, max_broadcast_rows: int = 0
+) -> DataFrame:
     """One row per distinct logged row (NULL equal to NULL) with ``copies`` and the rules it breaks.
 
     ``rules`` lists the row-level rules; ``repeat_rows`` is copies - 1; ``superseded`` is
@@ -147,6 +148,8 @@ def rating_rule_flags(events: DataFrame, catalog_ids: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("epoch_s", "received_at", "rating")).alias("kept"))
     )
     known = catalog_ids.select("movie_id").distinct().withColumn("__known", F.lit(True))
+    if catalog_rows is not None and catalog_rows <= max_broadcast_rows:
+        known = F.broadcast(known)
     flagged = (
         distinct_rows.join(kept, ["user_id", "movie_id"], "left")
         .join(known, "movie_id", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinecast.functions import utc_date_of_epoch
 from cinecast.operators import cleaning, quality
 from cinecast.plans.pipeline import build_facts
-from cinecast.session import Workspace
+from cinecast.session import Workspace, broadcast_row_limit
 from cinecast.sources.tables import read_movie_catalog, read_rating_events
 
 
@@ -54,7 +54,10 @@ def orphan_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the log failing each quality rule; flagged rows go to a quarantine table."""
     ws = Workspace.fresh(spark, "validate_ratings")
-    flags = cleaning.rating_rule_flags(read_rating_events(spark, base_dir), read_movie_catalog(spark, base_dir))
+    ids, n_ids = ws.save_counted(read_movie_catalog(spark, base_dir).select("movie_id").distinct(), "catalog_ids")
+    flags = cleaning.rating_rule_flags(
+        read_rating_events(spark, base_dir), ids, n_ids, broadcast_row_limit(spark)
+    )
     flags = ws.save(flags, "rating_rule_flags")
     flagged = flags.filter((F.size("rules") > 0) | (F.col("repeat_rows") > 0) | F.col("superseded"))
     ws.save(flagged, "quarantine_flagged_ratings")

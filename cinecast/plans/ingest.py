@@ -7,6 +7,7 @@ its ledger entry is redone and its partition replaced, so no row is duplicated."
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -134,17 +135,17 @@ def archive_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def archive_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per readable archive and data member: lines, well-formed lines and malformed lines."""
+    """Per readable archive and data member: lines, well-formed lines and malformed lines.
+
+    Both parses are projections of the same lines, so each archive is read once."""
     lines = zips.member_lines(read_archives(spark, base_dir), ("ratings.dat", "movies.dat"))
-    rating_ok = dumps.rating_line_parts(lines).select(
-        "archive_id", "member", "line_no", F.col("reason").isNull().alias("__rating_ok")
+    parsed = dumps.parse_movie_lines(
+        dumps.rating_line_parts(lines), ["archive_id", "member", "line_no", "reason"]
     )
-    movie_ok = dumps.parse_movie_lines(lines, ["archive_id", "member", "line_no"]).select(
-        "archive_id", "member", "line_no", F.col("movie_id").isNotNull().alias("__movie_ok")
+    is_good = F.when(F.col("member").endswith("ratings.dat"), F.col("reason").isNull()).otherwise(
+        F.col("movie_id").isNotNull()
     )
-    good = rating_ok.join(movie_ok, ["archive_id", "member", "line_no"])
-    is_good = F.when(F.col("member").endswith("ratings.dat"), F.col("__rating_ok")).otherwise(F.col("__movie_ok"))
-    return good.groupBy("archive_id", "member").agg(
+    return parsed.groupBy("archive_id", "member").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
         F.count(F.when(is_good, 1)).cast("bigint").alias("n_good"),
     ).withColumn("n_bad", F.col("n_lines") - F.col("n_good"))
@@ -183,7 +184,10 @@ def write_archive_rows(spark: SparkSession, archives: DataFrame, status: DataFra
         movie_ids = todo.filter(F.col("status").isin("ok", "missing_ratings")).select("archive_id")
         source = archives.select("archive_id", "payload")
         rating_lines = zips.member_lines(source.join(rating_ids, "archive_id", "left_semi"), ("ratings.dat",))
-        parts = dumps.rating_line_parts(rating_lines)
+        # Parsed once into a staging table, so each archive is decompressed once.
+        staging = f"{out_dir}/_staging/{uuid.uuid4().hex}"
+        dumps.rating_line_parts(rating_lines).write.parquet(staging)
+        parts = spark.read.parquet(staging)
         good = parts.filter(F.col("reason").isNull()).select(
             "archive_id", "line_no", "user_id", "movie_id", "rating", "epoch_s"
         )
