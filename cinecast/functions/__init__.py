@@ -4,6 +4,7 @@ from cinecast.functions.columns import (
     HALF_STAR_RATINGS,
     UNSIGNED_DECIMAL,
     UNSIGNED_INTEGER,
+    bounded_epoch_to_time,
     epoch_to_time,
     fits_bigint,
     is_half_star,
@@ -19,6 +20,7 @@ __all__ = [
     "HALF_STAR_RATINGS",
     "UNSIGNED_DECIMAL",
     "UNSIGNED_INTEGER",
+    "bounded_epoch_to_time",
     "epoch_to_time",
     "fits_bigint",
     "is_half_star",

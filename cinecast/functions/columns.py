@@ -39,6 +39,18 @@ def epoch_to_time(epoch_s: Column | str) -> Column:
     return F.timestamp_seconds(_col(epoch_s))
 
 
+# Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC, the range of
+# timestamps that ordinary clients can hold.
+EARLIEST_EPOCH_S = -62135596800
+LATEST_EPOCH_S = 253402300799
+
+
+def bounded_epoch_to_time(epoch_s: Column | str) -> Column:
+    """``epoch_to_time`` for years 0001-9999; NULL outside (e.g. epochs given in milliseconds)."""
+    e = _col(epoch_s)
+    return F.when(e.between(EARLIEST_EPOCH_S, LATEST_EPOCH_S), F.timestamp_seconds(e))
+
+
 def ntz_as_instant(ts: Column | str) -> Column:
     """Read a TIMESTAMP_NTZ wall-clock value as UTC and return the TIMESTAMP instant.
 

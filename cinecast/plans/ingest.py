@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinecast.functions import epoch_to_time, is_half_star
+from cinecast.functions import bounded_epoch_to_time, is_half_star
 from cinecast.operators.cleaning import movie_dimension as reduce_movies
 from cinecast.operators.effects import EFFECT_KEYS
 from cinecast.plans.pipeline import Facts, split_inner, split_outer
@@ -65,7 +65,10 @@ def latest_dump_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def facts_from_parsed(ratings: DataFrame, movies: DataFrame, ws: Workspace) -> Facts:
-    """Enriched facts from parsed ratings and raw movie rows; writes the movies and facts."""
+    """Enriched facts from parsed ratings and raw movie rows; writes the movies and facts.
+
+    Dumps may carry epochs in milliseconds; such rows are kept with their epoch_s, and
+    their rating_time is NULL when it would fall after the year 9999."""
     limit = broadcast_row_limit(ws.spark)
     dim, dim_rows = ws.save_counted(
         reduce_movies(movies.filter(F.col("movie_id").isNotNull()).select("movie_id", "title", "genres")),
@@ -79,7 +82,7 @@ def facts_from_parsed(ratings: DataFrame, movies: DataFrame, ws: Workspace) -> F
         "movie_id",
         "rating",
         "epoch_s",
-        epoch_to_time("epoch_s").alias("rating_time"),
+        bounded_epoch_to_time("epoch_s").alias("rating_time"),
         "title",
         "genres",
         "release_year",

@@ -566,7 +566,9 @@ dump_latest AS (
     ) WHERE rn = 1
 ),
 dump_facts AS (
-    SELECT r.user_id, r.movie_id, r.rating, r.epoch_s, make_timestamp(r.epoch_s * 1000000) AS rating_time,
+    SELECT r.user_id, r.movie_id, r.rating, r.epoch_s,
+           CASE WHEN r.epoch_s BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(r.epoch_s * 1000000) END
+               AS rating_time,
            m.title, m.genres, m.release_year
     FROM dump_latest r LEFT JOIN dump_movies m ON r.movie_id = m.movie_id
 )"""
