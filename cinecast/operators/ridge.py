@@ -74,62 +74,104 @@ def _dot(a: DataFrame, b: DataFrame, ca: str = "value", cb: str = "value") -> fl
     return float(v or 0.0)
 
 
+def _apply(rows: DataFrame, vec: DataFrame, penalty: float) -> DataFrame:
+    """(A'A + L I) v as kind, key, value, joined from one pass over the rows."""
+    atav = _transpose(_lookup(rows, vec, "__av"), "__av").select("kind", "key", F.col("value").alias("__atav"))
+    return atav.join(vec.select("kind", "key", F.col("value").alias("__v")), ["kind", "key"]).select(
+        "kind", "key", (F.col("__atav") + F.lit(penalty) * F.col("__v")).alias("value")
+    )
+
+
+def effect_vector(tables: dict[str, DataFrame], column: str) -> DataFrame:
+    """Effect tables (key column plus ``column``) as one kind, key, value vector."""
+    keys = {
+        "movie_id": F.col("movie_id").cast("string"),
+        "user_id": F.col("user_id").cast("string"),
+        "release_year": F.coalesce(F.concat(F.lit("y:"), F.col("release_year")), F.lit("null")),
+    }
+    parts = [
+        tables[k].select(F.lit(KIND_COLUMNS[k]).alias("kind"), keys[k].alias("key"), F.col(column).alias("value"))
+        for k in EFFECT_KEYS
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def fit_joint_ridge(
-    train: DataFrame, penalty: float, workspace, tolerance: float = 1e-10, max_iterations: int = 1000
+    train: DataFrame,
+    penalty: float,
+    workspace,
+    tolerance: float = 1e-10,
+    max_iterations: int = 1000,
+    start: DataFrame | None = None,
 ) -> RidgeFit:
     """Solve the ridge normal equations; stops when the residual norm falls below
-    ``tolerance`` times the norm of the right-hand side."""
+    ``tolerance`` times the norm of the right-hand side.
+
+    ``start`` (kind, key, value) is an initial guess, e.g. the sequential fit at the same
+    penalty; missing entries start at zero. The solver state (x, r, z, p and the diagonal)
+    is one table per iteration, so each update is a single join."""
     if penalty < 0:
         raise ValueError("penalty must not be negative")
-    spark = train.sparkSession
     rows = workspace.save(_rows_with_keys(train.select(*EFFECT_KEYS, "rating")), "ridge_rows")
     mu = float(rows.agg(F.avg("rating")).first()[0])
     rows = rows.withColumn("target", F.col("rating") - F.lit(mu))
     rhs = workspace.save(_transpose(rows, "target"), "ridge_rhs")
-    diag = rhs.select("kind", "key", (F.col("n") + F.lit(penalty)).alias("d"))
     rhs_norm = _dot(rhs, rhs) ** 0.5
-    x = rhs.select("kind", "key", F.lit(0.0).alias("value"))
-    r = rhs.select("kind", "key", "value")
-    z = r.join(diag, ["kind", "key"]).select("kind", "key", (F.col("value") / F.col("d")).alias("value"))
-    p = workspace.save(z, "ridge_p0")
-    rz = _dot(r, z)
+    base = rhs.select("kind", "key", F.col("value").alias("b"), (F.col("n") + F.lit(penalty)).alias("d"))
+    if start is None:
+        x0 = base.select("kind", "key", F.lit(0.0).alias("value"))
+        residual = base.select("kind", "key", F.col("b").alias("r"))
+    else:
+        x0 = base.join(start, ["kind", "key"], "left").select(
+            "kind", "key", F.coalesce(F.col("value"), F.lit(0.0)).alias("value")
+        )
+        x0 = workspace.save(x0, "ridge_x0")
+        hx = _apply(rows, x0, penalty).select("kind", "key", F.col("value").alias("__hx"))
+        residual = base.join(hx, ["kind", "key"]).select("kind", "key", (F.col("b") - F.col("__hx")).alias("r"))
+    state = (
+        base.join(residual, ["kind", "key"])
+        .join(x0.select("kind", "key", F.col("value").alias("x")), ["kind", "key"])
+        .select("kind", "key", "x", "r", "d", (F.col("r") / F.col("d")).alias("z"))
+        .withColumn("p", F.col("z"))
+    )
+    sums = Observation("ridge_start")
+    state = workspace.save(
+        state.observe(sums, F.sum(F.col("r") * F.col("z")).alias("rz"), F.sum(F.col("r") * F.col("r")).alias("rr")),
+        "ridge_state_start",
+    )
+    rz, norm = float(sums.get["rz"] or 0.0), float(sums.get["rr"] or 0.0) ** 0.5
     it = 0
-    norm = rhs_norm
     while it < max_iterations and norm > tolerance * max(rhs_norm, 1e-300):
-        ap_rows = _lookup(rows, p, "__ap")
-        hp = _transpose(ap_rows, "__ap").select("kind", "key", F.col("value").alias("__atap"))
-        hp = hp.join(p.select("kind", "key", F.col("value").alias("__p")), ["kind", "key"]).select(
-            "kind", "key", (F.col("__atap") + F.lit(penalty) * F.col("__p")).alias("value"), "__p"
-        )
+        p = state.select("kind", "key", F.col("p").alias("value"))
         seen = Observation(f"ridge_php{it}")
-        hp = workspace.save(hp.observe(seen, F.sum(F.col("__p") * F.col("value")).alias("php")), f"ridge_hp{it}")
-        alpha = rz / float(seen.get["php"])
-        state = (
-            x.select("kind", "key", F.col("value").alias("x"))
-            .join(r.select("kind", "key", F.col("value").alias("r")), ["kind", "key"])
-            .join(hp.select("kind", "key", F.col("__p").alias("p"), F.col("value").alias("hp")), ["kind", "key"])
-            .join(diag, ["kind", "key"])
-            .select(
-                "kind",
-                "key",
-                (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
-                (F.col("r") - F.lit(alpha) * F.col("hp")).alias("r"),
-                "p",
-                "d",
-            )
-            .withColumn("z", F.col("r") / F.col("d"))
+        hp = _apply(rows, p, penalty).join(p.select("kind", "key", F.col("value").alias("__p")), ["kind", "key"])
+        hp = workspace.save(
+            hp.observe(seen, F.sum(F.col("__p") * F.col("value")).alias("php")).select("kind", "key", "value"),
+            f"ridge_hp{it}",
         )
+        alpha = rz / float(seen.get["php"])
+        moved = state.join(hp.select("kind", "key", F.col("value").alias("hp")), ["kind", "key"]).select(
+            "kind",
+            "key",
+            (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
+            (F.col("r") - F.lit(alpha) * F.col("hp")).alias("r"),
+            "d",
+            "p",
+        ).withColumn("z", F.col("r") / F.col("d"))
         sums = Observation(f"ridge_rz{it}")
-        state = state.observe(sums, F.sum(F.col("r") * F.col("z")).alias("rz"), F.sum(F.col("r") * F.col("r")).alias("rr"))
-        state = workspace.save(state, f"ridge_state{it}")
+        moved = workspace.save(
+            moved.observe(sums, F.sum(F.col("r") * F.col("z")).alias("rz"), F.sum(F.col("r") * F.col("r")).alias("rr")),
+            f"ridge_moved{it}",
+        )
         rz_new, norm = float(sums.get["rz"]), float(sums.get["rr"]) ** 0.5
         beta = rz_new / rz if rz != 0 else 0.0
         rz = rz_new
-        x = state.select("kind", "key", F.col("x").alias("value"))
-        r = state.select("kind", "key", F.col("r").alias("value"))
-        p = state.select("kind", "key", (F.col("z") + F.lit(beta) * F.col("p")).alias("value"))
+        state = moved.select("kind", "key", "x", "r", "d", "z", (F.col("z") + F.lit(beta) * F.col("p")).alias("p"))
         it += 1
-    effects = workspace.save(x, "ridge_effects")
+    effects = workspace.save(state.select("kind", "key", F.col("x").alias("value")), "ridge_effects")
     return RidgeFit(mu, penalty, effects, it, norm)
 
 
