@@ -59,10 +59,16 @@ class EffectModel:
             key, F.col(_effect(penalty_index)).alias("effect"), F.col("n_rows").cast("bigint")
         )
 
+    def _cells(self, key: str) -> int | None:
+        """Rows times effect columns of a key's table: the broadcast budget is in cells, so a
+        41-penalty grid table broadcasts only at a 41st of the single-penalty row limit."""
+        n = self.rows.get(key)
+        return None if n is None else n * len(self.penalties)
+
     def _join_order(self, keys: list[str]) -> list[str]:
         # Shuffle joins (tables too large to broadcast) first, while rows are still narrow.
         def big(k: str) -> bool:
-            n = self.rows.get(k)
+            n = self._cells(k)
             return n is None or n > self.max_broadcast_rows
 
         return sorted(keys, key=lambda k: 0 if big(k) else 1)
@@ -75,9 +81,9 @@ class EffectModel:
             table = self.tables[key].select(key, *[F.col(_effect(j)).alias(_attached(key, j)) for j in indexes])
             table = table.withColumn(f"__{key}__found", F.lit(True))
             if key in NULL_GROUP_KEYS:
-                df = null_safe_lookup(df, table, key, "left", self.rows.get(key), self.max_broadcast_rows)
+                df = null_safe_lookup(df, table, key, "left", self._cells(key), self.max_broadcast_rows)
             else:
-                df = lookup_join(df, table, key, "left", self.rows.get(key), self.max_broadcast_rows)
+                df = lookup_join(df, table, key, "left", self._cells(key), self.max_broadcast_rows)
         return df
 
     def prediction(self, penalty_index: int, keys: list[str] | None = None, missing_as_zero: bool = False) -> Column:

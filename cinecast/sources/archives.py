@@ -60,25 +60,32 @@ def has_member(members, name: str):
 def refetches(archives: DataFrame) -> DataFrame:
     """archive_id of archives whose file name and exact bytes were fetched earlier.
 
-    Archives are grouped by name, size and SHA-256; within a group the first fetch (by
-    fetched_at, then archive_id) is the original, and later ones whose bytes equal it
-    are repeats. The byte comparison makes a hash collision harmless."""
-    keyed = archives.select(
+    Archives are grouped by name, size and SHA-256 without moving their bytes. Only
+    groups with more than one fetch are checked byte by byte against the group's first
+    fetch (by fetched_at, then archive_id), so a hash collision is harmless and only
+    repeated archives' payloads are shuffled."""
+    group = ["file_name", "__digest", "__size"]
+    prints = archives.select(
         "archive_id",
         "file_name",
         "fetched_at",
-        "payload",
         F.sha2("payload", 256).alias("__digest"),
         F.length("payload").alias("__size"),
     )
-    group = ["file_name", "__digest", "__size"]
-    first = keyed.groupBy(*group).agg(F.min(F.struct("fetched_at", "archive_id")).alias("__first"))
-    originals = keyed.join(first, group).filter(
-        (F.col("fetched_at") == F.col("__first.fetched_at")) & (F.col("archive_id") == F.col("__first.archive_id"))
-    ).select(*group, F.col("payload").alias("__original"), F.col("archive_id").alias("__original_id"))
+    repeated = (
+        prints.groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("__n"), F.min(F.struct("fetched_at", "archive_id")).alias("__first"))
+        .filter(F.col("__n") > 1)
+        .select(*group, F.col("__first.archive_id").alias("__original_id"))
+    )
+    members = prints.join(repeated, group).filter(F.col("archive_id") != F.col("__original_id"))
+    payloads = archives.select("archive_id", "payload")
+    originals = payloads.select(F.col("archive_id").alias("__original_id"), F.col("payload").alias("__original"))
     return (
-        keyed.join(originals, group)
-        .filter((F.col("archive_id") != F.col("__original_id")) & (F.col("payload") == F.col("__original")))
+        members.select("archive_id", "__original_id")
+        .join(payloads, "archive_id")
+        .join(originals, "__original_id")
+        .filter(F.col("payload") == F.col("__original"))
         .select("archive_id")
     )
 
