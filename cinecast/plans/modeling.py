@@ -2,8 +2,8 @@
 
 Protocol: fit on train, tune the penalty on test, refit on all development rows (train
 plus test) at the tuned penalty and score validation once. ``reference_final_evaluation``
-reproduces the original protocol instead, which tunes on validation and refits around
-the training mean; its RMSE is optimistic by design."""
+follows the validation-tuned protocol instead, which tunes on validation and refits
+around the training mean; its RMSE is optimistic by design."""
 
 from __future__ import annotations
 
@@ -259,7 +259,10 @@ def validation_penalty_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reference_final_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The original protocol: tune on validation, refit on development around the train mean."""
+    """The validation-tuned protocol: tune on validation, refit on development around the train mean.
+
+    Choosing the penalty on the rows that are then scored makes this RMSE optimistic; it is
+    kept for comparison with published figures that used this protocol."""
     ws, sides = _run(spark, base_dir, "reference_final_evaluation")
     best = best_penalty(_validation_curve(sides, ws)).first()
     schema = CURVE_SCHEMA

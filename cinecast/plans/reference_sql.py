@@ -256,7 +256,7 @@ VALIDATION_CURVE_CTES_SQL = FIT_SQL.format(
     p="v", rows="dev_rows", mu="(SELECT mu FROM dev_mu)", penalties="grid", scored="validation"
 )
 
-# The original protocol: validation-tuned penalty, refit around the stale train mean.
+# The validation-tuned protocol: penalty chosen on validation, refit around the train mean.
 STALE_MEAN_CTES_SQL = (
     VALIDATION_CURVE_CTES_SQL
     + """,
