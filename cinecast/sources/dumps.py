@@ -76,3 +76,30 @@ def parse_movie_lines(lines: DataFrame, keys: list[str], line: str = "line") ->
 def lines_of_file(lines: DataFrame, suffix: str, file_column: str = "file_name") -> DataFrame:
     """Lines whose file path ends with ``suffix`` (e.g. 'ratings.dat')."""
     return lines.filter(F.col(file_column).endswith(suffix))
+
+
+def read_text_dumps(spark, paths: str | list[str]) -> DataFrame:
+    """Raw dump files as ``file_name, line_no, line`` rows, the form the parsers take.
+
+    Files are read with Spark's text source, which splits large files into blocks and
+    ends lines at LF, CRLF or CR. Line numbers are assigned without a one-task pass: rows
+    are counted per (file, block), running totals over that small table give each block's
+    first line number, and each row adds its position inside the block."""
+    from pyspark.sql import Window
+
+    raw = spark.read.text(paths).select(
+        F.input_file_name().alias("file_name"),
+        F.input_file_block_start().alias("__block"),
+        F.monotonically_increasing_id().alias("__id"),
+        F.col("value").alias("line"),
+    )
+    blocks = raw.groupBy("file_name", "__block").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__id").alias("__first_id")
+    )
+    before = Window.partitionBy("file_name").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    return raw.join(blocks.select("file_name", "__block", "__offset", "__first_id"), ["file_name", "__block"]).select(
+        "file_name",
+        (F.col("__offset") + F.col("__id") - F.col("__first_id") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )
