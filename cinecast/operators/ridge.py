@@ -194,3 +194,127 @@ def ridge_objective_and_rmse(fit: RidgeFit, train: DataFrame, test: DataFrame) -
         F.when(F.count(pred) == F.count(F.lit(1)), F.sqrt(F.avg(F.pow(F.col("rating") - pred, 2)))).alias("rmse")
     ).first()
     return objective, (None if row["rmse"] is None else float(row["rmse"]))
+
+
+def fit_joint_ridge_reduced(
+    train: DataFrame,
+    penalty: float,
+    workspace,
+    tolerance: float = 1e-10,
+    max_iterations: int = 1000,
+    start: DataFrame | None = None,
+) -> RidgeFit:
+    """The same optimum as ``fit_joint_ridge``, solved on the movie and year effects only.
+
+    Users enter the normal equations through a diagonal block (each user's equation
+    involves only its own effect), so for given movie and year effects v the best user
+    effects are w_u = sum over the user's rows of (target - v_movie - v_year) / (n_u + L).
+    Substituting them leaves the Schur complement system in v, which is far better
+    conditioned; conjugate gradient runs on it with its exact diagonal as preconditioner,
+    and the user effects are recovered in one final pass. One application of the reduced
+    matrix is two passes over the rows: a per-user sum, then per-movie and per-year sums."""
+    if penalty < 0:
+        raise ValueError("penalty must not be negative")
+    base_rows = _rows_with_keys(train.select(*EFFECT_KEYS, "rating"))
+    mu = float(base_rows.agg(F.avg("rating")).first()[0])
+    users = base_rows.groupBy("user").agg(
+        F.sum(F.col("rating") - F.lit(mu)).alias("bt_u"), (F.count(F.lit(1)) + F.lit(penalty)).alias("d_u")
+    )
+    users = workspace.save(users.withColumn("inv_u", F.lit(1.0) / F.col("d_u")), "ridge_users")
+    rows = workspace.save(
+        base_rows.join(users.select("user", "inv_u", (F.col("bt_u") * F.col("inv_u")).alias("tbar_u")), "user")
+        .select("movie", "user", "year", (F.col("rating") - F.lit(mu)).alias("t"), "inv_u", "tbar_u"),
+        "ridge_rows",
+    )
+    reduced = [
+        rows.groupBy(F.col(kind).alias("key")).agg(
+            F.sum(F.col("t") - F.col("tbar_u")).alias("b"),
+            (F.count(F.lit(1)) + F.lit(penalty) - F.sum("inv_u")).alias("d"),
+        ).withColumn("kind", F.lit(kind))
+        for kind in ("movie", "year")
+    ]
+    base = workspace.save(reduced[0].unionByName(reduced[1]).select("kind", "key", "b", "d"), "ridge_reduced")
+
+    def apply(vec: DataFrame) -> DataFrame:
+        """S v for v over movie and year entries."""
+        with_v = rows
+        for kind in ("movie", "year"):
+            part = vec.filter(F.col("kind") == kind).select(F.col("key").alias(kind), F.col("value").alias(f"__{kind}"))
+            with_v = with_v.join(part, kind, "left")
+        with_v = with_v.withColumn("__s", F.coalesce(F.col("__movie"), F.lit(0.0)) + F.coalesce(F.col("__year"), F.lit(0.0)))
+        per_user = with_v.groupBy("user").agg(F.sum(F.col("__s") * F.col("inv_u")).alias("__w"))
+        back = with_v.join(per_user, "user").withColumn("__e", F.col("__s") - F.col("__w"))
+        sums = [
+            back.groupBy(F.col(kind).alias("key")).agg(F.sum("__e").alias("__sv")).withColumn("kind", F.lit(kind))
+            for kind in ("movie", "year")
+        ]
+        sv = sums[0].unionByName(sums[1])
+        return sv.join(vec.select("kind", "key", F.col("value").alias("__v")), ["kind", "key"]).select(
+            "kind", "key", (F.col("__sv") + F.lit(penalty) * F.col("__v")).alias("value")
+        )
+
+    rhs_norm = _dot(base.select("kind", "key", F.col("b").alias("value")), base.select("kind", "key", F.col("b").alias("value"))) ** 0.5
+    if start is None:
+        x0 = base.select("kind", "key", F.lit(0.0).alias("value"))
+        residual = base.select("kind", "key", F.col("b").alias("r"))
+    else:
+        x0 = workspace.save(
+            base.join(start, ["kind", "key"], "left").select(
+                "kind", "key", F.coalesce(F.col("value"), F.lit(0.0)).alias("value")
+            ),
+            "ridge_x0",
+        )
+        sx = apply(x0).select("kind", "key", F.col("value").alias("__sx"))
+        residual = base.join(sx, ["kind", "key"]).select("kind", "key", (F.col("b") - F.col("__sx")).alias("r"))
+    state = (
+        base.join(residual, ["kind", "key"])
+        .join(x0.select("kind", "key", F.col("value").alias("x")), ["kind", "key"])
+        .select("kind", "key", "x", "r", "d", (F.col("r") / F.col("d")).alias("z"))
+        .withColumn("p", F.col("z"))
+    )
+    sums = Observation("ridge_reduced_start")
+    state = workspace.save(
+        state.observe(sums, F.sum(F.col("r") * F.col("z")).alias("rz"), F.sum(F.col("r") * F.col("r")).alias("rr")),
+        "ridge_state_start",
+    )
+    rz, norm = float(sums.get["rz"] or 0.0), float(sums.get["rr"] or 0.0) ** 0.5
+    it = 0
+    while it < max_iterations and norm > tolerance * max(rhs_norm, 1e-300):
+        p = state.select("kind", "key", F.col("p").alias("value"))
+        seen = Observation(f"ridge_php{it}")
+        sp = apply(p).join(p.select("kind", "key", F.col("value").alias("__p")), ["kind", "key"])
+        sp = workspace.save(
+            sp.observe(seen, F.sum(F.col("__p") * F.col("value")).alias("php")).select("kind", "key", "value"),
+            f"ridge_sp{it}",
+        )
+        alpha = rz / float(seen.get["php"])
+        moved = state.join(sp.select("kind", "key", F.col("value").alias("sp")), ["kind", "key"]).select(
+            "kind",
+            "key",
+            (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
+            (F.col("r") - F.lit(alpha) * F.col("sp")).alias("r"),
+            "d",
+            "p",
+        ).withColumn("z", F.col("r") / F.col("d"))
+        sums = Observation(f"ridge_rz{it}")
+        moved = workspace.save(
+            moved.observe(sums, F.sum(F.col("r") * F.col("z")).alias("rz"), F.sum(F.col("r") * F.col("r")).alias("rr")),
+            f"ridge_moved{it}",
+        )
+        rz_new, norm = float(sums.get["rz"]), float(sums.get["rr"]) ** 0.5
+        beta = rz_new / rz if rz != 0 else 0.0
+        rz = rz_new
+        state = moved.select("kind", "key", "x", "r", "d", "z", (F.col("z") + F.lit(beta) * F.col("p")).alias("p"))
+        it += 1
+    solved = state.select("kind", "key", F.col("x").alias("value"))
+    with_v = rows
+    for kind in ("movie", "year"):
+        part = solved.filter(F.col("kind") == kind).select(F.col("key").alias(kind), F.col("value").alias(f"__{kind}"))
+        with_v = with_v.join(part, kind, "left")
+    user_effects = (
+        with_v.groupBy("user")
+        .agg(F.sum(F.col("t") - F.col("__movie") - F.col("__year")).alias("__num"), F.first("inv_u").alias("inv_u"))
+        .select(F.lit("user").alias("kind"), F.col("user").alias("key"), (F.col("__num") * F.col("inv_u")).alias("value"))
+    )
+    effects = workspace.save(solved.unionByName(user_effects), "ridge_effects")
+    return RidgeFit(mu, penalty, effects, it, norm)

@@ -280,7 +280,7 @@ def reference_final_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
 def joint_ridge_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movie, user and year effects fitted jointly by penalized least squares at the tuned
     penalty, with the minimized objective and the test RMSE."""
-    from cinecast.operators.ridge import effect_vector, fit_joint_ridge, ridge_objective_and_rmse
+    from cinecast.operators.ridge import effect_vector, fit_joint_ridge_reduced, ridge_objective_and_rmse
 
     ws, sides = _run(spark, base_dir, "joint_ridge_effects")
     grid = tune_on_test(sides, ws)
@@ -291,7 +291,7 @@ def joint_ridge_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     train = sides.side("train")
     # The sequential fit at the tuned penalty is one block sweep from zero: a warm start.
     start = effect_vector(grid.model.tables, f"e{grid.best_index()}")
-    fit = fit_joint_ridge(train, best[0], ws, start=start)
+    fit = fit_joint_ridge_reduced(train, best[0], ws, start=start)
     objective, rmse = ridge_objective_and_rmse(fit, train, sides.side("test"))
     return ws.save(spark.createDataFrame([(best[0], objective, rmse)], schema), "joint_ridge")
 

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cinecast.operators.ridge import fit_joint_ridge, ridge_objective_and_rmse
+from cinecast.operators.ridge import fit_joint_ridge, fit_joint_ridge_reduced, ridge_objective_and_rmse
 from cinecast.session import Workspace
 
 
@@ -26,8 +26,8 @@ def _dense(train: pd.DataFrame, penalty: float):
     return mu, objective
 
 
-@pytest.mark.parametrize("penalty", [0.5, 3.0])
-def test_joint_ridge_matches_dense_solve(spark, penalty):
+@pytest.mark.parametrize("solver,penalty", [(fit_joint_ridge, 0.5), (fit_joint_ridge_reduced, 0.5), (fit_joint_ridge_reduced, 3.0)])
+def test_joint_ridge_matches_dense_solve(spark, solver, penalty):
     rng = np.random.default_rng(7)
     n = 400
     train = pd.DataFrame(
@@ -40,7 +40,7 @@ def test_joint_ridge_matches_dense_solve(spark, penalty):
     )
     df = spark.createDataFrame(train, "movie_id long, user_id long, release_year string, rating double")
     ws = Workspace.fresh(spark, "ridge_test")
-    fit = fit_joint_ridge(df, penalty, ws)
+    fit = solver(df, penalty, ws)
     objective, rmse = ridge_objective_and_rmse(fit, df, df)
     mu, expected = _dense(train, penalty)
     assert fit.mu == pytest.approx(mu, rel=1e-12)
