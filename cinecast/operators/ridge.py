@@ -103,7 +103,7 @@ def fit_joint_ridge(
     train: DataFrame,
     penalty: float,
     workspace,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-8,
     max_iterations: int = 1000,
     start: DataFrame | None = None,
 ) -> RidgeFit:
@@ -200,7 +200,7 @@ def fit_joint_ridge_reduced(
     train: DataFrame,
     penalty: float,
     workspace,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-8,
     max_iterations: int = 1000,
     start: DataFrame | None = None,
 ) -> RidgeFit:
