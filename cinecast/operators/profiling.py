@@ -20,52 +20,79 @@ NO_GENRE = "(no genres listed)"
 
 
 def exact_quantiles(df: DataFrame, column: str, probs: list[float], bracket_rows: int = 1_000_000) -> list[float | None]:
-    """Quantiles by linear interpolation at position (n - 1) p over non-NULL values.
-
-    Returns scalars only; at most a few groups per bracket reach the driver."""
-    col = F.col(column).cast("double")
-    n = df.filter(col.isNotNull()).count()
-    if n == 0:
-        return [None for _ in probs]
-    accuracy = int(min(10_000_000, max(10_000, math.ceil(4 * n / bracket_rows))))
-    delta = 2.0 / accuracy
-    ranks = sorted({r for p in probs for r in (math.floor((n - 1) * p), math.ceil((n - 1) * p))})
-    values: dict[int, float] = {}
-    pending = ranks
-    while pending:
-        lows = [max(0.0, r / max(n - 1, 1) - delta) for r in pending]
-        highs = [min(1.0, r / max(n - 1, 1) + delta) for r in pending]
-        qs = df.agg(F.percentile_approx(col, F.array(*[F.lit(x) for x in lows + highs]), accuracy).alias("q")).first()["q"]
-        bounds = list(zip(qs[: len(pending)], qs[len(pending):]))
-        counts = df.agg(*[F.count(F.when(col < F.lit(a), 1)).alias(f"lt{i}") for i, (a, _) in enumerate(bounds)]).first()
+    """Quantiles by linear interpolation at position (n - 1) p over non-NULL values."""
+    return exact_quantiles_many(df, [column], probs, bracket_rows)[column]
+
+
+def exact_quantiles_many(
+    df: DataFrame, columns: list[str], probs: list[float], bracket_rows: int = 1_000_000
+) -> dict[str, list[float | None]]:
+    """``exact_quantiles`` for several columns, sharing each pass over ``df``.
+
+    Per round: one sketch pass brackets every wanted rank, one pass counts the rows below
+    each bracket, and one grouped pass over the bracketed values finds the exact values.
+    Only scalars and at most one value per wanted rank reach the driver."""
+    cast = {c: F.col(c).cast("double") for c in columns}
+    counts = df.agg(*[F.count(cast[c]).alias(c) for c in columns]).first()
+    n = {c: int(counts[c]) for c in columns}
+    accuracy = {c: int(min(10_000_000, max(10_000, math.ceil(4 * n[c] / bracket_rows)))) for c in columns}
+    wanted = sorted({(c, r) for c in columns if n[c] for p in probs for r in (math.floor((n[c] - 1) * p), math.ceil((n[c] - 1) * p))})
+    values: dict[tuple[str, int], float] = {}
+    widen = 1
+    while wanted:
+        fractions = {}
+        for c, r in wanted:
+            delta = min(1.0, widen * 2.0 / accuracy[c])
+            frac = r / max(n[c] - 1, 1)
+            fractions.setdefault(c, []).extend([max(0.0, frac - delta), min(1.0, frac + delta)])
+        sketch = df.agg(
+            *[
+                F.percentile_approx(cast[c], F.array(*[F.lit(x) for x in fr]), accuracy[c]).alias(c)
+                for c, fr in fractions.items()
+            ]
+        ).first()
+        bounds, taken = [], {c: 0 for c in fractions}
+        for c, r in wanted:
+            q = sketch[c]
+            bounds.append((c, r, q[taken[c]], q[taken[c] + 1]))
+            taken[c] += 2
+        below = df.agg(
+            *[F.count(F.when(cast[c] < F.lit(a), 1)).alias(f"lt{i}") for i, (c, _, a, _) in enumerate(bounds)]
+        ).first()
         tagged = None
-        for i, (a, b) in enumerate(bounds):
-            part = df.filter((col >= F.lit(a)) & (col <= F.lit(b))).select(F.lit(i).alias("i"), col.alias("v"))
+        for i, (c, _, a, b) in enumerate(bounds):
+            part = df.filter((cast[c] >= F.lit(a)) & (cast[c] <= F.lit(b))).select(F.lit(i).alias("i"), cast[c].alias("v"))
             tagged = part if tagged is None else tagged.unionByName(part)
         grouped = tagged.groupBy("i", "v").agg(F.count(F.lit(1)).alias("c"))
-        w = Window.partitionBy("i").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-        found = grouped.withColumn("cum", F.sum("c").over(w))
-        wanted = None
-        for i, r in enumerate(pending):
-            k = r - counts[f"lt{i}"]
+        running = Window.partitionBy("i").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+        found = grouped.withColumn("cum", F.sum("c").over(running))
+        hit = None
+        for i, (_, r, _, _) in enumerate(bounds):
+            k = r - below[f"lt{i}"]
             cond = (F.col("i") == i) & (F.col("cum") > k) & (F.col("cum") - F.col("c") <= k)
-            wanted = cond if wanted is None else wanted | cond
-        hits = {row["i"]: row["v"] for row in found.filter(wanted).select("i", "v").collect()}
+            hit = cond if hit is None else hit | cond
+        hits = {row["i"]: row["v"] for row in found.filter(hit).select("i", "v").collect()}
         still = []
-        for i, r in enumerate(pending):
-            if i in hits and counts[f"lt{i}"] <= r:
-                values[r] = float(hits[i])
+        for i, (c, r, _, _) in enumerate(bounds):
+            if i in hits and below[f"lt{i}"] <= r:
+                values[(c, r)] = float(hits[i])
             else:
-                still.append(r)
-        if still and delta >= 1.0:
+                still.append((c, r))
+        if still and all(widen * 2.0 / accuracy[c] >= 1.0 for c, _ in still):
             raise RuntimeError("quantile bracket failed to cover the wanted rank")
-        pending = still
-        delta *= 8
-    out = []
-    for p in probs:
-        pos = (n - 1) * p
-        lo, hi = values[math.floor(pos)], values[math.ceil(pos)]
-        out.append(lo + (hi - lo) * (pos - math.floor(pos)))
+        wanted = still
+        widen *= 8
+    out: dict[str, list[float | None]] = {}
+    for c in columns:
+        if not n[c]:
+            out[c] = [None for _ in probs]
+            continue
+        row = []
+        for p in probs:
+            pos = (n[c] - 1) * p
+            lo, hi = values[(c, math.floor(pos))], values[(c, math.ceil(pos))]
+            row.append(lo + (hi - lo) * (pos - math.floor(pos)))
+        out[c] = row
     return out
 
 

@@ -38,8 +38,9 @@ def profile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         *[F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in NUMERIC_PROFILE],
     ).first()
     rows = []
+    quartiles = profiling.exact_quantiles_many(dev, NUMERIC_PROFILE, [0.25, 0.5, 0.75])
     for c in NUMERIC_PROFILE:
-        q1, median, q3 = profiling.exact_quantiles(dev, c, [0.25, 0.5, 0.75])
+        q1, median, q3 = quartiles[c]
         rows.append(
             (c, "numeric", counts[f"min_{c}"], q1, median, counts[f"mean_{c}"], q3, counts[f"max_{c}"],
              counts[f"null_{c}"], counts["n_rows"])

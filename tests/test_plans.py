@@ -51,3 +51,19 @@ def test_sweep_joins_do_not_grow_with_the_grid(spark, base, capsys):
 
     assert tree_joins(one_plan) == tree_joins(grid_plan) == 3
     assert not any(node in grid_plan for node in PYTHON_NODES)
+
+
+def test_exact_quantiles_match_interpolation(spark):
+    import numpy as np
+
+    from cinecast.operators.profiling import exact_quantiles_many
+
+    rng = np.random.default_rng(3)
+    a = rng.integers(0, 50, 3000).astype(float)
+    b = rng.normal(size=3000)
+    b[::7] = np.nan
+    df = spark.createDataFrame([(float(x), None if np.isnan(y) else float(y)) for x, y in zip(a, b)], "a double, b double")
+    got = exact_quantiles_many(df, ["a", "b"], [0.0, 0.25, 0.5, 0.9, 1.0], bracket_rows=50)
+    for name, col in (("a", a), ("b", b[~np.isnan(b)])):
+        expected = np.quantile(col, [0.0, 0.25, 0.5, 0.9, 1.0])
+        assert np.allclose(got[name], expected, rtol=0, atol=1e-12), name
