@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinecast.operators.splits import QUANTILE_PCTS
+from cinecast.operators.splits import QUANTILE_PCTS, rating_quantiles
 from cinecast.plans.pipeline import build_outer_split, build_sides
 from cinecast.session import Workspace
 
@@ -89,9 +89,10 @@ def holdout_repair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def split_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rating quantiles behind the strata of each level, and which are cuts."""
-    sides = build_sides(spark, base_dir, Workspace.fresh(spark, "split_quantiles"))
+    outer = build_outer_split(spark, base_dir, Workspace.fresh(spark, "split_quantiles"))
+    inner_cuts = rating_quantiles(outer.table.filter(F.col("outer_side") == "dev"))
     rows = []
-    for level, cuts in (("outer", sides.outer.cuts), ("inner", sides.inner_cuts)):
+    for level, cuts in (("outer", outer.cuts), ("inner", inner_cuts)):
         for pct, value, is_cut in zip(QUANTILE_PCTS, cuts.values, cuts.is_cut()):
             rows.append((level, pct, value, is_cut))
     schema = T.StructType(
