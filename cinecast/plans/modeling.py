@@ -323,9 +323,11 @@ def recommend_top_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return ws.save(top, "recommendations")
 
 
-# Settings of the latent factor comparison: factors, ALS penalty and sweeps.
+# Settings of the latent factor comparison: factors, ALS penalty and sweeps. With a
+# penalty of 0.1 the factors overfit the effect model's residuals; 0.5 leaves the combined
+# model no worse than the effects alone when the residuals carry no latent structure.
 FACTOR_RANK = 10
-FACTOR_REG = 0.1
+FACTOR_REG = 0.5
 FACTOR_ITERATIONS = 10
 
 
