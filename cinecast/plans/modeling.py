@@ -291,7 +291,8 @@ def joint_ridge_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     train = sides.side("train")
     # The sequential fit at the tuned penalty is one block sweep from zero: a warm start.
     start = effect_vector(grid.model.tables, f"e{grid.best_index()}")
-    fit = fit_joint_ridge_reduced(train, best[0], ws, start=start)
+    # A 1e-7 relative residual keeps the objective and test RMSE far inside 1e-6 of the optimum.
+    fit = fit_joint_ridge_reduced(train, best[0], ws, tolerance=1e-7, start=start)
     objective, rmse = ridge_objective_and_rmse(fit, train, sides.side("test"))
     return ws.save(spark.createDataFrame([(best[0], objective, rmse)], schema), "joint_ridge")
 
