@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinecast.llm import secret_scan
+from cinecast.llm import language_id, quality_model, quality_rules, secret_scan
 from cinecast.session import Workspace
 from cinecast.sources.tables import table_path
 
@@ -32,3 +32,52 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("secrets")).alias("spans"),
     )
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality measures and verdict of every document, with cutoffs proven per language."""
+    work = Workspace.fresh(spark, "quality_verdicts")
+    docs = read(spark, sf_dir, "documents").select("doc_id", "lang", "text")
+    measured = work.save(quality_rules.with_measures(docs).drop("text"), "measures")
+    cutoffs = quality_rules.safe_cutoffs(measured, read(spark, sf_dir, "labels"), "lang")
+    return quality_rules.with_verdict(measured, cutoffs, "lang").select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+    )
+
+
+def held_out(remainder: int, folds: int) -> Column:
+    """Whether a document is kept from training, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == remainder
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones."""
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit(docs.filter(~held_out(1, 3)).select("text", "lang"))
+    return language_id.with_language(docs.drop("lang"), model).select(
+        "doc_id",
+        held_out(1, 3).alias("held_out"),
+        "lang_pred",
+        F.col("lang_score").alias("score"),
+    )
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labelled ones."""
+    work = Workspace.fresh(spark, "document_quality")
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text")
+    measured = work.save(quality_model.with_measures(docs), "measures")
+    labels = read(spark, sf_dir, "labels").select("doc_id", "quality")
+    model = quality_model.fit(measured.filter(~held_out(2, 4)).join(labels, "doc_id"))
+    return measured.select(
+        "doc_id",
+        held_out(2, 4).alias("held_out"),
+        quality_model.quality_score("measures", model).alias("score"),
+    ).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
