@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinecast.llm import language_id, quality_model, quality_rules, secret_scan
+from cinecast.llm import language_id, packing, quality_model, quality_rules, secret_scan
 from cinecast.session import Workspace
 from cinecast.sources.tables import table_path
 
@@ -81,3 +83,21 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
         held_out(2, 4).alias("held_out"),
         quality_model.quality_score("measures", model).alias("score"),
     ).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+SEQUENCE_TOKENS = 4096
+
+
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 4096 tokens."""
+    work = Workspace.fresh(spark, "packed_documents")
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text")
+    pieces = packing.token_pieces(docs, tokenizer_file(), SEQUENCE_TOKENS)
+    narrow = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.with_sequences(
+        work.save(narrow, "pieces"), SEQUENCE_TOKENS, ["doc_id", "piece"]
+    ).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
