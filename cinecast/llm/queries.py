@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinecast.llm import language_id, packing, quality_model, quality_rules, secret_scan
+from cinecast.llm import jaccard_join, language_id, mixing, nearest, packing, quality_model, quality_rules, secret_scan, sharding
+from cinecast.llm.columns import utf8_bytes
 from cinecast.session import Workspace
 from cinecast.sources.tables import table_path
 
@@ -101,3 +102,55 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.with_sequences(
         work.save(narrow, "pieces"), SEQUENCE_TOKENS, ["doc_id", "piece"]
     ).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sixteen shards of equal row count that keep equal texts together."""
+    work = Workspace.fresh(spark, "document_shards")
+    text = F.col("text")
+    docs = read(spark, sf_dir, "documents").select(
+        "doc_id",
+        (utf8_bytes(text) + 1).alias("size"),
+        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        F.when(text.isNotNull(), F.xxhash64(text, F.length(text))).alias("_same_text"),
+    )
+    return sharding.with_shards(docs, "_same_text", ["doc_id"], 16, work).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def described(docs: DataFrame) -> DataFrame:
+    """Documents with their number of ``tokens`` and a ``topic``."""
+    about = mixing.keyword_topic(F.col("text"))
+    return (
+        docs.withColumn("_about", about)
+        .withColumns({"tokens": F.col("_about.tokens"), "topic": F.col("_about.topic")})
+        .drop("_about")
+    )
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sampling probability and draw of every document, for flatter source, language and topic shares."""
+    work = Workspace.fresh(spark, "mixed_documents")
+    docs = described(read(spark, sf_dir, "documents").select("doc_id", "source", "lang", "text"))
+    narrow = work.save(docs.drop("text"), "described")
+    return mixing.with_sample(narrow, {"topic": {}, "lang": {}, "source": {}}, work)
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty nearest embeddings of every twentieth one, by inner product."""
+    work = Workspace.fresh(spark, "nearest_embeddings")
+    return nearest.nearest(read(spark, sf_dir, "embeddings"), "vec_id % 20 = 0", 20, work)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 percent of their three-word shingles."""
+    work = Workspace.fresh(spark, "similar_documents")
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text")
+    return jaccard_join.similar_groups(docs, jaccard_join.Similarity(words=3, least=90), work)
