@@ -10,6 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinecast.session import broadcast_byte_limit
+
+
+def table_bytes(table: DataFrame) -> int:
+    """About how much memory the rows take: a fixed part per value, and the content of text.
+
+    Runs an aggregation, so ``table`` should be a written table."""
+    content = F.lit(0)
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            content = content + F.coalesce(F.octet_length(name), F.lit(0))
+    rows, text = table.agg(F.count(F.lit(1)), F.sum(content.cast("bigint"))).first()
+    return rows * 16 * (1 + len(table.columns)) + (text or 0)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table`` with a broadcast hint if its measured size is within the session's limit."""
+    small = table_bytes(table) <= broadcast_byte_limit(table.sparkSession)
+    return F.broadcast(table) if small else table
+
 
 def lookup_join(
     facts: DataFrame,

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS_CONF = "spark.cinecast.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES_CONF = "spark.cinecast.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,6 +35,10 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def broadcast_byte_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def read_existing(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None where nothing was ever written there.
 
