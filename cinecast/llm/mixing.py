@@ -2,14 +2,15 @@
 
 Iterative proportional fitting rakes token weights: it scales the weights to the target shares
 of one attribute after the other until all of them hold. It works on one row per combination of
-attribute values, not on documents. Every document of a combination then gets the same sampling
-probability. The probabilities are as high as they can be with none above 1, so no document is
-repeated and the expected shares are the raked ones.
+attribute values, not on documents. The raked weight of a combination, as a part of its tokens,
+is the probability with which each of its documents is sampled. It never exceeds 1, so no document
+is repeated; a value with fewer tokens than its share asks for gives all it has, and the others
+fill the gap.
 
 Defined cases: a NULL attribute counts as the value ``(none)``; a document without tokens keeps
 the probability of its combination; an empty table gives an empty table. Where targets conflict,
 as when a value occurs only together with another, fitting ends after ``MAX_SWEEPS`` with a
-warning, and the attribute named last is met exactly."""
+warning, and the attribute named last is met best."""
 
 from __future__ import annotations
 
@@ -20,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinecast.operators.joins import broadcast_if_small
 from cinecast.session import Workspace
 
 MISSING = "(none)"
@@ -48,52 +50,58 @@ def keyword_topic(text: Column, topics: int = 8) -> Column:
     return F.transform(F.array(found), topic)[0]
 
 
-def tempered_shares(cells: DataFrame, attribute: str, exponent: float) -> DataFrame:
-    """Target shares between the present ones (exponent 1) and equal ones (exponent 0)."""
-    raised = cells.groupBy(attribute).agg(F.pow(F.sum("tokens"), F.lit(exponent)).alias("share"))
-    total = raised.agg(F.sum("share")).first()[0] or 1.0
-    return raised.withColumn("share", F.col("share") / total)
+def goals(
+    cells: DataFrame, attribute: str, shares: dict[str, float], exponent: float, budget: float, work: Workspace
+) -> DataFrame:
+    """Tokens to draw per value of an attribute: its share of ``budget``, at most what it has.
+
+    Without given ``shares`` they lie between the present ones (``exponent`` 1) and equal ones (0)."""
+    have = cells.groupBy(attribute).agg(F.sum("tokens").alias("have"))
+    if shares:
+        given = cells.sparkSession.createDataFrame(
+            [(str(v), float(s)) for v, s in shares.items()], f"`{attribute}` string, part double"
+        )
+        have = have.join(given, attribute, "left").withColumn("part", F.coalesce("part", F.lit(0.0)))
+    else:
+        have = have.withColumn("part", F.pow("have", F.lit(exponent)))
+    have = work.save(have, f"goals{attribute}")
+    scale = budget / (have.agg(F.sum("part")).first()[0] or 1.0)
+    for _ in range(6):  # what full values leave over goes to the others
+        drawn = have.agg(F.sum(F.least("have", F.col("part") * scale))).first()[0]
+        scale *= budget / (drawn or budget or 1.0)
+    return have.select(attribute, F.least("have", F.col("part") * scale).alias("goal"))
 
 
 def rake(
-    cells: DataFrame, targets: dict[str, dict[str, float]], exponent: float, work: Workspace
+    cells: DataFrame, targets: dict[str, dict[str, float]], keep: float, exponent: float, work: Workspace
 ) -> DataFrame:
-    """Add ``weight`` to combinations with ``tokens``: their tokens after raking.
-
-    ``targets`` gives each attribute's shares by value; an empty dict asks for tempered ones.
-    Values that are left out of given shares get no tokens."""
-    spark = cells.sparkSession
-    total = float(cells.agg(F.sum("tokens")).first()[0] or 0)
-    wanted = {
-        name: spark.createDataFrame(
-            [(str(v), float(s) / sum(shares.values())) for v, s in shares.items()], f"`{name}` string, share double"
-        )
-        if shares
-        else work.save(tempered_shares(cells, name, exponent), f"target_{i}")
-        for i, (name, shares) in enumerate(targets.items())
-    }
-    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
+    """Add ``weight``, the tokens to draw, to combinations with ``tokens``.
+
+    ``keep`` is the part of all tokens to draw. ``targets`` gives each attribute's shares by value;
+    an empty dict asks for tempered ones. Values left out of given shares get no tokens."""
+    budget = keep * float(cells.agg(F.sum("tokens")).first()[0] or 0)
+    wanted = {name: goals(cells, name, shares, exponent, budget, work) for name, shares in targets.items()}
+    cells = cells.withColumn("weight", F.col("tokens") * keep)
     for sweep in range(MAX_SWEEPS):
-        cells = cells.withColumn("gap", F.lit(0.0))
-        for name, shares in wanted.items():
+        cells = cells.withColumn("before", F.col("weight"))
+        for name, goal in wanted.items():
             scales = (
                 cells.groupBy(name)
-                .agg(F.sum("weight").alias("have"))
-                .join(shares, name, "left")
-                .select(name, F.coalesce(F.try_divide(F.col("share") * total, "have"), F.lit(0.0)).alias("scale"))
+                .agg(F.sum("weight").alias("drawn"))
+                .join(goal, name)
+                .select(name, F.coalesce(F.try_divide("goal", "drawn"), F.lit(0.0)).alias("scale"))
             )
-            moved = F.when(F.col("weight") > 0, F.abs(F.col("scale") - 1)).otherwise(0.0)
             cells = (
                 cells.join(scales, name)
-                .withColumn("gap", F.greatest("gap", moved))
-                .withColumn("weight", F.col("weight") * F.col("scale"))
+                .withColumn("weight", F.least(F.col("tokens"), F.col("weight") * F.col("scale")))
                 .drop("scale")
             )
         cells = work.save(cells, f"sweep_{sweep}")
-        if (cells.agg(F.max("gap")).first()[0] or 0.0) < TOLERANCE:
-            return cells.drop("gap")
+        moved = cells.agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0.0
+        if moved <= TOLERANCE * budget:
+            return cells.drop("before")
     warnings.warn("Target shares conflict: raking ended before all of them were met", stacklevel=2)
-    return cells.drop("gap")
+    return cells.drop("before")
 
 
 def with_sample(
@@ -101,6 +109,7 @@ def with_sample(
     targets: dict[str, dict[str, float]],
     work: Workspace,
     key: str = "doc_id",
+    keep: float = 0.7,
     exponent: float = 0.8,
     seed: int = 0,
 ) -> DataFrame:
@@ -113,13 +122,12 @@ def with_sample(
     )
     cells = keyed.groupBy(*names.values()).agg(F.sum("tokens").alias("tokens"))
     cells = work.save(cells, "cells")
-    raked = rake(cells, {names[n]: shares for n, shares in targets.items()}, exponent, work)
-    factors = raked.withColumn("_factor", F.coalesce(F.try_divide("weight", "tokens"), F.lit(0.0)))
-    highest = factors.agg(F.max("_factor")).first()[0] or 1.0
+    raked = rake(cells, {names[n]: shares for n, shares in targets.items()}, keep, exponent, work)
+    chance = F.coalesce(F.try_divide("weight", "tokens"), F.lit(keep)).alias("probability")
     draw = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
     return (
-        keyed.join(factors.select(*names.values(), "_factor"), list(names.values()))
-        .withColumn("probability", F.least(F.lit(1.0), F.col("_factor") / highest))
+        keyed.drop("probability")
+        .join(broadcast_if_small(raked.select(*names.values(), chance)), list(names.values()))
         .withColumn("sampled", draw < F.col("probability"))
-        .drop("_factor", *names.values())
+        .drop(*names.values())
     )

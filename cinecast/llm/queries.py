@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinecast.llm import jaccard_join, language_id, mixing, nearest, packing, quality_model, quality_rules, secret_scan, sharding
+from cinecast.llm import jaccard_join, language_id, licenses, mixing, nearest, packing, quality_model, quality_rules, secret_scan, sharding
 from cinecast.llm.columns import utf8_bytes
 from cinecast.session import Workspace
 from cinecast.sources.tables import table_path
@@ -154,3 +154,8 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = Workspace.fresh(spark, "similar_documents")
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
     return jaccard_join.similar_groups(docs, jaccard_join.Similarity(words=3, least=90), work)
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License notices in every document, with their wording differences."""
+    return licenses.license_findings(read(spark, sf_dir, "documents"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinecast.llm.columns import let
+from cinecast.operators.joins import broadcast_if_small
 from cinecast.session import read_existing
 
 SPAN = "array<struct<start:bigint,kind:string,end:bigint>>"
@@ -155,7 +156,7 @@ def secret_spans(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     blob = F.sha2(F.coalesce("text", F.lit("")), 256)
     return (
         docs.withColumn("_blob", blob)
-        .join(found, "_blob", "left")
+        .join(broadcast_if_small(found), "_blob", "left")
         .withColumn("secrets", F.coalesce("secrets", F.array().cast(SPAN)))
         .drop("_blob")
     )
