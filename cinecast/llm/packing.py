@@ -8,7 +8,7 @@ length, and each combination is repeated while its lengths last. The plan is the
 all pieces by their position among pieces of equal length.
 
 Defined cases: NULL and empty texts become one piece holding the end token; repeated rows are
-packed as often as they occur; an empty table gives an empty table."""
+packed as often as they occur; an empty table gives an empty table; columns named like a result are replaced."""
 
 from __future__ import annotations
 
@@ -183,6 +183,7 @@ def with_sequences(pieces: DataFrame, capacity: int, order: list[str]) -> DataFr
         return pd.DataFrame({"sequence_id": sequence[at] + nth.to_numpy() - first[at], "offset": offset[at]})
 
     placed = F.pandas_udf(place, "sequence_id bigint, offset bigint")
+    pieces = pieces.drop("sequence_id", "offset")
     return (
         gapless_positions(pieces, ["length"], order, "_nth")
         .withColumn("_place", placed("length", "_nth"))

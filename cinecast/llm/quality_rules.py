@@ -9,7 +9,8 @@ error chance is shared out evenly. So with probability ``1 - error`` no rule rej
 and keeps its documents.
 
 Everything is DataFrame expressions. Defined cases: NULL text has no words and fails the base
-rules; a NULL stratum value is a stratum of its own; NULL or repeated labels are ignored."""
+rules; a NULL stratum value is a stratum of its own; NULL or repeated labels are ignored;
+columns named like a result are replaced."""
 
 from __future__ import annotations
 
@@ -156,7 +157,7 @@ def safe_cutoffs(
         .withColumn("accepted", F.every("passed").over(order))
         .filter("accepted")
         .groupBy("_stratum")
-        .agg(*(F.min(F.when(F.col("measure") == m, F.col("cutoff"))).alias(f"max_{m}") for m in CUTOFFS))
+        .agg(*(F.min(F.when(F.col("measure") == m, F.col("cutoff"))).alias(f"_max_{m}") for m in CUTOFFS))
     )
 
 
@@ -164,9 +165,9 @@ def with_verdict(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataF
     """Add ``kept``: false for base failures and for a measure above its stratum's cutoff."""
     over = F.lit(False)
     for name, measure in _measures().items():
-        over = over | F.coalesce(measure > F.col(f"max_{name}"), F.lit(False))
+        over = over | F.coalesce(measure > F.col(f"_max_{name}"), F.lit(False))
     return (
         measured.join(cutoffs, measured[stratum].eqNullSafe(cutoffs["_stratum"]), "left")
         .withColumn("kept", ~F.col("base_failed") & ~over)
-        .drop("_stratum", *(f"max_{name}" for name in CUTOFFS))
+        .drop("_stratum", *(f"_max_{name}" for name in CUTOFFS))
     )

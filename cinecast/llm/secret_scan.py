@@ -6,7 +6,7 @@ rule versions that the ledger does not hold yet, appends what it finds, and join
 findings back to every row that carries the text. All of it is DataFrame expressions.
 
 Defined cases: NULL text counts as empty; repeated rows each get their result; rows with a
-NULL id stay. Overlapping findings of different kinds are all reported."""
+NULL id stay; a column ``secrets`` is replaced. Overlapping findings of different kinds are all reported."""
 
 from __future__ import annotations
 
@@ -155,7 +155,8 @@ def secret_spans(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     )
     blob = F.sha2(F.coalesce("text", F.lit("")), 256)
     return (
-        docs.withColumn("_blob", blob)
+        docs.drop("secrets")
+        .withColumn("_blob", blob)
         .join(broadcast_if_small(found), "_blob", "left")
         .withColumn("secrets", F.coalesce("secrets", F.array().cast(SPAN)))
         .drop("_blob")

@@ -8,7 +8,7 @@ differ by one row at most.
 
 Groups are never gathered: a round counts rows per group and shard and joins the counts, at
 most one per shard, back to the rows. Defined cases: NULL groups have no links; repeated rows
-each get a place; an empty table gives an empty table."""
+each get a place; an empty table gives an empty table; columns named like a result are replaced."""
 
 from __future__ import annotations
 
@@ -71,6 +71,7 @@ def with_shards(docs: DataFrame, group: str, order: list[str], shards: int, work
     """Add ``shard`` from 0 and ``slot``, a gapless place in the shard from 0.
 
     ``order`` names columns that tell rows apart."""
+    docs = docs.drop("shard", "slot")
     columns = docs.columns
     sizes = docs.filter(F.col(group).isNotNull()).groupBy(F.col(group).alias("group"))
     sizes = sizes.agg(F.count(F.lit(1)).alias("group_rows")).filter("group_rows > 1")
