@@ -5,6 +5,7 @@ from cinecast.functions.columns import (
     UNSIGNED_DECIMAL,
     UNSIGNED_INTEGER,
     bounded_epoch_to_time,
+    epoch_in_seconds,
     epoch_to_time,
     fits_bigint,
     is_half_star,
@@ -21,6 +22,7 @@ __all__ = [
     "UNSIGNED_DECIMAL",
     "UNSIGNED_INTEGER",
     "bounded_epoch_to_time",
+    "epoch_in_seconds",
     "epoch_to_time",
     "fits_bigint",
     "is_half_star",

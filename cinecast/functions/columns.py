@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 HALF_STAR_RATINGS = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
 
 # Text forms accepted when parsing numbers out of dump lines.
-UNSIGNED_INTEGER = r"^[0-9]+$"
-UNSIGNED_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+# \z, not $, which also matches before a final line ending.
+UNSIGNED_INTEGER = r"\A[0-9]+\z"
+UNSIGNED_DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
 
 # The release year is the first bracketed run of ASCII digits in a title; the pattern is
 # deliberately unanchored, so "(250) Paper Hours (2004)" gives "250".
@@ -51,6 +52,12 @@ def bounded_epoch_to_time(epoch_s: Column | str) -> Column:
     return F.when(e.between(EARLIEST_EPOCH_S, LATEST_EPOCH_S), F.timestamp_seconds(e))
 
 
+def epoch_in_seconds(epoch: Column | str) -> Column:
+    """Epochs after the year 9999 are in milliseconds; bring them to whole seconds."""
+    e = _col(epoch)
+    return F.when(e > LATEST_EPOCH_S, F.call_function("div", e, F.lit(1000))).otherwise(e)
+
+
 def ntz_as_instant(ts: Column | str) -> Column:
     """Read a TIMESTAMP_NTZ wall-clock value as UTC and return the TIMESTAMP instant.
 

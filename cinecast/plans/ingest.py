@@ -1,30 +1,26 @@
-"""Jobs that ingest text dumps and fetched zip archives into typed tables.
-
-The archive ingest is resumable: typed rows are written partitioned by archive_id with
-dynamic partition overwrite, and a ledger of finished archives is appended after the
-data is committed. A rerun skips archives in the ledger; an archive interrupted before
-its ledger entry is redone and its partition replaced, so no row is duplicated."""
+"""Jobs that ingest text dumps and fetched zip archives into typed tables."""
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinecast.functions import bounded_epoch_to_time, is_half_star
+from cinecast.functions import bounded_epoch_to_time, epoch_in_seconds, is_half_star
 from cinecast.operators.cleaning import movie_dimension as reduce_movies
 from cinecast.operators.effects import EFFECT_KEYS
+from cinecast.operators.joins import broadcast_if_small
 from cinecast.plans.pipeline import Facts, split_inner, split_outer
-from cinecast.session import Workspace, broadcast_row_limit
+from cinecast.session import Workspace, broadcast_row_limit, read_existing
 from cinecast.sources import archives as zips
 from cinecast.sources import dumps
 from cinecast.sources.tables import read_archives, read_dump_lines, read_movie_catalog
 
 LINE_KEYS = ["file_name", "line_no"]
 ARCHIVE_LINE_KEYS = ["archive_id", "line_no"]
+DATA_FILES = ("ratings.dat", "movies.dat")
 
 
 # ---------------------------------------------------------------- text dumps
@@ -58,6 +54,7 @@ def latest_dump_ratings(ratings: DataFrame) -> DataFrame:
     """One half-star rating per user and movie: largest epoch_s, then largest rating."""
     kept = (
         ratings.filter(is_half_star("rating"))
+        .withColumn("epoch_s", epoch_in_seconds("epoch_s"))
         .groupBy("user_id", "movie_id")
         .agg(F.max(F.struct("epoch_s", "rating")).alias("kept"))
     )
@@ -67,8 +64,8 @@ def latest_dump_ratings(ratings: DataFrame) -> DataFrame:
 def facts_from_parsed(ratings: DataFrame, movies: DataFrame, ws: Workspace) -> Facts:
     """Enriched facts from parsed ratings and raw movie rows; writes the movies and facts.
 
-    Dumps may carry epochs in milliseconds; such rows are kept with their epoch_s, and
-    their rating_time is NULL when it would fall after the year 9999."""
+    Epochs in milliseconds are brought to seconds. One that still falls after the year
+    9999 is kept, with a NULL rating_time."""
     limit = broadcast_row_limit(ws.spark)
     dim, dim_rows = ws.save_counted(
         reduce_movies(movies.filter(F.col("movie_id").isNotNull()).select("movie_id", "title", "genres")),
@@ -125,23 +122,26 @@ def dump_catalog_differences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scan_zip_member(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every line of every member of every readable archive; lists unreadable archives."""
+    """Every line of every member of every readable archive.
+
+    Also lists unreadable archives and damaged members, with their errors."""
     ws = Workspace.fresh(spark, "scan_zip_member")
-    archives = read_archives(spark, base_dir)
-    ws.save(zips.archive_directories(archives).filter(~F.col("readable")).select("archive_id"), "unreadable_archives")
-    return zips.member_lines(archives)
+    contents = ws.save(zips.archive_contents(read_archives(spark, base_dir)), "contents")
+    ws.save(contents.filter("error IS NOT NULL").select("archive_id", "member", "error"), "unreadable")
+    return zips.lines(contents)
 
 
 def archive_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each archive's state: unreadable, refetch, missing_movies, missing_ratings or ok."""
-    return zips.archive_status(read_archives(spark, base_dir))
+    archives = read_archives(spark, base_dir)
+    return zips.archive_status(zips.directories(archives, zips.archive_contents(archives, None)))
 
 
 def archive_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per readable archive and data member: lines, well-formed lines and malformed lines.
 
     Both parses are projections of the same lines, so each archive is read once."""
-    lines = zips.member_lines(read_archives(spark, base_dir), ("ratings.dat", "movies.dat"))
+    lines = zips.lines(zips.archive_contents(read_archives(spark, base_dir), DATA_FILES))
     parsed = dumps.parse_movie_lines(
         dumps.rating_line_parts(lines), ["archive_id", "member", "line_no", "reason"]
     )
@@ -160,97 +160,86 @@ class ArchiveIngest:
     quarantine: DataFrame
     movies: DataFrame
     status: DataFrame
+    damaged: DataFrame
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def write_archive_rows(spark: SparkSession, archives: DataFrame, status: DataFrame, out_dir: str) -> None:
-    """Parse and write the archives of ``status`` that the ledger does not list yet.
-
-    Ratings come from archives that are neither unreadable nor repeat fetches; movies
-    from archives whose state is ok or missing_ratings. Rows are written partitioned by
-    archive_id with dynamic overwrite, then the archives are appended to the ledger."""
-    ledger = _read_or_none(spark, f"{out_dir}/ledger")
-    todo = status
-    if ledger is not None:
-        todo = todo.join(ledger.select("archive_id"), "archive_id", "left_anti")
-    todo = todo.select("archive_id", "status").cache()
-    try:
-        if todo.limit(1).count() == 0:
-            return
-        rating_ids = todo.filter(~F.col("status").isin("unreadable", "refetch")).select("archive_id")
-        movie_ids = todo.filter(F.col("status").isin("ok", "missing_ratings")).select("archive_id")
-        source = archives.select("archive_id", "payload")
-        rating_lines = zips.member_lines(source.join(rating_ids, "archive_id", "left_semi"), ("ratings.dat",))
-        # Parsed once into a staging table, so each archive is decompressed once.
-        staging = f"{out_dir}/_staging/{uuid.uuid4().hex}"
-        dumps.rating_line_parts(rating_lines).write.parquet(staging)
-        parts = spark.read.parquet(staging)
-        good = parts.filter(F.col("reason").isNull()).select(
-            "archive_id", "line_no", "user_id", "movie_id", "rating", "epoch_s"
-        )
-        bad = parts.filter(F.col("reason").isNotNull()).select("archive_id", "member", "line_no", "line", "reason")
-        movie_lines = zips.member_lines(source.join(movie_ids, "archive_id", "left_semi"), ("movies.dat",))
-        movies = dumps.parse_movie_lines(movie_lines, ["archive_id", "line_no"])
-        dynamic = {"partitionOverwriteMode": "dynamic"}
-        good.write.mode("overwrite").options(**dynamic).partitionBy("archive_id").parquet(f"{out_dir}/ratings")
-        bad.write.mode("overwrite").options(**dynamic).partitionBy("archive_id").parquet(f"{out_dir}/quarantine")
-        movies.write.mode("overwrite").options(**dynamic).partitionBy("archive_id").parquet(f"{out_dir}/movies")
-        todo.select("archive_id").write.mode("append").parquet(f"{out_dir}/ledger")
-    finally:
-        todo.unpersist()
-
-
-def read_ingested(spark: SparkSession, out_dir: str, status: DataFrame | None = None) -> ArchiveIngest:
-    """The ratings, quarantine and movies written under ``out_dir`` (empty when none)."""
-    ratings = _read_or_none(spark, f"{out_dir}/ratings")
-    movies = _read_or_none(spark, f"{out_dir}/movies")
-    quarantine = _read_or_none(spark, f"{out_dir}/quarantine")
-    if ratings is None:
-        ratings = spark.createDataFrame(
-            [], "archive_id bigint, line_no bigint, user_id bigint, movie_id bigint, rating double, epoch_s bigint"
-        )
-    if movies is None:
-        movies = spark.createDataFrame([], "archive_id bigint, line_no bigint, movie_id bigint, title string, genres string")
-    if quarantine is None:
-        quarantine = spark.createDataFrame(
-            [], "archive_id bigint, member string, line_no bigint, line string, reason string"
-        )
-    archive_id = F.col("archive_id").cast("bigint").alias("archive_id")
-    return ArchiveIngest(
-        ratings.select(archive_id, "line_no", "user_id", "movie_id", "rating", "epoch_s"),
-        quarantine.select(archive_id, "member", "line_no", "line", "reason"),
-        movies.select(archive_id, "line_no", "movie_id", "title", "genres"),
-        status,
-    )
+INGESTED = {
+    "ratings": "archive_id bigint, line_no bigint, user_id bigint, movie_id bigint, rating double, epoch_s bigint",
+    "quarantine": "archive_id bigint, member string, line_no bigint, line string, reason string",
+    "movies": "archive_id bigint, line_no bigint, movie_id bigint, title string, genres string",
+    "damaged": "archive_id bigint, member string, error string",
+    "directories": (
+        "archive_id bigint, file_name string, fetched_at timestamp, digest string, size bigint, "
+        "members array<string>, error string"
+    ),
+}
 
 
-def ingest_archives(spark: SparkSession, archives: DataFrame, out_dir: str) -> ArchiveIngest:
-    """Ingest usable archives into ``out_dir``: ratings, quarantine, movies, status, ledger.
+def _committed(spark: SparkSession, out_dir: str) -> list[str]:
+    ledger = read_existing(spark, f"{out_dir}/ledger", "batch string")
+    return [r["batch"] for r in ledger.distinct().collect()] if ledger is not None else []
+
 
-    Archives listed in the ledger are skipped, so a rerun or a resume after a stop
-    ingests each archive once."""
-    zips.archive_status(archives).write.mode("overwrite").parquet(f"{out_dir}/status")
-    status = spark.read.parquet(f"{out_dir}/status")
-    write_archive_rows(spark, archives, status, out_dir)
-    return read_ingested(spark, out_dir, status)
+def read_ingested(spark: SparkSession, out_dir: str) -> ArchiveIngest:
+    """What finished batches wrote under ``out_dir``; empty tables when there are none."""
+    batches = _committed(spark, out_dir)
 
+    def table(name: str) -> DataFrame:
+        if not batches:
+            return spark.createDataFrame([], INGESTED[name])
+        return spark.read.schema(INGESTED[name]).parquet(*(f"{out_dir}/{name}/{b}" for b in batches))
 
-def ingest_archive_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    status = zips.archive_status(table("directories"))
+    return ArchiveIngest(table("ratings"), table("quarantine"), table("movies"), status, table("damaged"))
+
+
+def ingest_archives(spark: SparkSession, archives: DataFrame, out_dir: str) -> ArchiveIngest:
+    """Ingest the archives that ``out_dir`` does not hold yet, as one batch.
+
+    Each archive is opened once. Ratings come from archives that are neither unreadable nor
+    repeat fetches, of this batch or an earlier one; movies from those whose state is ok or
+    missing_ratings. A batch has its own folder in every table and counts once the ledger names
+    it, so a stop halfway leaves nothing behind that is read, and no archive is ingested twice."""
+    done = [f"{out_dir}/directories/{b}" for b in _committed(spark, out_dir)]
+    if done:
+        known = spark.read.parquet(*done).select("archive_id")
+        archives = archives.join(broadcast_if_small(known), "archive_id", "left_anti")
+    batch = uuid.uuid4().hex
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{out_dir}/{name}/{batch}")
+        return spark.read.parquet(f"{out_dir}/{name}/{batch}")
+
+    contents = save(zips.archive_contents(archives, DATA_FILES), "_contents")
+    found = save(zips.directories(archives, contents), "directories")
+    if found.isEmpty():
+        return read_ingested(spark, out_dir)
+    save(zips.damaged_members(contents), "damaged")
+    held = spark.read.schema(INGESTED["directories"]).parquet(*done, f"{out_dir}/directories/{batch}")
+    status = zips.archive_status(held)
+    usable = status.join(found.select("archive_id"), "archive_id", "left_semi").select("archive_id", "status")
+    lines = zips.lines(contents).join(broadcast_if_small(save(usable, "_usable")), "archive_id")
+    is_rating = F.col("member").endswith("ratings.dat") & ~F.col("status").isin("unreadable", "refetch")
+    is_movie = F.col("member").endswith("movies.dat") & F.col("status").isin("ok", "missing_ratings")
+    parts = dumps.rating_line_parts(lines.filter(is_rating))
+    good, bad = F.col("reason").isNull(), F.col("reason").isNotNull()
+    save(parts.filter(good).select(*ARCHIVE_LINE_KEYS, "user_id", "movie_id", "rating", "epoch_s"), "ratings")
+    save(parts.filter(bad).select("archive_id", "member", "line_no", "line", "reason"), "quarantine")
+    save(dumps.parse_movie_lines(lines.filter(is_movie), ARCHIVE_LINE_KEYS), "movies")
+    spark.createDataFrame([(batch,)], "batch string").coalesce(1).write.mode("append").parquet(f"{out_dir}/ledger")
+    return read_ingested(spark, out_dir)
+
+
+def ingest_archive_ratings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed ratings of every well-formed ratings.dat line of the usable archives."""
-    ws = Workspace.fresh(spark, "ingest_archive_ratings")
-    return ingest_archives(spark, read_archives(spark, base_dir), ws.root).ratings
+    out_dir = out_dir or Workspace.fresh(spark, "ingest_archive_ratings").root
+    return ingest_archives(spark, read_archives(spark, base_dir), out_dir).ratings
 
 
-def ingest_archive_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_archive_movies(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw catalogue rows of every movies.dat line of the usable archives."""
-    ws = Workspace.fresh(spark, "ingest_archive_movies")
-    return ingest_archives(spark, read_archives(spark, base_dir), ws.root).movies
+    out_dir = out_dir or Workspace.fresh(spark, "ingest_archive_movies").root
+    return ingest_archives(spark, read_archives(spark, base_dir), out_dir).movies
 
 
 def score_dump_ratings(spark: SparkSession, base_dir: str) -> DataFrame:

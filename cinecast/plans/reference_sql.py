@@ -527,7 +527,9 @@ dump_ratings AS (
 # movies.dat dump lines cut at their first two separators.
 DUMP_MOVIE_LINES_CTES_SQL = """
 movie_lines AS (
-    SELECT file_name, line_no, line, strpos(line, '::') AS p1 FROM dump_lines WHERE ends_with(file_name, 'movies.dat')
+    SELECT *, strpos(line, '::') AS p1
+    FROM (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line
+          FROM dump_lines WHERE ends_with(file_name, 'movies.dat'))
 ),
 movie_cut AS (
     SELECT file_name, line_no,
@@ -562,7 +564,8 @@ DUMP_FACTS_CTES_SQL = (
 dump_latest AS (
     SELECT user_id, movie_id, rating, epoch_s FROM (
         SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY epoch_s DESC, rating DESC) AS rn
-        FROM dump_ratings WHERE rating IN {HALF_STARS_SQL}
+        FROM (SELECT * REPLACE (CASE WHEN epoch_s > 253402300799 THEN epoch_s // 1000 ELSE epoch_s END AS epoch_s)
+              FROM dump_ratings WHERE rating IN {HALF_STARS_SQL})
     ) WHERE rn = 1
 ),
 dump_facts AS (

@@ -1,55 +1,53 @@
 """Fetched zip archives as Spark tables: directories, member lines and fetch status.
 
-Zip archives cannot be split, so each archive is read whole by one task; archives are
-spread over tasks by id first, and everything after the read (parsing, counting,
-deduplication) is ordinary distributed DataFrame work."""
+Zip archives cannot be split, so each archive is read whole by one task, where it lies and only
+once: one pass gives its digest, its directory and its lines. Everything after that (parsing,
+counting, deduplication) is ordinary distributed DataFrame work without the archives' bytes."""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cinecast.sources import zip_reader
 
 cloudpickle.register_pickle_by_value(zip_reader)
 
-DIRECTORY_SCHEMA = T.StructType(
-    [
-        T.StructField("archive_id", T.LongType()),
-        T.StructField("readable", T.BooleanType()),
-        T.StructField("members", T.ArrayType(T.StringType())),
-    ]
-)
-LINES_SCHEMA = T.StructType(
-    [
-        T.StructField("archive_id", T.LongType()),
-        T.StructField("member", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-    ]
+CONTENTS = (
+    "archive_id bigint, member string, line_no bigint, line string, error string, "
+    "digest string, size bigint, members array<string>"
 )
+EVERY_MEMBER = ("",)
 
 # Archive states, in the order their rules are checked.
 ARCHIVE_STATES = ["unreadable", "refetch", "missing_movies", "missing_ratings", "ok"]
 
 
-def _spread(archives: DataFrame) -> DataFrame:
-    return archives.select("archive_id", "payload").repartition("archive_id")
+def archive_contents(archives: DataFrame, suffixes: tuple[str, ...] | None = EVERY_MEMBER) -> DataFrame:
+    """One row per archive, per damaged member and per line of members with these endings.
+
+    ``suffixes`` None reads directories only. Save the result when more than one of the views
+    below is needed, as each of them would read the archives again."""
+    read = partial(zip_reader.contents, suffixes=suffixes)
+    return archives.select("archive_id", "payload").mapInPandas(read, CONTENTS)
+
+
+def lines(contents: DataFrame) -> DataFrame:
+    return contents.filter("line_no > 0").select("archive_id", "member", "line_no", "line")
 
 
-def archive_directories(archives: DataFrame) -> DataFrame:
-    """archive_id, readable, members (NULL when the zip directory cannot be read)."""
-    return _spread(archives).mapInPandas(zip_reader.directory, DIRECTORY_SCHEMA)
+def damaged_members(contents: DataFrame) -> DataFrame:
+    """Members that cannot be read to their end; none of their lines is used."""
+    return contents.filter("member IS NOT NULL AND error IS NOT NULL").select("archive_id", "member", "error")
 
 
-def member_lines(archives: DataFrame, suffixes: tuple[str, ...] = ()) -> DataFrame:
-    """One row per line of each member (optionally only members ending with ``suffixes``)."""
-    fn = partial(zip_reader.member_lines, suffixes=tuple(suffixes))
-    return _spread(archives).mapInPandas(fn, LINES_SCHEMA)
+def directories(archives: DataFrame, contents: DataFrame) -> DataFrame:
+    """archive_id, file_name, fetched_at, digest, size, members (NULL when unreadable), error."""
+    found = contents.filter("member IS NULL").select("archive_id", "digest", "size", "members", "error")
+    return archives.select("archive_id", "file_name", "fetched_at").join(found, "archive_id")
 
 
 def has_member(members, name: str):
@@ -57,59 +55,24 @@ def has_member(members, name: str):
     return F.exists(members, lambda m: (m == F.lit(name)) | m.endswith(F.lit("/" + name)))
 
 
-def refetches(archives: DataFrame) -> DataFrame:
-    """archive_id of archives whose file name and exact bytes were fetched earlier.
+def archive_status(found: DataFrame) -> DataFrame:
+    """archive_id, file_name, fetched_at, status, n_members for rows of ``directories``.
 
-    Archives are grouped by name, size and SHA-256 without moving their bytes. Only
-    groups with more than one fetch are checked byte by byte against the group's first
-    fetch (by fetched_at, then archive_id), so a hash collision is harmless and only
-    repeated archives' payloads are shuffled."""
-    group = ["file_name", "__digest", "__size"]
-    prints = archives.select(
-        "archive_id",
-        "file_name",
-        "fetched_at",
-        F.sha2("payload", 256).alias("__digest"),
-        F.length("payload").alias("__size"),
-    )
-    repeated = (
-        prints.groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("__n"), F.min(F.struct("fetched_at", "archive_id")).alias("__first"))
-        .filter(F.col("__n") > 1)
-        .select(*group, F.col("__first.archive_id").alias("__original_id"))
-    )
-    members = prints.join(repeated, group).filter(F.col("archive_id") != F.col("__original_id"))
-    payloads = archives.select("archive_id", "payload")
-    originals = payloads.select(F.col("archive_id").alias("__original_id"), F.col("payload").alias("__original"))
-    return (
-        members.select("archive_id", "__original_id")
-        .join(payloads, "archive_id")
-        .join(originals, "__original_id")
-        .filter(F.col("payload") == F.col("__original"))
-        .select("archive_id")
-    )
-
-
-def archive_status(archives: DataFrame) -> DataFrame:
-    """archive_id, file_name, fetched_at, status, n_members for every archive."""
-    dirs = archive_directories(archives)
-    repeats = refetches(archives).withColumn("__repeat", F.lit(True))
-    joined = (
-        archives.select("archive_id", "file_name", "fetched_at")
-        .join(dirs, "archive_id", "left")
-        .join(repeats, "archive_id", "left")
-    )
+    Archives with the same name, size and SHA-256 are fetches of the same bytes; all but the
+    earliest are repeat fetches."""
+    same = Window.partitionBy("file_name", "size", "digest")
+    first = F.min(F.struct("fetched_at", "archive_id")).over(same)
     status = (
-        F.when(~F.coalesce(F.col("readable"), F.lit(False)), F.lit("unreadable"))
-        .when(F.col("__repeat").isNotNull(), F.lit("refetch"))
+        F.when(F.col("members").isNull(), F.lit("unreadable"))
+        .when(F.col("first.archive_id") != F.col("archive_id"), F.lit("refetch"))
         .when(~has_member(F.col("members"), "movies.dat"), F.lit("missing_movies"))
         .when(~has_member(F.col("members"), "ratings.dat"), F.lit("missing_ratings"))
         .otherwise(F.lit("ok"))
     )
-    return joined.select(
+    return found.withColumn("first", first).select(
         "archive_id",
         "file_name",
         "fetched_at",
         status.alias("status"),
-        F.when(F.col("readable"), F.size("members")).cast("bigint").alias("n_members"),
+        F.when(F.col("members").isNotNull(), F.size("members")).cast("bigint").alias("n_members"),
     )

@@ -18,13 +18,17 @@ def _unsigned_bigint(text: Column) -> Column:
     return text.rlike(UNSIGNED_INTEGER) & fits_bigint(text)
 
 
+def without_final_cr(line: str) -> Column:
+    return F.regexp_replace(F.col(line), r"\r\z", "")
+
+
 def rating_line_parts(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add the parse of a ratings line: ``reason`` (NULL when well-formed) and typed fields.
 
     One trailing CR is dropped; a line that is empty after trimming spaces is 'blank'; a
     line that does not split into exactly four fields is 'field_count'; a field that is
     not of its numeric form (or overflows BIGINT) is 'bad_number'."""
-    body = F.regexp_replace(F.col(line), r"\r\z", "")
+    body = without_final_cr(line)
     fields = F.split(body, FIELD_SEPARATOR, -1)
     f = [F.trim(F.get(fields, i)) for i in range(4)]
     numbers_ok = (
@@ -39,10 +43,10 @@ def rating_line_parts(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.select(
         "*",
         reason.alias("reason"),
-        F.when(ok, f[0].cast("bigint")).alias("user_id"),
-        F.when(ok, f[1].cast("bigint")).alias("movie_id"),
-        F.when(ok, f[2].cast("double")).alias("rating"),
-        F.when(ok, f[3].cast("bigint")).alias("epoch_s"),
+        F.when(ok, f[0].try_cast("bigint")).alias("user_id"),
+        F.when(ok, f[1].try_cast("bigint")).alias("movie_id"),
+        F.when(ok, f[2].try_cast("double")).alias("rating"),
+        F.when(ok, f[3].try_cast("bigint")).alias("epoch_s"),
     )
 
 
@@ -60,14 +64,15 @@ def parse_rating_lines(lines: DataFrame, keys: list[str]) -> tuple[DataFrame, Da
 def parse_movie_lines(lines: DataFrame, keys: list[str], line: str = "line") -> DataFrame:
     """Movie id, title and genres of every movies line, blank lines included.
 
-    The line is cut at its first two separators; further separators stay in genres and
+    One trailing CR belongs to the line ending and is dropped. The line is then cut at its first
+    two separators; further separators stay in genres and
     missing fields become ''. The id is the trimmed first field when it is an unsigned
     integer that fits BIGINT, else NULL. Title and genres are kept exactly as written."""
-    parts = F.split(F.col(line), FIELD_SEPARATOR, 3)
+    parts = F.split(without_final_cr(line), FIELD_SEPARATOR, 3)
     first = F.trim(F.coalesce(F.get(parts, 0), F.lit("")))
     return lines.select(
         *keys,
-        F.when(_unsigned_bigint(first), first.cast("bigint")).alias("movie_id"),
+        F.when(_unsigned_bigint(first), first.try_cast("bigint")).alias("movie_id"),
         F.coalesce(F.get(parts, 1), F.lit("")).alias("title"),
         F.coalesce(F.get(parts, 2), F.lit("")).alias("genres"),
     )

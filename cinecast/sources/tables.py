@@ -21,6 +21,13 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def streamed_table(base_dir: str, name: str) -> str:
+    """A path for file streams, which take a folder or a pattern but no single file.
+
+    The pattern matches the table's own name only, be it one file or a folder of part files."""
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def _as_instant(df: DataFrame, column: str) -> DataFrame:
     """Timestamps stored without a zone are UTC wall-clock values; turn them into instants."""
     if isinstance(df.schema[column].dataType, T.TimestampNTZType):

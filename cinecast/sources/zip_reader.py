@@ -1,38 +1,34 @@
 """Reading zip archives inside Spark tasks.
 
-These functions run in Python workers through ``mapInPandas``: each input row is one
-archive, so one task opens one archive at a time and streams its members line by line,
-emitting bounded Arrow batches. Only the standard library and pandas are used here, and
-the module is shipped to workers by value, so workers need no copy of the package."""
+``contents`` runs in Python workers through ``mapInPandas``: each input row is one archive, so
+one task opens one archive at a time and streams its members line by line, emitting bounded
+Arrow batches. Only the standard library and pandas are used here, and the module is shipped
+to workers by value, so workers need no copy of the package."""
 
 from __future__ import annotations
 
+import hashlib
 import io
+import lzma
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 
 BATCH_LINES = 50_000
-
-
-def _open(payload: bytes) -> zipfile.ZipFile | None:
-    try:
-        return zipfile.ZipFile(io.BytesIO(payload))
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError):
-        return None
-
-
-def directory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """archive_id, payload -> archive_id, readable, members (file entries in stored order)."""
-    for pdf in batches:
-        ids, readable, members = [], [], []
-        for archive_id, payload in zip(pdf["archive_id"], pdf["payload"]):
-            zf = _open(payload)
-            ids.append(archive_id)
-            readable.append(zf is not None)
-            members.append([i.filename for i in zf.infolist() if not i.is_dir()] if zf is not None else None)
-        yield pd.DataFrame({"archive_id": ids, "readable": readable, "members": members})
+COLUMNS = ["archive_id", "member", "line_no", "line", "error", "digest", "size", "members"]
+#: What damaged, encrypted or unsupported archives and members raise.
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    OSError,
+    EOFError,
+    ValueError,
+    NotImplementedError,
+    RuntimeError,
+)
 
 
 def _split_lines(stream) -> Iterator[str]:
@@ -47,33 +43,52 @@ def _split_lines(stream) -> Iterator[str]:
             yield raw
 
 
-def member_lines(batches: Iterator[pd.DataFrame], suffixes: tuple[str, ...] = ()) -> Iterator[pd.DataFrame]:
-    """archive_id, payload -> archive_id, member, line_no, line for every member line.
-
-    Archives whose directory cannot be read give no rows; a member that fails to
-    decompress contributes the lines read before the failure. With ``suffixes``, only
-    members whose path ends with one of them are read."""
+def _damage(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> str | None:
+    """Why a member cannot be read to its end with the right checksum, or None."""
+    try:
+        with archive.open(info) as stream:
+            while stream.read(1 << 20):
+                pass
+    except DAMAGE as error:
+        return f"{type(error).__name__}: {error}"
+    return None
 
-    def frame(rows):
-        return pd.DataFrame(rows, columns=["archive_id", "member", "line_no", "line"])
 
-    for pdf in batches:
-        for archive_id, payload in zip(pdf["archive_id"], pdf["payload"]):
-            zf = _open(payload)
-            if zf is None:
-                continue
-            rows = []
-            for info in zf.infolist():
-                if info.is_dir() or (suffixes and not info.filename.endswith(suffixes)):
-                    continue
-                try:
-                    with zf.open(info) as stream:
-                        for n, line in enumerate(_split_lines(stream), start=1):
-                            rows.append((archive_id, info.filename, n, line))
-                            if len(rows) >= BATCH_LINES:
-                                yield frame(rows)
-                                rows = []
-                except (zipfile.BadZipFile, OSError, EOFError, ValueError, NotImplementedError):
-                    pass
-            if rows:
-                yield frame(rows)
+def _rows(archive_id: int, payload: bytes, suffixes: tuple[str, ...] | None) -> Iterator[tuple]:
+    about = (hashlib.sha256(payload).hexdigest(), len(payload))
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(payload))
+        files = [i for i in archive.infolist() if not i.is_dir()]
+    except DAMAGE as error:
+        yield archive_id, None, 0, None, f"{type(error).__name__}: {error}", *about, None
+        return
+    yield archive_id, None, 0, None, None, *about, [i.filename for i in files]
+    for info in files:
+        if suffixes is None or not info.filename.endswith(suffixes):
+            continue
+        # A member is read to its end first, so a damaged one gives no lines at all.
+        error = _damage(archive, info)
+        if error:
+            yield archive_id, info.filename, 0, None, error, None, None, None
+            continue
+        with archive.open(info) as stream:
+            for number, line in enumerate(_split_lines(stream), start=1):
+                yield archive_id, info.filename, number, line, None, None, None, None
+
+
+def contents(batches: Iterator[pd.DataFrame], suffixes: tuple[str, ...] | None) -> Iterator[pd.DataFrame]:
+    """archive_id, payload -> one row per archive, per damaged member and per line.
+
+    The archive's row has no member and gives its digest, size and member names, or the error
+    for which its directory cannot be read. Lines come from members whose path ends with one
+    of ``suffixes``; None reads directories only."""
+    rows = []
+    for batch in batches:
+        for archive_id, payload in zip(batch["archive_id"], batch["payload"], strict=True):
+            for row in _rows(archive_id, payload, suffixes):
+                rows.append(row)
+                if len(rows) >= BATCH_LINES:
+                    yield pd.DataFrame(rows, columns=COLUMNS)
+                    rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=COLUMNS)

@@ -2,84 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinecast.functions import ntz_as_instant
-from cinecast.plans.ingest import write_archive_rows
-from cinecast.sources import archives as zips
-from cinecast.sources.tables import ARCHIVES
+from cinecast.plans.ingest import ingest_archives
 
 
-def archive_stream(spark: SparkSession, base_dir: str, pattern: str = f"{ARCHIVES}.parquet") -> DataFrame:
-    """The archive files in ``base_dir`` matching ``pattern`` read as a file stream,
+def archive_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The archives at ``path``, a table folder or a glob of files, as a file stream, with
     fetched_at as a TIMESTAMP instant."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(base_dir).schema
-    df = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .parquet(base_dir)
-        .select("archive_id", "file_name", "fetched_at", "payload")
-    )
+    schema = spark.read.parquet(path).schema
+    df = spark.readStream.schema(schema).parquet(path).select("archive_id", "file_name", "fetched_at", "payload")
     if isinstance(schema["fetched_at"].dataType, T.TimestampNTZType):
         df = df.withColumn("fetched_at", ntz_as_instant("fetched_at"))
     return df
 
 
-def _fingerprints(archives: DataFrame) -> DataFrame:
-    return archives.select(
-        "archive_id",
-        "file_name",
-        "fetched_at",
-        F.sha2("payload", 256).alias("digest"),
-        F.length("payload").cast("bigint").alias("size"),
-    )
-
-
 def run_archive_ingest_stream(stream: DataFrame, out_dir: str) -> None:
-    """Ingest each micro-batch of archives with the batch writer.
+    """Ingest each micro-batch as the batch job does.
 
-    A batch's archives get their state from the batch itself, and an archive whose name,
-    size and SHA-256 match an archive of an earlier batch that was fetched before it is
-    a repeat fetch. Fingerprints of every batch are kept in ``out_dir/seen``; the batch
-    writer's ledger keeps a replayed batch from ingesting an archive twice."""
+    The tables in ``out_dir`` know every archive ingested before, so a repeat fetch is seen
+    across micro-batches and a micro-batch that is run again adds nothing."""
     spark = stream.sparkSession
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        try:
-            status = zips.archive_status(batch)
-            try:
-                seen = spark.read.parquet(f"{out_dir}/seen")
-            except AnalysisException:
-                seen = None
-            if seen is not None:
-                mine = _fingerprints(batch)
-                older = seen.select(
-                    "file_name", "digest", "size", F.struct("fetched_at", "archive_id").alias("__first")
-                )
-                repeats = (
-                    mine.join(older, ["file_name", "digest", "size"])
-                    .filter(F.col("__first") < F.struct("fetched_at", "archive_id"))
-                    .select("archive_id")
-                    .distinct()
-                    .withColumn("__repeat", F.lit(True))
-                )
-                status = status.join(repeats, "archive_id", "left").withColumn(
-                    "status",
-                    F.when((F.col("status") != "unreadable") & F.col("__repeat").isNotNull(), F.lit("refetch")).otherwise(
-                        F.col("status")
-                    ),
-                ).drop("__repeat")
-            write_archive_rows(spark, batch, status, out_dir)
-            _fingerprints(batch).write.mode("overwrite").parquet(f"{out_dir}/seen/batch={batch_id}")
-        finally:
-            batch.unpersist()
-
     query = (
-        stream.writeStream.foreachBatch(process)
+        stream.writeStream.foreachBatch(lambda batch, _: ingest_archives(spark, batch, out_dir) and None)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/archives")
         .trigger(availableNow=True)
         .start()

@@ -90,3 +90,23 @@ def test_ingest_skips_unusable_and_is_idempotent(spark, archive_dir):
     again = ingest.ingest_archives(spark, read_archives(spark, archive_dir), out)
     assert again.ratings.count() == len(rows)
     assert again.movies.count() == len(movies)
+
+
+def test_a_damaged_member_gives_no_lines_and_is_recorded(spark):
+    lines = "".join(f"{i}::{i % 97}::{i % 5 + 1}::{900000000 + i * 7}\n" for i in range(4000))
+    whole = _zip({"d/ratings.dat": lines, "d/movies.dat": MOVIES})
+    at = whole.index(b"d/movies.dat")  # the first member's bytes lie before this place
+    rows = []
+    for i in range(1, 30):
+        broken = bytearray(whole)
+        broken[60 + i * (at - 120) // 30] ^= 0x5A
+        rows.append((i, f"d{i}.zip", dt.datetime(2016, 1, 1), bytes(broken)))
+    directory = bytearray(whole)
+    directory[directory.rindex(b"PK\x01\x02") + 6] = 99  # asks for an unknown version of the format
+    rows.append((30, "version.zip", dt.datetime(2016, 1, 1), bytes(directory)))
+    archives = spark.createDataFrame(rows, "archive_id bigint, file_name string, fetched_at timestamp, payload binary")
+    found = ingest.ingest_archives(spark, archives, tempfile.mkdtemp(prefix="cinecast-damage-"))
+    assert {r["archive_id"] for r in found.damaged.collect()} >= set(range(1, 30))
+    assert found.ratings.filter("archive_id < 30").isEmpty()
+    assert found.movies.filter("archive_id < 30").count() == 29 * 4
+    assert found.status.count() == 30

@@ -8,14 +8,16 @@ import zipfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from cinecast.operators.cleaning import RATING_COLUMNS, invalid_ratings, latest_valid_ratings
+from cinecast.functions import utc_date_of_epoch
+from cinecast.operators.cleaning import RATING_COLUMNS, invalid_ratings, is_valid_rating_row, latest_valid_ratings
+from cinecast.plans import streams
 from cinecast.plans.ingest import ingest_archives, read_ingested
 from cinecast.sources.tables import read_archives, read_rating_events
 from cinecast.streaming import ratings as rs
 from cinecast.streaming.archives import archive_stream, run_archive_ingest_stream
-from cinecast.streaming.versioned import VersionedTable
 
 
 def _split_events(data_root: str, parts: int) -> tuple[str, list[pa.Table]]:
@@ -32,47 +34,77 @@ def _multiset(df, columns):
     return sorted((tuple(r) for r in df.select(*columns).collect()), key=repr)
 
 
-def test_keyed_and_daily_streams_resume(spark, data_root):
+def test_streams_resume(spark, data_root, monkeypatch):
+    monkeypatch.setattr(rs, "COMPACT_EVERY", 2)
     src, parts = _split_events(data_root, 3)
     out = tempfile.mkdtemp(prefix="cinecast-stream-out-")
     for i, part in enumerate(parts):
         pq.write_table(part, os.path.join(src, f"rating_events-{i}.parquet"))
         # Each run picks up only the files added since the last one.
-        rs.run_keyed_ratings_stream(rs.rating_stream(spark, src, "rating_events-*.parquet"), out)
-        rs.run_daily_movie_stats_stream(rs.rating_stream(spark, src, "rating_events-*.parquet"), out)
-        rs.run_quarantine_stream(rs.rating_stream(spark, src, "rating_events-*.parquet"), out)
+        for run in (rs.run_keyed_ratings_stream, rs.run_daily_movie_stats_stream):
+            run(rs.rating_stream(spark, f"{src}/rating_events-*.parquet"), out)
+        rs.run_quarantine_stream(rs.rating_stream(spark, f"{src}/rating_events-*.parquet"), f"{out}/invalid")
     events = read_rating_events(spark, os.path.join(data_root, "odd"))
-    keyed = VersionedTable(spark, f"{out}/ratings").read()
+    keyed = rs.current_ratings(spark, f"{out}/ratings").read()
     assert _rows(keyed, RATING_COLUMNS) == _rows(latest_valid_ratings(events), RATING_COLUMNS)
 
-    daily = VersionedTable(spark, f"{out}/daily").read()
-    from cinecast.functions import utc_date_of_epoch
-    from cinecast.operators.cleaning import is_valid_rating_row
-
+    daily = rs.daily_stats(spark, f"{out}/daily").read()
     expected = (
-        events.filter(is_valid_rating_row()).dropDuplicates(RATING_COLUMNS)
+        events.filter(is_valid_rating_row())
+        .dropDuplicates(RATING_COLUMNS)
         .groupBy("movie_id", utc_date_of_epoch("epoch_s").alias("day"))
         .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum"))
     )
-    assert _rows(daily, ["movie_id", "day", "n_ratings"]) == _rows(expected, ["movie_id", "day", "n_ratings"])
+    columns = ["movie_id", "day", "n_ratings", "rating_sum"]
+    assert _rows(daily, columns) == _rows(expected, columns)
 
-    quarantined = spark.read.parquet(f"{out}/quarantine")
-    cols = RATING_COLUMNS + ["reasons"]
+    quarantined = spark.read.parquet(f"{out}/invalid/quarantine")
+    cols = [*RATING_COLUMNS, "reasons"]
     assert _multiset(quarantined, cols) == _multiset(invalid_ratings(events), cols)
 
 
-def test_merge_days_is_idempotent_and_complete(spark, data_root):
-    events = read_rating_events(spark, os.path.join(data_root, "odd"))
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_quarantine_ratings,
+        streams.stream_ingest_ratings,
+        streams.stream_daily_movie_stats,
+        streams.stream_archive_ingest,
+    ],
+)
+def test_a_table_may_be_a_file_or_a_folder(spark, data_root, job):
+    name = "archives" if job is streams.stream_archive_ingest else "rating_events"
+    table = pq.read_table(os.path.join(data_root, "odd", f"{name}.parquet"))
+    results = []
+    for parts in (None, 3):
+        src = tempfile.mkdtemp(prefix="cinecast-stream-src-")
+        path = os.path.join(src, f"{name}.parquet")
+        if parts is None:
+            pq.write_table(table, path)
+        else:
+            os.mkdir(path)
+            step = -(-table.num_rows // parts)
+            for i in range(parts):
+                pq.write_table(table.slice(i * step, step), os.path.join(path, f"part-{i}.parquet"))
+        df = job(spark, src)
+        results.append(_multiset(df, df.columns))
+    assert results[0] == results[1] and results[0]
+
+
+def test_days_merge_one_by_one_and_take_late_rows(spark, data_root):
+    events = read_rating_events(spark, os.path.join(data_root, "odd")).withColumn("n", F.xxhash64(*RATING_COLUMNS) % 2)
     out = tempfile.mkdtemp(prefix="cinecast-merge-")
     days = sorted(r[0] for r in events.select(rs.arrival_day().alias("d")).distinct().collect())
-    first = rs.merge_days(events, out, days[:50])
-    assert first == days[:50]
-    before = _rows(VersionedTable(spark, f"{out}/facts").read(), RATING_COLUMNS)
-    assert rs.merge_days(events, out, days[:50]) == []
-    assert _rows(VersionedTable(spark, f"{out}/facts").read(), RATING_COLUMNS) == before
+    half = events.filter("n = 0")
+    first = rs.merge_days(half, out, days[:50])
+    assert first and set(first) <= set(days[:50])
+    assert rs.merge_days(half, out, days[:50]) == []
+    rs.merge_days(half, out)
+    # The other half of every day's rows arrives after the day was merged.
     rs.merge_days(events, out)
-    final = VersionedTable(spark, f"{out}/facts").read()
+    final = rs.current_ratings(spark, f"{out}/facts").read()
     assert _rows(final, RATING_COLUMNS) == _rows(latest_valid_ratings(events), RATING_COLUMNS)
+    assert rs.merge_days(events, out) == []
 
 
 def _zip(members):
@@ -99,7 +131,7 @@ def test_archive_stream_matches_batch_ingest(spark):
         cols = list(zip(*rows))
         table = pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema)
         pq.write_table(table, os.path.join(src, f"archives-{i}.parquet"))
-        run_archive_ingest_stream(archive_stream(spark, src, "archives-*.parquet"), out)
+        run_archive_ingest_stream(archive_stream(spark, f"{src}/archives-*.parquet"), out)
     streamed = _rows(read_ingested(spark, out).ratings, ["archive_id", "line_no", "user_id", "rating"])
     pq.write_table(pa.concat_tables([pq.read_table(os.path.join(src, f"archives-{i}.parquet")) for i in range(2)]),
                    os.path.join(src, "archives.parquet"))
