@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinecast.llm.components import connected_components
+from cinecast.operators.joins import broadcast_if_small
 from cinecast.session import Workspace
 
 _RANDOM = np.random.default_rng(20240229)
@@ -152,12 +153,19 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per document: set size, two hashes of the set, and the keys it shares with others.
 
     Within a batch only the first holder of a key passes it on; the others name that holder in
-    ``near``. So a key that very many documents share is shuffled once per batch."""
+    ``near``, unless earlier ones join them already. So a key that very many documents share is
+    shuffled once per batch, and a batch gives fewer links than it has rows."""
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = (batch.iloc[i : i + 1000] for batch in batches for i in range(0, len(batch), 1000))
         for part in parts:
-            rows, holders, seen = [], {}, set()
+            rows, holders, seen, joined = [], {}, set(), {}
+
+            def top(name, joined=joined):
+                while joined.setdefault(name, name) != name:
+                    name = joined[name]
+                return name
+
             for name, text in zip(part["id"], part["text"], strict=True):
                 found = shingles(text, similarity.words)
                 same = tuple(int(_mix(found + k).sum().astype(np.int64)) for k in _ODD[:2])
@@ -168,7 +176,8 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
                         holder = holders.setdefault(key, name)
                         if holder == name:
                             keys.append(key)
-                        else:
+                        elif top(holder) != top(name):
+                            joined[top(name)] = top(holder)
                             near.add(holder)
                 rows.append((name, len(found), *same, keys, list(near)))
             yield pd.DataFrame(rows, columns=["id", "n_shingles", "same", "same_too", "keys", "near"])
@@ -276,8 +285,11 @@ def similar_groups(docs: DataFrame, similarity: Similarity, work: Workspace, key
     texts = docs.select(F.col(key).cast("bigint").alias("id"), "text")
     profiles = work.save(_profiles(texts, similarity), "profiles")
     equal = ["same", "same_too"]
-    firsts = profiles.filter("n_shingles > 0").groupBy(*equal).agg(F.min("id").alias("node"))
-    nodes = profiles.select("id", "n_shingles", *equal).join(firsts, equal, "left").drop(*equal)
+    copied = profiles.filter("n_shingles > 0").groupBy(*equal)
+    copied = copied.agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    copied = work.save(copied.drop("last"), "copied")
+    node = F.when(F.col("n_shingles") > 0, F.coalesce("first", "id")).alias("node")
+    nodes = profiles.join(broadcast_if_small(copied), equal, "left").select("id", "n_shingles", node)
     nodes = work.save(nodes, "nodes")
 
     # Regions: documents that share a class, whether found in the same batch or by shuffle.
@@ -298,12 +310,11 @@ def similar_groups(docs: DataFrame, similarity: Similarity, work: Workspace, key
     regions = connected_components(links, work, "region").withColumnRenamed("component", "region")
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
     sizes = regions.groupBy("region").agg(F.count(F.lit(1)).alias("rows"))
-    members = (
-        regions.join(degrees.agg(F.count(F.lit(1)).alias("degree")), "node")
-        .join(sizes, "region")
-        .join(texts.withColumnRenamed("id", "node"), "node")
+    placed = regions.join(degrees.agg(F.count(F.lit(1)).alias("degree")), "node").join(sizes, "region")
+    placed = work.save(placed, "placed")
+    members = work.save(
+        texts.withColumnRenamed("id", "node").join(broadcast_if_small(placed), "node"), "members"
     )
-    members = work.save(members, "members")
 
     cells = members.filter(F.col("rows") <= CELL).select(F.col("region").alias("cell"), "node", "text")
     large = members.filter(F.col("rows") > CELL)
