@@ -115,9 +115,11 @@ def fit_effects(
     name: str = "effects",
     max_broadcast_rows: int = 0,
     label: str = "rating",
+    only: str | None = None,
 ) -> EffectModel:
     """Fit the sequential effect model at every penalty in ``penalties``.
 
+    With ``only``, that key alone is penalized and the others have penalty 0.
     ``mu`` defaults to the mean label of ``train``; passing another value fits around it
     (the stale-mean protocol). Rows with a NULL label are rejected."""
     if not penalties:
@@ -142,7 +144,7 @@ def fit_effects(
         agg = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"), *sums)
         effects = [
             (F.col(f"__s{j}" if prior else "__s") / (F.col("n_rows") + F.lit(float(p)))).alias(_effect(j))
-            for j, p in enumerate(model.penalties)
+            for j, p in enumerate(model.penalties if only in (None, key) else [0.0] * k)
         ]
         table = agg.select(key, F.col("n_rows").cast("bigint"), *effects)
         if workspace is not None:

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinecast.functions import normalize_genre, utc_date_of_epoch
+from cinecast.functions import epoch_to_time, normalize_genre, utc_date_of_epoch
 
 # Genre list entry that means "no genre" and is dropped when splitting lists.
 NO_GENRE = "(no genres listed)"
@@ -59,11 +59,13 @@ def exact_quantiles_many(
         below = df.agg(
             *[F.count(F.when(cast[c] < F.lit(a), 1)).alias(f"lt{i}") for i, (c, _, a, _) in enumerate(bounds)]
         ).first()
-        tagged = None
-        for i, (c, _, a, b) in enumerate(bounds):
-            part = df.filter((cast[c] >= F.lit(a)) & (cast[c] <= F.lit(b))).select(F.lit(i).alias("i"), cast[c].alias("v"))
-            tagged = part if tagged is None else tagged.unionByName(part)
-        grouped = tagged.groupBy("i", "v").agg(F.count(F.lit(1)).alias("c"))
+        # Each row names the brackets that its values fall in, so one scan serves all of them.
+        inside = [
+            F.when((cast[c] >= F.lit(a)) & (cast[c] <= F.lit(b)), F.struct(F.lit(i).alias("i"), cast[c].alias("v")))
+            for i, (c, _, a, b) in enumerate(bounds)
+        ]
+        tagged = df.select(F.explode(F.array_compact(F.array(*inside))).alias("t"))
+        grouped = tagged.groupBy("t.i", "t.v").agg(F.count(F.lit(1)).alias("c"))
         running = Window.partitionBy("i").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
         found = grouped.withColumn("cum", F.sum("c").over(running))
         hit = None
@@ -139,11 +141,21 @@ def genre_list(genres: str = "genres"):
     return F.array_distinct(kept)
 
 
-def genre_stats(facts: DataFrame) -> DataFrame:
-    """Ratings, distinct movies and mean rating per genre; NULL genre for facts with none."""
-    per_movie = facts.groupBy("movie_id", "genres").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
-    )
+def genres_or_none(genres: str = "genres"):
+    """``genre_list``, or one NULL where it is empty or missing."""
+    listed = F.coalesce(genre_list(genres), F.array().cast("array<string>"))
+    return F.when(F.size(listed) > 0, listed).otherwise(F.array(F.lit(None).cast("string")))
+
+
+def movie_sums(ratings: DataFrame) -> DataFrame:
+    """Count ``n`` and sum ``s`` of the ratings per movie."""
+    return ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+
+
+def genre_stats(per_movie: DataFrame) -> DataFrame:
+    """Ratings, movies and mean rating per genre from ``movie_sums`` with ``genres``.
+
+    Movies without a genre count under NULL."""
     listed = per_movie.withColumn("__g", genre_list("genres")).withColumn(
         "__g", F.when(F.size("__g") > 0, F.col("__g"))
     )
@@ -160,8 +172,8 @@ def key_stats(facts: DataFrame, key: str) -> DataFrame:
     return facts.groupBy(key).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_ratings"),
         F.avg("rating").alias("mean_rating"),
-        F.min("rating_time").alias("first_rating_time"),
-        F.max("rating_time").alias("last_rating_time"),
+        epoch_to_time(F.min("epoch_s")).alias("first_rating_time"),
+        epoch_to_time(F.max("epoch_s")).alias("last_rating_time"),
     )
 
 

@@ -18,14 +18,16 @@ DELAY_BUCKETS = [("early", None), ("minute", 0), ("hour", 60), ("day", 3600), ("
 
 def orphan_movies(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rated movie ids absent from the catalogue, with row and distinct-user counts."""
-    per_movie = (
+    known = catalog.select("movie_id").distinct()
+    # Known movies leave before any user is told apart.
+    return (
         events.filter(F.col("movie_id").isNotNull())
+        .select("movie_id", "user_id")
+        .join(known, "movie_id", "left_anti")
+        .groupBy("movie_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("movie_id")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
-    )
-    known = catalog.select("movie_id").distinct()
-    return per_movie.join(known, "movie_id", "left_anti").select(
-        "movie_id", F.col("n_rows").cast("bigint"), F.col("n_users").cast("bigint")
+        .agg(F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_users"))
     )
 
 
@@ -33,11 +35,13 @@ def repeated_pairs(events: DataFrame) -> DataFrame:
     """User-movie pairs logged twice or more, splitting redeliveries from re-ratings."""
     return (
         events.filter(F.col("movie_id").isNotNull())
+        .groupBy(*RATING_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
         .groupBy("user_id", "movie_id")
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct(F.struct(*RATING_COLUMNS)).alias("n_distinct_rows"),
-            F.count_distinct("rating").alias("n_distinct_ratings"),
+            F.sum("copies").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_distinct_rows"),
+            F.size(F.collect_set("rating")).alias("n_distinct_ratings"),
         )
         .filter(F.col("n_rows") >= 2)
         .select(

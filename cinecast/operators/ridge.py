@@ -4,13 +4,11 @@ Minimizes, over train rows with mean mu,
 
     sum (rating - mu - b_movie - b_user - b_year)^2 + L * (sum b_movie^2 + sum b_user^2 + sum b_year^2)
 
-whose normal equations are (A'A + L I) b = A'(rating - mu), A being the row-by-effect
-incidence matrix with three ones per row. Every vector is a DataFrame keyed by
-(kind, key): A x is a lookup of three entries per row, A'v is one grouped sum per kind,
-so an iteration is one pass over the rows and nothing of size users or movies reaches
-the driver. The diagonal of A'A + L I is the group size plus L, which serves as a Jacobi
-preconditioner. Vectors are written to the workspace each iteration, keeping lineage
-short."""
+A movie has one release year, so a row only sees the score s = b_movie + b_year of its movie. For
+given scores the best user effects are shrunk means of what the scores leave over, and the best
+year effect is sum of s / (movies of the year + 1). Both are substituted, which leaves one
+well-conditioned system over movie scores. A step of the solver looks up a score per row, sums
+per user, and sums per movie; nothing of size users or movies reaches the driver."""
 
 from __future__ import annotations
 
@@ -19,302 +17,111 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cinecast.operators.effects import EFFECT_KEYS
-
-KIND_COLUMNS = {"movie_id": "movie", "user_id": "user", "release_year": "year"}
+from cinecast.operators.effects import rmse_columns
+from cinecast.operators.joins import broadcast_if_small
 
 
 @dataclass
 class RidgeFit:
+    """``movies`` has movie_id, year, score and effect; ``users`` user_id and effect; ``years`` year
+    and effect. A NULL release year is the year ''."""
+
     mu: float
     penalty: float
-    effects: DataFrame  # kind, key (string), value
+    movies: DataFrame
+    users: DataFrame
+    years: DataFrame
     iterations: int
-    residual_norm: float
-
-
-def _rows_with_keys(rows: DataFrame) -> DataFrame:
-    """Rows with one string key per kind; a NULL year gets its own key."""
-    return rows.select(
-        F.col("movie_id").cast("string").alias("movie"),
-        F.col("user_id").cast("string").alias("user"),
-        F.coalesce(F.concat(F.lit("y:"), F.col("release_year")), F.lit("null")).alias("year"),
-        "rating",
-    )
-
-
-def _lookup(rows: DataFrame, vec: DataFrame, name: str) -> DataFrame:
-    """Add ``name`` = vec[movie] + vec[user] + vec[year] to each row (A x)."""
-    out = rows
-    for kind in ("movie", "user", "year"):
-        part = vec.filter(F.col("kind") == kind).select(F.col("key").alias(kind), F.col("value").alias(f"__{kind}"))
-        out = out.join(part, kind, "left")
-    total = sum((F.coalesce(F.col(f"__{k}"), F.lit(0.0)) for k in ("movie", "user", "year")), F.lit(0.0))
-    return out.withColumn(name, total).drop("__movie", "__user", "__year")
-
-
-def _transpose(rows: DataFrame, column: str) -> DataFrame:
-    """A'v: per kind and key, the sum of ``column`` over its rows, and the row count."""
-    parts = [
-        rows.groupBy(F.col(kind).alias("key")).agg(F.sum(column).alias("value"), F.count(F.lit(1)).alias("n"))
-        .withColumn("kind", F.lit(kind))
-        for kind in ("movie", "user", "year")
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("kind", "key", "value", "n")
-
-
-def _dot(a: DataFrame, b: DataFrame, ca: str = "value", cb: str = "value") -> float:
-    joined = a.select("kind", "key", F.col(ca).alias("__a")).join(
-        b.select("kind", "key", F.col(cb).alias("__b")), ["kind", "key"]
-    )
-    v = joined.agg(F.sum(F.col("__a") * F.col("__b"))).first()[0]
-    return float(v or 0.0)
-
-
-def _apply(rows: DataFrame, vec: DataFrame, penalty: float) -> DataFrame:
-    """(A'A + L I) v as kind, key, value, joined from one pass over the rows."""
-    atav = _transpose(_lookup(rows, vec, "__av"), "__av").select("kind", "key", F.col("value").alias("__atav"))
-    return atav.join(vec.select("kind", "key", F.col("value").alias("__v")), ["kind", "key"]).select(
-        "kind", "key", (F.col("__atav") + F.lit(penalty) * F.col("__v")).alias("value")
-    )
-
-
-def effect_vector(tables: dict[str, DataFrame], column: str) -> DataFrame:
-    """Effect tables (key column plus ``column``) as one kind, key, value vector."""
-    keys = {
-        "movie_id": F.col("movie_id").cast("string"),
-        "user_id": F.col("user_id").cast("string"),
-        "release_year": F.coalesce(F.concat(F.lit("y:"), F.col("release_year")), F.lit("null")),
-    }
-    parts = [
-        tables[k].select(F.lit(KIND_COLUMNS[k]).alias("kind"), keys[k].alias("key"), F.col(column).alias("value"))
-        for k in EFFECT_KEYS
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
 
 
 def fit_joint_ridge(
     train: DataFrame,
     penalty: float,
     workspace,
-    tolerance: float = 1e-8,
-    max_iterations: int = 1000,
+    tolerance: float = 1e-7,
+    max_iterations: int = 500,
     start: DataFrame | None = None,
 ) -> RidgeFit:
-    """Solve the ridge normal equations; stops when the residual norm falls below
-    ``tolerance`` times the norm of the right-hand side.
+    """Fit on user_id, movie_id, release_year and rating.
 
-    ``start`` (kind, key, value) is an initial guess, e.g. the sequential fit at the same
-    penalty; missing entries start at zero. The solver state (x, r, z, p and the diagonal)
-    is one table per iteration, so each update is a single join."""
+    Ends when the residual norm is below ``tolerance`` times that of the right-hand side, and
+    raises RuntimeError if it isn't after ``max_iterations``. ``start`` (movie_id, score) is a first
+    guess, such as the effects fitted one after the other."""
     if penalty < 0:
         raise ValueError("penalty must not be negative")
-    rows = workspace.save(_rows_with_keys(train.select(*EFFECT_KEYS, "rating")), "ridge_rows")
-    mu = float(rows.agg(F.avg("rating")).first()[0])
-    rows = rows.withColumn("target", F.col("rating") - F.lit(mu))
-    rhs = workspace.save(_transpose(rows, "target"), "ridge_rhs")
-    rhs_norm = _dot(rhs, rhs) ** 0.5
-    base = rhs.select("kind", "key", F.col("value").alias("b"), (F.col("n") + F.lit(penalty)).alias("d"))
-    if start is None:
-        x0 = base.select("kind", "key", F.lit(0.0).alias("value"))
-        residual = base.select("kind", "key", F.col("b").alias("r"))
-    else:
-        x0 = base.join(start, ["kind", "key"], "left").select(
-            "kind", "key", F.coalesce(F.col("value"), F.lit(0.0)).alias("value")
-        )
-        x0 = workspace.save(x0, "ridge_x0")
-        hx = _apply(rows, x0, penalty).select("kind", "key", F.col("value").alias("__hx"))
-        residual = base.join(hx, ["kind", "key"]).select("kind", "key", (F.col("b") - F.col("__hx")).alias("r"))
-    state = (
-        base.join(residual, ["kind", "key"])
-        .join(x0.select("kind", "key", F.col("value").alias("x")), ["kind", "key"])
-        .select("kind", "key", "x", "r", "d", (F.col("r") / F.col("d")).alias("z"))
-        .withColumn("p", F.col("z"))
+    mu = float(train.agg(F.avg("rating")).first()[0])
+    rows = train.select(
+        "user_id", "movie_id", F.coalesce("release_year", F.lit("")).alias("year"), (F.col("rating") - mu).alias("t")
     )
-    sums = Observation("ridge_start")
-    state = workspace.save(
-        state.observe(sums, F.sum(F.col("r") * F.col("z")).alias("rz"), F.sum(F.col("r") * F.col("r")).alias("rr")),
-        "ridge_state_start",
+    users = rows.groupBy("user_id").agg(F.sum("t").alias("t_sum"), (1 / (F.count(F.lit(1)) + penalty)).alias("inv"))
+    users = workspace.save(users, "ridge_users")
+    rows = workspace.save(rows.join(users, "user_id"), "ridge_rows")
+    movies = rows.groupBy("movie_id", "year").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("t") - F.col("t_sum") * F.col("inv")).alias("b"),
+        F.sum("inv").alias("inv_sum"),
     )
-    rz, norm = float(sums.get["rz"] or 0.0), float(sums.get["rr"] or 0.0) ** 0.5
-    it = 0
-    while it < max_iterations and norm > tolerance * max(rhs_norm, 1e-300):
-        p = state.select("kind", "key", F.col("p").alias("value"))
-        seen = Observation(f"ridge_php{it}")
-        hp = _apply(rows, p, penalty).join(p.select("kind", "key", F.col("value").alias("__p")), ["kind", "key"])
-        hp = workspace.save(
-            hp.observe(seen, F.sum(F.col("__p") * F.col("value")).alias("php")).select("kind", "key", "value"),
-            f"ridge_hp{it}",
-        )
-        alpha = rz / float(seen.get["php"])
-        moved = state.join(hp.select("kind", "key", F.col("value").alias("hp")), ["kind", "key"]).select(
-            "kind",
-            "key",
-            (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
-            (F.col("r") - F.lit(alpha) * F.col("hp")).alias("r"),
-            "d",
-            "p",
-        ).withColumn("z", F.col("r") / F.col("d"))
-        sums = Observation(f"ridge_rz{it}")
-        moved = workspace.save(
-            moved.observe(sums, F.sum(F.col("r") * F.col("z")).alias("rz"), F.sum(F.col("r") * F.col("r")).alias("rr")),
-            f"ridge_moved{it}",
-        )
-        rz_new, norm = float(sums.get["rz"]), float(sums.get["rr"]) ** 0.5
-        beta = rz_new / rz if rz != 0 else 0.0
-        rz = rz_new
-        state = moved.select("kind", "key", "x", "r", "d", "z", (F.col("z") + F.lit(beta) * F.col("p")).alias("p"))
-        it += 1
-    effects = workspace.save(state.select("kind", "key", F.col("x").alias("value")), "ridge_effects")
-    return RidgeFit(mu, penalty, effects, it, norm)
+    shares = movies.groupBy("year").agg((1 / (F.count(F.lit(1)) + 1)).alias("share"))
+    diagonal = F.col("n") - F.col("inv_sum") + penalty * (1 - F.col("share"))
+    # A movie whose raters rated nothing else has an empty equation at penalty 0.
+    safe = F.when(diagonal > 1e-9, diagonal).otherwise(1.0).alias("d")
+    movies = workspace.save(movies.join(shares, "year").select("movie_id", "year", "n", "share", "b", safe), "ridge_movies")
+    pairs = rows.select("user_id", "movie_id", "inv")
+
+    def user_sums(scores: DataFrame, column: str) -> DataFrame:
+        looked_up = pairs.join(broadcast_if_small(scores.select("movie_id", F.col(column).alias("v"))), "movie_id")
+        return looked_up.groupBy("user_id").agg(F.sum(F.col("v") * F.col("inv")).alias("u"))
+
+    def applied(state: DataFrame, column: str) -> DataFrame:
+        """``state`` with ``applied``: the system's matrix times the column."""
+        back = pairs.join(user_sums(state, column), "user_id").groupBy("movie_id").agg(F.sum("u").alias("u"))
+        of_year = state.groupBy("year").agg(F.sum(F.col(column) * F.col("share")).alias("y"))
+        total = F.col("n") * F.col(column) - F.col("u") + penalty * (F.col(column) - F.col("y"))
+        return state.join(back, "movie_id").join(of_year, "year").withColumn("applied", total).drop("u", "y")
+
+    goal = tolerance * float(movies.agg(F.sum(F.col("b") * F.col("b"))).first()[0] or 0.0) ** 0.5
+    if start is None:
+        state = movies.withColumns({"x": F.lit(0.0), "r": F.col("b")})
+    else:
+        state = movies.join(start, "movie_id", "left").withColumn("x", F.coalesce("score", F.lit(0.0))).drop("score")
+        state = applied(workspace.save(state, "ridge_start"), "x").withColumn("r", F.col("b") - F.col("applied"))
+    state = workspace.save(state.drop("b", "applied").withColumn("p", F.col("r") / F.col("d")), "ridge_0")
+    products = (F.sum(F.col("r") * F.col("r") / F.col("d")), F.sum(F.col("r") * F.col("r")))
+    rz, rr = state.agg(*products).first()
+    step = 0
+    while rr**0.5 > goal:
+        if step == max_iterations:
+            raise RuntimeError(f"The ridge fit did not converge in {max_iterations} iterations")
+        step += 1
+        seen = Observation(f"ridge_{step}")
+        moved = applied(state, "p").observe(seen, F.sum(F.col("p") * F.col("applied")).alias("curve"))
+        moved = workspace.save(moved, f"ridge_{step}")
+        alpha = rz / seen.get["curve"]
+        moved = moved.withColumns(
+            {"x": F.col("x") + alpha * F.col("p"), "r": F.col("r") - alpha * F.col("applied")}
+        ).drop("applied")
+        previous, (rz, rr) = rz, moved.agg(*products).first()
+        state = moved.withColumn("p", F.col("r") / F.col("d") + rz / previous * F.col("p"))
+
+    scores = workspace.save(state.select("movie_id", "year", "share", F.col("x").alias("score")), "ridge_scores")
+    years = scores.groupBy("year").agg(F.sum(F.col("score") * F.col("share")).alias("effect"))
+    of_year = years.withColumnRenamed("effect", "y")
+    fitted = scores.join(of_year, "year").select("movie_id", "year", "score", (F.col("score") - F.col("y")).alias("effect"))
+    left_over = F.col("t_sum") * F.col("inv") - F.col("u")
+    user_effects = users.join(user_sums(scores, "score"), "user_id").select("user_id", left_over.alias("effect"))
+    user_effects = workspace.save(user_effects, "ridge_user_effects")
+    return RidgeFit(mu, penalty, workspace.save(fitted, "ridge_movie_effects"), user_effects, years, step)
 
 
 def ridge_objective_and_rmse(fit: RidgeFit, train: DataFrame, test: DataFrame) -> tuple[float, float | None]:
     """The minimized objective on train and the RMSE of the fitted predictions on test.
 
-    A test row whose user, movie or year has no effect gets no prediction, so the RMSE is
-    NULL when such a row exists."""
-    rows = _rows_with_keys(train.select(*EFFECT_KEYS, "rating"))
-    fitted = _lookup(rows, fit.effects, "__fit")
-    sse = fitted.agg(F.sum(F.pow(F.col("rating") - F.lit(fit.mu) - F.col("__fit"), 2))).first()[0] or 0.0
-    reg = fit.effects.agg(F.sum(F.col("value") * F.col("value"))).first()[0] or 0.0
-    objective = float(sse) + fit.penalty * float(reg)
-    scored = _rows_with_keys(test.select(*EFFECT_KEYS, "rating"))
-    for kind in ("movie", "user", "year"):
-        part = fit.effects.filter(F.col("kind") == kind).select(F.col("key").alias(kind), F.col("value").alias(f"__{kind}"))
-        scored = scored.join(part, kind, "left")
-    pred = F.lit(fit.mu) + F.col("__movie") + F.col("__user") + F.col("__year")
-    row = scored.agg(
-        F.when(F.count(pred) == F.count(F.lit(1)), F.sqrt(F.avg(F.pow(F.col("rating") - pred, 2)))).alias("rmse")
-    ).first()
-    return objective, (None if row["rmse"] is None else float(row["rmse"]))
-
-
-def fit_joint_ridge_reduced(
-    train: DataFrame,
-    penalty: float,
-    workspace,
-    tolerance: float = 1e-8,
-    max_iterations: int = 1000,
-    start: DataFrame | None = None,
-) -> RidgeFit:
-    """The same optimum as ``fit_joint_ridge``, solved on the movie and year effects only.
-
-    Users enter the normal equations through a diagonal block (each user's equation
-    involves only its own effect), so for given movie and year effects v the best user
-    effects are w_u = sum over the user's rows of (target - v_movie - v_year) / (n_u + L).
-    Substituting them leaves the Schur complement system in v, which is far better
-    conditioned; conjugate gradient runs on it with its exact diagonal as preconditioner,
-    and the user effects are recovered in one final pass. One application of the reduced
-    matrix is two passes over the rows: a per-user sum, then per-movie and per-year sums."""
-    if penalty < 0:
-        raise ValueError("penalty must not be negative")
-    base_rows = _rows_with_keys(train.select(*EFFECT_KEYS, "rating"))
-    mu = float(base_rows.agg(F.avg("rating")).first()[0])
-    users = base_rows.groupBy("user").agg(
-        F.sum(F.col("rating") - F.lit(mu)).alias("bt_u"), (F.count(F.lit(1)) + F.lit(penalty)).alias("d_u")
-    )
-    users = workspace.save(users.withColumn("inv_u", F.lit(1.0) / F.col("d_u")), "ridge_users")
-    rows = workspace.save(
-        base_rows.join(users.select("user", "inv_u", (F.col("bt_u") * F.col("inv_u")).alias("tbar_u")), "user")
-        .select("movie", "user", "year", (F.col("rating") - F.lit(mu)).alias("t"), "inv_u", "tbar_u"),
-        "ridge_rows",
-    )
-    reduced = [
-        rows.groupBy(F.col(kind).alias("key")).agg(
-            F.sum(F.col("t") - F.col("tbar_u")).alias("b"),
-            (F.count(F.lit(1)) + F.lit(penalty) - F.sum("inv_u")).alias("d"),
-        ).withColumn("kind", F.lit(kind))
-        for kind in ("movie", "year")
-    ]
-    base = workspace.save(reduced[0].unionByName(reduced[1]).select("kind", "key", "b", "d"), "ridge_reduced")
-
-    def apply(vec: DataFrame) -> DataFrame:
-        """S v for v over movie and year entries."""
-        with_v = rows
-        for kind in ("movie", "year"):
-            part = vec.filter(F.col("kind") == kind).select(F.col("key").alias(kind), F.col("value").alias(f"__{kind}"))
-            with_v = with_v.join(part, kind, "left")
-        with_v = with_v.withColumn("__s", F.coalesce(F.col("__movie"), F.lit(0.0)) + F.coalesce(F.col("__year"), F.lit(0.0)))
-        per_user = with_v.groupBy("user").agg(F.sum(F.col("__s") * F.col("inv_u")).alias("__w"))
-        back = with_v.join(per_user, "user").withColumn("__e", F.col("__s") - F.col("__w"))
-        sums = [
-            back.groupBy(F.col(kind).alias("key")).agg(F.sum("__e").alias("__sv")).withColumn("kind", F.lit(kind))
-            for kind in ("movie", "year")
-        ]
-        sv = sums[0].unionByName(sums[1])
-        return sv.join(vec.select("kind", "key", F.col("value").alias("__v")), ["kind", "key"]).select(
-            "kind", "key", (F.col("__sv") + F.lit(penalty) * F.col("__v")).alias("value")
-        )
-
-    rhs_norm = _dot(base.select("kind", "key", F.col("b").alias("value")), base.select("kind", "key", F.col("b").alias("value"))) ** 0.5
-    if start is None:
-        x0 = base.select("kind", "key", F.lit(0.0).alias("value"))
-        residual = base.select("kind", "key", F.col("b").alias("r"))
-    else:
-        x0 = workspace.save(
-            base.join(start, ["kind", "key"], "left").select(
-                "kind", "key", F.coalesce(F.col("value"), F.lit(0.0)).alias("value")
-            ),
-            "ridge_x0",
-        )
-        sx = apply(x0).select("kind", "key", F.col("value").alias("__sx"))
-        residual = base.join(sx, ["kind", "key"]).select("kind", "key", (F.col("b") - F.col("__sx")).alias("r"))
-    state = (
-        base.join(residual, ["kind", "key"])
-        .join(x0.select("kind", "key", F.col("value").alias("x")), ["kind", "key"])
-        .select("kind", "key", "x", "r", "d", (F.col("r") / F.col("d")).alias("z"))
-        .withColumn("p", F.col("z"))
-    )
-    sums = Observation("ridge_reduced_start")
-    state = workspace.save(
-        state.observe(sums, F.sum(F.col("r") * F.col("z")).alias("rz"), F.sum(F.col("r") * F.col("r")).alias("rr")),
-        "ridge_state_start",
-    )
-    rz, norm = float(sums.get["rz"] or 0.0), float(sums.get["rr"] or 0.0) ** 0.5
-    it = 0
-    while it < max_iterations and norm > tolerance * max(rhs_norm, 1e-300):
-        p = state.select("kind", "key", F.col("p").alias("value"))
-        seen = Observation(f"ridge_php{it}")
-        sp = apply(p).join(p.select("kind", "key", F.col("value").alias("__p")), ["kind", "key"])
-        sp = workspace.save(
-            sp.observe(seen, F.sum(F.col("__p") * F.col("value")).alias("php")).select("kind", "key", "value"),
-            f"ridge_sp{it}",
-        )
-        alpha = rz / float(seen.get["php"])
-        moved = state.join(sp.select("kind", "key", F.col("value").alias("sp")), ["kind", "key"]).select(
-            "kind",
-            "key",
-            (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
-            (F.col("r") - F.lit(alpha) * F.col("sp")).alias("r"),
-            "d",
-            "p",
-        ).withColumn("z", F.col("r") / F.col("d"))
-        sums = Observation(f"ridge_rz{it}")
-        moved = workspace.save(
-            moved.observe(sums, F.sum(F.col("r") * F.col("z")).alias("rz"), F.sum(F.col("r") * F.col("r")).alias("rr")),
-            f"ridge_moved{it}",
-        )
-        rz_new, norm = float(sums.get["rz"]), float(sums.get["rr"]) ** 0.5
-        beta = rz_new / rz if rz != 0 else 0.0
-        rz = rz_new
-        state = moved.select("kind", "key", "x", "r", "d", "z", (F.col("z") + F.lit(beta) * F.col("p")).alias("p"))
-        it += 1
-    solved = state.select("kind", "key", F.col("x").alias("value"))
-    with_v = rows
-    for kind in ("movie", "year"):
-        part = solved.filter(F.col("kind") == kind).select(F.col("key").alias(kind), F.col("value").alias(f"__{kind}"))
-        with_v = with_v.join(part, kind, "left")
-    user_effects = (
-        with_v.groupBy("user")
-        .agg(F.sum(F.col("t") - F.col("__movie") - F.col("__year")).alias("__num"), F.first("inv_u").alias("inv_u"))
-        .select(F.lit("user").alias("kind"), F.col("user").alias("key"), (F.col("__num") * F.col("inv_u")).alias("value"))
-    )
-    effects = workspace.save(solved.unionByName(user_effects), "ridge_effects")
-    return RidgeFit(mu, penalty, effects, it, norm)
+    The RMSE is NULL when a test row has a user, movie or year without an effect."""
+    scores = broadcast_if_small(fit.movies.select("movie_id", "score"))
+    users = fit.users.withColumnRenamed("effect", "b_user")
+    pred = F.lit(fit.mu) + F.col("score") + F.col("b_user")
+    fitted = lambda rows: rows.select("user_id", "movie_id", "rating").join(scores, "movie_id", "left").join(users, "user_id", "left")
+    errors = fitted(train).agg(F.sum(F.pow(F.col("rating") - pred, F.lit(2)))).first()[0] or 0.0
+    squares = [t.agg(F.sum(F.col("effect") * F.col("effect"))).first()[0] or 0.0 for t in (fit.movies, fit.users, fit.years)]
+    rmse = fitted(test).agg(*rmse_columns({"rmse": pred})).first()["rmse"]
+    return errors + fit.penalty * sum(squares), rmse

@@ -11,7 +11,9 @@ A holdout level works on a table with ``user_id``, ``movie_id`` and ``rating``:
    would sort the whole stratum in one task, so instead rows are counted per stratum and
    hash prefix, a running total over that small histogram finds the one prefix per
    stratum where the quota runs out, and only rows of that boundary prefix are ranked.
-   The prefix length grows with the row count, keeping the boundary bucket small.
+   The prefix length grows with the row count, keeping the boundary bucket small. The
+   prefix is written with the rows, so the hash is computed once; only rows of the boundary
+   prefix compute it again for their full order.
 3. Repair. A candidate is held out only when its user and its movie both occur among
    the non-candidates; the others are returned to the training side together.
 
@@ -96,16 +98,22 @@ def mark_candidates(
     fraction: float = 0.1,
     bucket_rows: int = 1_000_000,
     label: str = "rating",
+    workspace=None,
+    name: str = "level",
 ) -> DataFrame:
-    """Add ``stratum`` (INT) and ``candidate`` (BOOLEAN): the seeded stratified sample."""
+    """Add ``stratum`` (INT) and ``candidate`` (BOOLEAN): the seeded stratified sample.
+
+    With a workspace the rows are written once with their hash prefix."""
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must lie in [0, 1]")
     digits = prefix_digits(cuts.n_rows, bucket_rows)
+    order = split_order_key(salt, "user_id", "movie_id")
     keyed = (
         df.withColumn("stratum", stratum_column(cuts.cuts, label))
-        .withColumn("__order", split_order_key(salt, "user_id", "movie_id"))
-        .withColumn("__bucket", F.conv(F.substring("__order", 1, digits), 16, 10).cast("long"))
+        .withColumn("__bucket", F.conv(F.substring(order, 1, digits), 16, 10).cast("long"))
     )
+    if workspace is not None:
+        keyed = workspace.save(keyed, f"{name}_keyed")
     hist = keyed.groupBy("stratum", "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     running = Window.partitionBy("stratum").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy("stratum")
@@ -127,9 +135,9 @@ def mark_candidates(
         ),
     )
     decided = placed.filter(F.col("candidate").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("stratum").orderBy("__order", "user_id", "movie_id"))
+    rank = F.row_number().over(Window.partitionBy("stratum").orderBy(order, "user_id", "movie_id"))
     boundary = placed.filter(F.col("candidate").isNull()).withColumn("candidate", rank <= F.col("__need"))
-    return decided.unionByName(boundary).drop("__order", "__bucket", "__edge", "__need")
+    return decided.unionByName(boundary).drop("__bucket", "__edge", "__need")
 
 
 def repair_cold_starts(marked: DataFrame, workspace=None, name: str = "level") -> DataFrame:
@@ -167,10 +175,7 @@ def holdout_level(
 ) -> tuple[DataFrame, StrataCuts]:
     """One holdout level: the rows with stratum, candidate and repair flags, and the cuts.
 
-    With a workspace, the marked rows are written once before the repair reads them three
-    times (known users, known movies, candidates), so the hash order is computed once."""
+    The repair reads the marked rows three times (known users, known movies, candidates)."""
     cuts = rating_quantiles(df)
-    marked = mark_candidates(df, cuts, salt, fraction, bucket_rows)
-    if workspace is not None:
-        marked = workspace.save(marked, f"{name}_marked")
+    marked = mark_candidates(df, cuts, salt, fraction, bucket_rows, workspace=workspace, name=name)
     return repair_cold_starts(marked, workspace, name), cuts

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cinecast.functions import utc_date_of_epoch
 from cinecast.operators import cleaning, quality
-from cinecast.plans.pipeline import build_facts
+from cinecast.operators.profiling import movie_sums
+from cinecast.plans.pipeline import build_facts, clean_log, written_dimension
 from cinecast.session import Workspace, broadcast_row_limit
 from cinecast.sources.tables import read_movie_catalog, read_rating_events
 
@@ -59,7 +60,12 @@ def validate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
         read_rating_events(spark, base_dir), ids, n_ids, broadcast_row_limit(spark)
     )
     flags = ws.save(flags, "rating_rule_flags")
-    flagged = flags.filter((F.size("rules") > 0) | (F.col("repeat_rows") > 0) | F.col("superseded"))
+    every_rule = F.concat(
+        "rules",
+        F.when(F.col("repeat_rows") > 0, F.array(F.lit("repeat_row"))).otherwise(F.array()),
+        F.when(F.col("superseded"), F.array(F.lit("superseded"))).otherwise(F.array()),
+    )
+    flagged = flags.withColumn("rules", every_rule).filter(F.size("rules") > 0)
     ws.save(flagged, "quarantine_flagged_ratings")
     return cleaning.rule_counts(flags)
 
@@ -82,11 +88,11 @@ def genre_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 def implausible_release_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movies whose release year is before 1880 or after the year of their first rating."""
     ws = Workspace.fresh(spark, "implausible_release_years")
-    facts = build_facts(spark, base_dir, ws)
-    first = facts.table.groupBy("movie_id").agg(F.min("epoch_s").alias("__first"))
+    first = clean_log(spark, base_dir).groupBy("movie_id").agg(F.min("epoch_s").alias("__first"))
     first_year = F.year(utc_date_of_epoch("__first"))
-    movies = facts.dimension.filter(~F.col("conflicting") & F.col("release_year").isNotNull())
-    year = F.col("release_year").try_cast("bigint")
+    movies = written_dimension(spark, base_dir, ws).filter(~F.col("conflicting") & F.col("release_year").isNotNull())
+    # A number too long for any integer type is later than every year.
+    year = F.coalesce(F.col("release_year").try_cast("bigint"), F.lit(2**63 - 1))
     return (
         movies.join(first, "movie_id", "left")
         .withColumn("first_rating_year", first_year.cast("int"))
@@ -98,17 +104,21 @@ def implausible_release_years(spark: SparkSession, base_dir: str) -> DataFrame:
 def facts_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline counts of the fact table and the catalogue."""
     ws = Workspace.fresh(spark, "facts_overview")
-    facts = build_facts(spark, base_dir, ws)
     catalog_rows = read_movie_catalog(spark, base_dir).agg(F.count(F.lit(1)).alias("n_catalog_rows"))
-    stats = facts.table.agg(
-        F.count(F.lit(1)).alias("n_facts"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"),
-        F.count(F.when(F.col("title").isNull(), 1)).alias("n_null_title"),
-        F.count(F.when(F.col("release_year").isNull(), 1)).alias("n_null_year"),
-        F.avg("rating").alias("mean_rating"),
+    clean = ws.save(clean_log(spark, base_dir).select("user_id", "movie_id", "rating"), "clean_ratings")
+    dimension = written_dimension(spark, base_dir, ws).select("movie_id", "title", "release_year")
+    per_movie = movie_sums(clean).join(dimension, "movie_id", "left")
+    rows_without = lambda column: F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("n"))), F.lit(0))
+    stats = per_movie.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_facts"),
+        F.count(F.lit(1)).alias("n_movies"),
+        rows_without("title").alias("n_null_title"),
+        rows_without("release_year").alias("n_null_year"),
+        F.try_divide(F.sum("s"), F.sum("n")).alias("mean_rating"),
     )
-    return stats.crossJoin(catalog_rows).select(
+    users = clean.agg(F.count_distinct("user_id").alias("n_users"))
+    # Three tables of one row each.
+    return stats.crossJoin(users).crossJoin(catalog_rows).select(
         F.col("n_facts").cast("bigint"),
         F.col("n_users").cast("bigint"),
         F.col("n_movies").cast("bigint"),

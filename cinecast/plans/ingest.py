@@ -274,7 +274,7 @@ def rating_model_run(spark: SparkSession, base_dir: str) -> DataFrame:
     ws = Workspace.fresh(spark, "rating_model_run")
     ingested = ingest_archives(spark, read_archives(spark, base_dir), ws.path("ingest"))
     facts = facts_from_parsed(ingested.ratings, ingested.movies, ws)
-    sides = split_inner(split_outer(facts, ws), ws)
+    sides = split_inner(split_outer(facts, ws, write=True), ws, write=True)
     grid = tune_on_test(sides, ws)
     final = fit_final_from_grid(grid, ws)
     final_rmse = None

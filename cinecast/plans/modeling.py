@@ -23,6 +23,7 @@ from cinecast.operators.effects import (
     rmse_columns,
     sweep_rmse,
 )
+from cinecast.operators.profiling import genres_or_none
 from cinecast.plans.pipeline import Sides, build_sides
 from cinecast.session import Workspace, broadcast_row_limit
 
@@ -197,6 +198,37 @@ def effect_shrinkage(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def user_effect_shrinkage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each train user's plain and penalized effect next to their rating count."""
+    ws, sides = _run(spark, base_dir, "user_effect_shrinkage")
+    grid = tune_on_test(sides, ws)
+    j = grid.best_index()
+    if j is None:
+        return spark.createDataFrame([], "user_id bigint, n_rows bigint, plain_effect double, shrunk_effect double")
+    return grid.model.tables["user_id"].select(
+        "user_id", "n_rows", F.col("e0").alias("plain_effect"), F.col(f"e{j}").alias("shrunk_effect")
+    )
+
+
+def penalty_sweep_by_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test RMSE over the penalty grid with one effect penalized at a time, best rows marked."""
+    ws, sides = _run(spark, base_dir, "penalty_sweep_by_effect")
+    out = None
+    for effect, key in (("movie", "movie_id"), ("user", "user_id"), ("year", "release_year")):
+        model = fit_effects(
+            sides.side("train"), PENALTY_GRID, EFFECT_KEYS, workspace=ws, name=f"only_{effect}",
+            max_broadcast_rows=broadcast_row_limit(spark), only=key,
+        )
+        curve = ws.save(sweep_rmse(model, sides.side("test")), f"curve_{effect}")
+        lowest = curve.agg(F.min("rmse")).first()[0]
+        near = F.lit(False) if lowest is None else F.coalesce(F.col("rmse") <= lowest * (1 + 1e-9), F.lit(False))
+        best = curve.filter(near).agg(F.min("penalty")).first()[0]
+        is_best = F.lit(False) if best is None else F.col("penalty") == best
+        part = curve.select(F.lit(effect).alias("effect"), "penalty", "rmse", is_best.alias("is_best"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 @dataclass
 class FinalModel:
     grid: TunedGrid
@@ -236,6 +268,109 @@ def final_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     return ws.save(out, "final_evaluation")
 
 
+def validation_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation RMSE of the five models, refitted on train plus test."""
+    ws, sides = _run(spark, base_dir, "validation_model_comparison")
+    best = tune_on_test(sides, ws).best()
+    model = fit_effects(
+        sides.side("train", "test"), [0.0, best[0] if best else 0.0], EFFECT_KEYS, workspace=ws, name="dev",
+        max_broadcast_rows=broadcast_row_limit(spark),
+    )
+    predictions = [
+        F.lit(model.mu),
+        model.prediction(0, ["movie_id"]),
+        model.prediction(0, ["movie_id", "user_id"]),
+        model.prediction(0),
+        model.prediction(1) if best else F.lit(None).cast("double"),
+    ]
+    validation = model.attach(sides.side("validation").select(*EFFECT_KEYS, "rating"))
+    scores = validation.agg(*rmse_columns({label: p for label, p in zip(MODEL_LABELS, predictions)})).first()
+    rows = [(i, label, scores[label]) for i, label in enumerate(MODEL_LABELS, start=1)]
+    return ws.save(spark.createDataFrame(rows, REPORT_SCHEMA), "validation_comparison")
+
+
+def validation_error_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error and bias of the final model on validation by rating, genre and rating counts."""
+    ws, sides = _run(spark, base_dir, "validation_error_breakdown")
+    schema = "dimension string, segment string, n_rows bigint, rmse double, bias double"
+    final = fit_final(sides, ws)
+    if final is None:
+        return spark.createDataFrame([], schema)
+    model = final.model
+    counted = lambda key: model.tables[key].select(key, F.col("n_rows").alias(f"n_{key}"))
+    magnitude = lambda n: F.concat(F.lit("1"), F.repeat(F.lit("0"), F.length(F.col(n).cast("string")) - 1))
+    scored = (
+        model.attach(sides.side("validation").select("user_id", "movie_id", "release_year", "rating"))
+        .select("user_id", "movie_id", "rating", (model.prediction(0) - F.col("rating")).alias("error"))
+        .join(counted("user_id"), "user_id")
+        .join(counted("movie_id"), "movie_id")
+        .join(sides.outer.facts.dimension.select("movie_id", "genres"), "movie_id", "left")
+    )
+    segments = F.array(
+        F.struct(F.lit("rating").alias("dimension"), F.col("rating").cast("decimal(3,1)").cast("string").alias("segment")),
+        F.struct(F.lit("user_ratings").alias("dimension"), magnitude("n_user_id").alias("segment")),
+        F.struct(F.lit("movie_ratings").alias("dimension"), magnitude("n_movie_id").alias("segment")),
+    )
+    by_genre = F.transform(
+        genres_or_none("genres"), lambda g: F.struct(F.lit("genre").alias("dimension"), g.alias("segment"))
+    )
+    return (
+        scored.select("error", F.explode(F.concat(segments, by_genre)).alias("s"))
+        .groupBy("s.dimension", "s.segment")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.sqrt(F.avg(F.pow("error", F.lit(2)))).alias("rmse"),
+            F.avg("error").alias("bias"),
+        )
+    )
+
+
+def genre_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test RMSE of the tuned model, with genre effects, and with each user's genre taste."""
+    ws, sides = _run(spark, base_dir, "genre_model_comparison")
+    grid = tune_on_test(sides, ws)
+    j = grid.best_index()
+    if j is None:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    model, penalty = grid.model, grid.model.penalties[j]
+    movies = sides.outer.facts.dimension.select("movie_id", "genres")
+
+    def residuals(side: str) -> DataFrame:
+        rows = model.attach(sides.side(side).select("user_id", "movie_id", "release_year", "rating"), indexes=[j])
+        return ws.save(
+            rows.select("user_id", "movie_id", (F.col("rating") - model.prediction(j)).alias("r")), f"residuals_{side}"
+        )
+
+    train, test = residuals("train"), residuals("test")
+    shrunk = lambda total, n: total / (n + F.lit(penalty))
+    # A rated movie missing from the catalogue has no genre, which is a group of its own.
+    rated = train.select("movie_id").union(test.select("movie_id")).distinct()
+    listed = rated.join(movies, "movie_id", "left")
+    listed = listed.select("movie_id", F.explode(genres_or_none("genres")).alias("genre"))
+    listed = ws.save(listed.withColumn("genre", F.coalesce("genre", F.lit(""))), "movie_genres")
+    sums = train.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("r").alias("s"))
+    effects = sums.join(listed, "movie_id").groupBy("genre").agg(shrunk(F.sum("s"), F.sum("n")).alias("g"))
+    of_movie = listed.join(effects, "genre", "left").groupBy("movie_id").agg(F.avg("g").alias("genre_effect"))
+    of_movie = ws.save(of_movie, "genre_effects")
+    taste = (
+        train.join(of_movie, "movie_id")
+        .join(listed, "movie_id")
+        .groupBy("user_id", "genre")
+        .agg(shrunk(F.sum(F.col("r") - F.col("genre_effect")), F.count(F.lit(1))).alias("t"))
+    )
+    tested = (
+        test.join(of_movie, "movie_id")
+        .join(listed, "movie_id")
+        .join(taste, ["user_id", "genre"], "left")
+        .groupBy("user_id", "movie_id", "r", "genre_effect")
+        .agg(F.avg(F.coalesce("t", F.lit(0.0))).alias("taste"))
+    )
+    steps = {"Tuned effects": F.lit(0.0), "Genre effects": F.col("genre_effect")}
+    steps["User genre effects"] = F.col("genre_effect") + F.col("taste")
+    scores = tested.agg(*rmse_columns(steps, label="r")).first()
+    return spark.createDataFrame([(i, name, scores[name]) for i, name in enumerate(steps, start=1)], REPORT_SCHEMA)
+
+
 def predict_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each validation rating next to the final model's prediction."""
     ws, sides = _run(spark, base_dir, "predict_ratings")
@@ -280,7 +415,7 @@ def reference_final_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
 def joint_ridge_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movie, user and year effects fitted jointly by penalized least squares at the tuned
     penalty, with the minimized objective and the test RMSE."""
-    from cinecast.operators.ridge import effect_vector, fit_joint_ridge_reduced, ridge_objective_and_rmse
+    from cinecast.operators.ridge import fit_joint_ridge, ridge_objective_and_rmse
 
     ws, sides = _run(spark, base_dir, "joint_ridge_effects")
     grid = tune_on_test(sides, ws)
@@ -289,10 +424,10 @@ def joint_ridge_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     if best is None:
         return spark.createDataFrame([], schema)
     train = sides.side("train")
-    # The sequential fit at the tuned penalty is one block sweep from zero: a warm start.
-    start = effect_vector(grid.model.tables, f"e{grid.best_index()}")
+    # The effects fitted one after the other are close to the joint ones: a warm start.
+    effects = grid.model.tables["movie_id"].select("movie_id", F.col(f"e{grid.best_index()}").alias("score"))
     # A 1e-7 relative residual keeps the objective and test RMSE far inside 1e-6 of the optimum.
-    fit = fit_joint_ridge_reduced(train, best[0], ws, tolerance=1e-7, start=start)
+    fit = fit_joint_ridge(train, best[0], ws, tolerance=1e-7, start=effects)
     objective, rmse = ridge_objective_and_rmse(fit, train, sides.side("test"))
     return ws.save(spark.createDataFrame([(best[0], objective, rmse)], schema), "joint_ridge")
 

@@ -22,6 +22,8 @@ from cinecast.session import Workspace, broadcast_row_limit
 from cinecast.sources.tables import read_movie_catalog, read_rating_events
 
 FACT_COLUMNS = ["user_id", "movie_id", "rating", "epoch_s", "rating_time", "title", "genres", "release_year"]
+# What the split levels carry; titles and times are joined only where a job shows them.
+SPLIT_COLUMNS = ["user_id", "movie_id", "rating", "release_year"]
 LEVEL_FLAGS = ["stratum", "candidate", "held_out", "unseen_user", "unseen_movie"]
 
 OUTER_SALT = "1:outer"
@@ -40,14 +42,22 @@ class Facts:
 @dataclass
 class OuterSplit:
     facts: Facts
-    table: DataFrame  # FACT_COLUMNS, outer_* flags, outer_side ('dev' / 'validation')
+    table: DataFrame  # SPLIT_COLUMNS, outer_* flags, outer_side ('dev' / 'validation')
     cuts: StrataCuts
 
+    def side(self, name: str) -> DataFrame:
+        return self.table.filter(F.col("outer_side") == name).select(*SPLIT_COLUMNS)
+
+    def facts_of(self, name: str) -> DataFrame:
+        """The side's rows with all FACT_COLUMNS."""
+        keys = self.side(name).select("user_id", "movie_id")
+        return self.facts.table.join(keys, ["user_id", "movie_id"], "left_semi").select(*FACT_COLUMNS)
+
 
 @dataclass
 class Sides:
     outer: OuterSplit
-    table: DataFrame  # FACT_COLUMNS, outer_* and inner_* flags, side ('train' / 'test' / 'validation')
+    table: DataFrame  # SPLIT_COLUMNS, outer_* and inner_* flags, side ('train' / 'test' / 'validation')
     inner_cuts: StrataCuts
 
     def side(self, *names: str) -> DataFrame:
@@ -72,6 +82,15 @@ def build_facts(spark: SparkSession, base_dir: str, ws: Workspace, quarantine: b
     return clean_facts_from_tables(events, catalog, ws, quarantine)
 
 
+def clean_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current valid rating per user and movie, for reports that need no movie attributes."""
+    return latest_valid_ratings(read_rating_events(spark, base_dir))
+
+
+def written_dimension(spark: SparkSession, base_dir: str, ws: Workspace) -> DataFrame:
+    return ws.save(movie_dimension(read_movie_catalog(spark, base_dir)), "movie_dimension")
+
+
 def _rename_flags(df: DataFrame, prefix: str) -> DataFrame:
     for c in LEVEL_FLAGS:
         df = df.withColumnRenamed(c, f"{prefix}_{c}")
@@ -83,7 +102,7 @@ def split_outer(facts: Facts, ws: Workspace, write: bool = False) -> OuterSplit:
     with ``write`` the dev and validation tables are also written as one table
     partitioned by side."""
     level, cuts = holdout_level(
-        facts.table.select(*FACT_COLUMNS), OUTER_SALT, HOLDOUT_FRACTION, workspace=ws, name="outer"
+        facts.table.select(*SPLIT_COLUMNS), OUTER_SALT, HOLDOUT_FRACTION, workspace=ws, name="outer"
     )
     table = _rename_flags(level, "outer").withColumn(
         "outer_side", F.when(F.col("outer_held_out"), F.lit("validation")).otherwise(F.lit("dev"))

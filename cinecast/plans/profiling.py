@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecast.operators import profiling
-from cinecast.operators.cleaning import latest_valid_ratings
 from cinecast.operators.joins import null_safe_lookup
-from cinecast.plans.pipeline import FACT_COLUMNS, OuterSplit, build_facts, build_outer_split
+from cinecast.plans.pipeline import FACT_COLUMNS, OuterSplit, build_outer_split, clean_log, written_dimension
 from cinecast.session import Workspace, broadcast_row_limit
 from cinecast.sources.tables import read_rating_events
 
@@ -22,15 +21,21 @@ def _outer(spark: SparkSession, base_dir: str, job: str) -> tuple[Workspace, Out
     return ws, build_outer_split(spark, base_dir, ws)
 
 
-def _dev(outer: OuterSplit) -> DataFrame:
-    return outer.table.filter(F.col("outer_side") == "dev").select(*FACT_COLUMNS)
-
-
 def profile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Min, quartiles, mean, max and missing count per development column."""
     _, outer = _outer(spark, base_dir, "profile_summary")
-    dev = _dev(outer)
-    counts = dev.agg(
+    return spark.createDataFrame(_summary_rows(outer.facts_of("dev")), SUMMARY_SCHEMA)
+
+
+SUMMARY_SCHEMA = (
+    "column_name string, kind string, min double, q1 double, median double, mean double, q3 double, "
+    "max double, n_null bigint, n_rows bigint"
+)
+
+
+def _summary_rows(facts: DataFrame) -> list[tuple]:
+    """One row of SUMMARY_SCHEMA per profiled column of a side's facts."""
+    counts = facts.agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_{c}") for c in NUMERIC_PROFILE + TEXT_PROFILE],
         *[F.min(F.col(c).cast("double")).alias(f"min_{c}") for c in NUMERIC_PROFILE],
@@ -38,7 +43,7 @@ def profile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         *[F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in NUMERIC_PROFILE],
     ).first()
     rows = []
-    quartiles = profiling.exact_quantiles_many(dev, NUMERIC_PROFILE, [0.25, 0.5, 0.75])
+    quartiles = profiling.exact_quantiles_many(facts, NUMERIC_PROFILE, [0.25, 0.5, 0.75])
     for c in NUMERIC_PROFILE:
         q1, median, q3 = quartiles[c]
         rows.append(
@@ -47,11 +52,21 @@ def profile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         )
     for c in TEXT_PROFILE:
         rows.append((c, "character", None, None, None, None, None, None, counts[f"null_{c}"], counts["n_rows"]))
-    schema = (
-        "column_name string, kind string, min double, q1 double, median double, mean double, q3 double, "
-        "max double, n_null bigint, n_rows bigint"
-    )
-    return spark.createDataFrame(rows, schema)
+    return rows
+
+
+def validation_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position, type, missing count and, for numbers, range, quartiles and mean of each
+    validation column."""
+    _, outer = _outer(spark, base_dir, "validation_profile")
+    facts = outer.facts_of("validation").select(*NUMERIC_PROFILE, *TEXT_PROFILE)
+    types = dict(facts.dtypes)
+    rows = [
+        (i, name, types[name], *numbers, n_null, n_rows)
+        for i, (name, _, *numbers, n_null, n_rows) in enumerate(_summary_rows(facts), start=1)
+    ]
+    schema = SUMMARY_SCHEMA.replace("kind string", "data_type string")
+    return spark.createDataFrame(rows, f"position int, {schema}")
 
 
 def profile_missing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,7 +75,7 @@ def profile_missing(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = ["user_id", "movie_id", "rating", "epoch_s", "title", "genres"]
     out = None
     for side in ("dev", "validation"):
-        part = profiling.missing_cells(outer.table.filter(F.col("outer_side") == side).select(*cols), cols)
+        part = profiling.missing_cells(outer.facts_of(side).select(*cols), cols)
         part = part.select(F.lit(side).alias("side"), "n_missing", (F.col("n_missing") > 0).alias("any_missing"))
         out = part if out is None else out.unionByName(part)
     return out
@@ -69,32 +84,39 @@ def profile_missing(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_structure(spark: SparkSession, base_dir: str) -> DataFrame:
     """The development table's columns in order with their types and the row count."""
     _, outer = _outer(spark, base_dir, "profile_structure")
-    return profiling.table_structure(_dev(outer)).select("position", "column_name", "data_type", "n_rows")
+    return profiling.table_structure(outer.facts_of("dev")).select("position", "column_name", "data_type", "n_rows")
 
 
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The six development rows with the smallest (user_id, movie_id)."""
     _, outer = _outer(spark, base_dir, "preview_rows")
-    top = profiling.first_rows(_dev(outer), ["user_id", "movie_id"], 6)
+    top = profiling.first_rows(outer.facts_of("dev"), ["user_id", "movie_id"], 6)
+    return top.select("rank", *FACT_COLUMNS)
+
+
+def validation_preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six validation rows with the smallest (user_id, movie_id)."""
+    _, outer = _outer(spark, base_dir, "validation_preview_rows")
+    top = profiling.first_rows(outer.facts_of("validation"), ["user_id", "movie_id"], 6)
     return top.select("rank", *FACT_COLUMNS)
 
 
 def ratings_per_release_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Development ratings per release year (NULL year one row)."""
     _, outer = _outer(spark, base_dir, "ratings_per_release_year")
-    return _dev(outer).groupBy("release_year").agg(F.count(F.lit(1)).cast("bigint").alias("n_ratings"))
+    return outer.side("dev").groupBy("release_year").agg(F.count(F.lit(1)).cast("bigint").alias("n_ratings"))
 
 
 def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Development ratings per half-star bin, with the overall mean."""
     _, outer = _outer(spark, base_dir, "rating_histogram")
-    return profiling.rating_bins(_dev(outer), 0.5)
+    return profiling.rating_bins(outer.side("dev"), 0.5)
 
 
 def release_year_group_size(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every development rating with the number of development ratings of its release year."""
     ws, outer = _outer(spark, base_dir, "release_year_group_size")
-    dev = _dev(outer)
+    dev = outer.side("dev")
     sizes, n = ws.save_counted(
         dev.groupBy("release_year").agg(F.count(F.lit(1)).cast("bigint").alias("year_rows")), "year_sizes"
     )
@@ -105,41 +127,40 @@ def release_year_group_size(spark: SparkSession, base_dir: str) -> DataFrame:
 def genre_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings, movies and mean rating per normalized genre."""
     ws = Workspace.fresh(spark, "genre_breakdown")
-    return profiling.genre_stats(build_facts(spark, base_dir, ws).table)
+    per_movie = profiling.movie_sums(clean_log(spark, base_dir))
+    genres = written_dimension(spark, base_dir, ws).select("movie_id", "genres")
+    return profiling.genre_stats(per_movie.join(genres, "movie_id", "left"))
 
 
 def movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per movie: title, ratings, mean and first and last rating time."""
     ws = Workspace.fresh(spark, "movie_rating_stats")
-    facts = build_facts(spark, base_dir, ws)
-    stats = profiling.key_stats(facts.table, "movie_id")
-    titles = facts.dimension.select("movie_id", "title")
-    joined = stats.join(F.broadcast(titles) if facts.dimension_rows <= broadcast_row_limit(spark) else titles, "movie_id", "left")
+    stats = profiling.key_stats(clean_log(spark, base_dir), "movie_id")
+    titles = written_dimension(spark, base_dir, ws).select("movie_id", "title")
+    joined = stats.join(titles, "movie_id", "left")
     return joined.select("movie_id", "title", "n_ratings", "mean_rating", "first_rating_time", "last_rating_time")
 
 
 def user_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user: ratings, mean and first and last rating time."""
-    ws = Workspace.fresh(spark, "user_rating_stats")
-    return profiling.key_stats(build_facts(spark, base_dir, ws).table, "user_id")
+    return profiling.key_stats(clean_log(spark, base_dir), "user_id")
 
 
 def movie_popularity_top(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty most-rated movies, ties to the smaller id."""
     ws = Workspace.fresh(spark, "movie_popularity_top")
-    facts = build_facts(spark, base_dir, ws)
-    stats = facts.table.groupBy("movie_id").agg(
+    stats = clean_log(spark, base_dir).groupBy("movie_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_ratings"), F.avg("rating").alias("mean_rating")
     )
     top = profiling.first_rows(stats, [F.col("n_ratings").desc(), F.col("movie_id").asc()], 20)
-    top = top.join(facts.dimension.select("movie_id", "title"), "movie_id", "left")
+    titles = written_dimension(spark, base_dir, ws).select("movie_id", "title")
+    top = top.join(titles, "movie_id", "left")
     return top.select("rank", "movie_id", "title", "n_ratings", "mean_rating")
 
 
 def user_activity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of users per number of ratings."""
-    ws = Workspace.fresh(spark, "user_activity_histogram")
-    per_user = build_facts(spark, base_dir, ws).table.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    per_user = clean_log(spark, base_dir).groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
     return per_user.groupBy(F.col("n_ratings").cast("bigint").alias("n_ratings")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_users")
     )
@@ -147,8 +168,7 @@ def user_activity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ratings_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Facts and mean rating per UTC month of rating time."""
-    ws = Workspace.fresh(spark, "ratings_by_month")
-    return profiling.monthly_volume(build_facts(spark, base_dir, ws).table)
+    return profiling.monthly_volume(clean_log(spark, base_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,7 +185,7 @@ def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_profile_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quartiles of ids and rating times of the clean ratings (rank error under 1%)."""
-    clean = latest_valid_ratings(read_rating_events(spark, base_dir))
+    clean = clean_log(spark, base_dir)
     cols = ["user_id", "movie_id", "epoch_s"]
     pcts = [25, 50, 75]
     accuracy = 1000

@@ -1,8 +1,8 @@
 """Where jobs write their tables.
 
 Jobs cut lineage by writing intermediate and result tables as Parquet under a shared
-folder that every executor can reach: Spark's ``spark.checkpoint.dir``, read from the
-session, unless a caller passes another root. Each job run takes a fresh sub-folder, so
+folder that every executor can reach: Spark's ``spark.checkpoint.dir``, or the warehouse
+where that is unset, unless a caller passes another root. Each job run takes a fresh sub-folder, so
 runs never overwrite one another."""
 
 from __future__ import annotations
@@ -22,12 +22,8 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "No shared folder configured: set spark.checkpoint.dir to a folder every executor "
-            "can read and write."
-        )
+    """The folder in ``spark.checkpoint.dir``, or else the warehouse, which is shared as well."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 

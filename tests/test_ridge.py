@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cinecast.operators.ridge import fit_joint_ridge, fit_joint_ridge_reduced, ridge_objective_and_rmse
+from cinecast.operators.ridge import fit_joint_ridge, ridge_objective_and_rmse
 from cinecast.session import Workspace
 
 
@@ -21,28 +21,32 @@ def _dense(train: pd.DataFrame, penalty: float):
             v = None if (v is None or (isinstance(v, float) and np.isnan(v))) else v
             a[r, index[(col, v)]] = 1.0
     y = train["rating"].to_numpy() - mu
-    b = np.linalg.solve(a.T @ a + penalty * np.eye(len(keys)), a.T @ y)
+    b = np.linalg.pinv(a.T @ a + penalty * np.eye(len(keys))) @ a.T @ y
     objective = float(((y - a @ b) ** 2).sum() + penalty * (b ** 2).sum())
     return mu, objective
 
 
-@pytest.mark.parametrize("solver,penalty", [(fit_joint_ridge, 0.5), (fit_joint_ridge_reduced, 0.5), (fit_joint_ridge_reduced, 3.0)])
-def test_joint_ridge_matches_dense_solve(spark, solver, penalty):
+@pytest.mark.parametrize("penalty", [0.0, 0.5, 3.0])
+def test_joint_ridge_matches_dense_solve(spark, penalty):
     rng = np.random.default_rng(7)
     n = 400
     train = pd.DataFrame(
         {
             "movie_id": rng.integers(1, 25, n),
             "user_id": rng.integers(1, 40, n),
-            "release_year": rng.choice(["1995", "2001", None], n),
             "rating": rng.integers(1, 11, n) / 2.0,
         }
     )
+    # A movie whose only raters have one rating each.
+    train.loc[:2, ["movie_id", "user_id"]] = [[90, 90], [90, 91], [90, 92]]
+    train.insert(2, "release_year", train["movie_id"].map(lambda m: ["1995", "2001", None][m % 3]))
     df = spark.createDataFrame(train, "movie_id long, user_id long, release_year string, rating double")
     ws = Workspace.fresh(spark, "ridge_test")
-    fit = solver(df, penalty, ws)
+    fit = fit_joint_ridge(df, penalty, ws)
     objective, rmse = ridge_objective_and_rmse(fit, df, df)
     mu, expected = _dense(train, penalty)
     assert fit.mu == pytest.approx(mu, rel=1e-12)
     assert objective == pytest.approx(expected, rel=1e-9)
     assert rmse is not None
+    with pytest.raises(RuntimeError, match="converge"):
+        fit_joint_ridge(df, penalty, Workspace.fresh(spark, "ridge_test"), max_iterations=1)
