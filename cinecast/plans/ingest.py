@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecast.functions import bounded_epoch_to_time, epoch_in_seconds, is_half_star
+from cinecast.operators.cleaning import invalid_ratings, latest_valid_ratings
 from cinecast.operators.cleaning import movie_dimension as reduce_movies
 from cinecast.operators.effects import EFFECT_KEYS
 from cinecast.operators.joins import broadcast_if_small
@@ -16,7 +17,7 @@ from cinecast.plans.pipeline import Facts, split_inner, split_outer
 from cinecast.session import Workspace, broadcast_row_limit, read_existing
 from cinecast.sources import archives as zips
 from cinecast.sources import dumps
-from cinecast.sources.tables import read_archives, read_dump_lines, read_movie_catalog
+from cinecast.sources.tables import read_archives, read_dump_lines, read_movie_catalog, read_rating_events
 
 LINE_KEYS = ["file_name", "line_no"]
 ARCHIVE_LINE_KEYS = ["archive_id", "line_no"]
@@ -242,6 +243,36 @@ def ingest_archive_movies(spark: SparkSession, base_dir: str, out_dir: str | Non
     return ingest_archives(spark, read_archives(spark, base_dir), out_dir).movies
 
 
+def unify_rating_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current rating per user and movie from the log, text dumps and archives, with its source.
+
+    Writes the unified table, and quarantines of invalid ratings and malformed lines."""
+    ws = Workspace.fresh(spark, "unify_rating_sources")
+    events = read_rating_events(spark, base_dir)
+    ws.save(invalid_ratings(events), "quarantine_invalid_ratings")
+    dumped, malformed = _dump_ratings(spark, base_dir)
+    ws.save(malformed, "quarantine_dump_lines")
+    archived = ingest_archives(spark, read_archives(spark, base_dir), ws.path("ingest")).ratings
+    sources = {
+        "log": latest_valid_ratings(events),
+        "dump": latest_dump_ratings(dumped),
+        "archive": latest_dump_ratings(archived),
+    }
+    rows = None
+    for place, (name, ratings) in enumerate(sources.items()):
+        part = ratings.select(
+            "user_id", "movie_id", "epoch_s", "rating", F.lit(-place).alias("priority"), F.lit(name).alias("source")
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    unified = rows.groupBy("user_id", "movie_id").agg(
+        F.max(F.struct("epoch_s", "rating", "priority", "source")).alias("kept"),
+        F.count(F.lit(1)).cast("int").alias("n_sources"),
+        (F.min("rating") == F.max("rating")).alias("ratings_agree"),
+    )
+    columns = ["user_id", "movie_id", "kept.rating", "kept.epoch_s", "kept.source", "n_sources", "ratings_agree"]
+    return ws.save(unified.select(*columns), "unified_ratings")
+
+
 def score_dump_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score dump ratings with the final model, missing effects counting as zero."""
     from cinecast.plans.modeling import fit_final

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinecast.functions import utc_date_of_epoch
 from cinecast.operators.effects import (
     EFFECT_KEYS,
     PENALTY_GRID,
@@ -24,7 +25,7 @@ from cinecast.operators.effects import (
     sweep_rmse,
 )
 from cinecast.operators.profiling import genres_or_none
-from cinecast.plans.pipeline import Sides, build_sides
+from cinecast.plans.pipeline import Sides, build_facts, build_sides
 from cinecast.session import Workspace, broadcast_row_limit
 
 # Labels of the compared models, in step order.
@@ -459,6 +460,87 @@ def recommend_top_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return ws.save(top, "recommendations")
 
 
+def recommendation_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often ten recommended movies include held-out ones the user liked, for the final
+    model's order of movies and for the most-rated ones."""
+    from cinecast.operators.ranking import top_unseen
+
+    ws, sides = _run(spark, base_dir, "recommendation_quality")
+    final = fit_final(sides, ws)
+    schema = "method string, n_users bigint, n_liked bigint, n_hits bigint, hit_rate double, recall double"
+    if final is None:
+        return spark.createDataFrame([], schema)
+    dev = sides.side("train", "test")
+    liked = ws.save(sides.side("validation").filter("rating >= 4").select("user_id", "movie_id"), "liked")
+    users = ws.save(liked.select("user_id").distinct(), "liking_users")
+    years = sides.outer.facts.dimension.select("movie_id", F.coalesce("release_year", F.lit("")).alias("year"))
+    year_effect = final.model.effect_table("release_year").select(
+        F.coalesce("release_year", F.lit("")).alias("year"), F.col("effect").alias("b_year")
+    )
+    movies = (
+        final.model.effect_table("movie_id")
+        .join(years, "movie_id", "left")
+        .withColumn("year", F.coalesce("year", F.lit("")))
+        .join(year_effect, "year")
+        .select("movie_id", F.round(F.col("effect") + F.col("b_year"), 9).alias("model"), F.col("n_rows").alias("popular"))
+    )
+    movies = ws.save(movies, "movie_scores")
+    out = None
+    for method in ("model", "popular"):
+        scores = movies.select("movie_id", F.col(method).cast("double").alias("score"))
+        top = top_unseen(
+            scores, dev, users, F.col("score"), Workspace(spark, ws.path(method)), 10, 10, broadcast_row_limit(spark)
+        )
+        hits = liked.join(top, ["user_id", "movie_id"]).agg(
+            F.count(F.lit(1)).alias("n_hits"), F.count_distinct("user_id").alias("hit_users")
+        )
+        totals = liked.agg(F.count_distinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n_liked"))
+        part = totals.crossJoin(hits).select(  # one row each
+            F.lit(method).alias("method"),
+            "n_users",
+            "n_liked",
+            "n_hits",
+            F.try_divide("hit_users", "n_users").alias("hit_rate"),
+            F.try_divide("n_hits", "n_liked").alias("recall"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+BACKTEST_PENALTY = 5.0
+
+
+def backtest_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The penalized model tested on the future: each calendar year predicted from earlier ones."""
+    ws = Workspace.fresh(spark, "backtest_by_year")
+    facts = build_facts(spark, base_dir, ws).table.select(
+        *EFFECT_KEYS, "rating", F.year(utc_date_of_epoch("epoch_s")).alias("rating_year")
+    )
+    facts = ws.save(facts, "dated_facts")
+    years = sorted(r["rating_year"] for r in facts.select("rating_year").distinct().collect())
+    rows = []
+    for year in years[1:]:  # a few dozen calendar years at most
+        model = fit_effects(
+            facts.filter(F.col("rating_year") < year), [BACKTEST_PENALTY], EFFECT_KEYS, workspace=ws,
+            name=f"before_{year}", max_broadcast_rows=broadcast_row_limit(spark),
+        )
+        scored = model.attach(facts.filter(F.col("rating_year") == year))
+        predictions = {"rmse": model.prediction(0, missing_as_zero=True), "mean_rmse": F.lit(model.mu)}
+        r = scored.agg(
+            F.count(F.lit(1)).alias("n_scored"),
+            F.count_if(~model.found("user_id")).alias("n_new_user"),
+            F.count_if(~model.found("movie_id")).alias("n_new_movie"),
+            *rmse_columns(predictions),
+        ).first()
+        n_fit = model.tables["release_year"].agg(F.sum("n_rows")).first()[0]
+        rows.append((year, n_fit, r["n_scored"], r["n_new_user"], r["n_new_movie"], r["rmse"], r["mean_rmse"]))
+    schema = (
+        "rating_year int, n_fit bigint, n_scored bigint, n_new_user bigint, n_new_movie bigint, "
+        "rmse double, mean_rmse double"
+    )
+    return spark.createDataFrame(rows, schema)
+
+
 # Settings of the latent factor comparison: factors, ALS penalty and sweeps. With a
 # penalty of 0.1 the factors overfit the effect model's residuals; 0.5 leaves the combined
 # model no worse than the effects alone when the residuals carry no latent structure.
