@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinecast.functions import epoch_to_time, is_half_star, release_year
-from cinecast.operators.joins import lookup_join
+from cinecast.operators.joins import broadcast_if_small
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "epoch_s", "received_at"]
 
@@ -115,12 +115,12 @@ def assert_unique(df: DataFrame, keys: list[str], what: str) -> None:
         raise ValueError(f"{what}: key {keys} is not unique, e.g. {dup[0].asDict()}")
 
 
-def enrich_ratings(clean: DataFrame, dimension: DataFrame, dimension_rows: int | None, max_broadcast_rows: int) -> DataFrame:
+def enrich_ratings(clean: DataFrame, dimension: DataFrame) -> DataFrame:
     """Attach title, genres and release year to each clean rating (left join, no loss).
 
     ``dimension`` has one row per movie_id, so no rating is multiplied."""
     dim = dimension.select("movie_id", "title", "genres", "release_year")
-    joined = lookup_join(clean, dim, "movie_id", "left", dimension_rows, max_broadcast_rows)
+    joined = clean.join(broadcast_if_small(dim), "movie_id", "left")
     return joined.select(
         "user_id",
         "movie_id",

@@ -1,9 +1,9 @@
 """Joins against lookup tables whose size is known.
 
-A lookup table (a dimension or a fitted effect table) is broadcast only when its row
-count, taken from the written table, is within the session's limit
-(``spark.cinecast.broadcast.maxRows``). Larger tables take a shuffle join, where adaptive query
-execution splits skewed partitions, e.g. the few movies that hold most ratings."""
+A lookup table (a dimension or a fitted effect table) is broadcast only when its measured size is
+within the session's limit in bytes (``spark.cinecast.broadcast.maxBytes``). For tables of numbers
+the row count and the number of columns give the size. Larger tables take a shuffle join, where
+adaptive query execution splits skewed partitions, e.g. the few movies that hold most ratings."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from cinecast.functions import utc_date_of_epoch
 from cinecast.operators import cleaning, quality
 from cinecast.operators.profiling import movie_sums
 from cinecast.plans.pipeline import build_facts, clean_log, written_dimension
-from cinecast.session import Workspace, broadcast_row_limit
+from cinecast.session import Workspace, broadcast_cell_limit
 from cinecast.sources.tables import read_movie_catalog, read_rating_events
 
 
@@ -57,7 +57,7 @@ def validate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     ws = Workspace.fresh(spark, "validate_ratings")
     ids, n_ids = ws.save_counted(read_movie_catalog(spark, base_dir).select("movie_id").distinct(), "catalog_ids")
     flags = cleaning.rating_rule_flags(
-        read_rating_events(spark, base_dir), ids, n_ids, broadcast_row_limit(spark)
+        read_rating_events(spark, base_dir), ids, n_ids, broadcast_cell_limit(spark)
     )
     flags = ws.save(flags, "rating_rule_flags")
     every_rule = F.concat(

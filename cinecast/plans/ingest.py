@@ -14,7 +14,7 @@ from cinecast.operators.cleaning import movie_dimension as reduce_movies
 from cinecast.operators.effects import EFFECT_KEYS
 from cinecast.operators.joins import broadcast_if_small
 from cinecast.plans.pipeline import Facts, split_inner, split_outer
-from cinecast.session import Workspace, broadcast_row_limit, read_existing
+from cinecast.session import Workspace, read_existing
 from cinecast.sources import archives as zips
 from cinecast.sources import dumps
 from cinecast.sources.tables import read_archives, read_dump_lines, read_movie_catalog, read_rating_events
@@ -67,15 +67,12 @@ def facts_from_parsed(ratings: DataFrame, movies: DataFrame, ws: Workspace) -> F
 
     Epochs in milliseconds are brought to seconds. One that still falls after the year
     9999 is kept, with a NULL rating_time."""
-    limit = broadcast_row_limit(ws.spark)
     dim, dim_rows = ws.save_counted(
         reduce_movies(movies.filter(F.col("movie_id").isNotNull()).select("movie_id", "title", "genres")),
         "dump_movies",
     )
     lookup = dim.select("movie_id", "title", "genres", "release_year")
-    if dim_rows <= limit:
-        lookup = F.broadcast(lookup)
-    facts = latest_dump_ratings(ratings).join(lookup, "movie_id", "left").select(
+    facts = latest_dump_ratings(ratings).join(broadcast_if_small(lookup), "movie_id", "left").select(
         "user_id",
         "movie_id",
         "rating",

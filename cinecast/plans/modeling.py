@@ -26,7 +26,7 @@ from cinecast.operators.effects import (
 )
 from cinecast.operators.profiling import genres_or_none
 from cinecast.plans.pipeline import Sides, build_facts, build_sides
-from cinecast.session import Workspace, broadcast_row_limit
+from cinecast.session import Workspace, broadcast_cell_limit
 
 # Labels of the compared models, in step order.
 MODEL_LABELS = [
@@ -76,7 +76,7 @@ def tune_on_test(sides: Sides, ws: Workspace) -> TunedGrid:
 
     The grid starts at penalty 0, so its first columns are the unpenalized effects that
     the movie and movie-user models use. Only one row of scores reaches the driver."""
-    limit = broadcast_row_limit(ws.spark)
+    limit = broadcast_cell_limit(ws.spark)
     model = fit_effects(sides.side("train"), PENALTY_GRID, EFFECT_KEYS, workspace=ws, name="grid", max_broadcast_rows=limit)
     test = model.attach(sides.side("test").select(*EFFECT_KEYS, "rating"))
     preds = {
@@ -106,7 +106,7 @@ def global_mean(spark: SparkSession, base_dir: str) -> DataFrame:
 def _unpenalized(spark: SparkSession, base_dir: str, job: str, keys: list[str]) -> EffectModel:
     ws, sides = _run(spark, base_dir, job)
     return fit_effects(
-        sides.side("train"), [0.0], keys, workspace=ws, name="effects", max_broadcast_rows=broadcast_row_limit(spark)
+        sides.side("train"), [0.0], keys, workspace=ws, name="effects", max_broadcast_rows=broadcast_cell_limit(spark)
     )
 
 
@@ -218,7 +218,7 @@ def penalty_sweep_by_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     for effect, key in (("movie", "movie_id"), ("user", "user_id"), ("year", "release_year")):
         model = fit_effects(
             sides.side("train"), PENALTY_GRID, EFFECT_KEYS, workspace=ws, name=f"only_{effect}",
-            max_broadcast_rows=broadcast_row_limit(spark), only=key,
+            max_broadcast_rows=broadcast_cell_limit(spark), only=key,
         )
         curve = ws.save(sweep_rmse(model, sides.side("test")), f"curve_{effect}")
         lowest = curve.agg(F.min("rmse")).first()[0]
@@ -250,7 +250,7 @@ def fit_final_from_grid(grid: TunedGrid, ws: Workspace) -> FinalModel | None:
     if best is None:
         return None
     dev = grid.sides.side("train", "test")
-    model = fit_effects(dev, [best[0]], EFFECT_KEYS, workspace=ws, name="final", max_broadcast_rows=broadcast_row_limit(ws.spark))
+    model = fit_effects(dev, [best[0]], EFFECT_KEYS, workspace=ws, name="final", max_broadcast_rows=broadcast_cell_limit(ws.spark))
     return FinalModel(grid, best[0], model)
 
 
@@ -275,7 +275,7 @@ def validation_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame
     best = tune_on_test(sides, ws).best()
     model = fit_effects(
         sides.side("train", "test"), [0.0, best[0] if best else 0.0], EFFECT_KEYS, workspace=ws, name="dev",
-        max_broadcast_rows=broadcast_row_limit(spark),
+        max_broadcast_rows=broadcast_cell_limit(spark),
     )
     predictions = [
         F.lit(model.mu),
@@ -384,7 +384,7 @@ def predict_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _validation_curve(sides: Sides, ws: Workspace) -> DataFrame:
     dev = sides.side("train", "test")
-    model = fit_effects(dev, PENALTY_GRID, EFFECT_KEYS, workspace=ws, name="dev_grid", max_broadcast_rows=broadcast_row_limit(ws.spark))
+    model = fit_effects(dev, PENALTY_GRID, EFFECT_KEYS, workspace=ws, name="dev_grid", max_broadcast_rows=broadcast_cell_limit(ws.spark))
     return ws.save(sweep_rmse(model, sides.side("validation")), "validation_curve")
 
 
@@ -407,7 +407,7 @@ def reference_final_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     stale_mu = mean_rating(sides.side("train"))
     model = fit_effects(
         sides.side("train", "test"), [float(best["penalty"])], EFFECT_KEYS, mu=stale_mu,
-        workspace=ws, name="stale_mean", max_broadcast_rows=broadcast_row_limit(spark),
+        workspace=ws, name="stale_mean", max_broadcast_rows=broadcast_cell_limit(spark),
     )
     scored = model.attach(sides.side("validation").select(*EFFECT_KEYS, "rating"))
     return scored.agg(F.lit(float(best["penalty"])).alias("penalty"), *rmse_columns({"rmse": model.prediction(0)}))
@@ -444,7 +444,7 @@ def recommend_top_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     if final is None:
         return spark.createDataFrame([], "user_id bigint, rank int, movie_id bigint, pred double")
     model = final.model
-    limit = broadcast_row_limit(spark)
+    limit = broadcast_cell_limit(spark)
     movies = model.effect_table("movie_id").select("movie_id", F.col("effect").alias("b_movie"))
     years = sides.outer.facts.dimension.select("movie_id", "release_year")
     movies = movies.join(years, "movie_id", "left")
@@ -489,7 +489,7 @@ def recommendation_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     for method in ("model", "popular"):
         scores = movies.select("movie_id", F.col(method).cast("double").alias("score"))
         top = top_unseen(
-            scores, dev, users, F.col("score"), Workspace(spark, ws.path(method)), 10, 10, broadcast_row_limit(spark)
+            scores, dev, users, F.col("score"), Workspace(spark, ws.path(method)), 10, 10, broadcast_cell_limit(spark)
         )
         hits = liked.join(top, ["user_id", "movie_id"]).agg(
             F.count(F.lit(1)).alias("n_hits"), F.count_distinct("user_id").alias("hit_users")
@@ -522,7 +522,7 @@ def backtest_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     for year in years[1:]:  # a few dozen calendar years at most
         model = fit_effects(
             facts.filter(F.col("rating_year") < year), [BACKTEST_PENALTY], EFFECT_KEYS, workspace=ws,
-            name=f"before_{year}", max_broadcast_rows=broadcast_row_limit(spark),
+            name=f"before_{year}", max_broadcast_rows=broadcast_cell_limit(spark),
         )
         scored = model.attach(facts.filter(F.col("rating_year") == year))
         predictions = {"rmse": model.prediction(0, missing_as_zero=True), "mean_rmse": F.lit(model.mu)}

@@ -18,7 +18,7 @@ from cinecast.operators.cleaning import (
     movie_dimension,
 )
 from cinecast.operators.splits import StrataCuts, holdout_level
-from cinecast.session import Workspace, broadcast_row_limit
+from cinecast.session import Workspace
 from cinecast.sources.tables import read_movie_catalog, read_rating_events
 
 FACT_COLUMNS = ["user_id", "movie_id", "rating", "epoch_s", "rating_time", "title", "genres", "release_year"]
@@ -66,12 +66,11 @@ class Sides:
 
 def clean_facts_from_tables(events: DataFrame, catalog: DataFrame, ws: Workspace, quarantine: bool = True) -> Facts:
     """Reduce the log, build the movie dimension and enrich; writes both tables."""
-    limit = broadcast_row_limit(ws.spark)
     if quarantine:
         ws.save(invalid_ratings(events), "quarantine_invalid_ratings")
     dim, dim_rows = ws.save_counted(movie_dimension(catalog), "movie_dimension")
     facts, n = ws.save_counted(
-        enrich_ratings(latest_valid_ratings(events), dim, dim_rows, limit), "rating_facts"
+        enrich_ratings(latest_valid_ratings(events), dim), "rating_facts"
     )
     return Facts(facts, n, dim, dim_rows)
 

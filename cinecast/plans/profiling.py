@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinecast.operators import profiling
 from cinecast.operators.joins import null_safe_lookup
 from cinecast.plans.pipeline import FACT_COLUMNS, OuterSplit, build_outer_split, clean_log, written_dimension
-from cinecast.session import Workspace, broadcast_row_limit
+from cinecast.session import Workspace, broadcast_cell_limit
 from cinecast.sources.tables import read_rating_events
 
 # Columns profiled as numbers and as text.
@@ -120,7 +120,7 @@ def release_year_group_size(spark: SparkSession, base_dir: str) -> DataFrame:
     sizes, n = ws.save_counted(
         dev.groupBy("release_year").agg(F.count(F.lit(1)).cast("bigint").alias("year_rows")), "year_sizes"
     )
-    joined = null_safe_lookup(dev, sizes, "release_year", "left", n, broadcast_row_limit(spark))
+    joined = null_safe_lookup(dev, sizes, "release_year", "left", n, broadcast_cell_limit(spark))
     return joined.select("user_id", "movie_id", "release_year", "year_rows")
 
 

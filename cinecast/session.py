@@ -15,8 +15,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS_CONF = "spark.cinecast.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
 BROADCAST_BYTES_CONF = "spark.cinecast.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
@@ -27,14 +25,15 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def broadcast_row_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-
-
 def broadcast_byte_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def broadcast_cell_limit(spark: SparkSession) -> int:
+    """How many numbers the byte limit allows in a table without text."""
+    return broadcast_byte_limit(spark) // 16
+
+
 def read_existing(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None where nothing was ever written there.
 
