@@ -5,7 +5,7 @@ import pytest
 
 from cinecast.llm import jaccard_join
 from cinecast.llm.components import connected_components
-from cinecast.llm.jaccard_join import Similarity, class_keys, shingles, similar_groups
+from cinecast.llm.jaccard_join import Similarity, sampled_keys, shingles, similar_groups
 from cinecast.session import Workspace
 from tests.llm.support import documents, words
 
@@ -48,17 +48,17 @@ def test_groups_equal_brute_force(spark, monkeypatch, similarity):
     assert rows == brute(texts, similarity)
 
 
-def test_linked_sets_share_a_key():
+def test_linked_sets_share_enough_sampled_keys():
     rng = random.Random(10)
     linked = 0
     for _ in range(1500):
         similarity = rng.choice([Similarity(3, 90), Similarity(1, 80)])
         text = words(rng, int(rng.lognormvariate(4, 1)) + 3, 5000)
         a, b = (shingles(t, similarity.words) for t in (text, edited(rng, text, 1 + len(text) // 400)))
-        common = len(np.intersect1d(a, b))
-        if similarity.linked(common, len(a), len(b)) and not np.array_equal(a, b):
+        if similarity.linked(len(np.intersect1d(a, b)), len(a), len(b)):
             linked += 1
-            assert len(np.intersect1d(class_keys(a, similarity), class_keys(b, similarity)))
+            (keys, needed), (others, needed_too) = (sampled_keys(x, similarity) for x in (a, b))
+            assert len(np.intersect1d(keys, others)) >= max(needed, needed_too)
     assert linked > 300
 
 
