@@ -22,6 +22,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def send_few_texts_at_once(df: DataFrame) -> None:
+    """Have Spark hand texts to Python workers in batches of 1,000 rows instead of 10,000.
+
+    Texts are long, and a worker keeps the memory that its largest batch took. The setting is the
+    session's, as plans read it when they run; a smaller one is left as it is."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(name, "10000")) <= 1000:
+        conf.set(name, "1000")
+
+
 def utf8_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 

@@ -6,10 +6,10 @@ falls into rings around its pivot, and only neighbouring rings are compared; doc
 ``r`` of the pivot are linked through it and need no comparison among themselves.
 
 Unrelated texts share no shingles and all lie at distance 1 of any pivot, so rings alone would
-not split a corpus. The first regions therefore come from an exact rule about similar sets: among
-the smallest hashes of both, a known number is common, and so is one of the rarest of these.
-Documents that share such a rare hash, directly or through others, form a region; no link leaves
-a region. Equal sets are joined beforehand.
+not split a corpus. The first regions therefore come from an exact rule about nearly equal sets:
+if two sets differ in at most ``k`` shingles and shingles are dealt into more than ``k`` classes
+by hash, they agree on a whole class. Documents that share such a class, directly or through
+others, form a region; no link leaves a region. Equal sets are joined beforehand.
 
 Defined cases: NULL and blank texts have no shingles and no links; a text with fewer words than a
 shingle counts as one shingle; rows that share an id count as one document with the links of all."""
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinecast.llm.components import connected_components
@@ -35,6 +35,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _ODD = _RANDOM.integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Rows of a region that one task compares at once.
 CELL = 256
+LEVEL_RATIO = 1.5
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,10 @@ class Similarity:
     def linked(self, common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return 100 * common >= self.least * (a + b - common)
 
+    def differing(self, largest: int) -> int:
+        """The most shingles in which two linked sets of at most ``largest`` can differ."""
+        return 2 * largest * (100 - self.least) // (100 + self.least)
+
 
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -102,38 +107,85 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(_mix(total))
 
 
-def sampled_keys(found: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, int]:
-    """The set's smallest hashes, and how many of them any linked set's smallest hashes share.
+def set_hashes(found: np.ndarray) -> tuple[int, int]:
+    """Two hashes that tell sets apart."""
+    return tuple(int(_mix(found + k).sum().astype(np.int64)) for k in _ODD[:2])
+
+
+def _levels(similarity: Similarity, size: int) -> Iterator[int]:
+    """Upper set sizes of the levels at which a set of this size may meet a linked one.
+
+    Two sets meet at the level of the larger one."""
+    top, largest = 1, size * 100 // similarity.least
+    while True:
+        if top >= size:
+            yield top
+        if top >= largest:
+            return
+        top = max(top + 1, int(top * LEVEL_RATIO))
+
 
-    A linked set has at least ``least`` percent of this one. So among the smallest
-    ``size - least * size + extra`` hashes of both, ``extra`` are common; the smaller of the two sets
-    may have a smaller ``extra``."""
-    size = len(found)
-    extra = max(1, size // 10)
-    kept = size - -(-size * similarity.least // 100) + extra
-    return found[:kept], max(1, size * similarity.least // 100 // 10)
+def class_keys(found: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Keys of which two linked, unequal sets share at least one.
 
+    At each level the hash range is cut into classes, and a key stands for the whole content of a
+    class. ``agreeing`` classes at least are equal in both sets. Should all of those be empty, both
+    sets have that many empty classes; such sets also give the shingles of their prefix, which is
+    long enough to hold a common one."""
+    keys = []
+    for top in _levels(similarity, len(found)):
+        differing = similarity.differing(top)
+        if not differing:
+            continue
+        agreeing = 2 + differing // 50
+        classes = differing + agreeing
+        cuts = (np.arange(1, classes, dtype=np.float64) / classes * 2.0**64).astype(np.uint64)
+        at = np.concatenate([[0], np.searchsorted(found, cuts), [len(found)]])
+        sums = np.concatenate([_ZERO, np.cumsum(_mix(found + np.uint64(top)))])
+        filled = at[1:] > at[:-1]
+        content = (sums[at[1:]] - sums[at[:-1]])[filled]
+        keys.append(_mix(content + np.uint64(top)))
+        if len(filled) - len(content) >= agreeing:
+            prefix = len(found) - -(-len(found) * similarity.least // 100) + 1
+            keys.append(_mix(found[:prefix] ^ _BASE))
+    return np.unique(np.concatenate(keys)).view(np.int64) if keys else np.zeros(0, np.int64)
 
-PROFILE = "id bigint, n_shingles bigint, same bigint, same_too bigint, keys array<bigint>, common int"
+
+PROFILE = "id bigint, n_shingles bigint, same bigint, same_too bigint, keys array<bigint>, near array<bigint>"
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document: set size, two hashes of the set, its sampled keys and their needed overlap.
+    """Per document: set size, two hashes of the set, and the keys it shares with others.
 
-    Of equal sets in a batch only the one with the smallest id gives keys."""
+    Within a batch only the first holder of a key passes it on; the others name that holder in
+    ``near``, unless earlier ones join them already. So a key that very many documents share is
+    shuffled once per batch, and a batch gives fewer links than it has rows."""
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = (batch.iloc[i : i + 1000] for batch in batches for i in range(0, len(batch), 1000))
         for part in parts:
-            rows, seen = [], set()
-            part = part.sort_values("id")
+            rows, holders, seen, joined = [], {}, set(), {}
+
+            def top(name, joined=joined):
+                while joined.setdefault(name, name) != name:
+                    name = joined[name]
+                return name
+
             for name, text in zip(part["id"], part["text"], strict=True):
                 found = shingles(text, similarity.words)
-                same = tuple(int(_mix(found + k).sum().astype(np.int64)) for k in _ODD[:2])
-                keys, common = sampled_keys(found, similarity)
-                rows.append((name, len(found), *same, keys.view(np.int64)[: 0 if same in seen else None], common))
-                seen.add(same)
-            yield pd.DataFrame(rows, columns=["id", "n_shingles", "same", "same_too", "keys", "common"])
+                same = set_hashes(found)
+                keys, near = [], set()
+                if same not in seen:
+                    seen.add(same)
+                    for key in class_keys(found, similarity).tolist():
+                        holder = holders.setdefault(key, name)
+                        if holder == name:
+                            keys.append(key)
+                        elif top(holder) != top(name):
+                            joined[top(name)] = top(holder)
+                            near.add(holder)
+                rows.append((name, len(found), *same, keys, list(near)))
+            yield pd.DataFrame(rows, columns=["id", "n_shingles", "same", "same_too", "keys", "near"])
 
     return docs.mapInPandas(profile, PROFILE)
 
@@ -169,7 +221,7 @@ def _links_of(sets: list[np.ndarray], similarity: Similarity) -> Iterator[tuple[
                 yield i, j
 
 
-def _join_cells(cells: DataFrame, similarity: Similarity) -> DataFrame:
+def join_cells(cells: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a``, ``b`` within each ``cell`` of rows with ``node`` and ``text``."""
     tasks = max(1, cells.count() // (2 * CELL))
 
@@ -185,7 +237,7 @@ def _join_cells(cells: DataFrame, similarity: Similarity) -> DataFrame:
     return dealt.groupBy("task").applyInPandas(join, "a bigint, b bigint")
 
 
-def _rings(members: DataFrame, similarity: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame]:
+def ring_cells(members: DataFrame, similarity: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """Links to each region's pivot, and cells of neighbouring rings around it.
 
     The pivot is the text with the most near texts in its region, which puts many within reach.
@@ -233,37 +285,6 @@ def _rings(members: DataFrame, similarity: Similarity, work: Workspace) -> tuple
     return links, cells
 
 
-def _regions(links: DataFrame, work: Workspace, name: str) -> DataFrame:
-    """``node``, its ``region``, how many ``rows`` that has, and the node's number of links."""
-    links = work.save(links, f"{name}_found")
-    regions = connected_components(links, work, name).withColumnRenamed("component", "region")
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
-    sizes = regions.groupBy("region").agg(F.count(F.lit(1)).alias("rows"))
-    placed = regions.join(degrees.agg(F.count(F.lit(1)).alias("degree")), "node").join(sizes, "region")
-    return work.save(placed, f"{name}_placed")
-
-
-def _rare_links(sampled: DataFrame, work: Workspace) -> DataFrame:
-    """Links ``a``, ``b`` that connect all documents whose sampled ``keys`` have enough in ``common``.
-
-    With a document's keys in order of frequency, two such documents have a common one among
-    their first ``size - common + 1``. Keys that no other document has come first and link nothing.
-    So a document keeps keys only if it shares many, and popular passages hardly link any."""
-    rows = sampled.select("id", (F.size("keys") - F.col("common") + 1).alias("prefix"), F.size("keys").alias("size"), F.explode("keys").alias("key"))
-    holders = rows.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
-    own = Window.partitionBy("id")
-    ranked = rows.join(holders, "key").withColumns(
-        {
-            "place": F.row_number().over(own.orderBy("holders", "key")),
-            "alone": F.col("size") - F.count(F.lit(1)).over(own),
-        }
-    )
-    rare = work.save(ranked.filter(F.col("alone") + F.col("place") <= F.col("prefix")).select("id", "key"), "rare_keys")
-    first = rare.groupBy("key").agg(F.min("id").alias("first"))
-    linked = rare.join(first, "key").filter("id <> first")
-    return linked.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-
-
 def similar_groups(docs: DataFrame, similarity: Similarity, work: Workspace, key: str = "doc_id") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
     texts = docs.select(F.col(key).cast("bigint").alias("id"), "text")
@@ -271,21 +292,42 @@ def similar_groups(docs: DataFrame, similarity: Similarity, work: Workspace, key
     equal = ["same", "same_too"]
     copied = profiles.filter("n_shingles > 0").groupBy(*equal)
     copied = copied.agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    copied = broadcast_if_small(work.save(copied.drop("last"), "copied"))
-    node = F.when(F.col("n_shingles") > 0, F.coalesce("first", "id"))
-    nodes = profiles.join(copied, equal, "left").withColumn("node", node)
-
-    distinct = nodes.filter("node = id").select("id", "keys", "common")
-    placed = _regions(_rare_links(distinct, work), work, "region")
-    members = texts.withColumnRenamed("id", "node").join(broadcast_if_small(placed), "node")
-    members = work.save(members, "members")
+    copied = work.save(copied.drop("last"), "copied")
+    node = F.when(F.col("n_shingles") > 0, F.coalesce("first", "id")).alias("node")
+    nodes = profiles.join(broadcast_if_small(copied), equal, "left").select("id", "n_shingles", node)
+    nodes = work.save(nodes, "nodes")
+
+    # Regions: documents that share a class, whether found in the same batch or by shuffle.
+    entries = profiles.select("id", F.explode("keys").alias("key"))
+    holders = entries.groupBy("key").agg(F.min("id").alias("holder"), F.max("id").alias("last"))
+    shared = entries.join(holders.filter("holder < last").drop("last"), "key").filter("id <> holder")
+    near = profiles.select("id", F.explode("near").alias("holder"))
+    of = nodes.select("id", "node")
+    links = (
+        near.union(shared.select("id", "holder"))
+        .distinct()
+        .join(of, "id")
+        .join(of.select(F.col("id").alias("holder"), F.col("node").alias("other")), "holder")
+        .select(F.col("node").alias("a"), F.col("other").alias("b"))
+        .filter("a <> b")
+    )
+    links = work.save(links, "candidates")
+    regions = connected_components(links, work, "region").withColumnRenamed("component", "region")
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
+    sizes = regions.groupBy("region").agg(F.count(F.lit(1)).alias("rows"))
+    placed = regions.join(degrees.agg(F.count(F.lit(1)).alias("degree")), "node").join(sizes, "region")
+    placed = work.save(placed, "placed")
+    members = work.save(
+        texts.withColumnRenamed("id", "node").join(broadcast_if_small(placed), "node"), "members"
+    )
+
     cells = members.filter(F.col("rows") <= CELL).select(F.col("region").alias("cell"), "node", "text")
     large = members.filter(F.col("rows") > CELL)
     if large.isEmpty():
-        found = _join_cells(cells, similarity)
+        found = join_cells(cells, similarity)
     else:
-        pivot_links, ring_cells = _rings(large, similarity, work)
-        found = _join_cells(cells.union(ring_cells), similarity).union(pivot_links)
+        pivot_links, rings = ring_cells(large, similarity, work)
+        found = join_cells(cells.union(rings), similarity).union(pivot_links)
     found = work.save(found, "links")
     groups = connected_components(found, work, "group")
     return (

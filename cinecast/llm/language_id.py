@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinecast.llm.columns import send_few_texts_at_once
+
 UNDETERMINED = "und"
 LONGEST = 3
 #: Sequences of 1, 2 and 3 bytes are numbered one after the other.
@@ -79,6 +81,7 @@ def has_letter(text: Column) -> Column:
 
 def _sample(labelled: DataFrame, per_language: int) -> pd.DataFrame:
     """About ``per_language`` texts of each language, picked by hash, as distinct codes."""
+    send_few_texts_at_once(labelled)
     texts = labelled.filter(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("lang", "text")
     counts = texts.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"))
     draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
@@ -139,6 +142,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score``, from 0 to 1, predicted from ``text`` alone."""
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
+    send_few_texts_at_once(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

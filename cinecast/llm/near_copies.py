@@ -1,0 +1,126 @@
+"""Groups of near copies at lower similarities, where documents share popular passages.
+
+The exact join in ``jaccard_join`` finds its first regions by whole classes of shingles. Below a
+similarity of about 90 percent those classes get so small that a popular passage fills one by
+itself and holds unrelated documents together. Here regions come from single shingles that are
+rare: among the smallest hashes of two linked sets a known number is common, and so is one of the
+rarest of these. Regions are then compared exactly, as there.
+
+Defined cases are those of ``jaccard_join``."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cinecast.llm.columns import send_few_texts_at_once
+from cinecast.llm.components import connected_components
+from cinecast.llm.jaccard_join import CELL, Similarity, join_cells, ring_cells, set_hashes, shingles
+from cinecast.operators.joins import broadcast_if_small
+from cinecast.session import Workspace
+
+
+def sampled_keys(found: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, int]:
+    """The set's smallest hashes, and how many of them any linked set's smallest hashes share.
+
+    A linked set has at least ``least`` percent of this one. So among the smallest
+    ``size - least * size + extra`` hashes of both, ``extra`` are common; the smaller of the two sets
+    may have a smaller ``extra``."""
+    size = len(found)
+    extra = max(1, size // 10)
+    kept = size - -(-size * similarity.least // 100) + extra
+    return found[:kept], max(1, size * similarity.least // 100 // 10)
+
+
+PROFILE = "id bigint, n_shingles bigint, same bigint, same_too bigint, keys array<bigint>, common int"
+
+
+def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per document: set size, two hashes of the set, its sampled keys and their needed overlap.
+
+    Of equal sets in a batch only the one with the smallest id gives keys."""
+
+    def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = (batch.iloc[i : i + 1000] for batch in batches for i in range(0, len(batch), 1000))
+        for part in parts:
+            rows, seen = [], set()
+            part = part.sort_values("id")
+            for name, text in zip(part["id"], part["text"], strict=True):
+                found = shingles(text, similarity.words)
+                same = set_hashes(found)
+                keys, common = sampled_keys(found, similarity)
+                rows.append((name, len(found), *same, keys.view(np.int64)[: 0 if same in seen else None], common))
+                seen.add(same)
+            yield pd.DataFrame(rows, columns=["id", "n_shingles", "same", "same_too", "keys", "common"])
+
+    send_few_texts_at_once(docs)
+    return docs.mapInPandas(profile, PROFILE)
+
+
+def _regions(links: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """``node``, its ``region``, how many ``rows`` that has, and the node's number of links."""
+    links = work.save(links, f"{name}_found")
+    regions = connected_components(links, work, name).withColumnRenamed("component", "region")
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
+    sizes = regions.groupBy("region").agg(F.count(F.lit(1)).alias("rows"))
+    placed = regions.join(degrees.agg(F.count(F.lit(1)).alias("degree")), "node").join(sizes, "region")
+    return work.save(placed, f"{name}_placed")
+
+
+def _rare_links(sampled: DataFrame, work: Workspace) -> DataFrame:
+    """Links ``a``, ``b`` that connect all documents whose sampled ``keys`` have enough in ``common``.
+
+    With a document's keys in order of frequency, two such documents have a common one among
+    their first ``size - common + 1``. Keys that no other document has come first and link nothing.
+    So a document keeps keys only if it shares many, and popular passages hardly link any."""
+    rows = sampled.select("id", (F.size("keys") - F.col("common") + 1).alias("prefix"), F.size("keys").alias("size"), F.explode("keys").alias("key"))
+    holders = rows.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    own = Window.partitionBy("id")
+    ranked = rows.join(holders, "key").withColumns(
+        {
+            "place": F.row_number().over(own.orderBy("holders", "key")),
+            "alone": F.col("size") - F.count(F.lit(1)).over(own),
+        }
+    )
+    rare = work.save(ranked.filter(F.col("alone") + F.col("place") <= F.col("prefix")).select("id", "key"), "rare_keys")
+    first = rare.groupBy("key").agg(F.min("id").alias("first"))
+    linked = rare.join(first, "key").filter("id <> first")
+    return linked.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+
+
+def similar_groups(docs: DataFrame, similarity: Similarity, work: Workspace, key: str = "doc_id") -> DataFrame:
+    """``key``, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
+    texts = docs.select(F.col(key).cast("bigint").alias("id"), "text")
+    profiles = work.save(_profiles(texts, similarity), "profiles")
+    equal = ["same", "same_too"]
+    copied = profiles.filter("n_shingles > 0").groupBy(*equal)
+    copied = copied.agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    copied = broadcast_if_small(work.save(copied.drop("last"), "copied"))
+    node = F.when(F.col("n_shingles") > 0, F.coalesce("first", "id"))
+    nodes = profiles.join(copied, equal, "left").withColumn("node", node)
+
+    distinct = nodes.filter("node = id").select("id", "keys", "common")
+    placed = _regions(_rare_links(distinct, work), work, "region")
+    members = texts.withColumnRenamed("id", "node").join(broadcast_if_small(placed), "node")
+    members = work.save(members, "members")
+    cells = members.filter(F.col("rows") <= CELL).select(F.col("region").alias("cell"), "node", "text")
+    large = members.filter(F.col("rows") > CELL)
+    if large.isEmpty():
+        found = join_cells(cells, similarity)
+    else:
+        pivot_links, rings = ring_cells(large, similarity, work)
+        found = join_cells(cells.union(rings), similarity).union(pivot_links)
+    found = work.save(found, "links")
+    groups = connected_components(found, work, "group")
+    return (
+        nodes.join(groups, "node", "left")
+        .select(
+            F.col("id").alias(key),
+            F.col("n_shingles"),
+            F.coalesce("component", "node", "id").alias("component_id"),
+        )
+    )

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinecast.llm.columns import gapless_positions
+from cinecast.llm.columns import gapless_positions, send_few_texts_at_once
 
 END_TOKEN = 1
 IDS = np.dtype("<u4")
@@ -35,7 +35,7 @@ _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 class KnownWords(dict):
     """Token ids of words as bytes, found once per word and forgotten when there are too many."""
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 600_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 300_000):
         super().__init__()
         self.tokenizer, self.limit = tokenizer, limit
 
@@ -81,6 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, key: str =
     ``ids`` holds little-endian unsigned 32-bit integers; each document ends with token 1."""
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
+    send_few_texts_at_once(docs)
     end = np.array([END_TOKEN], IDS).tobytes()
     size = capacity * IDS.itemsize
 

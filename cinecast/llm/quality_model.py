@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinecast.llm.columns import send_few_texts_at_once
+
 MEASURES = (
     "log_words",
     "mean_word_length",
@@ -71,6 +73,7 @@ def measure(text: str | None) -> np.ndarray:
 
 def with_measures(docs: DataFrame) -> DataFrame:
     """Replace ``text`` by ``measures``, an array in the order of ``MEASURES``."""
+    send_few_texts_at_once(docs)
     of = F.pandas_udf(lambda texts: texts.map(measure), "array<float>")
     return docs.withColumn("measures", of("text")).drop("text")
 

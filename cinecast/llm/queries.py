@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecast.llm import jaccard_join, language_id, licenses, mixing, nearest, packing, quality_model, quality_rules, secret_scan, sharding
-from cinecast.llm.columns import utf8_bytes
+from cinecast.llm.columns import send_few_texts_at_once, utf8_bytes
 from cinecast.session import Workspace
 from cinecast.sources.tables import table_path
 
@@ -127,6 +127,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def described(docs: DataFrame) -> DataFrame:
     """Documents with their number of ``tokens`` and a ``topic``."""
+    send_few_texts_at_once(docs)
     about = mixing.keyword_topic(F.col("text"))
     return (
         docs.withColumn("_about", about)

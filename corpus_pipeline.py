@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinecast.llm import jaccard_join, language_id, mixing, packing, secret_scan
+from cinecast.llm import jaccard_join, language_id, mixing, near_copies, packing, secret_scan
 from cinecast.llm.queries import SEQUENCE_TOKENS, described, read, tokenizer_file
 from cinecast.operators.joins import broadcast_if_small
 from cinecast.session import Workspace
@@ -31,7 +31,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near copies."""
     work = Workspace.fresh(spark, "drop_near_copies")
-    groups = jaccard_join.similar_groups(docs, jaccard_join.Similarity(words=5, least=80), work)
+    groups = near_copies.similar_groups(docs, jaccard_join.Similarity(words=5, least=80), work)
     copies = work.save(groups.filter("component_id <> doc_id").select("doc_id"), "copies")
     return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*COLUMNS)
 

@@ -3,9 +3,9 @@ import random
 import numpy as np
 import pytest
 
-from cinecast.llm import jaccard_join
+from cinecast.llm import jaccard_join, near_copies
 from cinecast.llm.components import connected_components
-from cinecast.llm.jaccard_join import Similarity, sampled_keys, shingles, similar_groups
+from cinecast.llm.jaccard_join import Similarity, class_keys, shingles, similar_groups
 from cinecast.session import Workspace
 from tests.llm.support import documents, words
 
@@ -32,9 +32,13 @@ def brute(texts, similarity):
     return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
-@pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80)])
-def test_groups_equal_brute_force(spark, monkeypatch, similarity):
-    monkeypatch.setattr(jaccard_join, "CELL", 40)  # makes the large family a region of rings and blocks
+@pytest.mark.parametrize(
+    "module,similarity",
+    [(jaccard_join, Similarity(3, 90)), (jaccard_join, Similarity(5, 80)), (near_copies, Similarity(5, 80))],
+)
+def test_groups_equal_brute_force(spark, monkeypatch, module, similarity):
+    monkeypatch.setattr(jaccard_join, "CELL", 40)
+    monkeypatch.setattr(module, "CELL", 40)  # makes the large family a region of rings and blocks
     rng = random.Random(9)
     base = words(rng, 150, 10_000)
     texts = [edited(rng, base, rng.randrange(8)) for _ in range(250)]
@@ -43,22 +47,22 @@ def test_groups_equal_brute_force(spark, monkeypatch, similarity):
         texts += [own, edited(rng, own, 1), own.upper() + " \n", f"{own} {base[:300]}"]
     texts += [None, "", " \t", "one", "ONE", "one two", words(rng, 20_000)]
     rng.shuffle(texts)
-    found = similar_groups(documents(spark, texts), similarity, Workspace.fresh(spark, "test"))
+    found = module.similar_groups(documents(spark, texts), similarity, Workspace.fresh(spark, "test"))
     rows = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()}
     assert rows == brute(texts, similarity)
 
 
-def test_linked_sets_share_enough_sampled_keys():
+def test_linked_sets_share_a_key():
     rng = random.Random(10)
     linked = 0
     for _ in range(1500):
         similarity = rng.choice([Similarity(3, 90), Similarity(1, 80)])
         text = words(rng, int(rng.lognormvariate(4, 1)) + 3, 5000)
         a, b = (shingles(t, similarity.words) for t in (text, edited(rng, text, 1 + len(text) // 400)))
-        if similarity.linked(len(np.intersect1d(a, b)), len(a), len(b)):
+        common = len(np.intersect1d(a, b))
+        if similarity.linked(common, len(a), len(b)) and not np.array_equal(a, b):
             linked += 1
-            (keys, needed), (others, needed_too) = (sampled_keys(x, similarity) for x in (a, b))
-            assert len(np.intersect1d(keys, others)) >= max(needed, needed_too)
+            assert len(np.intersect1d(class_keys(a, similarity), class_keys(b, similarity)))
     assert linked > 300
 
 
