@@ -41,6 +41,17 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+#: A private key's body runs to its END line. Where that is missing, it runs over the key's headers
+#: and base64: long runs of it, and lines that hold nothing else. No part of it can match back and
+#: forth, and none crosses another BEGIN, so that long texts are read once.
+_KEY_TO_END = r"[^-]*+(?:-(?!----(?:BEGIN|END)\x20)[^-]*+)*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+_LINE_BREAK = r"[\x20\t]*+(?:\r?\n|(?:\\r)?\\n)[\x20\t]*+"
+_KEY_HEADERS = rf"(?:{_LINE_BREAK}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+_KEY_LINES = (
+    r"""(?:(?:\\[rn]|[\x20\t\r\n>#*|"',-])*+[A-Za-z0-9+/=]{16,}+"""
+    rf"""|{_LINE_BREAK}[A-Za-z0-9+/]++=*+(?=[\x20\t]*+(?![^\x20\t\r\n\\"'])))*+"""
+)
+
 RULES = (
     Rule(
         "assign",
@@ -51,9 +62,13 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", at_least=16),
     # Same matches as [0-9a-f]+ with the short ones dropped, without listing every short run.
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule(
+        "private_key",
+        rf"-----BEGIN [A-Z ]{{0,30}}PRIVATE KEY-----(?:{_KEY_TO_END}|{_KEY_HEADERS}{_KEY_LINES})",
+        version=2,
+    ),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("url_login", r"://[^\s/:@]{1,100}:[^\s/:@]{1,100}@"),
+    Rule("url_login", r"://[^\s/:@]++:[^\s/:@]++@", version=2),
 )
 
 

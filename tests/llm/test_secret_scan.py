@@ -60,6 +60,30 @@ def test_masking_names_the_kind(spark):
     assert texts == {0: "a [assign] b", 1: "[assign]!", 2: "plain", 3: None}
 
 
+def test_whole_private_keys_and_long_logins_are_masked(spark):
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = ["MIIEmadeUp+/" * 5 + "abcd"] * 3 + ["c2hvcnQ="]
+    body = "\n".join(lines)
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    cases = {
+        f"a {begin}\n{body}\n{end} b": "a [private_key] b",
+        f"a {begin}\n{headers}{body}\n{end}\nb": "a [private_key]\nb",
+        f"a {begin}\\n{body.replace(chr(10), chr(92) + 'n')}\\n{end}\\n b": "a [private_key]\\n b",
+        f"-{begin}\n-" + "\n-".join(lines) + f"\n-{end}\nb": "-[private_key]\nb",
+        f"a {begin}\n{body}\nThe next line.": "a [private_key]\nThe next line.",
+        f"a {begin}\n{headers}{body}": "a [private_key]",
+        f"{begin} is a first line.\n{begin}\n{body}\n{end}.": "[private_key] is a first line.\n[private_key].",
+        f"a {begin}\n" + f"{lines[0]}\n" * 20_000 + f"{end} b": "a [private_key] b",
+        f"a {begin}\n" + f"{lines[0]}\n" * 20_000 + "and b": "a [private_key]\nand b",
+        f"https://{'u' * 300}:{'p' * 3000}@host/": "https[url_login]host/",
+    }
+    docs = documents(spark, list(cases))
+    found = secret_spans(docs, Workspace.fresh(spark, "test").path("ledger"))
+    texts = {r[0]: r[1] for r in found.select("doc_id", masked(found["text"], found["secrets"])).collect()}
+    assert [texts[i] for i in range(len(cases))] == list(cases.values())
+    assert spans(found) == {i: expected(t) for i, t in enumerate(cases)}
+
+
 def test_empty_table(spark):
     docs = documents(spark, []).selectExpr("*", "1 AS secrets")
     assert secret_spans(docs, Workspace.fresh(spark, "test").path("ledger")).count() == 0
