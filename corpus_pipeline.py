@@ -29,11 +29,20 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
+    """Keep one document, the one with the smallest id, of each group of near copies.
+
+    Ids may be missing or repeat, so rows are told apart by a number of their own. It is written
+    with them, as it would change if they were computed again."""
     work = Workspace.fresh(spark, "drop_near_copies")
-    groups = near_copies.similar_groups(docs, jaccard_join.Similarity(words=5, least=80), work)
-    copies = work.save(groups.filter("component_id <> doc_id").select("doc_id"), "copies")
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*COLUMNS)
+    docs = work.save(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_copies.similar_groups(docs, jaccard_join.Similarity(words=5, least=80), work, "_row")
+    members = work.save(groups.join(docs.select("_row", "doc_id"), "_row"), "members_by_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first["_row"].alias("kept"), F.count(F.lit(1)).alias("rows"))
+    kept = work.save(kept.filter("rows > 1").drop("rows"), "kept")
+    copies = members.join(broadcast_if_small(kept), "component_id").filter("_row <> kept")
+    copies = work.save(copies.select("_row"), "copies")
+    return docs.join(broadcast_if_small(copies), "_row", "left_anti").select(*COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,13 +65,15 @@ def sample_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every piece with its sequence and its place there."""
+    """Token ids of every piece with its sequence and its place there.
+
+    Pieces are told apart by a number written with them, as ids may be missing or repeat."""
     work = Workspace.fresh(spark, "pack_sequences")
-    pieces = work.save(packing.token_pieces(docs, tokenizer_file(), SEQUENCE_TOKENS), "pieces")
-    key = ["doc_id", "piece"]
-    places = packing.with_sequences(pieces.select(*key, "length"), SEQUENCE_TOKENS, key)
+    pieces = packing.token_pieces(docs, tokenizer_file(), SEQUENCE_TOKENS)
+    pieces = work.save(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    places = packing.with_sequences(pieces.select("_row", "length"), SEQUENCE_TOKENS, ["_row"])
     places = work.save(places.drop("length"), "places")
-    return pieces.join(broadcast_if_small(places), key)
+    return pieces.join(broadcast_if_small(places), "_row").drop("_row")
 
 
 STAGES = [
