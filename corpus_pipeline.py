@@ -18,11 +18,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language; ``lang`` becomes the predicted one."""
+    """Drop documents without any letter; ``lang`` becomes the predicted language.
+
+    Where no document has a label to learn from, all others stay, as ``und``."""
     model = language_id.fit(docs.select("text", "lang"))
     return (
         language_id.with_language(docs, model)
-        .filter(F.col("lang_pred") != language_id.UNDETERMINED)
+        .filter(language_id.has_letter(F.col("text")))
         .withColumn("lang", F.col("lang_pred"))
         .select(*COLUMNS)
     )

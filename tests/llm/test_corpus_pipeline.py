@@ -38,6 +38,12 @@ def test_each_stage_takes_effect(spark):
     assert ids[3] < ids[2] and len(ids[3]) > 70
 
 
+def test_documents_stay_when_no_language_is_labelled(spark):
+    docs = documents(spark, ["some words", "other words", None, "", "123 456"])
+    kept = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(0, "und"), (1, "und")]
+
+
 def test_rows_with_missing_and_repeated_ids_are_packed_once_each(spark):
     rng = random.Random(5)
     texts = [sentence(rng, "xx", 60) for _ in range(4)] + [sentence(rng, "yy", 9000)]
