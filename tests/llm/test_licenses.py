@@ -1,4 +1,6 @@
-from cinecast.llm.licenses import license_findings
+import textwrap
+
+from cinecast.llm.licenses import FULL_TEXTS, HEADERS, findings, license_findings, long_notices
 from tests.llm.support import documents, words
 
 
@@ -29,3 +31,28 @@ def test_several_notices_in_one_text(spark):
     text = "Released under the MIT License.\n" + "Other line.\n" * 5 + "Licensed under CC BY 4.0."
     found = license_findings(documents(spark, [text, text])).collect()
     assert sorted((r["doc_id"], r["license"]) for r in found) == [(d, k) for d in (0, 1) for k in ("CC-BY-4.0", "MIT")]
+
+
+def licenses(text):
+    return [f.license for f in findings(text)]
+
+
+def wrapped(words, prefix=""):
+    return textwrap.fill(" ".join(words), 70, initial_indent=prefix, subsequent_indent=prefix, break_on_hyphens=False)
+
+
+def test_standard_headers_full_texts_and_identifiers():
+    known, _ = long_notices()
+    assert [n.license for n in known] == [*HEADERS, *FULL_TEXTS]
+    for notice in known:
+        text = "Copyright (c) 2020 Somebody\n\n" + wrapped(notice.words, " * ") + "\n\nimport os"
+        assert licenses(text) == [notice.license]
+    assert licenses("# SPDX-License-Identifier: MIT") == ["MIT"]
+    assert licenses("SPDX-License-Identifier: GPL-2.0-or-later OR Apache-2.0\n") == ["Apache-2.0", "GPL-2.0"]
+
+
+def test_only_added_negations_of_the_grant_count():
+    assert licenses("This file is not\nlicensed under the MIT License.") == [None]
+    assert licenses("Although not required, it is licensed under the MIT License.") == ["MIT"]
+    apache = HEADERS["Apache-2.0"]
+    assert licenses(apache) == ["Apache-2.0"] and "Apache-2.0" not in licenses("This is not " + apache)
