@@ -4,7 +4,8 @@ A notice compresses far better when the compressor already knows its wording. Ea
 run of sentences about licensing is compressed with every known notice as a raw dictionary, and
 the notice that saves most wins. A winner counts only if a word-by-word comparison confirms it:
 the words that name the license must all be there, few others may differ, and none may be added
-that negate the grant. The differences are returned, so that changed terms can be reviewed.
+that negate the grant. The differences are returned, so that changed terms can be reviewed. The
+rest of the passage is then searched for further notices.
 
 Standard headers and full license texts are long, so they are first located by the runs of words
 they share with a text. SPDX identifiers are read as such.
@@ -286,7 +287,17 @@ def find_short(text: str, start: int, end: int, further: bool = False) -> list[F
             if any(f.license for f in single):
                 return [f for f in single if f.license or _GRANT.search(text, f.start, f.end)]
         return [found._replace(start=start, end=end)]
-    return [found._replace(start=start, end=end)]
+    a, b = start + found.start, start + found.end
+    own = max([start, *(stop.end() for stop in _SENTENCE_END.finditer(text, start, a))])
+    rows = [found._replace(start=own, end=b)]
+    stop = _SENTENCE_END.search(text, b, end)
+    same = stop.start() if stop else end
+    if _WORD.search(text, b, same):
+        rows += [f for f in find_short(text, b, same, further=True) if f.license]
+    for a, b in ((start, own), (same, end)):
+        if _CUE.search(text, a, b):
+            rows += [f for f in find_short(text, a, b) if f.license or _GRANT.search(text, f.start, f.end)]
+    return sorted(rows)
 
 
 def blocks(text: str) -> Iterator[tuple[int, int]]:

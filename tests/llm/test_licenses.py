@@ -56,3 +56,11 @@ def test_only_added_negations_of_the_grant_count():
     assert licenses("Although not required, it is licensed under the MIT License.") == ["MIT"]
     apache = HEADERS["Apache-2.0"]
     assert licenses(apache) == ["Apache-2.0"] and "Apache-2.0" not in licenses("This is not " + apache)
+
+
+def test_every_notice_of_a_passage_is_found():
+    assert licenses("Released under the MIT License. Licensed under CC BY 4.0.") == ["MIT", "CC-BY-4.0"]
+    assert licenses("Licensed under the MIT License or the Apache License, Version 2.0.") == ["MIT", "Apache-2.0"]
+    assert licenses("Licensed under the MIT License. Licensed under the Odd License.") == ["MIT", None]
+    listed = ["Released under the MIT License.", "Licensed under CC BY 4.0."] * 500
+    assert licenses("\n".join(listed)) == ["MIT", "CC-BY-4.0"] * 500
