@@ -91,7 +91,7 @@ def test_a_table_may_be_a_file_or_a_folder(spark, data_root, job):
     assert results[0] == results[1] and results[0]
 
 
-def test_days_merge_one_by_one_and_take_late_rows(spark, data_root):
+def test_waiting_days_merge_and_take_late_rows(spark, data_root):
     events = read_rating_events(spark, os.path.join(data_root, "odd")).withColumn("n", F.xxhash64(*RATING_COLUMNS) % 2)
     out = tempfile.mkdtemp(prefix="cinecast-merge-")
     days = sorted(r[0] for r in events.select(rs.arrival_day().alias("d")).distinct().collect())
