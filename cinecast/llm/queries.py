@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinecast.llm import jaccard_join, language_id, licenses, mixing, nearest, packing, quality_model, quality_rules, secret_scan, sharding
+from cinecast.llm import (
+    jaccard_join,
+    language_id,
+    licenses,
+    line_dedup,
+    mixing,
+    nearest,
+    packing,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    sharding,
+)
 from cinecast.llm.columns import send_few_texts_at_once, utf8_bytes
 from cinecast.session import Workspace
 from cinecast.sources.tables import table_path
@@ -160,3 +172,13 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """License notices in every document, with their wording differences."""
     return licenses.license_findings(read(spark, sf_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines of every document, how many of them earlier documents hold, and a hash of the rest."""
+    work = Workspace.fresh(spark, "deduplicated_lines")
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text")
+    kept = line_dedup.kept_lines(F.col("text"), F.col("keep"))
+    return line_dedup.with_line_bitmaps(docs, work).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256")
+    )
