@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecast.llm import (
+    filter_audit,
     jaccard_join,
     language_id,
     licenses,
@@ -22,7 +23,7 @@ from cinecast.llm import (
 )
 from cinecast.llm.columns import send_few_texts_at_once, utf8_bytes
 from cinecast.session import Workspace
-from cinecast.sources.tables import table_path
+from cinecast.sources.tables import streamed_table, table_path
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -182,3 +183,11 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return line_dedup.with_line_bitmaps(docs, work).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256")
     )
+
+
+def filter_audit_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, alone and in every order."""
+    work = Workspace.fresh(spark, "filter_audit")
+    stream = filter_audit.document_stream(spark, streamed_table(sf_dir, "documents"))
+    counts = filter_audit.failure_counts(stream, read(spark, sf_dir, "labels"), work)
+    return filter_audit.order_report(counts)
