@@ -16,6 +16,7 @@ from cinecast.llm import (
     mixing,
     nearest,
     packing,
+    phrase_mining,
     quality_model,
     quality_rules,
     secret_scan,
@@ -191,3 +192,10 @@ def filter_audit_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     stream = filter_audit.document_stream(spark, streamed_table(sf_dir, "documents"))
     counts = filter_audit.failure_counts(stream, read(spark, sf_dir, "labels"), work)
     return filter_audit.order_report(counts)
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    work = Workspace.fresh(spark, "collocations")
+    phrases = phrase_mining.frequent_phrases(read(spark, sf_dir, "documents").select("lang", "text"), work)
+    return phrase_mining.collocations(phrases)
