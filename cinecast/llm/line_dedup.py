@@ -48,12 +48,17 @@ def _keyed_lines(texts: DataFrame, shortest: int) -> DataFrame:
 
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, mark, text in batch.itertuples(index=False, name=None):
-                keys = [line_key(line, shortest) for line in text.encode().split(b"\n")]
-                hashes = b"".join(blake2b(k, digest_size=16).digest() for k in keys if k is not None)
-                both = np.frombuffer(hashes, np.int64).reshape(-1, 2)
-                at = np.array([i for i, k in enumerate(keys) if k is not None], np.int32)
-                yield pd.DataFrame({"line": both[:, 0], "line_too": both[:, 1], "doc": doc, "mark": mark, "position": at})
+            hashes, positions, sizes = [], [], []
+            for text in batch["text"]:
+                before = len(positions)
+                for position, line in enumerate(text.encode().split(b"\n")):
+                    if (key := line_key(line, shortest)) is not None:
+                        hashes.append(blake2b(key, digest_size=16).digest())
+                        positions.append(position)
+                sizes.append(len(positions) - before)
+            both = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
+            held = {name: np.repeat(batch[name].to_numpy(), sizes) for name in ("doc", "mark")}
+            yield pd.DataFrame({"line": both[:, 0], "line_too": both[:, 1], **held, "position": positions})
 
     send_few_texts_at_once(texts)
     return texts.mapInPandas(lines, LINE)
