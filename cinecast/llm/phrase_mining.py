@@ -6,8 +6,8 @@ the one without its first were. Where a phrase of the border proves frequent, lo
 it may be frequent too and were not counted; further passes count those, until none is new. A
 last pass counts the frequent phrases by their text, so no result hangs on a hash.
 
-Tasks know the proposed phrases by a bitmap of their hashes, which has the same size for every
-corpus. Two hashes may share a bit; then some phrases are counted that need not be.
+Tasks know the proposed phrases by a bitmap of their hashes, whose size is bounded. Two hashes may
+share a bit; then some phrases are counted that need not be.
 
 Defined cases: a NULL text has no words; a missing language is ``und``; repeated rows count each
 time; an empty table gives empty results; other columns are ignored."""
@@ -48,25 +48,24 @@ class Phrases:
     """A set of phrases as a bitmap over the highest bits of their hashes."""
 
     bits: np.ndarray
-
-    WIDTH = 27
+    width: int
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        place = (hashes >> np.uint64(64 - self.WIDTH)).astype(np.int64)
+        place = (hashes >> np.uint64(64 - self.width)).astype(np.int64)
         return (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
     def __or__(self, other: Phrases) -> Phrases:
-        return Phrases(self.bits | other.bits)
+        return Phrases(self.bits | other.bits, self.width)
 
     def covers(self, other: Phrases) -> bool:
         return not (other.bits & ~self.bits).any()
 
 
-def phrase_set(found: DataFrame | None, longest: int) -> Phrases:
+def phrase_set(found: DataFrame | None, longest: int, width: int) -> Phrases:
     """The phrases in ``found`` of at most ``longest`` words. Only the bitmap reaches the driver."""
-    bits = np.zeros(1 << (Phrases.WIDTH - 3), np.uint8)
+    bits = np.zeros(1 << (width - 3), np.uint8)
     if found is not None:
-        place = F.shiftrightunsigned("phrase", 64 - Phrases.WIDTH) + 1
+        place = F.shiftrightunsigned("phrase", 64 - width) + 1
         chosen = found.filter(F.col("phrase").bitwiseAND(3) < longest).select(place.alias("place"))
         parts = chosen.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
@@ -74,7 +73,7 @@ def phrase_set(found: DataFrame | None, longest: int) -> Phrases:
         for row in parts.toLocalIterator():
             part = np.frombuffer(row["bits"], np.uint8)
             bits[(row["part"] - 1) * len(part) :][: len(part)] = part
-    return Phrases(bits)
+    return Phrases(bits, width)
 
 
 def _words_before(text: bytes, end: int) -> list[bytes]:
@@ -216,7 +215,7 @@ def _closed(texts: DataFrame, least: float, proposed: Phrases, longest: int, wor
         frequent = rows.groupBy("phrase").agg(F.sum("rows").alias("rows")).filter(F.col("rows") >= least)
         frequent = work.save(frequent.select("phrase"), f"{name}_{step}")
         found = frequent if found is None else found.union(frequent)
-        new = phrase_set(frequent, longest - 1)
+        new = phrase_set(frequent, longest - 1, proposed.width)
         if proposed.covers(new):
             break
         before, proposed = proposed, proposed | new
@@ -230,9 +229,11 @@ def frequent_phrases(docs: DataFrame, work: Workspace, least: int = 30) -> DataF
     send_few_texts_at_once(docs)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     due = max(2, least * SAMPLE * DUE)
-    sample = _closed(texts.sample(SAMPLE, 7), due, phrase_set(None, 0), LONGEST - 1, work, "sample")
-    frequent = _closed(texts, least, phrase_set(sample, LONGEST - 1), LONGEST, work, "frequent")
-    count = partial(_count_texts, frequent=phrase_set(frequent, LONGEST))
+    # About 64 bits a document, but 16 MB at most: more phrases are then counted than need be.
+    width = min(27, max(16, (64 * docs.count()).bit_length()))
+    sample = _closed(texts.sample(SAMPLE, 7), due, phrase_set(None, 0, width), LONGEST - 1, work, "sample")
+    frequent = _closed(texts, least, phrase_set(sample, LONGEST - 1, width), LONGEST, work, "frequent")
+    count = partial(_count_texts, frequent=phrase_set(frequent, LONGEST, width))
     rows = texts.mapInPandas(count, "lang string, phrase string, rows bigint").groupBy("lang", "phrase")
     counted = rows.agg(F.sum("rows").alias("rows")).filter((F.col("rows") >= least) | (F.col("phrase") == ""))
     return work.save(counted, "phrases")
