@@ -8,7 +8,8 @@ counters as an original and entered again as a copy. Counters are sums of such c
 set of failed filters, and every order of the filters is worked out from them.
 
 Copies of one text in the same Arrow batch are counted there, so a very common text reaches its
-state as a few rows.
+state as a few rows. The state has about 60 bytes for each distinct text; for corpora whose state
+outgrows the executors' memory, choose Spark's RocksDB state store, which keeps it on disk.
 
 Defined cases: a NULL text is an empty one; rows that share both id and text are no copies of each
 other; a missing id counts as the largest; a missing part is named by an empty string; documents
@@ -16,53 +17,46 @@ without a label count as neither good nor toxic; an empty table gives no rows.""
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from hashlib import blake2b
+from io import BytesIO
 from itertools import permutations
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from cinecast.llm.columns import send_few_texts_at_once
+from cinecast.llm.columns import let, words
 from cinecast.operators.joins import broadcast_if_small
 from cinecast.session import Workspace, read_existing
 
 #: Filters by their bit: too short, too repetitive, too many capitals, markup signs, copies.
 FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
-CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-SIGNS = frozenset("#$%&*|")
 UNNAMED = (1 << 63) - 1
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 #: What documents are counted by: their part, whether they are good and toxic, and the filters they fail.
 CELL = ["part", "good", "toxic", "failed"]
 CELL_TYPES = "part string, good boolean, toxic boolean, failed int"
-#: The smallest id that has the text, and its rows by part and label.
-STATE = "first bigint, parts array<string>, good array<boolean>, toxic array<boolean>, rows array<bigint>"
+ROW = ["text_id", "doc", *CELL]
+#: Texts that share an entry of the state, which costs less than an entry each.
+BUCKET = 1000
 
 
-def failed_filters(text: str) -> int:
+def failed_filters(text: Column) -> Column:
     """The filters A to D that a text fails, as bits."""
-    raw = text.encode()
-    words = raw.split()  # bytes.split takes the space and the controls tab to CR as white space
-    return (
-        (len(words) < 200)
-        | (100 * len(set(words)) < 50 * len(words)) << 1
-        | (100 * (len(raw) - len(raw.translate(None, CAPITALS))) > 2 * len(text)) << 2
-        | (not SIGNS.isdisjoint(text)) << 3
-    )
 
+    def fails(found: Column) -> Column:
+        n = F.size(found)
+        rules = [
+            n < 200,
+            F.size(F.array_distinct(found)) * 100 < n * 50,
+            F.regexp_count(text, F.lit("[A-Z]")) * 100 > F.length(text) * 2,
+            text.rlike("[#$%&*|]"),
+        ]
+        return sum(rule.cast("int") * (1 << bit) for bit, rule in enumerate(rules))
 
-def _read_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = batch.pop("text")
-        yield batch.assign(
-            text_id=[blake2b(t.encode(), digest_size=16).digest() for t in texts], failed=[failed_filters(t) for t in texts]
-        )
+    return let(words(text), fails)
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -70,31 +64,28 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         smallest = batch.groupby("text_id")["doc"].transform("min")
         batch["doc"] = batch["doc"].where(batch["doc"] == smallest, UNNAMED)
-        yield batch.groupby(["text_id", "doc", *CELL], as_index=False).size()
+        yield batch.groupby(["bucket", *ROW], as_index=False)["rows"].sum()
 
 
-def _track_text(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Changes to the counters by new rows of one text."""
-    changes, holders, first = Counter(), Counter(), UNNAMED + 1
-    known = None
-    if state.exists:
-        first, *columns = state.get
-        known = list(zip(*columns, strict=True))
+def _track_texts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Changes to the counters by new rows of the texts in a bucket.
+
+    The state holds, for each text, its rows with the smallest id so far."""
+    held = pd.read_pickle(BytesIO(state.get[0])) if state.exists else pd.DataFrame({name: [] for name in [*ROW, "rows"]})
+    changes = []
     for batch in batches:
-        for doc, *cell, failed, rows in batch[["doc", *CELL, "size"]].itertuples(index=False, name=None):
-            if known:
-                holders, known = Counter({(*c, failed): n for *c, n in known}), None
-            if doc < first:
-                for (*held, _), n in holders.items():
-                    changes[(*held, failed)] -= n
-                    changes[(*held, failed | COPY)] += n
-                first, holders = doc, Counter()
-            if doc == first:
-                holders[(*cell, failed)] += rows
-            changes[(*cell, failed | COPY * (doc > first))] += rows
-    cells = [(*cell[:3], n) for cell, n in holders.items()]
-    state.update((first, *(list(column) for column in zip(*cells, strict=True))))
-    yield pd.DataFrame([(*cell, n) for cell, n in changes.items() if n], columns=[*CELL, "change"])
+        both = pd.concat([held.assign(known=True), batch.assign(known=False)]) if len(held) else batch.assign(known=False)
+        copies = both["doc"] > both.groupby("text_id")["doc"].transform("min")
+        # Known rows with a larger id than a new one were entered as originals: they leave as such.
+        undone = both[copies & both["known"]]
+        entered = both[copies | ~both["known"]]
+        entered = entered.assign(failed=entered["failed"].where(~copies[copies | ~both["known"]], entered["failed"] | COPY))
+        changes += [undone.assign(rows=-undone["rows"]), entered]
+        held = both[~copies].groupby(ROW, as_index=False)["rows"].sum()
+    stored = BytesIO()
+    held.to_pickle(stored)
+    state.update((stored.getvalue(),))
+    yield pd.concat(changes).groupby(CELL, as_index=False)["rows"].sum()
 
 
 def document_stream(spark: SparkSession, path: str, batches: int = 4) -> DataFrame:
@@ -106,40 +97,46 @@ def document_stream(spark: SparkSession, path: str, batches: int = 4) -> DataFra
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, files)).parquet(path)
 
 
-def failure_counts(stream: DataFrame, labels: DataFrame, work: Workspace, part: str = "source") -> DataFrame:
-    """Documents per part, label and set of failed filters, counted by running the stream to its end."""
+def failure_counts(
+    stream: DataFrame, documents: int, labels: DataFrame, work: Workspace, part: str = "source"
+) -> DataFrame:
+    """Documents per part, label and set of failed filters, counted by running the stream to its end.
+
+    ``documents`` is about how many there are; the state is dealt out by it."""
     spark = stream.sparkSession
     flags = labels.groupBy(F.col("doc_id").alias("labelled")).agg(
         F.max(F.col("quality").eqNullSafe(1)).alias("is_good"), F.max(F.col("toxic").eqNullSafe(1)).alias("is_toxic")
     )
-    send_few_texts_at_once(stream)
+    text = F.coalesce("text", F.lit(""))
     texts = stream.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(UNNAMED)).alias("doc"),
         F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    ).mapInPandas(_read_texts, "doc bigint, part string, text_id binary, failed int")
+        F.md5(text.cast("binary")).alias("text_id"),
+        failed_filters(text).alias("failed"),
+    )
     labelled = texts.join(broadcast_if_small(work.save(flags, "labels")), F.col("doc") == F.col("labelled"), "left")
     rows = labelled.select(
-        "text_id", "doc", "part", F.coalesce("is_good", F.lit(False)).alias("good"),
-        F.coalesce("is_toxic", F.lit(False)).alias("toxic"), "failed",
-    )
-    counted = rows.mapInPandas(_counted, f"text_id binary, doc bigint, {CELL_TYPES}, size bigint")
-    changes = counted.groupBy("text_id").applyInPandasWithState(
-        _track_text, f"{CELL_TYPES}, change bigint", STATE, "update", "NoTimeout"
+        F.pmod(F.xxhash64("text_id"), F.lit(documents // BUCKET + 1)).alias("bucket"),
+        *("text_id", "doc", "part", "failed"),
+        F.coalesce("is_good", F.lit(False)).alias("good"),
+        F.coalesce("is_toxic", F.lit(False)).alias("toxic"),
+        F.lit(1).cast("bigint").alias("rows"),
+    )
+    counted = rows.mapInPandas(_counted, f"bucket bigint, text_id string, doc bigint, {CELL_TYPES}, rows bigint")
+    changes = counted.groupBy("bucket").applyInPandasWithState(
+        _track_texts, f"{CELL_TYPES}, rows bigint", "texts binary", "update", "NoTimeout"
     )
 
     def add(batch: DataFrame, number: int) -> None:
-        summed = batch.groupBy(*CELL).agg(F.sum("change").alias("change"))
+        summed = batch.groupBy(*CELL).agg(F.sum("rows").alias("rows"))
         summed.write.mode("overwrite").parquet(work.path(f"changes/batch={number}"))
 
-    # State on disk instead of in executor memory, as there is an entry for each distinct text.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     writer = changes.writeStream.outputMode("update").foreachBatch(add)
     writer.option("checkpointLocation", work.path("progress")).trigger(availableNow=True).start().awaitTermination()
-    done = read_existing(spark, work.path("changes"), f"{CELL_TYPES}, change bigint, batch int")
+    done = read_existing(spark, work.path("changes"), f"{CELL_TYPES}, rows bigint, batch int")
     if done is None:
         return spark.createDataFrame([], f"{CELL_TYPES}, documents bigint")
-    return done.groupBy(*CELL).agg(F.sum("change").alias("documents")).filter("documents <> 0")
+    return done.groupBy(*CELL).agg(F.sum("rows").alias("documents")).filter("documents <> 0")
 
 
 def _order_steps() -> list[tuple]:

@@ -190,7 +190,8 @@ def filter_audit_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What five quality filters remove from each source, alone and in every order."""
     work = Workspace.fresh(spark, "filter_audit")
     stream = filter_audit.document_stream(spark, streamed_table(sf_dir, "documents"))
-    counts = filter_audit.failure_counts(stream, read(spark, sf_dir, "labels"), work)
+    n = read(spark, sf_dir, "documents").count()
+    counts = filter_audit.failure_counts(stream, n, read(spark, sf_dir, "labels"), work)
     return filter_audit.order_report(counts)
 
 
