@@ -35,9 +35,18 @@ def release_year(title: Column | str, pattern: str = RELEASE_YEAR_PATTERN) -> Co
     return F.nullif(F.regexp_extract(_col(title), pattern, 1), F.lit(""))
 
 
+# Seconds that a TIMESTAMP, a 64-bit count of microseconds, can hold on either side of 1970.
+TIMESTAMP_SECONDS = 9_223_372_036_854
+
+
+def _within_timestamps(epoch_s: Column) -> Column:
+    """The epoch, or NULL where no TIMESTAMP can hold it, as with epochs in microseconds."""
+    return F.when(epoch_s.between(-TIMESTAMP_SECONDS, TIMESTAMP_SECONDS), epoch_s)
+
+
 def epoch_to_time(epoch_s: Column | str) -> Column:
-    """Seconds since 1970-01-01 UTC as a TIMESTAMP instant."""
-    return F.timestamp_seconds(_col(epoch_s))
+    """Seconds since 1970-01-01 UTC as a TIMESTAMP instant; NULL where that cannot hold them."""
+    return F.timestamp_seconds(_within_timestamps(_col(epoch_s)))
 
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC, the range of
@@ -89,8 +98,10 @@ def normalize_genre(piece: Column | str) -> Column:
 
 
 def utc_date_of_epoch(epoch_s: Column | str) -> Column:
-    """Calendar day, in UTC, of an epoch in seconds; independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(_col(epoch_s) / F.lit(86400)).cast("int"))
+    """Calendar day, in UTC, of an epoch in seconds; independent of the session time zone.
+
+    NULL where ``epoch_to_time`` is."""
+    return F.date_from_unix_date(F.floor(_within_timestamps(_col(epoch_s)) / F.lit(86400)).cast("int"))
 
 
 def utc_epoch_seconds(ts: Column | str) -> Column:

@@ -178,8 +178,8 @@ def key_stats(facts: DataFrame, key: str) -> DataFrame:
 
 
 def monthly_volume(facts: DataFrame) -> DataFrame:
-    """Facts and mean rating per UTC calendar month of the rating time."""
+    """Facts and mean rating per UTC calendar month of the rating time; facts without one are left out."""
     month = F.trunc(utc_date_of_epoch("epoch_s"), "month")
-    return facts.groupBy(month.alias("month")).agg(
+    return facts.withColumn("month", month).filter("month IS NOT NULL").groupBy("month").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_ratings"), F.avg("rating").alias("mean_rating")
     )

@@ -10,7 +10,8 @@ A holdout level works on a table with ``user_id``, ``movie_id`` and ``rating``:
    of ``md5(salt:user_id:movie_id)``, then user_id, movie_id. A window over a stratum
    would sort the whole stratum in one task, so instead rows are counted per stratum and
    hash prefix, a running total over that small histogram finds the one prefix per
-   stratum where the quota runs out, and only rows of that boundary prefix are ranked.
+   stratum where the quota runs out, and only rows of that boundary prefix are ranked, once.
+   The last candidate found there is the stratum's cut-off: rows up to it are candidates.
    The prefix length grows with the row count, keeping the boundary bucket small. The
    prefix is written with the rows, so the hash is computed once; only rows of the boundary
    prefix compute it again for their full order.
@@ -127,17 +128,18 @@ def mark_candidates(
             (F.col("__quota") - (F.col("__cum") - F.col("__n"))).alias("__need"),
         )
     )
-    # At most one boundary row per stratum (five strata), so the broadcast is bounded.
-    placed = keyed.join(F.broadcast(edges), "stratum", "left").withColumn(
-        "candidate",
-        F.when(F.col("__bucket") < F.col("__edge"), F.lit(True)).when(
-            F.col("__edge").isNull() | (F.col("__bucket") > F.col("__edge")), F.lit(False)
-        ),
-    )
-    decided = placed.filter(F.col("candidate").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("stratum").orderBy(order, "user_id", "movie_id"))
-    boundary = placed.filter(F.col("candidate").isNull()).withColumn("candidate", rank <= F.col("__need"))
-    return decided.unionByName(boundary).drop("__bucket", "__edge", "__need")
+    # The last candidate of each stratum, so at most five rows. Rows are then told apart by
+    # comparison alone, and reading a side again counts and ranks nothing.
+    at_edge = keyed.join(F.broadcast(edges), "stratum").filter(F.col("__bucket") == F.col("__edge"))
+    place = F.row_number().over(Window.partitionBy("stratum").orderBy(order, "user_id", "movie_id"))
+    last = at_edge.withColumn("__place", place).filter(F.col("__place") == F.col("__need"))
+    candidate = F.lit(False)
+    for r in last.select("stratum", "__edge", order.alias("order"), "user_id", "movie_id").collect():
+        upto = F.col("movie_id") <= r["movie_id"]
+        for column, end in ((F.col("user_id"), r["user_id"]), (order, r["order"]), (F.col("__bucket"), r["__edge"])):
+            upto = (column < end) | ((column == end) & upto)
+        candidate = F.when(F.col("stratum") == r["stratum"], upto).otherwise(candidate)
+    return keyed.withColumn("candidate", candidate).drop("__bucket")
 
 
 def repair_cold_starts(marked: DataFrame, workspace=None, name: str = "level") -> DataFrame:

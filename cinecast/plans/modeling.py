@@ -511,12 +511,14 @@ BACKTEST_PENALTY = 5.0
 
 
 def backtest_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The penalized model tested on the future: each calendar year predicted from earlier ones."""
+    """The penalized model tested on the future: each calendar year predicted from earlier ones.
+
+    Ratings whose time is too far off for a date belong to no year and take no part."""
     ws = Workspace.fresh(spark, "backtest_by_year")
     facts = build_facts(spark, base_dir, ws).table.select(
         *EFFECT_KEYS, "rating", F.year(utc_date_of_epoch("epoch_s")).alias("rating_year")
     )
-    facts = ws.save(facts, "dated_facts")
+    facts = ws.save(facts.filter("rating_year IS NOT NULL"), "dated_facts")
     years = sorted(r["rating_year"] for r in facts.select("rating_year").distinct().collect())
     rows = []
     for year in years[1:]:  # a few dozen calendar years at most
