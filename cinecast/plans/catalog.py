@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecast.functions import utc_date_of_epoch
-from cinecast.operators import cleaning, quality
+from cinecast.operators import cleaning, likes, quality
+from cinecast.operators.history import rating_periods
 from cinecast.operators.profiling import movie_sums
 from cinecast.plans.pipeline import build_facts, clean_log, written_dimension
 from cinecast.session import Workspace, broadcast_cell_limit
@@ -88,8 +89,8 @@ def genre_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 def implausible_release_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movies whose release year is before 1880 or after the year of their first rating."""
     ws = Workspace.fresh(spark, "implausible_release_years")
-    first = clean_log(spark, base_dir).groupBy("movie_id").agg(F.min("epoch_s").alias("__first"))
-    first_year = F.year(utc_date_of_epoch("__first"))
+    first = clean_log(spark, base_dir).groupBy("movie_id").agg(F.min(utc_date_of_epoch("epoch_s")).alias("__first"))
+    first_year = F.year("__first")
     movies = written_dimension(spark, base_dir, ws).filter(~F.col("conflicting") & F.col("release_year").isNotNull())
     # A number too long for any integer type is later than every year.
     year = F.coalesce(F.col("release_year").try_cast("bigint"), F.lit(2**63 - 1))
@@ -127,3 +128,26 @@ def facts_overview(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("n_null_year").cast("bigint"),
         "mean_rating",
     )
+
+
+def rating_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rating with the period in which it held, to rebuild the ratings of any past moment.
+
+    ``operators.history.ratings_at`` and ``ratings_when`` answer from the written table."""
+    ws = Workspace.fresh(spark, "rating_history")
+    return ws.save(rating_periods(read_rating_events(spark, base_dir)), "rating_history")
+
+
+#: From this rating on, a user counts as liking a movie.
+LIKED = 4.0
+
+
+def also_liked_movies(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+    """For each movie the ten that the same users like most, for 'also liked' lists."""
+    ws = Workspace.fresh(spark, "also_liked_movies")
+    liked = ws.save(clean_log(spark, base_dir).filter(F.col("rating") >= LIKED).select("user_id", "movie_id"), "likes")
+    n_likes = F.count(F.lit(1)).alias("n_likes")
+    heavy = ws.save(liked.groupBy("user_id").agg(n_likes).filter(F.col("n_likes") > likes.BLOCK), "heavy_raters")
+    per_movie = ws.save(liked.groupBy("movie_id").agg(n_likes), "movie_likes")
+    pairs = likes.common_likes(liked, heavy)
+    return ws.save(likes.most_similar(pairs, per_movie, top), "also_liked_movies")

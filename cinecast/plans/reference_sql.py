@@ -161,6 +161,33 @@ REFERENCE_SQL: dict[str, str] = {
         SELECT movie_id, title, nullif(regexp_extract(title, '\\(([0-9]+)\\)', 1), '') AS release_year
         FROM movie_catalog""",
     "rating_facts": _with(FACTS_CTES_SQL, "SELECT * FROM facts"),
+    "rating_history": f"""
+        SELECT user_id, movie_id, epoch_s,
+               lead(epoch_s) OVER (PARTITION BY user_id, movie_id ORDER BY epoch_s) AS until_s, rating
+        FROM (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id, epoch_s
+                                           ORDER BY received_at DESC, rating DESC) AS rn
+              FROM rating_events
+              WHERE movie_id IS NOT NULL AND epoch_s IS NOT NULL AND rating IN {HALF_STARS_SQL})
+        WHERE rn = 1""",
+    "also_liked_movies": _with(
+        FACTS_CTES_SQL
+        + """,
+likes AS (SELECT user_id, movie_id FROM clean WHERE rating >= 4),
+n AS (SELECT movie_id, count(*) AS n FROM likes GROUP BY movie_id),
+pairs AS (
+    SELECT a.movie_id, b.movie_id AS other_movie_id, count(*) AS n_both
+    FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+    GROUP BY ALL
+),
+scored AS (
+    SELECT p.*, n_both / (a.n + b.n - n_both) AS similarity
+    FROM pairs p JOIN n a ON a.movie_id = p.movie_id JOIN n b ON b.movie_id = other_movie_id
+)""",
+        """SELECT movie_id, CAST(rank AS INT) AS rank, other_movie_id, n_both, similarity
+           FROM (SELECT *, row_number() OVER (PARTITION BY movie_id
+                                              ORDER BY similarity DESC, n_both DESC, other_movie_id) AS rank
+                 FROM scored) WHERE rank <= 10""",
+    ),
     "holdout_split": _with(
         SIDES_CTES_SQL,
         "SELECT user_id, movie_id, CASE WHEN held_out THEN 'validation' ELSE 'dev' END AS side FROM outer_split",

@@ -47,7 +47,7 @@ def brute(rows, labels):
 
 
 def audited(spark, path, labels):
-    counts = failure_counts(document_stream(spark, path), labels, Workspace.fresh(spark, "test"))
+    counts = failure_counts(document_stream(spark, path), 5000, labels, Workspace.fresh(spark, "test"))
     return {tuple(r)[:3]: tuple(r)[3:] for r in order_report(counts).collect()}
 
 
