@@ -13,6 +13,7 @@ from cinecast.operators.cleaning import invalid_ratings, latest_valid_ratings
 from cinecast.operators.cleaning import movie_dimension as reduce_movies
 from cinecast.operators.effects import EFFECT_KEYS
 from cinecast.operators.joins import broadcast_if_small
+from cinecast.operators.titles import close_titles, normal_title
 from cinecast.plans.pipeline import Facts, split_inner, split_outer
 from cinecast.session import Workspace, read_existing
 from cinecast.sources import archives as zips
@@ -119,6 +120,27 @@ def dump_catalog_differences(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- zip archives
 
 
+def match_dump_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalogue movie that each dump title means, allowing for two typing errors.
+
+    For dumps whose movie ids can't be trusted. ``n_movies`` tells how many movies are equally near."""
+    ws = Workspace.fresh(spark, "match_dump_titles")
+    dumps = parse_movie_lines(spark, base_dir).select(normal_title("title").alias("title")).na.drop().distinct()
+    listed = read_movie_catalog(spark, base_dir).select(normal_title("title").alias("title"), "movie_id").na.drop().distinct()
+    dumps, listed = ws.save(dumps, "dump_titles"), ws.save(listed, "catalog_titles")
+    pairs = close_titles(dumps, listed.select("title").distinct())
+    matches = pairs.join(listed, pairs["right_title"] == listed["title"]).groupBy("left_title", "distance")
+    nearest = matches.agg(F.min("movie_id").alias("movie_id"), F.count_distinct("movie_id").alias("n_movies"))
+    nearest = nearest.groupBy("left_title").agg(F.min(F.struct("distance", "movie_id", "n_movies")).alias("nearest"))
+    found = dumps.join(nearest, dumps["title"] == nearest["left_title"], "left").select(
+        F.col("title").alias("dump_title"),
+        "nearest.movie_id",
+        "nearest.distance",
+        F.coalesce("nearest.n_movies", F.lit(0)).cast("bigint").alias("n_movies"),
+    )
+    return ws.save(found, "matched_titles")
+
+
 def scan_zip_member(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line of every member of every readable archive.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinecast.operators import profiling
+from cinecast.operators import periods, profiling
 from cinecast.operators.joins import null_safe_lookup
 from cinecast.plans.pipeline import FACT_COLUMNS, OuterSplit, build_outer_split, clean_log, written_dimension
 from cinecast.session import Workspace, broadcast_cell_limit
@@ -196,3 +196,22 @@ def approx_profile_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return wide.selectExpr(f"stack({len(cols) * len(pcts)}, {stacked}) AS (column_name, pct, value)").select(
         "column_name", F.col("pct").cast("int"), "value"
     )
+
+
+def audience_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """About how many users were active and movies rated in each month and the year up to it.
+
+    The log is read once, for a written sketch per month; any range of months is answered from those."""
+    ws = Workspace.fresh(spark, "audience_by_period")
+    sketches = ws.save(periods.monthly_sketches(clean_log(spark, base_dir)), "monthly_sketches")
+    year = periods.audience(sketches, 12).withColumnsRenamed({"users": "users_12m", "movies": "movies_12m"})
+    return periods.audience(sketches).join(year, "month")
+
+
+#: What a further period must save in squared error to be worth it.
+CHANGE_PENALTY = 10.0
+
+
+def rating_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The periods in which each movie kept one rating level."""
+    return periods.level_periods(periods.monthly_sums(clean_log(spark, base_dir)), CHANGE_PENALTY)
