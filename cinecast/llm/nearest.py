@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from cinecast.session import Workspace
 
-#: Queries sent to the tasks at once, and those multiplied in one tile.
+#: Queries sent to the tasks at once, in rows and in bytes, and those multiplied in one tile.
 BLOCK = 20_000
+BLOCK_BYTES = 1 << 27
 TILE = 512
 
 
@@ -48,17 +49,18 @@ class Coded:
         return cls(ids, vectors, codes.astype(kind), scale, error, np.linalg.norm(vectors, axis=1))
 
 
-def _usable(vectors: DataFrame, key: str, column: str) -> DataFrame:
-    """``id`` and ``vector`` of the rows that take part."""
+def _usable(vectors: DataFrame, key: str, column: str, is_query: str) -> tuple[DataFrame, int]:
+    """``id``, ``vector`` and ``asked`` of the rows that take part, and the length of their vectors."""
     v = F.col("vector")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (
-        vectors.select(F.col(key).alias("id"), F.col(column).cast("array<double>").alias("vector"))
+        vectors.select(F.col(key).alias("id"), F.col(column).cast("array<double>").alias("vector"), F.expr(is_query).alias("asked"))
         .filter(F.col("id").isNotNull() & F.coalesce(finite, F.lit(False)))
         .filter(F.exists(v, lambda x: x != 0))
     )
     usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.filter(F.size("vector") == (usual["n"] if usual else 0))
+    length = usual["n"] if usual else 0
+    return rows.filter(F.size("vector") == length), length
 
 
 def _merge(lists: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
@@ -97,9 +99,9 @@ def nearest(
     """The ``k`` rows of ``vectors`` with the largest inner product for each row that satisfies
     the SQL condition ``is_query``: ``query_id``, ``rank`` from 1, the neighbour's id and ``score``."""
     spark = vectors.sparkSession
-    usable = _usable(vectors, key, column)
-    queries = _usable(vectors.filter(is_query), key, column)
-    blocks = max(1, -(-queries.count() // BLOCK))
+    usable, length = _usable(vectors, key, column, is_query)
+    queries = usable.filter("asked")
+    blocks = max(1, -(-queries.count() // max(1, min(BLOCK, BLOCK_BYTES // (8 * max(1, length))))))
     lists = []
     for block in range(blocks):
         rows = queries.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toPandas()

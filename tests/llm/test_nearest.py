@@ -33,6 +33,12 @@ def test_equals_brute_force_with_ties_and_unusable_vectors(spark, monkeypatch):
         assert got == [(k + 1, others[i], scores[i]) for k, i in enumerate(best)]
 
 
+def test_a_query_of_another_length_takes_no_part(spark):
+    rows = [(0, [1.0] * 3), (10, [2.0] * 3)] + [(i, [float(i), 1.0]) for i in (1, 2, 3, 20)]
+    found = nearest.nearest(spark.createDataFrame(rows, SCHEMA), "vec_id % 10 = 0", 2, Workspace.fresh(spark, "test"))
+    assert [(r["query_id"], r["vec_id"]) for r in found.orderBy("rank").collect()] == [(20, 3), (20, 2)]
+
+
 def test_few_candidates_and_no_queries(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.1, 0.0])], SCHEMA)
     found = nearest.nearest(vectors, "vec_id = 0", 20, Workspace.fresh(spark, "test"))
