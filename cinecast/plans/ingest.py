@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecast.functions import bounded_epoch_to_time, epoch_in_seconds, is_half_star
@@ -195,13 +195,24 @@ INGESTED = {
 }
 
 
+def gives_ratings() -> Column:
+    return ~F.col("status").isin("unreadable", "refetch")
+
+
+def gives_movies() -> Column:
+    return F.col("status").isin("ok", "missing_ratings")
+
+
 def _committed(spark: SparkSession, out_dir: str) -> list[str]:
     ledger = read_existing(spark, f"{out_dir}/ledger", "batch string")
     return [r["batch"] for r in ledger.distinct().collect()] if ledger is not None else []
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> ArchiveIngest:
-    """What finished batches wrote under ``out_dir``; empty tables when there are none."""
+    """What finished batches wrote under ``out_dir``; empty tables when there are none.
+
+    An archive may prove a repeat fetch only after it was ingested, when the earlier fetch arrives
+    late. So rows are chosen by what is known of their archive now."""
     batches = _committed(spark, out_dir)
 
     def table(name: str) -> DataFrame:
@@ -210,7 +221,12 @@ def read_ingested(spark: SparkSession, out_dir: str) -> ArchiveIngest:
         return spark.read.schema(INGESTED[name]).parquet(*(f"{out_dir}/{name}/{b}" for b in batches))
 
     status = zips.archive_status(table("directories"))
-    return ArchiveIngest(table("ratings"), table("quarantine"), table("movies"), status, table("damaged"))
+
+    def of_archives(name: str, usable: Column) -> DataFrame:
+        return table(name).join(broadcast_if_small(status.filter(usable).select("archive_id")), "archive_id", "left_semi")
+
+    ratings, quarantine = (of_archives(name, gives_ratings()) for name in ("ratings", "quarantine"))
+    return ArchiveIngest(ratings, quarantine, of_archives("movies", gives_movies()), status, table("damaged"))
 
 
 def ingest_archives(spark: SparkSession, archives: DataFrame, out_dir: str) -> ArchiveIngest:
@@ -239,8 +255,8 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, out_dir: str) -> A
     status = zips.archive_status(held)
     usable = status.join(found.select("archive_id"), "archive_id", "left_semi").select("archive_id", "status")
     lines = zips.lines(contents).join(broadcast_if_small(save(usable, "_usable")), "archive_id")
-    is_rating = F.col("member").endswith("ratings.dat") & ~F.col("status").isin("unreadable", "refetch")
-    is_movie = F.col("member").endswith("movies.dat") & F.col("status").isin("ok", "missing_ratings")
+    is_rating = F.col("member").endswith("ratings.dat") & gives_ratings()
+    is_movie = F.col("member").endswith("movies.dat") & gives_movies()
     parts = dumps.rating_line_parts(lines.filter(is_rating))
     good, bad = F.col("reason").isNull(), F.col("reason").isNotNull()
     save(parts.filter(good).select(*ARCHIVE_LINE_KEYS, "user_id", "movie_id", "rating", "epoch_s"), "ratings")

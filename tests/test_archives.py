@@ -92,6 +92,18 @@ def test_ingest_skips_unusable_and_is_idempotent(spark, archive_dir):
     assert again.movies.count() == len(movies)
 
 
+def test_a_first_fetch_that_arrives_late_is_not_counted_twice(spark, tmp_path):
+    rows = {i: (i, "dump-a.zip", dt.datetime(2016, i, 1), _zip({"dump-a/ratings.dat": RATINGS, "dump-a/movies.dat": MOVIES})) for i in (1, 2)}
+    schema = "archive_id bigint, file_name string, fetched_at timestamp, payload binary"
+    results = {}
+    for order in ([1, 2], [2, 1]):
+        out = f"{tmp_path}/{order[0]}"
+        for i in order:
+            held = ingest.ingest_archives(spark, spark.createDataFrame([rows[i]], schema), out)
+        results[order[0]] = [sorted(map(tuple, t.collect())) for t in (held.ratings, held.quarantine, held.movies)]
+    assert results[1] == results[2] and results[1][0]
+
+
 def test_a_damaged_member_gives_no_lines_and_is_recorded(spark):
     lines = "".join(f"{i}::{i % 97}::{i % 5 + 1}::{900000000 + i * 7}\n" for i in range(4000))
     whole = _zip({"d/ratings.dat": lines, "d/movies.dat": MOVIES})

@@ -1,6 +1,10 @@
 """Approximate reports against exact counts, broadcasts on both sides of the limit, and the whole run."""
 
+import datetime
+import io
 import os
+import random
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,12 +49,23 @@ def test_the_byte_limit_decides_for_text_and_for_wide_tables(spark):
     assert hinted == [False, True, False, True]
 
 
-def test_whole_run_reports_six_steps_and_writes_the_sides(spark, base, monkeypatch):
+def test_whole_run_reports_six_steps_and_writes_the_sides(spark, tmp_path, monkeypatch):
+    # A made-up archive in which everybody rates many movies, so that some ratings can be held out.
+    rng = random.Random(3)
+    ratings = [f"{u}::{m}::{rng.randrange(1, 11) / 2}::{10**9 + u * 60 + m}" for u in range(40) for m in range(30)]
+    movies = [f"{m}::Movie {m} ({1990 + m % 5})::Drama" for m in range(30)]
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        archive.writestr("dump/ratings.dat", "\n".join(ratings))
+        archive.writestr("dump/movies.dat", "\n".join(movies))
+    rows = [(1, "dump.zip", datetime.datetime(2016, 1, 1), packed.getvalue())]
+    schema = "archive_id bigint, file_name string, fetched_at timestamp, payload binary"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/archives.parquet")
     folders = []
     fresh = Workspace.fresh
     monkeypatch.setattr(Workspace, "fresh", lambda *a, **k: folders.append(fresh(*a, **k)) or folders[-1])
-    rows = {r["step"]: r for r in ingest.rating_model_run(spark, base).collect()}
-    assert sorted(rows) == [1, 2, 3, 4, 5, 6]
+    rows = {r["step"]: r for r in ingest.rating_model_run(spark, str(tmp_path)).collect()}
+    assert sorted(rows) == [1, 2, 3, 4, 5, 6] and all(r["rmse"] is not None for r in rows.values())
     sides = spark.read.parquet(folders[0].path("sides")).groupBy("side").count().collect()
     assert {r["side"] for r in sides} == {"train", "test", "validation"}
 
