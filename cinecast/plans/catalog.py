@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cinecast.functions import utc_date_of_epoch
 from cinecast.operators import cleaning, likes, quality
+from cinecast.operators.coordination import coordinated_groups
+from cinecast.operators.density import dense_core
 from cinecast.operators.history import rating_periods
 from cinecast.operators.profiling import movie_sums
 from cinecast.plans.pipeline import build_facts, clean_log, written_dimension
@@ -151,3 +153,17 @@ def also_liked_movies(spark: SparkSession, base_dir: str, top: int = 10) -> Data
     per_movie = ws.save(liked.groupBy("movie_id").agg(n_likes), "movie_likes")
     pairs = likes.common_likes(liked, heavy)
     return ws.save(likes.most_similar(pairs, per_movie, top), "also_liked_movies")
+
+
+def coordinated_raters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of users who rate the same movies in the same hours, a sign of arranged votes."""
+    ws = Workspace.fresh(spark, "coordinated_raters")
+    hour = F.call_function("div", F.col("epoch_s"), F.lit(3600)) - (F.col("epoch_s") % 3600 < 0).cast("bigint")
+    acts = ws.save(clean_log(spark, base_dir).select("user_id", "movie_id", hour.alias("hour")), "rated_hours")
+    return ws.save(coordinated_groups(acts, ws), "coordinated_raters")
+
+
+def dense_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The largest part of the facts in which every user and movie has five ratings or more."""
+    ws = Workspace.fresh(spark, "dense_ratings")
+    return dense_core(clean_log(spark, base_dir).select("user_id", "movie_id", "rating", "epoch_s"), 5, ws)

@@ -9,7 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinecast.functions import utc_date_of_epoch
 from cinecast.operators.effects import EFFECT_KEYS, PENALTY_GRID, fit_effects
+from cinecast.operators.joins import broadcast_if_small
 from cinecast.operators.resampling import resampled_sums
 from cinecast.plans.modeling import MODEL_LABELS, tune_on_test
 from cinecast.plans.pipeline import build_outer_split, build_sides
@@ -51,6 +53,50 @@ def model_difference_interval(spark: SparkSession, base_dir: str) -> DataFrame:
     return ws.save(spark.createDataFrame(rows, INTERVAL_SCHEMA), "model_difference_interval")
 
 
+TIME_LABELS = ["Tuned effects", "Month effects", "Movie drift effects"]
+
+
+def time_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test error of the tuned model, then with an effect per month, then with each movie's drift over the years.
+
+    Both are fitted on what the step before leaves unexplained in the training rows."""
+    ws = Workspace.fresh(spark, "time_model_comparison")
+    sides = build_sides(spark, base_dir, ws)
+    schema = "step int, method string, rmse double"
+    if sides.side("train").isEmpty():
+        return spark.createDataFrame([], schema)
+    grid = tune_on_test(sides, ws)
+    best = grid.best_index()
+    if best is None:
+        return spark.createDataFrame([], schema)
+    penalty, model = grid.model.penalties[best], grid.model
+    day = utc_date_of_epoch("epoch_s")
+    # Rows without a rating time share a month and a year of their own.
+    year, month = (F.coalesce(x, F.lit(-(10**9))) for x in (F.year(day), F.year(day) * 12 + F.month(day)))
+    times = sides.outer.facts.table.select("user_id", "movie_id", year.alias("year"), month.alias("month"))
+
+    def unexplained(side: str) -> DataFrame:
+        rows = model.attach(sides.side(side).select(*EFFECT_KEYS, "rating"), indexes=[best])
+        rows = rows.select("user_id", "movie_id", (F.col("rating") - model.prediction(best)).alias("r"))
+        return ws.save(rows.join(times, ["user_id", "movie_id"]), f"unexplained_{side}")
+
+    def effects(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        sums = rows.groupBy(*keys).agg((F.sum("r") / (F.count(F.lit(1)) + penalty)).alias(name))
+        return broadcast_if_small(ws.save(sums, name))
+
+    def without(rows: DataFrame, table: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return rows.join(table, keys, "left").withColumn("r", F.col("r") - F.coalesce(name, F.lit(0.0)))
+
+    train, test = unexplained("train"), unexplained("test")
+    months = effects(train, ["month"], "month_effect")
+    drifts = effects(without(train, months, ["month"], "month_effect"), ["movie_id", "year"], "drift")
+    after_month = without(test, months, ["month"], "month_effect")
+    after_drift = without(after_month, drifts, ["movie_id", "year"], "drift")
+    errors = [rows.agg(F.sqrt(F.avg(F.col("r") * F.col("r")))).first()[0] for rows in (test, after_month, after_drift)]
+    report = [(step, *row) for step, row in enumerate(zip(TIME_LABELS, errors, strict=True), 1)]
+    return ws.save(spark.createDataFrame(report, schema), "time_model_comparison")
+
+
 FOLDS = 5
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from cinecast.operators.resampling import resampled_sums
 from cinecast.plans import comparison, modeling
-from cinecast.plans.pipeline import build_outer_split
+from cinecast.plans.pipeline import build_outer_split, build_sides
 from cinecast.session import Workspace
 
 
@@ -75,3 +75,29 @@ def test_intervals_hold_the_gains_of_the_model_comparison(spark, base):
     for r in rows:
         assert (r["rmse"], r["previous_rmse"]) == pytest.approx((models[r["step"]], models[r["step"] - 1]), rel=1e-9)
         assert r["low"] <= r["previous_rmse"] - r["rmse"] <= r["high"]
+
+
+def test_time_effects_equal_plain_loops(spark, base):
+    sides = build_sides(spark, base, Workspace.fresh(spark, "test"))
+    times = {(r["user_id"], r["movie_id"]): r["rating_time"] for r in sides.outer.facts.table.collect()}
+    train, test = (sides.side(name).collect() for name in ("train", "test"))
+    penalty = modeling.best_penalty_report(spark, base).first()["penalty"]
+    mu, effects = effects_by_hand(train, penalty)
+
+    def left(rows):
+        return [r["rating"] - mu - sum(e[r[k]] for k, e in effects.items()) for r in rows]
+
+    def when(r):
+        return times[r["user_id"], r["movie_id"]]
+
+    errors = [left(test)]
+    known = left(train)
+    for key in (lambda r: (when(r).year, when(r).month), lambda r: (r["movie_id"], when(r).year)):
+        groups = defaultdict(list)
+        for r, x in zip(train, known, strict=True):
+            groups[key(r)].append(x)
+        effect = {k: sum(v) / (len(v) + penalty) for k, v in groups.items()}
+        known = [x - effect[key(r)] for r, x in zip(train, known, strict=True)]
+        errors.append([x - effect.get(key(r), 0) for r, x in zip(test, errors[-1], strict=True)])
+    found = comparison.time_model_comparison(spark, base).orderBy("step").collect()
+    assert [r["rmse"] for r in found] == pytest.approx([math.sqrt(sum(x * x for x in e) / len(e)) for e in errors], rel=1e-9)

@@ -6,8 +6,10 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from cinecast.operators.density import dense_core
 from cinecast.operators.history import rating_periods, ratings_at, ratings_when
 from cinecast.operators.likes import common_likes
+from cinecast.session import Workspace
 
 EVENT = "user_id bigint, movie_id bigint, rating double, epoch_s bigint, received_at timestamp"
 
@@ -44,3 +46,21 @@ def test_past_ratings_equal_a_replay(spark):
     asked = spark.createDataFrame(questions, "user_id bigint, movie_id bigint, at_s bigint").withColumn("rating", F.lit("old"))
     found = {tuple(r)[:3]: r["rating"] for r in ratings_when(asked, history).collect()}
     assert found == {(u, m, at): held(at).get((u, m)) for u, m, at in questions}
+
+
+def test_dense_core_is_the_largest_and_stable(spark):
+    rng = random.Random(12)
+    rows = {(int(rng.expovariate(0.08)), int(rng.expovariate(0.08))) for _ in range(700)}
+    core = rows
+    while True:
+        users, movies = (Counter(r[i] for r in core) for i in (0, 1))
+        smaller = {r for r in core if users[r[0]] >= 5 and movies[r[1]] >= 5}
+        if smaller == core:
+            break
+        core = smaller
+    assert 0 < len(core) < len(rows)
+    table = spark.createDataFrame(sorted(rows), "user_id bigint, movie_id bigint")
+    found = dense_core(table, 5, Workspace.fresh(spark, "test"))
+    assert set(map(tuple, found.collect())) == core
+    assert dense_core(found, 5, Workspace.fresh(spark, "test")).count() == len(core)
+    assert dense_core(table.limit(3), 5, Workspace.fresh(spark, "test")).count() == 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cinecast.functions import split_order_key
 from cinecast.operators.splits import holdout_level, mark_candidates, rating_quantiles, stratum_column
 from cinecast.operators.cleaning import latest_valid_ratings
+from cinecast.session import Workspace
 from cinecast.sources.tables import read_rating_events
 
 
@@ -35,6 +36,12 @@ def test_candidates_match_window(ratings, bucket_rows):
     assert marked.count() == ratings.count()
 
 
+def test_reading_a_side_again_counts_and_ranks_nothing(spark, ratings):
+    level, _ = holdout_level(ratings, "1:outer", workspace=Workspace.fresh(spark, "test"))
+    plan = level.filter("held_out")._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(step in plan for step in ("Aggregate", "Window", "Join"))
+
+
 def test_quota_ignores_partitioning(ratings):
     counts = []
     for parts in (1, 7, 31):
