@@ -16,7 +16,6 @@ shingle counts as one shingle; rows that share an id count as one document with
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,14 +24,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinecast.llm.components import connected_components
+from cinecast.llm.hashing import BASE, ODD, mix, word_bounds, word_hashes
+from cinecast.operators.components import connected_components
 from cinecast.operators.joins import broadcast_if_small
 from cinecast.session import Workspace
 
-_RANDOM = np.random.default_rng(20240229)
-_BYTE_VALUES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_ODD = _RANDOM.integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Rows of a region that one task compares at once.
 CELL = 256
 LEVEL_RATIO = 1.5
@@ -53,63 +49,23 @@ class Similarity:
         return 2 * largest * (100 - self.least) // (100 + self.least)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _powers(n: int, base: np.uint64) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
-#: Bytes hashed at once, and the length from which a word is hashed on its own.
-STRETCH, LONG_WORD = 1 << 15, 1 << 12
-_UP = _powers(STRETCH + LONG_WORD, _BASE)
-_DOWN = _powers(STRETCH, np.uint64(pow(int(_BASE), -1, 1 << 64)))
-_ZERO = np.zeros(1, np.uint64)
-
-
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each word; A to Z count as lower case."""
-    raw = np.frombuffer(text.encode("utf-8", "replace").lower(), np.uint8)
-    inside = np.concatenate([[False], ~((raw == 32) | ((raw >= 9) & (raw <= 13))), [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    start, end = edges[::2], edges[1::2]
-    out = np.zeros(len(start), np.uint64)
-    long = end - start > LONG_WORD
-    for i in np.flatnonzero(long):
-        digest = hashlib.blake2b(raw[start[i] : end[i]].tobytes(), digest_size=8).digest()
-        out[i] = int.from_bytes(digest, "little")
-    # A word's hash is a difference of running sums, over stretches that the power tables cover.
-    for first in range(0, len(raw), STRETCH):
-        here = np.arange(*np.searchsorted(start, [first, first + STRETCH]))
-        here = here[~long[here]]
-        if len(here):
-            part = raw[first : end[here[-1]]]
-            sums = np.concatenate([_ZERO, np.cumsum(_BYTE_VALUES[part] * _UP[: len(part)])])
-            a, b = start[here] - first, end[here] - first
-            out[here] = _mix((sums[b] - sums[a]) * _DOWN[a])
-    return out
-
-
 def shingles(text: str | None, words: int) -> np.ndarray:
     """The text's set of shingles as sorted 64-bit hashes."""
-    hashed = word_hashes(text or "")
+    # bytes.lower touches A to Z only.
+    raw = np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)
+    hashed = word_hashes(raw, *word_bounds(raw))
     if not len(hashed):
         return hashed
     size = min(words, len(hashed))
     total = np.full(len(hashed) - size + 1, size, np.uint64)
     for i in range(size):
-        total += hashed[i : len(hashed) - size + 1 + i] * _ODD[i]
-    return np.unique(_mix(total))
+        total += hashed[i : len(hashed) - size + 1 + i] * ODD[i]
+    return np.unique(mix(total))
 
 
 def set_hashes(found: np.ndarray) -> tuple[int, int]:
     """Two hashes that tell sets apart."""
-    return tuple(int(_mix(found + k).sum().astype(np.int64)) for k in _ODD[:2])
+    return tuple(int(mix(found + k).sum().astype(np.int64)) for k in ODD[:2])
 
 
 def _levels(similarity: Similarity, size: int) -> Iterator[int]:
@@ -141,13 +97,13 @@ def class_keys(found: np.ndarray, similarity: Similarity) -> np.ndarray:
         classes = differing + agreeing
         cuts = (np.arange(1, classes, dtype=np.float64) / classes * 2.0**64).astype(np.uint64)
         at = np.concatenate([[0], np.searchsorted(found, cuts), [len(found)]])
-        sums = np.concatenate([_ZERO, np.cumsum(_mix(found + np.uint64(top)))])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found + np.uint64(top)))])
         filled = at[1:] > at[:-1]
         content = (sums[at[1:]] - sums[at[:-1]])[filled]
-        keys.append(_mix(content + np.uint64(top)))
+        keys.append(mix(content + np.uint64(top)))
         if len(filled) - len(content) >= agreeing:
             prefix = len(found) - -(-len(found) * similarity.least // 100) + 1
-            keys.append(_mix(found[:prefix] ^ _BASE))
+            keys.append(mix(found[:prefix] ^ BASE))
     return np.unique(np.concatenate(keys)).view(np.int64) if keys else np.zeros(0, np.int64)
 
 

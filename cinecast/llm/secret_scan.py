@@ -11,6 +11,7 @@ NULL id stay; a column ``secrets`` is replaced. Overlapping findings of differen
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -72,39 +73,66 @@ RULES = (
 )
 
 
+#: Matches that are worked through one by one. Longer lists are cut into parts of this size, as a list
+#: is copied whenever it grows.
+PART = 100
+
+
+def _parts(items: Column) -> Column:
+    """The array cut into arrays of ``PART`` items; none for an empty array."""
+    starts = F.filter(F.sequence(F.lit(1), F.size(items) + 1, F.lit(PART)), lambda i: i <= F.size(items))
+    return F.transform(starts, lambda i: F.slice(items, i, PART))
+
+
+def _before(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each value, all earlier ones merged, starting from zero."""
+    zero = F.array(F.lit(0).cast("long"))
+    return F.aggregate(values, zero, lambda found, x: F.array_append(found, merge(F.element_at(found, -1), x)))
+
+
 def _spans(text: Column, rule: Rule) -> Column:
     """The rule's matches as spans in code points.
 
     The text between matches and the matches themselves alternate, so a running sum of
-    their lengths gives each match's place."""
+    their lengths gives each match's place: first within a part, then over all parts."""
     pattern = F.lit(rule.pattern)
     step = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("spans"))
 
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(rule.kind).alias("kind"), end.alias("end"))
+
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        span = F.struct(
-            start.alias("start"),
-            F.lit(rule.kind).alias("kind"),
-            end.alias("end"),
-        )
         counts = F.length(piece["value"]) >= rule.at_least
         return F.struct(
             end.alias("at"),
-            F.when(counts, F.array_append(state["spans"], span))
+            F.when(counts, F.array_append(state["spans"], span(start, end)))
             .otherwise(state["spans"])
             .cast(SPAN)
             .alias("spans"),
         )
 
+    def joined(parts: Column) -> Column:
+        def moved(starts: Column) -> Column:
+            return F.transform(
+                parts,
+                lambda part, i: F.transform(
+                    part["spans"], lambda s: span(s["start"] + starts[i], s["end"] + starts[i])
+                ),
+            )
+
+        return F.flatten(let(_before(F.transform(parts, lambda part: part["at"]), lambda a, b: a + b), moved)).cast(SPAN)
+
     pieces = F.arrays_zip(
         F.split(text, rule.pattern).alias("gap"),
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
     )
-    return F.when(text.rlike(rule.pattern), F.aggregate(pieces, step, add)["spans"]).otherwise(
-        F.array().cast(SPAN)
+    found = let(
+        let(pieces, lambda all_pieces: F.transform(_parts(all_pieces), lambda part: F.aggregate(part, step, add))), joined
     )
+    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(SPAN))
 
 
 def scan_new_texts(texts: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> None:
@@ -185,18 +213,44 @@ def span_list(spans: Column) -> Column:
     )
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by ``[kind]``; of overlapping spans the first is named."""
+def _masked_part(text: Column, begin: Column, covered: Column, spans: Column) -> Column:
+    """A stretch of text from ``begin`` on with its spans replaced, without what is ``covered`` already."""
+
+    def between(a: Column, b: Column) -> Column:
+        return F.substring(text, (a - begin).cast("int") + 1, F.greatest(b - a, F.lit(0)).cast("int"))
 
     def add(state: Column, span: Column) -> Column:
         inside = span["start"] < state["at"]
-        kept = F.substring(text, state["at"].cast("int") + 1, (span["start"] - state["at"]).cast("int"))
         label = F.concat(F.lit("["), span["kind"], F.lit("]"))
         return F.struct(
             F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(inside, state["out"]).otherwise(F.concat(state["out"], kept, label)).alias("out"),
+            F.when(inside, state["out"]).otherwise(F.concat(state["out"], between(state["at"], span["start"]), label)).alias("out"),
+        )
+
+    start = F.struct(F.greatest(begin, covered).alias("at"), F.lit("").alias("out"))
+    return let(
+        F.aggregate(spans, start, add), lambda s: F.concat(s["out"], between(s["at"], begin + F.length(text)))
+    )
+
+
+def masked(text: Column, spans: Column) -> Column:
+    """The text with every span replaced by ``[kind]``; of overlapping spans the first is named.
+
+    Each part of the spans is applied to its own stretch of the text, which ends where the next begins."""
+
+    def by_part(parts: Column) -> Column:
+        begins = F.transform(parts, lambda part, i: F.when(i == 0, F.lit(0).cast("long")).otherwise(part[0]["start"]))
+        ends = F.concat(F.slice(begins, 2, F.size(parts)), F.array(F.length(text).cast("long")))
+        covered = _before(F.transform(parts, lambda part: F.array_max(F.transform(part, lambda s: s["end"]))), F.greatest)
+
+        def one(bounds: Column) -> Column:
+            stretch = F.substring(text, bounds["begin"].cast("int") + 1, (bounds["end"] - bounds["begin"]).cast("int"))
+            return let(stretch, lambda t: _masked_part(t, bounds["begin"], bounds["covered"], bounds["spans"]))
+
+        # ``covered`` has one value more, for after the last part.
+        bounds = F.arrays_zip(
+            begins.alias("begin"), ends.alias("end"), F.slice(covered, 1, F.size(parts)).alias("covered"), parts.alias("spans")
         )
+        return F.array_join(F.transform(bounds, one), "")
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    rest = lambda s: F.concat(s["out"], F.substring(text, s["at"].cast("int") + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, let(F.aggregate(spans, start, add), rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(_parts(spans), by_part)).otherwise(text)

@@ -1,6 +1,8 @@
 """Secret scans against plain regular expressions. All credentials are made up."""
 
+import random
 import re
+import time
 
 from cinecast.llm.secret_scan import RULES, Rule, masked, secret_spans, span_list
 from cinecast.session import Workspace
@@ -87,3 +89,29 @@ def test_whole_private_keys_and_long_logins_are_masked(spark):
 def test_empty_table(spark):
     docs = documents(spark, []).selectExpr("*", "1 AS secrets")
     assert secret_spans(docs, Workspace.fresh(spark, "test").path("ledger")).count() == 0
+
+
+def test_a_text_full_of_findings_is_read_in_seconds(spark):
+    rng = random.Random(13)
+    # Made-up credentials; an access key inside a token gives overlapping findings.
+    kinds = ["tökén AKIA{:016d}", "token={:012d} é", "password: AKIA{:014d}", "{:032d}", "secret=short"]
+    parts = [rng.choice(kinds).format(rng.randrange(10**12)) for _ in range(100_000)]
+    text = "\n".join(parts)
+    docs = documents(spark, [text, "é " + "\n".join(parts[:250])])
+    begin = time.monotonic()
+    found = secret_spans(docs, Workspace.fresh(spark, "test").path("ledger"))
+    rows = {r["doc_id"]: r for r in found.select("doc_id", "text", "secrets", masked(found["text"], found["secrets"]).alias("masked")).collect()}
+    assert time.monotonic() - begin < 60
+    for row in rows.values():
+        expected, out, at = [], [], 0
+        for order, rule in enumerate(RULES):
+            for m in re.finditer(rule.pattern, row["text"]):
+                if len(m[rule.group]) >= rule.at_least:
+                    expected.append((m.start(), order, rule.kind, m.end()))
+        expected = [(start, kind, end) for start, _, kind, end in sorted(expected)]
+        assert [tuple(s) for s in row["secrets"]] == expected and len(expected) > 200
+        for start, kind, end in expected:
+            if start >= at:
+                out += [row["text"][at:start], f"[{kind}]"]
+            at = max(at, end)
+        assert row["masked"] == "".join(out) + row["text"][at:]
