@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -281,13 +282,19 @@ def ingest_archive_movies(spark: SparkSession, base_dir: str, out_dir: str | Non
 def unify_rating_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current rating per user and movie from the log, text dumps and archives, with its source.
 
-    Writes the unified table, and quarantines of invalid ratings and malformed lines."""
+    Writes the unified table, a quarantine of each source's invalid ratings with their reasons, and
+    one of malformed lines."""
     ws = Workspace.fresh(spark, "unify_rating_sources")
     events = read_rating_events(spark, base_dir)
-    ws.save(invalid_ratings(events), "quarantine_invalid_ratings")
     dumped, malformed = _dump_ratings(spark, base_dir)
     ws.save(malformed, "quarantine_dump_lines")
     archived = ingest_archives(spark, read_archives(spark, base_dir), ws.path("ingest")).ratings
+    columns = ["user_id", "movie_id", "rating", "epoch_s"]
+    invalid = [
+        invalid_ratings(rows.select(*columns)).withColumn("source", F.lit(name))
+        for name, rows in (("log", events), ("dump", dumped), ("archive", archived))
+    ]
+    ws.save(reduce(DataFrame.unionByName, invalid), "quarantine_invalid_ratings")
     sources = {
         "log": latest_valid_ratings(events),
         "dump": latest_dump_ratings(dumped),

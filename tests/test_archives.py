@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from cinecast.plans import ingest
+from cinecast.session import Workspace
 
 RATINGS = "1::10::4::900000000\r\n2::10::4.5::900000001\rbad line\n\n 3 :: 11 :: 3.0 :: 900000002\n4::12::x::1"
 MOVIES = "10::Alpha (1995)::Drama\n11::Beta::Comedy::Extra\n\nabc::Gamma (2001)"
@@ -104,6 +105,31 @@ def test_a_first_fetch_that_arrives_late_is_not_counted_twice(spark, tmp_path):
     assert results[1] == results[2] and results[1][0]
 
 
+def test_sources_are_unified_and_invalid_ratings_kept_apart(spark, tmp_path, monkeypatch):
+    log = [(1, 10, 3.0, 900000005), (2, 10, 4.5, 900000001), (7, 70, 3.3, 1), (8, None, 4.0, 1)]
+    events = [(*row, dt.datetime(2016, 1, 1)) for row in log]
+    lines = ["1::10::5::900000004", "3::11::2::900000002", "9::9::7::900000000", "bad"]
+    archive = _zip({"dump-a/ratings.dat": RATINGS + "\n6::60::0.0::900000000", "dump-a/movies.dat": MOVIES})
+    tables = {
+        "rating_events": (events, "user_id bigint, movie_id bigint, rating double, epoch_s bigint, received_at timestamp"),
+        "dump_lines": ([("a/ratings.dat", i, x) for i, x in enumerate(lines, 1)], "file_name string, line_no bigint, line string"),
+        "archives": ([(1, "dump-a.zip", dt.datetime(2016, 1, 1), archive)], "archive_id bigint, file_name string, fetched_at timestamp, payload binary"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    folders, fresh = [], Workspace.fresh
+    monkeypatch.setattr(Workspace, "fresh", lambda *a, **k: folders.append(fresh(*a, **k)) or folders[-1])
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in ingest.unify_rating_sources(spark, str(tmp_path)).collect()}
+    assert found[1, 10] == (3.0, 900000005, "log", 3, False)
+    assert found[2, 10][:3] == (4.5, 900000001, "log")
+    assert found[3, 11][:3] == (3.0, 900000002, "archive")
+    assert not {(7, 70), (8, None), (9, 9), (6, 60)} & set(found)
+    kept_apart = spark.read.parquet(folders[0].path("quarantine_invalid_ratings")).collect()
+    assert sorted((r["source"], r["user_id"], *r["reasons"]) for r in kept_apart) == [
+        ("archive", 6, "off_scale"), ("dump", 9, "off_scale"), ("log", 7, "off_scale"), ("log", 8, "null_movie"),
+    ]
+
+
 def test_a_damaged_member_gives_no_lines_and_is_recorded(spark):
     lines = "".join(f"{i}::{i % 97}::{i % 5 + 1}::{900000000 + i * 7}\n" for i in range(4000))
     whole = _zip({"d/ratings.dat": lines, "d/movies.dat": MOVIES})
