@@ -1,15 +1,16 @@
 """Find documents whose sets of word shingles are nearly equal, exactly, at any corpus size.
 
-Jaccard distance is a metric. Around a pivot document, two documents can only be within ``r`` of
-each other when their distances to the pivot differ by at most ``r``. So a region of documents
-falls into rings around its pivot, and only neighbouring rings are compared; documents within
-``r`` of the pivot are linked through it and need no comparison among themselves.
-
-Unrelated texts share no shingles and all lie at distance 1 of any pivot, so rings alone would
-not split a corpus. The first regions therefore come from an exact rule about nearly equal sets:
-if two sets differ in at most ``k`` shingles and shingles are dealt into more than ``k`` classes
-by hash, they agree on a whole class. Documents that share such a class, directly or through
-others, form a region; no link leaves a region. Equal sets are joined beforehand.
+Jaccard distance is a metric, so a document's distances to a few pivots bound its distance to any
+other. Unrelated texts, however, share no shingles and all lie at distance 1 of any pivot. The first
+regions therefore come from shingles: among the smallest hashes of two linked sets a known number is
+common, and so is one of the rarest of these. The first holder of each rare shingle is the pivot of a
+region with all other holders. Every link lies within a region, and popular passages hardly make any.
+
+A region that is too large for one task is cut by further pivots. Each document goes to the region of
+its nearest pivot, and boundary documents are copied to the regions of all pivots within a window that
+follows from the triangle inequality. This repeats until all regions are small enough to compare
+directly. Documents linked to each other through pivots need no comparison among themselves, so the
+dense core of a family of copies is split without being copied. Equal sets are joined beforehand.
 
 Defined cases: NULL and blank texts have no shingles and no links; a text with fewer words than a
 shingle counts as one shingle; rows that share an id count as one document with the links of all."""
@@ -18,21 +19,25 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinecast.llm.hashing import BASE, ODD, mix, word_bounds, word_hashes
+from cinecast.llm.columns import send_few_texts_at_once
+from cinecast.llm.hashing import ODD, mix, word_bounds, word_hashes
 from cinecast.operators.components import connected_components
 from cinecast.operators.joins import broadcast_if_small
 from cinecast.session import Workspace
 
 #: Rows of a region that one task compares at once.
 CELL = 256
-LEVEL_RATIO = 1.5
-
+#: Pivots that cut a larger region.
+PIVOTS = 256
+#: How many times its rows a region may take up once it is cut; beyond that it stays whole.
+COPIES = 1.5
 
 @dataclass(frozen=True)
 class Similarity:
@@ -44,10 +49,6 @@ class Similarity:
     def linked(self, common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return 100 * common >= self.least * (a + b - common)
 
-    def differing(self, largest: int) -> int:
-        """The most shingles in which two linked sets of at most ``largest`` can differ."""
-        return 2 * largest * (100 - self.least) // (100 + self.least)
-
 
 def shingles(text: str | None, words: int) -> np.ndarray:
     """The text's set of shingles as sorted 64-bit hashes."""
@@ -68,88 +69,73 @@ def set_hashes(found: np.ndarray) -> tuple[int, int]:
     return tuple(int(mix(found + k).sum().astype(np.int64)) for k in ODD[:2])
 
 
-def _levels(similarity: Similarity, size: int) -> Iterator[int]:
-    """Upper set sizes of the levels at which a set of this size may meet a linked one.
+def sampled_keys(found: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, int]:
+    """The set's smallest hashes, and how many of them any linked set's smallest hashes share.
 
-    Two sets meet at the level of the larger one."""
-    top, largest = 1, size * 100 // similarity.least
-    while True:
-        if top >= size:
-            yield top
-        if top >= largest:
-            return
-        top = max(top + 1, int(top * LEVEL_RATIO))
-
-
-def class_keys(found: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Keys of which two linked, unequal sets share at least one.
-
-    At each level the hash range is cut into classes, and a key stands for the whole content of a
-    class. ``agreeing`` classes at least are equal in both sets. Should all of those be empty, both
-    sets have that many empty classes; such sets also give the shingles of their prefix, which is
-    long enough to hold a common one."""
-    keys = []
-    for top in _levels(similarity, len(found)):
-        differing = similarity.differing(top)
-        if not differing:
-            continue
-        agreeing = 2 + differing // 50
-        classes = differing + agreeing
-        cuts = (np.arange(1, classes, dtype=np.float64) / classes * 2.0**64).astype(np.uint64)
-        at = np.concatenate([[0], np.searchsorted(found, cuts), [len(found)]])
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found + np.uint64(top)))])
-        filled = at[1:] > at[:-1]
-        content = (sums[at[1:]] - sums[at[:-1]])[filled]
-        keys.append(mix(content + np.uint64(top)))
-        if len(filled) - len(content) >= agreeing:
-            prefix = len(found) - -(-len(found) * similarity.least // 100) + 1
-            keys.append(mix(found[:prefix] ^ BASE))
-    return np.unique(np.concatenate(keys)).view(np.int64) if keys else np.zeros(0, np.int64)
-
-
-PROFILE = "id bigint, n_shingles bigint, same bigint, same_too bigint, keys array<bigint>, near array<bigint>"
+    A linked set has at least ``least`` percent of this one. So among the smallest
+    ``size - least * size + extra`` hashes of both, ``extra`` are common; the smaller of the two sets
+    may have a smaller ``extra``."""
+    size = len(found)
+    extra = max(1, size // 10)
+    kept = size - -(-size * similarity.least // 100) + extra
+    return found[:kept], max(1, size * similarity.least // 100 // 10)
+
+
+PROFILE = "id bigint, n_shingles bigint, same bigint, same_too bigint, keys array<bigint>, common int"
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document: set size, two hashes of the set, and the keys it shares with others.
+    """Per document: set size, two hashes of the set, its sampled keys and their needed overlap.
 
-    Within a batch only the first holder of a key passes it on; the others name that holder in
-    ``near``, unless earlier ones join them already. So a key that very many documents share is
-    shuffled once per batch, and a batch gives fewer links than it has rows."""
+    Of equal sets in a batch only the one with the smallest id gives keys."""
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = (batch.iloc[i : i + 1000] for batch in batches for i in range(0, len(batch), 1000))
         for part in parts:
-            rows, holders, seen, joined = [], {}, set(), {}
-
-            def top(name, joined=joined):
-                while joined.setdefault(name, name) != name:
-                    name = joined[name]
-                return name
-
+            rows, seen = [], set()
+            part = part.sort_values("id")
             for name, text in zip(part["id"], part["text"], strict=True):
                 found = shingles(text, similarity.words)
                 same = set_hashes(found)
-                keys, near = [], set()
-                if same not in seen:
-                    seen.add(same)
-                    for key in class_keys(found, similarity).tolist():
-                        holder = holders.setdefault(key, name)
-                        if holder == name:
-                            keys.append(key)
-                        elif top(holder) != top(name):
-                            joined[top(name)] = top(holder)
-                            near.add(holder)
-                rows.append((name, len(found), *same, keys, list(near)))
-            yield pd.DataFrame(rows, columns=["id", "n_shingles", "same", "same_too", "keys", "near"])
+                keys, common = sampled_keys(found, similarity)
+                rows.append((name, len(found), *same, keys.view(np.int64)[: 0 if same in seen else None], common))
+                seen.add(same)
+            yield pd.DataFrame(rows, columns=["id", "n_shingles", "same", "same_too", "keys", "common"])
 
+    send_few_texts_at_once(docs)
     return docs.mapInPandas(profile, PROFILE)
 
 
-def _links_of(sets: list[np.ndarray], similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Links among a few sets, as a forest: enough of them to connect all that are linked.
+def _rare_holders(sampled: DataFrame, work: Workspace) -> DataFrame:
+    """Holders ``a`` of rare keys, with the first holder ``b`` of each.
+
+    Documents whose sampled ``keys`` have enough in ``common`` share one of these, and so a first holder.
+
+    With a document's keys in order of frequency, two such documents have a common one among
+    their first ``size - common + 1``. Keys that no other document has come first and link nothing.
+    So a document keeps keys only if it shares many, and popular passages hardly link any."""
+    size = F.size("keys")
+    rows = sampled.select(
+        "id", (size - F.col("common") + 1).alias("prefix"), size.alias("size"), F.explode("keys").alias("key")
+    )
+    holders = rows.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    own = Window.partitionBy("id")
+    ranked = rows.join(holders, "key").withColumns(
+        {
+            "place": F.row_number().over(own.orderBy("holders", "key")),
+            "alone": F.col("size") - F.count(F.lit(1)).over(own),
+        }
+    )
+    rare = work.save(ranked.filter(F.col("alone") + F.col("place") <= F.col("prefix")).select("id", "key"), "rare_keys")
+    first = rare.groupBy("key").agg(F.min("id").alias("first"))
+    linked = rare.join(first, "key").filter("id <> first")
+    return linked.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+
+
+def _common(sets: list[np.ndarray], others: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles each set shares with each of the first ``others``, and the sets' sizes.
 
-    Common shingles are counted by products of 0/1 matrices over slices of the shared shingles."""
+    They are counted by products of 0/1 matrices over slices of the shared shingles."""
     sizes = np.array([len(s) for s in sets])
     values, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -158,15 +144,19 @@ def _links_of(sets: list[np.ndarray], similarity: Similarity) -> Iterator[tuple[
     owner, codes = owner[shared], number[codes[shared]]
     order = np.argsort(codes, kind="stable")
     owner, codes = owner[order], codes[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    common = np.zeros((len(sets), others), np.float32)
     width = 8192
     for first in range(0, int(codes[-1]) + 1 if len(codes) else 0, width):
         here = slice(*np.searchsorted(codes, [first, first + width]))
         held = np.zeros((len(sets), width), np.float32)
         held[owner[here], codes[here] - first] = 1
-        common += held @ held.T
-    linked = similarity.linked(common.astype(np.int64), sizes[:, None], sizes[None, :])
-    left = set(range(len(sets)))
+        common += held @ held[:others].T
+    return common.astype(np.int64), sizes
+
+
+def _forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Enough of the links in a square matrix to connect all that are linked."""
+    left = set(range(len(linked)))
     while left:
         queue = [left.pop()]
         while queue:
@@ -178,67 +168,117 @@ def _links_of(sets: list[np.ndarray], similarity: Similarity) -> Iterator[tuple[
 
 
 def join_cells(cells: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``a``, ``b`` within each ``cell`` of rows with ``node`` and ``text``."""
+    """Links ``a``, ``b`` that connect what is linked within each ``cell`` of rows with ``node`` and ``text``."""
     tasks = max(1, cells.count() // (2 * CELL))
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         links = []
         for _, cell in rows.groupby("cell"):
             names = cell["node"].to_numpy()
-            found = [shingles(t, similarity.words) for t in cell["text"]]
-            links += [(names[i], names[j]) for i, j in _links_of(found, similarity)]
+            common, sizes = _common([shingles(t, similarity.words) for t in cell["text"]], len(cell))
+            linked = similarity.linked(common, sizes[:, None], sizes[None, :])
+            links += [(names[i], names[j]) for i, j in _forest(linked)]
         return pd.DataFrame(links, columns=["a", "b"])
 
     dealt = cells.withColumn("task", F.pmod(F.xxhash64("cell"), F.lit(tasks)))
     return dealt.groupBy("task").applyInPandas(join, "a bigint, b bigint")
 
 
-def ring_cells(members: DataFrame, similarity: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Links to each region's pivot, and cells of neighbouring rings around it.
-
-    The pivot is the text with the most near texts in its region, which puts many within reach.
-    Rings that hold more rows than a cell are cut into blocks, and every two blocks make a cell."""
-    pivots = members.groupBy("region").agg(F.max_by("text", F.struct("degree", "node")).alias("pivot_text"))
-    pivot_node = members.groupBy("region").agg(F.max(F.struct("degree", "node")).alias("top"))
-    reach = (1 - similarity.least / 100) * (1 + 1e-9)
-
-    def place(text: pd.Series, pivot: pd.Series) -> pd.DataFrame:
-        rows, known = [], {}
-        for a, b in zip(text, pivot, strict=True):
-            if b not in known:
-                known = {b: shingles(b, similarity.words)}
-            x, y = shingles(a, similarity.words), known[b]
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            union = len(x) + len(y) - common
-            linked = 100 * common >= similarity.least * union
-            rows.append((0 if linked else max(1, int((1 - common / union) / reach)), linked))
-        return pd.DataFrame(rows, columns=["ring", "linked"])
-
-    placed = F.pandas_udf(place, "ring int, linked boolean")
-    rows = (
-        members.join(pivots, "region")
-        .join(pivot_node, "region")
-        .withColumn("place", placed("text", "pivot_text"))
-        .select("region", "node", F.col("top.node").alias("pivot"), "text", "place.ring", "place.linked")
-    )
-    rows = work.save(rows, "rings")
-    links = rows.filter("linked AND node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    # A row joins the cell of its own ring and, as a boundary row, that of the next.
-    spread = rows.withColumn("ring", F.explode(F.array("ring", F.col("ring") + 1))).filter("ring > 0")
-    sizes = spread.groupBy("region", "ring").agg(F.count(F.lit(1)).alias("rows"))
-    blocks = F.ceil(F.col("rows") * 2 / CELL).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    cells = (
-        spread.join(sizes.withColumn("blocks", blocks), ["region", "ring"])
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.xxhash64("region", "ring", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
-            "node",
-            "text",
-        )
-    )
-    return links, cells
+def _place(rows: pd.DataFrame, pivots: pd.DataFrame, similarity: Similarity) -> pd.DataFrame:
+    """Links of some rows of a region to its pivots, and the rows' places in the next regions.
+
+    ``open`` rows may still have links that are not known. All others of a region are connected to
+    each other: through the largest group of linked pivots at first, through earlier ones later."""
+    pivots = pivots.sort_values("node")
+    names = pivots["node"].to_numpy()
+    chosen = set(zip(names, pivots["text"], strict=True))
+    rows = rows[[row not in chosen for row in zip(rows["node"], rows["text"], strict=True)]]
+    count = len(names)
+    found = [shingles(t, similarity.words) for t in [*pivots["text"], *rows["text"]]]
+    common, sizes = _common(found, count)
+    linked = similarity.linked(common, sizes[:, None], sizes[None, :count])
+    distance = 1 - common / (sizes[:, None] + sizes[None, :count] - common)
+
+    group = np.arange(count)
+    tree = list(_forest(linked[:count]))
+    for i, j in tree:
+        group[group == group[j]] = group[i]
+    links = [(names[i], names[j]) for i, j in tree] if pivots["chunk"].iloc[0] == 0 else []
+    if pivots["closed"].iloc[0]:
+        core = np.isin(group, group[~pivots["open"].to_numpy()])
+    else:
+        core = group == np.bincount(group).argmax()
+
+    out = []
+    reach = 2 * (1 - similarity.least / 100) + 1e-9
+    for node, text, is_open, near, far in zip(
+        rows["node"], rows["text"], rows["open"], linked[count:], distance[count:], strict=True
+    ):
+        links += [(node, names[np.flatnonzero(near & (group == g))[0]]) for g in np.unique(group[near])]
+        home = int(far.argmin())
+        still_open = bool(is_open) and not (near & core).any()
+        homes = np.flatnonzero(far <= far[home] + reach).tolist() if still_open else [home]
+        out.append((node, None, text, still_open, homes))
+    out += [(a, b, None, None, None) for a, b in links]
+    return pd.DataFrame(out, columns=["node", "other", "text", "open", "homes"]).astype({"other": "Int64"})
+
+
+def _cut(large: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare regions with pivots: links as ``node``, ``other``, and rows with the pivots whose ``homes`` they join.
+
+    Two linked documents x and y, of which x is open, meet in the region of y's nearest pivot p: with
+    q nearest to x and r the largest distance of a link, d(x, p) <= r + d(y, p) <= r + d(y, q) <= 2r + d(x, q).
+    Pivots have met every document of their region and leave. A region is dealt to tasks in chunks."""
+    own = Window.partitionBy("region").orderBy(F.desc("open"), F.xxhash64("region", "node"))
+    chosen = large.withColumn("rank", F.row_number().over(own)).filter(F.col("rank") <= PIVOTS).drop("rank")
+    chunks = F.ceil(F.col("rows") / (2 * CELL)).cast("int")
+    dealt = large.withColumn("chunk", F.pmod(F.xxhash64("node"), chunks).cast("int"))
+    pivots = chosen.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    pivots = pivots.toDF(*(f"pivot_{name}" for name in pivots.columns))  # both sides come from one table
+
+    def place(rows: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
+        pivots = pivots.rename(columns=lambda name: name.removeprefix("pivot_"))
+        return _place(rows, pivots, similarity).assign(region=pivots["region"].iloc[0])
+
+    schema = "node bigint, other bigint, text string, open boolean, homes array<int>, region bigint"
+    beside = pivots.groupBy("pivot_region", "pivot_chunk")
+    return dealt.groupBy("region", "chunk").cogroup(beside).applyInPandas(place, schema)
+
+
+def _next_regions(placed: DataFrame) -> DataFrame:
+    """Rows in the regions of their pivots.
+
+    Where most rows lie near many pivots, cutting would only copy them. Such a region stays whole and
+    is compared with further pivots, which leave it in their turn, open rows first."""
+    rows = placed.filter("other IS NULL")
+    cut = (F.sum(F.size("homes")) <= COPIES * F.count(F.lit(1))).alias("cut")
+    regions = broadcast_if_small(rows.groupBy("region").agg(cut))
+    home = F.explode(F.when(F.col("cut"), F.col("homes")).otherwise(F.array(F.lit(-1)))).alias("home")
+    rows = rows.join(regions, "region").select("node", "text", "open", "region", home)
+    return rows.withColumn("region", F.xxhash64("region", "home")).drop("home")
+
+
+def region_links(regions: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """Links ``a``, ``b`` that connect all linked documents of each ``region`` of ``node`` rows."""
+
+    def sized(members: DataFrame) -> DataFrame:
+        closed = (~F.min("open")).alias("closed")
+        sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("rows"), F.max("open").alias("any"), closed)
+        return members.join(broadcast_if_small(sizes.filter("any").drop("any")), "region")
+
+    members = work.save(sized(regions.withColumn("open", F.lit(True))), "regions")
+    cells, links, level = [], [], 0
+    while True:
+        rows = members if level else texts.join(broadcast_if_small(members), "node")
+        cells.append(rows.filter(F.col("rows") <= CELL).select(F.col("region").alias("cell"), "node", "text"))
+        if members.filter(F.col("rows") > CELL).isEmpty():
+            break
+        placed = work.save(_cut(rows.filter(F.col("rows") > CELL), similarity), f"cut_{level}")
+        links.append(placed.filter("other IS NOT NULL").select(F.col("node").alias("a"), F.col("other").alias("b")))
+        members = sized(_next_regions(placed))
+        level += 1
+    found = join_cells(reduce(DataFrame.union, cells), similarity)
+    return reduce(DataFrame.union, links, found)
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity, work: Workspace, key: str = "doc_id") -> DataFrame:
@@ -248,49 +288,17 @@ def similar_groups(docs: DataFrame, similarity: Similarity, work: Workspace, key
     equal = ["same", "same_too"]
     copied = profiles.filter("n_shingles > 0").groupBy(*equal)
     copied = copied.agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    copied = work.save(copied.drop("last"), "copied")
-    node = F.when(F.col("n_shingles") > 0, F.coalesce("first", "id")).alias("node")
-    nodes = profiles.join(broadcast_if_small(copied), equal, "left").select("id", "n_shingles", node)
-    nodes = work.save(nodes, "nodes")
-
-    # Regions: documents that share a class, whether found in the same batch or by shuffle.
-    entries = profiles.select("id", F.explode("keys").alias("key"))
-    holders = entries.groupBy("key").agg(F.min("id").alias("holder"), F.max("id").alias("last"))
-    shared = entries.join(holders.filter("holder < last").drop("last"), "key").filter("id <> holder")
-    near = profiles.select("id", F.explode("near").alias("holder"))
-    of = nodes.select("id", "node")
-    links = (
-        near.union(shared.select("id", "holder"))
-        .distinct()
-        .join(of, "id")
-        .join(of.select(F.col("id").alias("holder"), F.col("node").alias("other")), "holder")
-        .select(F.col("node").alias("a"), F.col("other").alias("b"))
-        .filter("a <> b")
-    )
-    links = work.save(links, "candidates")
-    regions = connected_components(links, work, "region").withColumnRenamed("component", "region")
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
-    sizes = regions.groupBy("region").agg(F.count(F.lit(1)).alias("rows"))
-    placed = regions.join(degrees.agg(F.count(F.lit(1)).alias("degree")), "node").join(sizes, "region")
-    placed = work.save(placed, "placed")
-    members = work.save(
-        texts.withColumnRenamed("id", "node").join(broadcast_if_small(placed), "node"), "members"
-    )
-
-    cells = members.filter(F.col("rows") <= CELL).select(F.col("region").alias("cell"), "node", "text")
-    large = members.filter(F.col("rows") > CELL)
-    if large.isEmpty():
-        found = join_cells(cells, similarity)
-    else:
-        pivot_links, rings = ring_cells(large, similarity, work)
-        found = join_cells(cells.union(rings), similarity).union(pivot_links)
-    found = work.save(found, "links")
+    copied = broadcast_if_small(work.save(copied.drop("last"), "copied"))
+    node = F.when(F.col("n_shingles") > 0, F.coalesce("first", "id"))
+    nodes = profiles.join(copied, equal, "left").withColumn("node", node)
+
+    holders = work.save(_rare_holders(nodes.filter("node = id").select("id", "keys", "common"), work), "holders")
+    pivots = holders.select(F.col("b").alias("region"), F.col("b").alias("node")).distinct()
+    regions = holders.select(F.col("b").alias("region"), F.col("a").alias("node")).union(pivots)
+    found = work.save(region_links(regions, texts.withColumnRenamed("id", "node"), similarity, work), "links")
     groups = connected_components(found, work, "group")
-    return (
-        nodes.join(groups, "node", "left")
-        .select(
-            F.col("id").alias(key),
-            F.col("n_shingles"),
-            F.coalesce("component", "node", "id").alias("component_id"),
-        )
+    return nodes.join(groups, "node", "left").select(
+        F.col("id").alias(key),
+        F.col("n_shingles"),
+        F.coalesce("component", "node", "id").alias("component_id"),
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinecast.llm import jaccard_join, language_id, mixing, near_copies, packing, secret_scan
+from cinecast.llm import jaccard_join, language_id, mixing, packing, secret_scan
 from cinecast.llm.queries import SEQUENCE_TOKENS, described, read, tokenizer_file
 from cinecast.operators.joins import broadcast_if_small
 from cinecast.session import Workspace
@@ -37,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     with them, as it would change if they were computed again."""
     work = Workspace.fresh(spark, "drop_near_copies")
     docs = work.save(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_copies.similar_groups(docs, jaccard_join.Similarity(words=5, least=80), work, "_row")
+    groups = jaccard_join.similar_groups(docs, jaccard_join.Similarity(words=5, least=80), work, "_row")
     members = work.save(groups.join(docs.select("_row", "doc_id"), "_row"), "members_by_row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
     kept = members.groupBy("component_id").agg(first["_row"].alias("kept"), F.count(F.lit(1)).alias("rows"))

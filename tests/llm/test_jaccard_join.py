@@ -1,10 +1,10 @@
 import random
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cinecast.llm import jaccard_join, near_copies
-from cinecast.llm.jaccard_join import Similarity, class_keys, shingles, similar_groups
+from cinecast.llm import jaccard_join
+from cinecast.llm.jaccard_join import Similarity, region_links, similar_groups
 from cinecast.operators.components import connected_components
 from cinecast.session import Workspace
 from tests.llm.support import documents, words
@@ -32,13 +32,10 @@ def brute(texts, similarity):
     return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
-@pytest.mark.parametrize(
-    "module,similarity",
-    [(jaccard_join, Similarity(3, 90)), (jaccard_join, Similarity(5, 80)), (near_copies, Similarity(5, 80))],
-)
-def test_groups_equal_brute_force(spark, monkeypatch, module, similarity):
-    monkeypatch.setattr(jaccard_join, "CELL", 40)
-    monkeypatch.setattr(module, "CELL", 40)  # makes the large family a region of rings and blocks
+@pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80)])
+def test_groups_equal_brute_force(spark, monkeypatch, similarity):
+    monkeypatch.setattr(jaccard_join, "CELL", 40)  # makes the large family a region that pivots cut
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 60)
     rng = random.Random(9)
     base = words(rng, 150, 10_000)
     texts = [edited(rng, base, rng.randrange(8)) for _ in range(250)]
@@ -47,23 +44,25 @@ def test_groups_equal_brute_force(spark, monkeypatch, module, similarity):
         texts += [own, edited(rng, own, 1), own.upper() + " \n", f"{own} {base[:300]}"]
     texts += [None, "", " \t", "one", "ONE", "one two", words(rng, 20_000)]
     rng.shuffle(texts)
-    found = module.similar_groups(documents(spark, texts), similarity, Workspace.fresh(spark, "test"))
+    found = similar_groups(documents(spark, texts), similarity, Workspace.fresh(spark, "test"))
     rows = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()}
     assert rows == brute(texts, similarity)
 
 
-def test_linked_sets_share_a_key():
+def test_cut_regions_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CELL", 50)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 30)
     rng = random.Random(10)
-    linked = 0
-    for _ in range(1500):
-        similarity = rng.choice([Similarity(3, 90), Similarity(1, 80)])
-        text = words(rng, int(rng.lognormvariate(4, 1)) + 3, 5000)
-        a, b = (shingles(t, similarity.words) for t in (text, edited(rng, text, 1 + len(text) // 400)))
-        common = len(np.intersect1d(a, b))
-        if similarity.linked(common, len(a), len(b)) and not np.array_equal(a, b):
-            linked += 1
-            assert len(np.intersect1d(class_keys(a, similarity), class_keys(b, similarity)))
-    assert linked > 300
+    texts = [words(rng, 60, 10_000) for _ in range(8)]
+    for _ in range(300):  # chains of edits that lead away from eight unrelated texts, with loose ends
+        texts.append(edited(rng, rng.choice(texts), rng.choice([1, 1, 2, 5])))
+    table = documents(spark, texts).select(F.col("doc_id").alias("node"), "text")
+    regions = table.select(F.lit(7).cast("bigint").alias("region"), "node")
+    work = Workspace.fresh(spark, "test")
+    links = region_links(regions, table, Similarity(1, 90), work)
+    found = {r["node"]: r["component"] for r in connected_components(links, work, "c").collect()}
+    expected = brute(texts, Similarity(1, 90))
+    assert {i: found.get(i, i) for i in range(len(texts))} == {i: group for i, (_, group) in expected.items()}
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
