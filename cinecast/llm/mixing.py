@@ -66,9 +66,14 @@ def goals(
         have = have.withColumn("part", F.pow("have", F.lit(exponent)))
     have = work.save(have, f"goals{attribute}")
     scale = budget / (have.agg(F.sum("part")).first()[0] or 1.0)
-    for _ in range(6):  # what full values leave over goes to the others
-        drawn = have.agg(F.sum(F.least("have", F.col("part") * scale))).first()[0]
-        scale *= budget / (drawn or budget or 1.0)
+    full = F.col("have") <= F.col("part") * scale
+    while True:  # what full values leave over goes to the others, until no further one fills up
+        taken, parts = have.agg(F.sum(F.when(full, F.col("have"))), F.sum(F.when(~full, F.col("part")))).first()
+        raised = (budget - (taken or 0)) / parts if parts else scale
+        if raised <= scale * (1 + 1e-9):
+            break
+        scale = raised
+        full = F.col("have") <= F.col("part") * scale
     return have.select(attribute, F.least("have", F.col("part") * scale).alias("goal"))
 
 

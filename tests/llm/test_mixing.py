@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cinecast.llm.mixing import keyword_topic, with_sample
+from cinecast.llm.mixing import goals, keyword_topic, with_sample
 from cinecast.session import Workspace
 from tests.llm.support import documents
 
@@ -55,3 +55,14 @@ def test_topics_follow_the_most_frequent_long_word(spark):
     assert [r["t"]["tokens"] for r in rows] == [5, 2, 0, 3]
     assert rows[0]["t"]["topic"] == rows[1]["t"]["topic"] is not None
     assert rows[2]["t"]["topic"] is None and rows[3]["t"]["topic"] is None
+
+
+def test_shares_that_values_cannot_fill_go_to_the_others(spark):
+    have = {f"v{i}": 3**i for i in range(12)}  # one value after the other runs out
+    cells = spark.createDataFrame(list(have.items()), "kind string, tokens bigint")
+    budget = 0.95 * sum(have.values())
+    found = goals(cells, "kind", {}, 0.0, budget, Workspace.fresh(spark, "test")).collect()
+    drawn = {r["kind"]: r["goal"] for r in found}
+    assert sum(drawn.values()) == pytest.approx(budget)
+    level = max(drawn.values())
+    assert drawn == pytest.approx({value: min(tokens, level) for value, tokens in have.items()})
