@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from cinecast.plans import streams
+from cinecast.streaming.sessions import sittings
 
 EVENT = "user_id bigint, movie_id bigint, rating double, epoch_s bigint, received_at timestamp"
 START = datetime.datetime(2014, 3, 1)
@@ -56,6 +57,18 @@ def test_sittings_equal_a_batch_over_all_ratings(spark, tmp_path):
     assert [f[5] for f in found] == pytest.approx([e[5] for e in expected])
 
 
+def test_sittings_are_cut_in_one_shuffle_without_a_call_per_user(spark):
+    """Times at both ends of the 64-bit range are further apart than such a number can say."""
+    rows = [(1, 2, 3.5, epoch, START) for epoch in (-(2**63), 0, 0, 1799, 3599, 2**63 - 1)]
+    found = sittings(spark.createDataFrame(rows, EVENT))
+    assert sorted(tuple(r)[1:4] for r in found.collect()) == [
+        (-(2**63), -(2**63), 1), (0, 1799, 2), (3599, 3599, 1), (2**63 - 1, 2**63 - 1, 1)
+    ]
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1
+
+
 def test_live_scores_equal_a_replay(spark, tmp_path):
     rows = made_up_events(3)
     days = defaultdict(list)
