@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecast.functions import utc_date_of_epoch
-from cinecast.operators.effects import EFFECT_KEYS, PENALTY_GRID, fit_effects
+from cinecast.operators.effects import EFFECT_KEYS, PENALTY_GRID
 from cinecast.operators.joins import broadcast_if_small
 from cinecast.operators.resampling import resampled_sums
+from cinecast.operators.tuning import penalty_errors
 from cinecast.plans.modeling import MODEL_LABELS, tune_on_test
 from cinecast.plans.pipeline import build_outer_split, build_sides
-from cinecast.session import Workspace, broadcast_cell_limit
+from cinecast.session import Workspace
 
 INTERVAL_SCHEMA = "step int, method string, rmse double, previous_rmse double, low double, high double"
 
@@ -109,21 +110,16 @@ def fold_number():
 def penalty_cross_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Error of each grid penalty over all development rows, each scored by a fit without its fold.
 
-    The rows are written once, divided by fold. A fit reads the other folds and has all penalties
-    at once, so the whole table of 41 penalties by 5 folds takes five fits."""
+    The five fits share one pass over the rows."""
     ws = Workspace.fresh(spark, "penalty_cross_validation")
-    dev = build_outer_split(spark, base_dir, ws).side("dev").withColumn("fold", fold_number())
-    dev = ws.save(dev, "folds", partition_by=["fold"])
-    folds = sorted(r["fold"] for r in dev.select("fold").distinct().collect())
+    dev = ws.save(build_outer_split(spark, base_dir, ws).side("dev").withColumn("fold", fold_number()), "folds")
+    folds = tuple(sorted(r["fold"] for r in dev.select("fold").distinct().collect()))
     sums = []
-    for fold in folds if len(folds) > 1 else []:
-        model = fit_effects(
-            dev.filter(F.col("fold") != fold), PENALTY_GRID, EFFECT_KEYS, workspace=ws, name=f"fold_{fold}",
-            max_broadcast_rows=broadcast_cell_limit(spark),
-        )
-        own = model.attach(dev.filter(F.col("fold") == fold).select(*EFFECT_KEYS, "rating"))
-        errors = [F.sum(F.pow(F.col("rating") - model.prediction(j, missing_as_zero=True), 2)) for j in range(len(PENALTY_GRID))]
-        sums.append(own.agg(F.count(F.lit(1)), *errors).first())
+    if len(folds) > 1:
+        errors = penalty_errors(dev, PENALTY_GRID, ws, fits=folds, missing_as_zero=True).orderBy("penalty").collect()
+        for fold in folds:
+            own = [e for e in errors if e["fit"] == fold]
+            sums.append([own[0]["n"], *(e["year"] for e in own)])
     rows = []
     for j, penalty in enumerate(PENALTY_GRID, 1):
         rmse = math.sqrt(sum(s[j] for s in sums) / sum(s[0] for s in sums)) if sums else None

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinecast.operators.effects import EFFECT_KEYS, PENALTY_GRID, fit_effects, rmse_columns, sweep_rmse
+from cinecast.operators.tuning import penalty_errors
+from cinecast.session import Workspace
 from cinecast.sources.dumps import parse_movie_lines
 from cinecast.functions import release_year
 
@@ -106,3 +108,40 @@ def test_grid_sweep_and_cold_starts(spark, items):
 def test_negative_penalty_is_rejected(spark, items):
     with pytest.raises(ValueError):
         fit_effects(_rows(spark, items, FIT), [-1.0])
+
+
+@pytest.mark.parametrize("only", [None, "user_id"])
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_errors_in_one_pass_equal_separate_fits(spark, only, broadcast_bytes):
+    """Made-up ratings of three folds, read in batches that cut users apart."""
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.cinecast.broadcast.maxBytes": str(broadcast_bytes)}
+    kept = {name: spark.conf.get(name, None) for name in settings}
+    rows = [
+        (user, movie, (user * 7 + movie * movie) % 10 / 2 + 0.5, None if movie % 5 == 0 else str(1990 + movie % 3), (user + movie) % 3)
+        for user in range(25) for movie in range(20) if (user * movie) % 4 != 1
+    ]
+    table = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, release_year string, fold int")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = penalty_errors(table, [0.0, 2.5], Workspace.fresh(spark, "test"), fits=(0, 2), only=only).collect()
+    finally:
+        for name, value in kept.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert len(found) == 4
+    for fold in (0, 2):
+        model = fit_effects(table.filter(F.col("fold") != fold), [0.0, 2.5], only=only)
+        curve = {r["penalty"]: r["rmse"] for r in sweep_rmse(model, table.filter(F.col("fold") == fold)).collect()}
+        assert {r["penalty"]: (r["year"] / r["n"]) ** 0.5 for r in found if r["fit"] == fold} == pytest.approx(curve, rel=1e-12)
+
+
+def test_errors_are_null_without_an_effect(spark, items):
+    fit, cold = _rows(spark, items, FIT), _rows(spark, items, COLD)
+    rows = fit.withColumn("fold", F.lit(1)).unionByName(cold.withColumn("fold", F.lit(0)))
+    (strict,) = penalty_errors(rows, [1.0], Workspace.fresh(spark, "test")).collect()
+    assert (strict["n"], strict["movie"], strict["user"], strict["year"]) == (3, None, None, None)
+    (zeroed,) = penalty_errors(rows, [1.0], Workspace.fresh(spark, "test"), missing_as_zero=True).collect()
+    model = fit_effects(fit, [1.0])
+    scored = model.attach(cold.select(*EFFECT_KEYS, "rating"))
+    error = F.pow(F.col("rating") - model.prediction(0, missing_as_zero=True), 2)
+    assert zeroed["year"] == pytest.approx(scored.agg(F.sum(error)).first()[0])
