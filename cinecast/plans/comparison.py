@@ -32,13 +32,12 @@ def model_difference_interval(spark: SparkSession, base_dir: str) -> DataFrame:
     empty = [(step, MODEL_LABELS[step - 1], None, None, None, None) for step in steps[1:]]
     if sides.side("train").isEmpty() or sides.side("test").isEmpty():
         return spark.createDataFrame(empty, INTERVAL_SCHEMA)
-    grid = tune_on_test(sides, ws)
-    model, best = grid.model, grid.best_index()
-    if best is None:
+    model = tune_on_test(sides, ws).tuned_model(ws)
+    if model is None:
         return spark.createDataFrame(empty, INTERVAL_SCHEMA)
-    test = model.attach(sides.side("test").select(*EFFECT_KEYS, "rating"), indexes=sorted({0, best}))
+    test = model.attach(sides.side("test").select(*EFFECT_KEYS, "rating"))
     keys = [[], ["movie_id"], ["movie_id", "user_id"], EFFECT_KEYS]
-    predictions = [model.prediction(0, k) for k in keys] + [model.prediction(best)]
+    predictions = [model.prediction(0, k) for k in keys] + [model.prediction(1)]
     errors = [F.sum(F.pow(F.col("rating") - p, 2)).alias(f"e{step}") for step, p in zip(steps, predictions, strict=True)]
     users = ws.save(test.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("n"), *errors), "user_errors")
 
@@ -66,19 +65,18 @@ def time_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     schema = "step int, method string, rmse double"
     if sides.side("train").isEmpty():
         return spark.createDataFrame([], schema)
-    grid = tune_on_test(sides, ws)
-    best = grid.best_index()
-    if best is None:
+    model = tune_on_test(sides, ws).tuned_model(ws)
+    if model is None:
         return spark.createDataFrame([], schema)
-    penalty, model = grid.model.penalties[best], grid.model
+    penalty = model.penalties[1]
     day = utc_date_of_epoch("epoch_s")
     # Rows without a rating time share a month and a year of their own.
     year, month = (F.coalesce(x, F.lit(-(10**9))) for x in (F.year(day), F.year(day) * 12 + F.month(day)))
     times = sides.outer.facts.table.select("user_id", "movie_id", year.alias("year"), month.alias("month"))
 
     def unexplained(side: str) -> DataFrame:
-        rows = model.attach(sides.side(side).select(*EFFECT_KEYS, "rating"), indexes=[best])
-        rows = rows.select("user_id", "movie_id", (F.col("rating") - model.prediction(best)).alias("r"))
+        rows = model.attach(sides.side(side).select(*EFFECT_KEYS, "rating"), indexes=[1])
+        rows = rows.select("user_id", "movie_id", (F.col("rating") - model.prediction(1)).alias("r"))
         return ws.save(rows.join(times, ["user_id", "movie_id"]), f"unexplained_{side}")
 
     def effects(rows: DataFrame, keys: list[str], name: str) -> DataFrame:

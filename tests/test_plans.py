@@ -8,7 +8,8 @@ import pytest
 from cinecast.operators.cleaning import latest_valid_ratings
 from cinecast.operators.effects import EFFECT_KEYS, PENALTY_GRID, fit_effects, sweep_rmse
 from cinecast.operators.quality import orphan_movies
-from cinecast.plans.pipeline import build_facts
+from cinecast.plans.modeling import tune_on_test
+from cinecast.plans.pipeline import Sides, build_facts
 from cinecast.session import Workspace
 from cinecast.sources.tables import read_movie_catalog, read_rating_events
 
@@ -67,3 +68,15 @@ def test_exact_quantiles_match_interpolation(spark):
     for name, col in (("a", a), ("b", b[~np.isnan(b)])):
         expected = np.quantile(col, [0.0, 0.25, 0.5, 0.9, 1.0])
         assert np.allclose(got[name], expected, rtol=0, atol=1e-12), name
+
+
+def test_tuning_writes_no_effect_per_user_and_penalty(spark, tmp_path):
+    rows = [
+        (user, movie, (user + movie * movie) % 10 / 2 + 0.5, str(1990 + movie % 3), "test" if (user + movie) % 7 == 0 else "train")
+        for user in range(40) for movie in range(12)
+    ]
+    table = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, release_year string, side string")
+    grid = tune_on_test(Sides(None, table, None), Workspace(spark, str(tmp_path)))
+    assert len(grid.curve()) == len(PENALTY_GRID) and None not in grid.scores.values()
+    written = [spark.read.parquet(str(folder)) for folder in tmp_path.iterdir()]
+    assert written and max(len(df.columns) * df.count() for df in written) < 40 * len(PENALTY_GRID)
