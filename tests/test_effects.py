@@ -145,3 +145,14 @@ def test_errors_are_null_without_an_effect(spark, items):
     scored = model.attach(cold.select(*EFFECT_KEYS, "rating"))
     error = F.pow(F.col("rating") - model.prediction(0, missing_as_zero=True), 2)
     assert zeroed["year"] == pytest.approx(scored.agg(F.sum(error)).first()[0])
+
+
+def test_each_key_penalized_alone_in_one_pass(spark, items):
+    rows = _rows(spark, items, FIT).withColumn("fold", F.lit(1))
+    rows = rows.unionByName(_rows(spark, items, HELD).withColumn("fold", F.lit(0)))
+    found = penalty_errors(rows, [0.0, 2.0], Workspace.fresh(spark, "test"), only=tuple(EFFECT_KEYS)).collect()
+    assert len(found) == 6
+    for key in EFFECT_KEYS:
+        alone = penalty_errors(rows, [0.0, 2.0], Workspace.fresh(spark, "test"), only=key).collect()
+        got = {r["penalty"]: r["year"] for r in found if r["penalized"] == key}
+        assert got == pytest.approx({r["penalty"]: r["year"] for r in alone}, rel=1e-12)
