@@ -85,7 +85,7 @@ def facts_from_parsed(ratings: DataFrame, movies: DataFrame, ws: Workspace) -> F
         "release_year",
     )
     table, n = ws.save_counted(facts, "dump_rating_facts")
-    return Facts(table, n, dim, dim_rows)
+    return Facts(table, table, n, dim, dim_rows)
 
 
 def _dump_facts(spark: SparkSession, base_dir: str, ws: Workspace) -> Facts:
