@@ -61,7 +61,7 @@ def time_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Both are fitted on what the step before leaves unexplained in the training rows."""
     ws = Workspace.fresh(spark, "time_model_comparison")
-    sides = build_sides(spark, base_dir, ws)
+    sides = build_sides(spark, base_dir, ws, timed=True)
     schema = "step int, method string, rmse double"
     if sides.side("train").isEmpty():
         return spark.createDataFrame([], schema)
@@ -72,12 +72,11 @@ def time_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     day = utc_date_of_epoch("epoch_s")
     # Rows without a rating time share a month and a year of their own.
     year, month = (F.coalesce(x, F.lit(-(10**9))) for x in (F.year(day), F.year(day) * 12 + F.month(day)))
-    times = sides.outer.facts.table.select("user_id", "movie_id", year.alias("year"), month.alias("month"))
 
     def unexplained(side: str) -> DataFrame:
-        rows = model.attach(sides.side(side).select(*EFFECT_KEYS, "rating"), indexes=[1])
-        rows = rows.select("user_id", "movie_id", (F.col("rating") - model.prediction(1)).alias("r"))
-        return ws.save(rows.join(times, ["user_id", "movie_id"]), f"unexplained_{side}")
+        rows = model.attach(sides.side(side).select(*EFFECT_KEYS, "rating", "epoch_s"), indexes=[1])
+        left = (F.col("rating") - model.prediction(1)).alias("r")
+        return ws.save(rows.select("movie_id", left, year.alias("year"), month.alias("month")), f"unexplained_{side}")
 
     def effects(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
         sums = rows.groupBy(*keys).agg((F.sum("r") / (F.count(F.lit(1)) + penalty)).alias(name))
