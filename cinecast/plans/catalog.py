@@ -42,7 +42,7 @@ def extract_release_year(spark: SparkSession, base_dir: str) -> DataFrame:
 def rating_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean ratings enriched with title, genres, release year and rating time."""
     ws = Workspace.fresh(spark, "rating_facts")
-    return ws.save(build_facts(spark, base_dir, ws, quarantine=True).table, "rating_facts")
+    return ws.save(build_facts(spark, base_dir, ws, quarantine=True).titled, "rating_facts")
 
 
 def catalog_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
