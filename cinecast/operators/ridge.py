@@ -8,13 +8,14 @@ A movie has one release year, so a row only sees the score s = b_movie + b_year
 given scores the best user effects are shrunk means of what the scores leave over, and the best
 year effect is sum of s / (movies of the year + 1). Both are substituted, which leaves one
 well-conditioned system over movie scores. A step of the solver looks up a score per row, sums
-per user, and sums per movie; nothing of size users or movies reaches the driver."""
+per user, and sums per movie; nothing of size users or movies reaches the driver. The ratings are dealt
+by user once and stay on the executors meanwhile, so a step shuffles sums per movie, never ratings."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cinecast.operators.effects import rmse_columns
@@ -49,14 +50,23 @@ def fit_joint_ridge(
     guess, such as the effects fitted one after the other."""
     if penalty < 0:
         raise ValueError("penalty must not be negative")
-    mu = float(train.agg(F.avg("rating")).first()[0])
-    rows = train.select(
-        "user_id", "movie_id", F.coalesce("release_year", F.lit("")).alias("year"), (F.col("rating") - mu).alias("t")
-    )
-    users = rows.groupBy("user_id").agg(F.sum("t").alias("t_sum"), (1 / (F.count(F.lit(1)) + penalty)).alias("inv"))
-    users = workspace.save(users, "ridge_users")
-    rows = workspace.save(rows.join(users, "user_id"), "ridge_rows")
-    movies = rows.groupBy("movie_id", "year").agg(
+    rows = train.select("user_id", "movie_id", F.coalesce("release_year", F.lit("")).alias("year"), "rating")
+    rows = rows.repartition("user_id").sortWithinPartitions("user_id").persist()
+    try:
+        return _solved(rows, penalty, workspace, tolerance, max_iterations, start)
+    finally:
+        rows.unpersist()
+
+
+def _solved(
+    rows: DataFrame, penalty: float, workspace, tolerance: float, max_iterations: int, start: DataFrame | None
+) -> RidgeFit:
+    """The fit on ``rows``, which are cached and dealt by user."""
+    mu = float(rows.agg(F.avg("rating")).first()[0])
+    own = Window.partitionBy("user_id")
+    of_user = {"t": F.col("rating") - mu, "inv": 1 / (F.count(F.lit(1)).over(own) + penalty)}
+    rated = rows.withColumns(of_user).withColumn("t_sum", F.sum("t").over(own))
+    movies = rated.groupBy("movie_id", "year").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("t") - F.col("t_sum") * F.col("inv")).alias("b"),
         F.sum("inv").alias("inv_sum"),
@@ -66,15 +76,14 @@ def fit_joint_ridge(
     # A movie whose raters rated nothing else has an empty equation at penalty 0.
     safe = F.when(diagonal > 1e-9, diagonal).otherwise(1.0).alias("d")
     movies = workspace.save(movies.join(shares, "year").select("movie_id", "year", "n", "share", "b", safe), "ridge_movies")
-    pairs = rows.select("user_id", "movie_id", "inv")
 
-    def user_sums(scores: DataFrame, column: str) -> DataFrame:
-        looked_up = pairs.join(broadcast_if_small(scores.select("movie_id", F.col(column).alias("v"))), "movie_id")
-        return looked_up.groupBy("user_id").agg(F.sum(F.col("v") * F.col("inv")).alias("u"))
+    def looked_up(scores: DataFrame, column: str) -> DataFrame:
+        return rows.join(broadcast_if_small(scores.select("movie_id", F.col(column).alias("v"))), "movie_id")
 
     def applied(state: DataFrame, column: str) -> DataFrame:
         """``state`` with ``applied``: the system's matrix times the column."""
-        back = pairs.join(user_sums(state, column), "user_id").groupBy("movie_id").agg(F.sum("u").alias("u"))
+        mean = F.sum("v").over(own) / (F.count(F.lit(1)).over(own) + penalty)
+        back = looked_up(state, column).select("movie_id", mean.alias("u")).groupBy("movie_id").agg(F.sum("u").alias("u"))
         of_year = state.groupBy("year").agg(F.sum(F.col(column) * F.col("share")).alias("y"))
         total = F.col("n") * F.col(column) - F.col("u") + penalty * (F.col(column) - F.col("y"))
         return state.join(back, "movie_id").join(of_year, "year").withColumn("applied", total).drop("u", "y")
@@ -107,8 +116,8 @@ def fit_joint_ridge(
     years = scores.groupBy("year").agg(F.sum(F.col("score") * F.col("share")).alias("effect"))
     of_year = years.withColumnRenamed("effect", "y")
     fitted = scores.join(of_year, "year").select("movie_id", "year", "score", (F.col("score") - F.col("y")).alias("effect"))
-    left_over = F.col("t_sum") * F.col("inv") - F.col("u")
-    user_effects = users.join(user_sums(scores, "score"), "user_id").select("user_id", left_over.alias("effect"))
+    left_over = F.sum(F.col("rating") - mu - F.col("v")) / (F.count(F.lit(1)) + penalty)
+    user_effects = looked_up(scores, "score").groupBy("user_id").agg(left_over.alias("effect"))
     user_effects = workspace.save(user_effects, "ridge_user_effects")
     return RidgeFit(mu, penalty, workspace.save(fitted, "ridge_movie_effects"), user_effects, years, step)
 
@@ -119,9 +128,13 @@ def ridge_objective_and_rmse(fit: RidgeFit, train: DataFrame, test: DataFrame) -
     The RMSE is NULL when a test row has a user, movie or year without an effect."""
     scores = broadcast_if_small(fit.movies.select("movie_id", "score"))
     users = fit.users.withColumnRenamed("effect", "b_user")
-    pred = F.lit(fit.mu) + F.col("score") + F.col("b_user")
-    fitted = lambda rows: rows.select("user_id", "movie_id", "rating").join(scores, "movie_id", "left").join(users, "user_id", "left")
-    errors = fitted(train).agg(F.sum(F.pow(F.col("rating") - pred, F.lit(2)))).first()[0] or 0.0
+    # Squares of e - b add up to sum(e^2) - 2 b sum(e) + n b^2, so only sums per user meet the user effects.
+    scored = lambda rows: rows.select("user_id", "movie_id", "rating").join(scores, "movie_id", "left")
+    e = F.col("rating") - fit.mu - F.col("score")
+    sums = scored(train).groupBy("user_id").agg(F.sum(e * e).alias("ee"), F.sum(e).alias("e"), F.count(e).alias("n"))
+    b = F.col("b_user")
+    errors = sums.join(users, "user_id").agg(F.sum(F.col("ee") - 2 * b * F.col("e") + F.col("n") * b * b)).first()[0] or 0.0
     squares = [t.agg(F.sum(F.col("effect") * F.col("effect"))).first()[0] or 0.0 for t in (fit.movies, fit.users, fit.years)]
-    rmse = fitted(test).agg(*rmse_columns({"rmse": pred})).first()["rmse"]
+    pred = F.lit(fit.mu) + F.col("score") + b
+    rmse = scored(test).join(users, "user_id", "left").agg(*rmse_columns({"rmse": pred})).first()["rmse"]
     return errors + fit.penalty * sum(squares), rmse

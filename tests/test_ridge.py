@@ -1,5 +1,7 @@
 """The joint ridge fit against a dense least-squares solve of the same problem."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -50,3 +52,12 @@ def test_joint_ridge_matches_dense_solve(spark, penalty):
     assert rmse is not None
     with pytest.raises(RuntimeError, match="converge"):
         fit_joint_ridge(df, penalty, Workspace.fresh(spark, "ridge_test"), max_iterations=1)
+
+
+def test_the_fit_stores_sums_but_no_ratings(spark):
+    ratings = [(user, movie, "1999", (user * movie) % 10 / 2 + 0.5) for user in range(30) for movie in range(20)]
+    df = spark.createDataFrame(ratings, "user_id long, movie_id long, release_year string, rating double")
+    ws = Workspace.fresh(spark, "ridge_test")
+    fit_joint_ridge(df, 1.0, ws)
+    stored = {path.name: spark.read.parquet(str(path)).count() for path in Path(ws.root.removeprefix("file:")).iterdir()}
+    assert max(stored.values()) == 30, stored
