@@ -1,11 +1,13 @@
 """Jobs on the validation side and on single effects agree with the jobs they refine."""
 
 import os
+from pathlib import Path
 
 import pytest
 
 from cinecast.operators.effects import PENALTY_GRID
 from cinecast.plans import modeling, profiling, splitting
+from cinecast.session import shared_root
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +44,16 @@ def test_genre_effects_start_at_the_tuned_model(spark, base, tuned):
     assert rows[1] == pytest.approx(tuned[5], rel=1e-9) and set(rows) == {1, 2, 3}
 
 
+def test_genre_tastes_store_no_further_copy_of_the_ratings(spark, base):
+    jobs = Path(shared_root(spark).removeprefix("file:")) / "cinecast" / "genre_model_comparison"
+    earlier = set(jobs.glob("*"))
+    modeling.genre_model_comparison(spark, base).collect()
+    (run,) = set(jobs.glob("*")) - earlier
+    stored = {path.name: spark.read.parquet(str(path)).count() for path in run.iterdir()}
+    ratings = stored["inner_keyed"]
+    assert {name for name, rows in stored.items() if rows > ratings / 2} == {"dated_ratings", "outer_keyed", "inner_keyed"}
+
+
 def test_user_shrinkage_holds_the_fitted_effects(spark, base):
     shrunk = {r["user_id"]: r for r in modeling.user_effect_shrinkage(spark, base).collect()}
     plain = {r["user_id"]: r["effect"] for r in modeling.user_effects(spark, base).collect()}
