@@ -6,7 +6,8 @@ regions therefore come from shingles: among the smallest hashes of two linked se
 common, and so is one of the rarest of these. The first holder of each rare shingle is the pivot of a
 region with all other holders. Every link lies within a region, and popular passages hardly make any.
 
-A region that is too large for one task is cut by further pivots. Each document goes to the region of
+A region that is too large for one task first loses the documents that cannot link to any other there, as
+too few of their shingles occur twice. What is left is cut by further pivots. Each document goes to the region of
 its nearest pivot, and boundary documents are copied to the regions of all pivots within a window that
 follows from the triangle inequality. This repeats until all regions are small enough to compare
 directly. Documents linked to each other through pivots need no comparison among themselves, so the
@@ -258,6 +259,35 @@ def _next_regions(placed: DataFrame) -> DataFrame:
     return rows.withColumn("region", F.xxhash64("region", "home")).drop("home")
 
 
+def _linkable(large: DataFrame, similarity: Similarity, work: Workspace, name: str) -> DataFrame:
+    """Rows of each region that may link to another one there.
+
+    Of a set, only the shingles that another set of the region holds can be common. With ``shared`` of
+    these, ``alone`` others, and no set smaller than ``smallest``, a union has at least
+    ``alone + max(smallest, shared)`` shingles for ``shared`` common ones."""
+
+    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingles(t, similarity.words) for t in batch["text"]]
+            regions = batch["region"].to_numpy().view(np.uint64)
+            keys = [mix(f + region).view(np.int64) for f, region in zip(found, regions, strict=True)]
+            yield batch[["region", "node"]].assign(size=[len(f) for f in found], keys=keys)
+
+    schema = "region bigint, node bigint, size bigint, keys array<bigint>"
+    sets = work.save(large.select("region", "node", "text").mapInPandas(keyed, schema), name)
+    sets = sets.withColumn("row", F.xxhash64("region", "node", "keys"))  # a node may have several texts
+    held = sets.select(F.explode("keys").alias("key"), "row")
+    once = held.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("row").alias("row")).filter("holders = 1")
+    alone = once.groupBy("row").agg(F.count(F.lit(1)).alias("alone"))
+    smallest = sets.groupBy("region").agg(F.min("size").alias("smallest"))
+    sets = sets.select("region", "node", "size", "row").join(alone, "row", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
+    shared = F.col("size") - F.col("alone")
+    linkable = 100 * shared >= similarity.least * (F.col("alone") + F.greatest("smallest", shared))
+    kept = sets.join(broadcast_if_small(smallest), "region").filter(linkable).select("region", "node").distinct()
+    kept = work.save(kept, f"{name}_kept")
+    return large.select("region", "node", "text", "open").join(broadcast_if_small(kept), ["region", "node"])
+
+
 def region_links(regions: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
     """Links ``a``, ``b`` that connect all linked documents of each ``region`` of ``node`` rows."""
 
@@ -266,17 +296,21 @@ def region_links(regions: DataFrame, texts: DataFrame, similarity: Similarity, w
         sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("rows"), F.max("open").alias("any"), closed)
         return members.join(broadcast_if_small(sizes.filter("any").drop("any")), "region")
 
+    small, large = F.col("rows") <= CELL, F.col("rows") > CELL
     members = work.save(sized(regions.withColumn("open", F.lit(True))), "regions")
-    cells, links, level = [], [], 0
-    while True:
-        rows = members if level else texts.join(broadcast_if_small(members), "node")
-        cells.append(rows.filter(F.col("rows") <= CELL).select(F.col("region").alias("cell"), "node", "text"))
-        if members.filter(F.col("rows") > CELL).isEmpty():
+    rows = texts.join(broadcast_if_small(members), "node")
+    cells, links, level = [rows.filter(small)], [], 0
+    while not members.filter(large).isEmpty():
+        linkable = sized(work.save(_linkable(rows.filter(large), similarity, work, f"sets_{level}"), f"linkable_{level}"))
+        cells.append(linkable.filter(small))
+        if linkable.filter(large).isEmpty():
             break
-        placed = work.save(_cut(rows.filter(F.col("rows") > CELL), similarity), f"cut_{level}")
+        placed = work.save(_cut(linkable.filter(large), similarity), f"cut_{level}")
         links.append(placed.filter("other IS NOT NULL").select(F.col("node").alias("a"), F.col("other").alias("b")))
-        members = sized(_next_regions(placed))
+        members = rows = sized(work.save(_next_regions(placed), f"regions_{level}"))
+        cells.append(rows.filter(small))
         level += 1
+    cells = [part.select(F.col("region").alias("cell"), "node", "text") for part in cells]
     found = join_cells(reduce(DataFrame.union, cells), similarity)
     return reduce(DataFrame.union, links, found)
 

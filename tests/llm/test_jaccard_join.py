@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,17 @@ def test_cut_regions_lose_no_link(spark, monkeypatch):
     assert {i: found.get(i, i) for i in range(len(texts))} == {i: group for i, (_, group) in expected.items()}
 
 
+def test_texts_too_far_from_all_others_need_no_pivots(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CELL", 50)
+    rng = random.Random(11)
+    base = words(rng, 150, 10_000)
+    table = documents(spark, [edited(rng, base, 15) for _ in range(200)]).select(F.col("doc_id").alias("node"), "text")
+    regions = table.select(F.lit(7).cast("bigint").alias("region"), "node")
+    work = Workspace.fresh(spark, "test")
+    assert region_links(regions, table, Similarity(5, 80), work).isEmpty()
+    assert not [path for path in Path(work.root.removeprefix("file:")).iterdir() if path.name.startswith("cut_")]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 400)] + [(0, i) for i in range(1, 60)] + [(7, 7), (3, 0)]
     table = spark.createDataFrame(links, "a bigint, b bigint")
