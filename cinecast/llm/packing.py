@@ -28,29 +28,49 @@ END_TOKEN = 1
 IDS = np.dtype("<u4")
 #: Characters that ``str.split`` takes for white space and tokenizers do not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
-_PLAIN = frozenset("abcdefghijklmnopqrstuvwxyz")
+#: Words of these letters are looked up without having the tokenizer prepare their text.
+_LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(c for c in map(chr, range(0xC0, 0x180)) if c.isalpha())
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class KnownWords(dict):
-    """Token ids of words as bytes, found once per word and forgotten when there are too many."""
+    """Token ids of words as bytes, found once per word.
+
+    When there are too many, only those met since the last time are kept at hand."""
 
     def __init__(self, tokenizer: Tokenizer, limit: int = 300_000):
         super().__init__()
-        self.tokenizer, self.limit = tokenizer, limit
+        self.tokenizer, self.limit, self.older = tokenizer, limit, {}
+        pieces = {c: self._split(c) for c in _LETTERS}
+        self.letters = {ord(c): found[0] for c, found in pieces.items() if len(found) == 1}
+        self.plain = frozenset(map(chr, self.letters))
+
+    def _split(self, text: str) -> list[str]:
+        """What the vocabulary looks up for a text: its parts, in the vocabulary's own alphabet."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        stem = word.rstrip(_MARKS)
-        if _PLAIN.issuperset(stem) and stem:
-            ids = [t.id for t in self.tokenizer.model.tokenize(stem)]
-            found = np.array(ids, IDS).tobytes() + (self[word[len(stem) :]] if stem != word else b"")
-        else:
-            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, IDS).tobytes()
+        found = self.older.get(word)
+        if found is None:
+            found = self._ids(word)
         self[word] = found
         return found
 
+    def _ids(self, word: str) -> bytes:
+        stem = word.rstrip(_MARKS)
+        if not stem or not self.plain.issuperset(stem):
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, IDS).tobytes()
+        if stem != word:
+            found = self.get(stem) or self.older.get(stem) or self._ids(stem)
+            return found + self[word[len(stem) :]]
+        tokens = self.tokenizer.model.tokenize(stem if stem.isascii() else stem.translate(self.letters))
+        return b"".join([token.id.to_bytes(IDS.itemsize, "little") for token in tokens])
+
 
 def encoder(spec: str) -> Callable[[str], bytes]:
     """A function from text to its token ids, as little-endian 32-bit integers.

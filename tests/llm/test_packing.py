@@ -23,6 +23,23 @@ def test_word_by_word_ids_equal_those_of_the_whole_text(text):
     assert np.frombuffer(ENCODE(text), "<u4").tolist() == WHOLE.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.characters(max_codepoint=0x200), max_size=8), max_size=5))
+def test_accented_words_get_the_ids_of_the_whole_text(found):
+    text = " ".join(found)
+    assert np.frombuffer(ENCODE(text), "<u4").tolist() == WHOLE.encode(text, add_special_tokens=False).ids
+
+
+def test_words_in_use_stay_known_when_there_are_too_many(monkeypatch):
+    looked_up = Counter()
+    ids = packing.KnownWords._ids
+    monkeypatch.setattr(packing.KnownWords, "_ids", lambda self, word: looked_up.update([word]) or ids(self, word))
+    known = packing.KnownWords(WHOLE, limit=10)
+    for i in range(200):
+        assert known["often"] == ids(known, "often") and known[f"once{i}"]
+    assert looked_up["often"] == 1 and len(known) <= 10 and len(known.older) <= 10
+
+
 def test_other_vocabularies_encode_texts_whole():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
