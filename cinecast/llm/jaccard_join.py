@@ -39,6 +39,9 @@ CELL = 256
 PIVOTS = 256
 #: How many times its rows a region may take up once it is cut; beyond that it stays whole.
 COPIES = 1.5
+#: Characters of a region whose shingles one task counts at once.
+COUNTED = 1 << 24
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -259,28 +262,47 @@ def _next_regions(placed: DataFrame) -> DataFrame:
     return rows.withColumn("region", F.xxhash64("region", "home")).drop("home")
 
 
+def region_sets(large: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles of each text of a region, packed into one row per text.
+
+    Those of regions with much text are dealt into ``slice``s, the same shingle always into the same one."""
+    slices = (F.sum(F.length("text")) / COUNTED).cast("int") + 1
+    sizes = broadcast_if_small(large.groupBy("region").agg(slices.alias("slices")))
+    rows = large.select("region", "node", "text", F.xxhash64("text").alias("row")).join(sizes, "region")
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for row in batch.itertuples(index=False):
+                found = shingles(row.text, similarity.words)
+                part = found % np.uint64(row.slices)
+                for i in range(row.slices):
+                    out.append((row.region, i, row.node, row.row, len(found), found[part == i].tobytes()))
+            yield pd.DataFrame(out, columns=["region", "slice", "node", "row", "size", "keys"])
+
+    return rows.mapInPandas(packed, "region bigint, slice int, node bigint, row bigint, size bigint, keys binary")
+
+
+def _count_alone(sets: pd.DataFrame) -> pd.DataFrame:
+    """How many shingles of each set no other set holds."""
+    found = [np.frombuffer(keys, np.uint64) for keys in sets["keys"]]
+    _, first, counts = np.unique(np.concatenate(found), return_index=True, return_counts=True)
+    ends = np.cumsum([len(f) for f in found])
+    owners = np.searchsorted(ends, first[counts == 1], side="right")
+    return sets[["region", "node", "row", "size"]].assign(alone=np.bincount(owners, minlength=len(sets)))
+
+
 def _linkable(large: DataFrame, similarity: Similarity, work: Workspace, name: str) -> DataFrame:
     """Rows of each region that may link to another one there.
 
     Of a set, only the shingles that another set of the region holds can be common. With ``shared`` of
     these, ``alone`` others, and no set smaller than ``smallest``, a union has at least
     ``alone + max(smallest, shared)`` shingles for ``shared`` common ones."""
-
-    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [shingles(t, similarity.words) for t in batch["text"]]
-            regions = batch["region"].to_numpy().view(np.uint64)
-            keys = [mix(f + region).view(np.int64) for f, region in zip(found, regions, strict=True)]
-            yield batch[["region", "node"]].assign(size=[len(f) for f in found], keys=keys)
-
-    schema = "region bigint, node bigint, size bigint, keys array<bigint>"
-    sets = work.save(large.select("region", "node", "text").mapInPandas(keyed, schema), name)
-    sets = sets.withColumn("row", F.xxhash64("region", "node", "keys"))  # a node may have several texts
-    held = sets.select(F.explode("keys").alias("key"), "row")
-    once = held.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("row").alias("row")).filter("holders = 1")
-    alone = once.groupBy("row").agg(F.count(F.lit(1)).alias("alone"))
+    schema = "region bigint, node bigint, row bigint, size bigint, alone bigint"
+    counted = region_sets(large, similarity).groupBy("region", "slice").applyInPandas(_count_alone, schema)
+    sets = counted.groupBy("region", "node", "row").agg(F.max("size").alias("size"), F.sum("alone").alias("alone"))
+    sets = work.save(sets, name)
     smallest = sets.groupBy("region").agg(F.min("size").alias("smallest"))
-    sets = sets.select("region", "node", "size", "row").join(alone, "row", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
     shared = F.col("size") - F.col("alone")
     linkable = 100 * shared >= similarity.least * (F.col("alone") + F.greatest("smallest", shared))
     kept = sets.join(broadcast_if_small(smallest), "region").filter(linkable).select("region", "node").distinct()
@@ -301,7 +323,8 @@ def region_links(regions: DataFrame, texts: DataFrame, similarity: Similarity, w
     rows = texts.join(broadcast_if_small(members), "node")
     cells, links, level = [rows.filter(small)], [], 0
     while not members.filter(large).isEmpty():
-        linkable = sized(work.save(_linkable(rows.filter(large), similarity, work, f"sets_{level}"), f"linkable_{level}"))
+        crowded = rows.filter(large) if level else work.save(rows.filter(large), "crowded")
+        linkable = sized(work.save(_linkable(crowded, similarity, work, f"sets_{level}"), f"linkable_{level}"))
         cells.append(linkable.filter(small))
         if linkable.filter(large).isEmpty():
             break

@@ -77,6 +77,30 @@ def test_texts_too_far_from_all_others_need_no_pivots(spark, monkeypatch):
     assert not [path for path in Path(work.root.removeprefix("file:")).iterdir() if path.name.startswith("cut_")]
 
 
+@pytest.mark.parametrize("counted", [1 << 24, 9_000])
+def test_crowded_regions_move_texts_not_single_shingles(spark, monkeypatch, counted):
+    monkeypatch.setattr(jaccard_join, "COUNTED", counted)  # the smaller one deals the shingles into several slices
+    rng = random.Random(12)
+    base = words(rng, 100, 10_000)
+    texts = [edited(rng, base, rng.randrange(30)) for _ in range(60)]
+    table = documents(spark, texts).select(F.col("doc_id").alias("node"), "text", F.lit(True).alias("open"))
+    large = table.withColumn("region", F.pmod("node", F.lit(2)))
+    similarity = Similarity(2, 80)
+    slices = max(sum(map(len, texts[i::2])) // counted + 1 for i in range(2))
+    assert jaccard_join.region_sets(large, similarity).count() <= slices * len(texts)
+    assert (slices > 1) == (counted == 9_000)
+
+    sets = [set(jaccard_join.shingles(text, 2).tolist()) for text in texts]
+    expected = set()
+    for i, own in enumerate(sets):
+        others = set().union(*(s for j, s in enumerate(sets) if j % 2 == i % 2 and j != i))
+        shared, smallest = len(own & others), min(map(len, sets[i % 2 :: 2]))
+        if 100 * shared >= 80 * (len(own) - shared + max(smallest, shared)):
+            expected.add((i % 2, i))
+    kept = jaccard_join._linkable(large, similarity, Workspace.fresh(spark, "test"), "sets")
+    assert {(r["region"], r["node"]) for r in kept.collect()} == expected and 0 < len(expected) < len(texts)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 400)] + [(0, i) for i in range(1, 60)] + [(7, 7), (3, 0)]
     table = spark.createDataFrame(links, "a bigint, b bigint")
